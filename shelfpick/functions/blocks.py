@@ -1,0 +1,195 @@
+"""One block of the rating matrix inside a task: packing it, and one training step on it.
+
+A block belongs to some users or to some books, its owners; the other end of a cell is a partner.
+Blocks exchange letters, each a list of ids with one row of numbers per id. An ordinary owner is sent
+its partners' vectors. A heavy owner, with too many cells for one task, is sent partial sums instead,
+which its partners' blocks work out.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from shelfpick.functions.arrays import from_matrix, run_starts, to_matrix
+from shelfpick.functions.objectives import Objective
+
+BLOCK_SCHEMA = "block int, packed binary"
+LETTER_SCHEMA = "block int, kind string, ids binary, rows binary"
+RESULT_SCHEMA = "side string, id bigint, vector array<double>, notes array<double>"
+
+_NUMBERS_AT_ONCE = 1 << 18
+
+Letter = tuple[int, str, np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Adjacency:
+    """Cells grouped by owner. Owners with equally many cells are adjacent, so they stack into one array."""
+
+    owners: np.ndarray
+    degrees: np.ndarray
+    partners: np.ndarray
+    partner_of_cell: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, owners: np.ndarray, partners: np.ndarray, weights: np.ndarray) -> Adjacency:
+        owner_ids, owner_of_cell, degrees = np.unique(owners, return_inverse=True, return_counts=True)
+        partner_ids, partner_of_cell = np.unique(partners, return_inverse=True)
+        by_degree = np.argsort(degrees, kind="stable")
+        cells = np.argsort(np.argsort(by_degree)[owner_of_cell] * len(partner_ids) + partner_of_cell)
+        return cls(
+            owner_ids[by_degree], degrees[by_degree], partner_ids, partner_of_cell[cells].astype(np.int32), weights[cells]
+        )
+
+    def sums(self, partner_vectors: np.ndarray, objective: Objective) -> Iterator[np.ndarray]:
+        """The owners' sums, in order, a cache-sized stack at a time."""
+        width, cell = objective.width, 0
+        for degree, n_owners in zip(*np.unique(self.degrees, return_counts=True)):
+            end = cell + degree * n_owners
+            step = degree * max(1, _NUMBERS_AT_ONCE // (width * (degree + 10)))
+            for first in range(cell, end, step):
+                stack = slice(first, min(first + step, end))
+                shape = ((stack.stop - first) // degree, degree)
+                vectors = partner_vectors.take(self.partner_of_cell[stack], axis=0).reshape(*shape, width)
+                yield objective.sum_up(vectors, self.weights[stack].reshape(*shape, self.weights.shape[1]))
+            cell = end
+
+
+@dataclass(frozen=True)
+class Block:
+    """The ordinary owners' cells, the cells of heavy partners, and the addresses for both kinds of letter."""
+
+    ordinary: Adjacency
+    heavy_partners: Adjacency
+    heavy_partner_blocks: np.ndarray
+    wanted_owners: np.ndarray
+    wanted_by_blocks: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.Table, weight_names: list[str]) -> Block:
+        owner, partner, partner_block, owner_heavy, partner_heavy = (
+            cells[name].to_numpy() for name in ("owner", "partner", "partner_block", "owner_heavy", "partner_heavy")
+        )
+        weights = np.array([cells[name].to_numpy() for name in weight_names]).reshape(len(weight_names), len(owner)).T
+        for_heavy = Adjacency.of(partner[partner_heavy], owner[partner_heavy], weights[partner_heavy])
+        wanted = cells.filter(pa.array(~partner_heavy)).group_by(["partner_block", "owner"], use_threads=False)
+        wanted = wanted.aggregate([]).sort_by([("partner_block", "ascending"), ("owner", "ascending")])
+        return cls(
+            Adjacency.of(owner[~owner_heavy], partner[~owner_heavy], weights[~owner_heavy]),
+            for_heavy,
+            _pick(partner[partner_heavy], partner_block[partner_heavy], for_heavy.owners),
+            wanted["owner"].to_numpy(),
+            wanted["partner_block"].to_numpy(),
+        )
+
+    def pack(self) -> bytes:
+        return pickle.dumps([vars(part) if isinstance(part, Adjacency) else part for part in vars(self).values()])
+
+    @classmethod
+    def unpack(cls, table: pa.Table) -> Block:
+        """The block in a table of at most one row. A block whose owners are all heavy may have no row."""
+        if not table.num_rows:
+            none = np.empty(0, np.int64)
+            return cls(Adjacency.of(none, none, none), Adjacency.of(none, none, none), none, none, none)
+        ordinary, for_heavy, *addresses = pickle.loads(table["packed"][0].as_buffer())
+        return cls(Adjacency(**ordinary), Adjacency(**for_heavy), *addresses)
+
+
+def _pick(ids: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    order = np.argsort(ids, kind="stable")
+    return rows.take(order[np.searchsorted(ids[order], wanted)], axis=0)
+
+
+def _by_block(blocks: np.ndarray, kind: str, ids: np.ndarray, rows: np.ndarray) -> Iterator[Letter]:
+    order = np.argsort(blocks, kind="stable")
+    addresses, counts = np.unique(blocks, return_counts=True)
+    for address, picks in zip(addresses.tolist(), np.split(order, run_starts(counts)[1:])):
+        yield address, kind, ids[picks], rows.take(picks, axis=0)
+
+
+def _seal(letters: Iterable[Letter]) -> pa.Table:
+    schema = pa.schema({"block": pa.int32(), "kind": pa.string(), "ids": pa.binary(), "rows": pa.binary()})
+    sealed = [(block, kind, ids.tobytes(), rows.tobytes()) for block, kind, ids, rows in letters if len(ids)]
+    return pa.Table.from_pylist([dict(zip(schema.names, letter)) for letter in sealed], schema)
+
+
+def _open(inbox: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    letters = inbox.filter(pc.equal(inbox["kind"], kind))
+    ids, rows = (b"".join(value.as_buffer() for value in letters[name]) for name in ("ids", "rows"))
+    ids = np.frombuffer(ids, np.int64)
+    return ids, np.frombuffer(rows).reshape(len(ids), len(rows) // 8 // max(len(ids), 1))
+
+
+@dataclass(frozen=True)
+class Step:
+    """The work of one side's blocks. `heavy_ids` are that side's heavy owners and `heavy_blocks` their blocks."""
+
+    side: str
+    other_side: str
+    objective: Objective
+    n_blocks: int
+    heavy_ids: np.ndarray
+    heavy_blocks: np.ndarray
+
+    def begin(self, key: tuple, given: pa.Table, packed: pa.Table) -> pa.Table:
+        """Send the starting vectors: the `given` ones, and the objective's for all other owners."""
+        number, block = key[0].as_py(), Block.unpack(packed)
+        ids = np.concatenate((block.ordinary.owners, self.heavy_ids[self.heavy_blocks == number]))
+        vectors, given_ids = self.objective.start(ids), given["id"].to_numpy()
+        known = np.isin(ids, given_ids)
+        vectors[known] = _pick(given_ids, to_matrix(given["vector"], self.objective.width), ids[known])
+        return _seal(self._letters(number, block, ids, vectors))
+
+    def update(self, key: tuple, inbox: pa.Table, packed: pa.Table, keep: bool) -> pa.Table:
+        """Solve for the owners and write to the other side. With `keep`, the solutions travel on to the result."""
+        number, block = key[0].as_py(), Block.unpack(packed)
+        ids, solved = self._solve(block, inbox)
+        kept = [(number, "solved", ids, solved)] if keep else []
+        return _seal([*self._letters(number, block, ids, solved[:, : self.objective.width]), *kept])
+
+    def finish(self, inbox: pa.Table, packed: pa.Table) -> pa.Table:
+        """Solve for the owners and return them as rows, with the solutions that the other side kept."""
+        width = self.objective.width
+        results = {self.side: self._solve(Block.unpack(packed), inbox), self.other_side: _open(inbox, "solved")}
+        return pa.concat_tables(
+            pa.table(
+                [pa.repeat(side, len(ids)), ids, from_matrix(solved[:, :width]), from_matrix(solved[:, width:])],
+                names=["side", "id", "vector", "notes"],
+            )
+            for side, (ids, solved) in results.items()
+        )
+
+    def _solve(self, block: Block, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        objective, overall = self.objective, _open(inbox, "overall")[1].sum(axis=0)
+        partner_vectors = _pick(*_open(inbox, "vectors"), block.ordinary.partners)
+        solved = [objective.solve(sums, overall) for sums in block.ordinary.sums(partner_vectors, objective)]
+        addressees, partial_sums = _open(inbox, "sums")
+        heavy, row = np.unique(addressees, return_inverse=True)
+        if len(heavy):
+            sums = np.zeros((len(heavy), partial_sums.shape[1]))
+            np.add.at(sums, row, partial_sums)
+            solved.append(objective.solve(sums, overall))
+        return np.concatenate((block.ordinary.owners, heavy)), np.vstack(solved or [np.empty((0, objective.width))])
+
+    def _letters(self, number: int, block: Block, ids: np.ndarray, vectors: np.ndarray) -> Iterator[Letter]:
+        wanted = block.wanted_owners
+        yield from _by_block(block.wanted_by_blocks, "vectors", wanted, _pick(ids, vectors, wanted))
+
+        for_heavy = block.heavy_partners
+        if len(for_heavy.owners):
+            sums = np.vstack(list(for_heavy.sums(_pick(ids, vectors, for_heavy.partners), self.objective)))
+            yield from _by_block(block.heavy_partner_blocks, "sums", for_heavy.owners, sums)
+
+        # A heavy owner has partners in practically every block.
+        heavy, overall = slice(len(block.ordinary.owners), None), self.objective.sum_side(vectors)
+        for address in range(self.n_blocks):
+            yield address, "vectors", ids[heavy], vectors[heavy]
+            if overall is not None:
+                yield address, "overall", np.array([number], np.int64), overall

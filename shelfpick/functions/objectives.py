@@ -1,0 +1,162 @@
+"""What alternating training minimises, stated as the update of one user or one book.
+
+Each update has two parts: sums over the ratings, which can be added up in any order and any place,
+and a small solve that turns the sums into a vector.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+
+import numpy as np
+
+from shelfpick.functions.arrays import run_starts, scramble
+
+
+class Objective(ABC):
+    """`width` is the length of a vector."""
+
+    width: int
+
+    @abstractmethod
+    def sum_up(self, partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """One row of sums per owner, from its partners' vectors and its cells' weights, both owner × cell × n."""
+
+    @abstractmethod
+    def solve(self, sums: np.ndarray, overall: np.ndarray) -> np.ndarray:
+        """One row per owner: its vector, followed by notes of which the first is its number of ratings."""
+
+    def sum_side(self, vectors: np.ndarray) -> np.ndarray | None:
+        """What `solve` needs, as `overall`, to know about all vectors of the other side, rated or not."""
+        return None
+
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        """The vectors of those that were given none to start from."""
+        return np.zeros((len(ids), self.width))
+
+
+def _random_vectors(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Vectors of about unit length that depend only on id and seed.
+
+    They lean to the positive side, as ratings do, which spares the first iterations the work of agreeing on signs.
+    """
+    uniform = scramble(scramble(ids, seed)[:, None], np.arange(width)) / 2.0**64
+    return (2 * uniform - 0.8) * np.sqrt(3 / width)
+
+
+def _ridge_solve(gram: np.ndarray, moments: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(gram + penalty[:, None, None] * np.eye(gram.shape[1]), moments[:, :, None])[:, :, 0]
+
+
+@dataclass(frozen=True)
+class SquaredError(Objective):
+    """Per rating, the squared error of the dot product plus `reg_param` times both vectors' squared lengths.
+
+    The weights at `first_weight` and the next are a cell's number of ratings and their sum. Without
+    a `seed`, vectors start at zero. The notes are the number of ratings and the owner's shares of the
+    squared error and of the loss, both short of the constant sum of squared ratings.
+    """
+
+    width: int
+    reg_param: float
+    seed: int | None = None
+    first_weight: int = 0
+
+    @property
+    def n_sums(self) -> int:
+        return self.width * (self.width + 1) + 1
+
+    def sum_up(self, partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        counts, totals = (weights[:, :, self.first_weight + offset, None] for offset in (0, 1))
+        products = np.concatenate((partners * counts, totals), axis=2).transpose(0, 2, 1) @ partners
+        return np.hstack((products.reshape(len(partners), -1), counts.sum(axis=1)))
+
+    def solve(self, sums: np.ndarray, overall: np.ndarray) -> np.ndarray:
+        products, counts = sums[:, :-1].reshape(len(sums), self.width + 1, self.width), sums[:, -1]
+        gram, moments = products[:, :-1], products[:, -1]
+        vectors = _ridge_solve(gram, moments, self.reg_param * np.maximum(counts, 1))
+        explained = (vectors * moments).sum(axis=1)
+        error = -explained - self.reg_param * counts * (vectors**2).sum(axis=1)
+        loss = self.reg_param * np.trace(gram, axis1=1, axis2=2) - explained
+        return np.column_stack((vectors, counts, error, loss))
+
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        return super().start(ids) if self.seed is None else _random_vectors(ids, self.width, self.seed)
+
+
+@dataclass(frozen=True)
+class SideBySide(Objective):
+    """Independent fits that share every scan and shuffle. Their vectors are laid end to end, then their counts."""
+
+    fits: tuple[SquaredError, ...]
+
+    @property
+    def width(self) -> int:
+        return sum(fit.width for fit in self.fits)
+
+    @property
+    def offsets(self) -> list[int]:
+        """Where each fit's vector begins."""
+        return run_starts(np.array([fit.width for fit in self.fits])).tolist()
+
+    def sum_up(self, partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        parts = np.split(partners, self.offsets[1:], axis=2)
+        return np.hstack([fit.sum_up(part, weights) for fit, part in zip(self.fits, parts)])
+
+    def solve(self, sums: np.ndarray, overall: np.ndarray) -> np.ndarray:
+        parts = np.split(sums, np.cumsum([fit.n_sums for fit in self.fits])[:-1], axis=1)
+        solved = [fit.solve(part, overall)[:, : fit.width + 1] for fit, part in zip(self.fits, parts)]
+        return np.hstack([rows[:, :-1] for rows in solved] + [rows[:, -1:] for rows in solved])
+
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        return np.hstack([fit.start(ids) for fit in self.fits])
+
+
+@dataclass(frozen=True)
+class ImplicitFeedback(Objective):
+    """Cells should score 1, with weight `confidence`, and all other pairs 0, with weight 1.
+
+    The other pairs are never listed: the Gram matrix of the whole other side stands for them
+    (Hu, Koren and Volinsky, 2008). The penalty is as in `SquaredError`, per cell.
+    """
+
+    width: int
+    reg_param: float
+    confidence: float
+    seed: int
+
+    def sum_up(self, partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        extended = np.concatenate((partners, np.ones_like(partners[:, :, :1])), axis=2)
+        return (extended.transpose(0, 2, 1) @ extended).reshape(len(partners), -1)
+
+    def solve(self, sums: np.ndarray, overall: np.ndarray) -> np.ndarray:
+        products = sums.reshape(len(sums), self.width + 1, self.width + 1)
+        gram = overall.reshape(self.width, self.width) + (self.confidence - 1) * products[:, :-1, :-1]
+        counts = products[:, -1, -1]
+        vectors = _ridge_solve(gram, self.confidence * products[:, -1, :-1], self.reg_param * counts)
+        return np.column_stack((vectors, counts))
+
+    def sum_side(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors.T @ vectors).ravel()
+
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        return _random_vectors(ids, self.width, self.seed)
+
+
+@dataclass(frozen=True)
+class Offsets(Objective):
+    """One additive offset per owner, shrunk as if it had `damping` more ratings without a deviation.
+
+    The weights are a cell's number of ratings and the sum of their deviations from the overall mean.
+    """
+
+    damping: float
+    width: int = 1
+
+    def sum_up(self, partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        counts, deviations = weights[:, :, 0], weights[:, :, 1]
+        return np.column_stack(((deviations - counts * partners[:, :, 0]).sum(axis=1), counts.sum(axis=1)))
+
+    def solve(self, sums: np.ndarray, overall: np.ndarray) -> np.ndarray:
+        return np.column_stack((sums[:, 0] / (sums[:, 1] + self.damping), sums[:, 1]))
