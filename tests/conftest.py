@@ -7,6 +7,7 @@ from shelfpick.operators.alternating import BLOCK_CELLS_SETTING
 from shelfpick.operators.cell_search import CELL_SIZE_SETTING
 from shelfpick.operators.search import BROADCAST_SETTING
 from shelfpick.sources.scratch import scratch_scope
+from tests.awkward_data import write_awkward_data
 from tests.support import settings
 
 
@@ -61,6 +62,11 @@ def larger_sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(session, tmp_path_factory):
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def at(tmp_path):
     """Names a path in the test's own folder."""
