@@ -13,7 +13,7 @@ from shelfpick.operators.evaluation import predict, rmse
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.numbering import number_by_first_appearance
 from shelfpick.operators.ratings import is_held_out, ratings_of, with_user_numbers
-from shelfpick.operators.training import fit_ratings, stand_in_id_map
+from shelfpick.operators.training import fit_ratings
 from shelfpick.settings import FitSettings
 from shelfpick.sources.exports import SHELF_LINE, read_numbered_lines, usable_lines
 from shelfpick.sources.scratch import cleans_scratch, materialize
@@ -66,9 +66,9 @@ def evaluate_last_days(
     ratings = materialize(ratings_of(read_log(spark, log_path)).where("updated_at IS NOT NULL").distinct(), "ratings")
     cutoff = ratings.selectExpr(f"string(max(updated_at) - INTERVAL {test_days:d} DAYS)").first()[0]
     is_recent = F.col("updated_at") > F.lit(cutoff).cast("timestamp_ntz")
-    past = ratings.where(~is_recent)
-    id_map = stand_in_id_map(past)
-    test = predict(ratings.where(is_recent), fit_ratings(with_user_numbers(past, id_map), settings), id_map, "nan")
+    # This model is never saved, so the text ids can serve as its user ids.
+    ratings = ratings.withColumnRenamed("user_id", "hdfs_user_id")
+    test = predict(ratings.where(is_recent), fit_ratings(ratings.where(~is_recent), settings), cold_start="nan")
     rows = test.selectExpr("interaction_id", "rating", "cold_user OR cold_book AS is_cold", "prediction")
     rows = replace_table(rows, predictions_path)
     return rows.withColumn("rmse", _publish_metrics(rows, metrics_path).select("rmse").scalar())

@@ -8,10 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpick.functions.least_squares import LeastSquares
+from shelfpick.jobs.loading import log_ratings
+from shelfpick.operators.alternating import fit_one_side
 from shelfpick.operators.evaluation import compare_models
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ratings import ratings_of, with_user_numbers
-from shelfpick.operators.training import fit_one_side
+from shelfpick.operators.training import as_triples
 from shelfpick.session import small_frame
 from shelfpick.settings import FitSettings
 from shelfpick.sources.id_maps import read_id_map
@@ -21,10 +24,6 @@ from shelfpick.sources.scratch import cleans_scratch
 from shelfpick.sources.tables import read_log
 
 
-def _numbered_ratings(spark: SparkSession, log_path: str, id_map_path: str) -> DataFrame:
-    return with_user_numbers(ratings_of(read_log(spark, log_path)), read_id_map(spark, id_map_path))
-
-
 @cleans_scratch
 def refresh_users(
     spark: SparkSession,
@@ -40,7 +39,8 @@ def refresh_users(
     `inserted`, `updated`, or `kept` for users without a usable rating.
     """
     model = load_model(spark, model_path)
-    refitted = fit_one_side(_numbered_ratings(spark, log_path, id_map_path), model, "user", reg_param)
+    ratings = as_triples(log_ratings(spark, log_path, id_map_path))
+    refitted = fit_one_side(ratings, "user", model.books, LeastSquares(model.rank, reg_param))
     users = model.users.join(refitted.selectExpr("id", "features AS refitted"), "id", "full").select(
         "id",
         F.coalesce("refitted", "features").alias("features"),
@@ -64,8 +64,10 @@ def add_new_books(
     `output_path` may be `model_path`. Returns the new vectors as saved, with their `n_ratings`.
     """
     model = load_model(spark, model_path)
-    ratings = lookup_join(_numbered_ratings(spark, log_path, id_map_path), model.book_vectors(), "book_id", "left_anti")
-    books = model.books.unionByName(fit_one_side(ratings, model, "book", reg_param), allowMissingColumns=True)
+    unmodelled = lookup_join(ratings_of(read_log(spark, log_path)), model.book_vectors(), "book_id", "left_anti")
+    ratings = as_triples(with_user_numbers(unmodelled, read_id_map(spark, id_map_path)))
+    added = fit_one_side(ratings, "book", model.users, LeastSquares(model.rank, reg_param))
+    books = model.books.unionByName(added, allowMissingColumns=True)
     save_model(replace(model, books=books), output_path, replace=True)
     return load_model(spark, output_path, ("n_ratings bigint",)).books.where("n_ratings IS NOT NULL")
 

@@ -20,13 +20,9 @@ from shelfpick.functions.arrays import to_lists, to_matrix
 from shelfpick.functions.cells import Cells, nearest_centre
 from shelfpick.functions.scoring import COSINE_DECIMALS, Targets, compact_groups, unit_length
 from shelfpick.operators.joins import lookup_join, top_per_group
-from shelfpick.session import small_frame, task_count
+from shelfpick.session import SEARCH_CELL_SIZE, small_frame, task_count
 from shelfpick.sources.scratch import materialize
 
-# The number of targets that a cell should hold.
-CELL_SIZE_SETTING = "spark.shelfpick.search.cellSize"
-_CELL_SIZE = 4096
-
 # These two bound everything that is collected or broadcast here: the sample and the tables about cells.
 _MAX_CELLS = 16_384
 _SAMPLES_PER_CELL = 32
@@ -62,7 +58,7 @@ class _Index:
     def __init__(self, targets: DataFrame, rank: int, k: int, cosine: bool):
         self._spark = spark = targets.sparkSession
         self._rank, self._k, self._cosine = rank, k, cosine
-        self._cell_size = int(spark.conf.get(CELL_SIZE_SETTING, str(_CELL_SIZE)))
+        self._cell_size = SEARCH_CELL_SIZE.of(spark)
         centres = self._choose_centres(targets)
         self._n_cells = len(centres)
 

@@ -44,7 +44,7 @@ def predict(
         with_users = lookup_join(pairs, model.user_vectors("user_vector"), "hdfs_user_id", how)
     else:
         with_users = lookup_join(pairs, vectors_by_reader(model, id_map), "user_id", how)
-    return lookup_join(with_users, model.book_vectors("book_vector"), "book_id", how).select(
+    return lookup_join(with_users, model.book_vectors("book_vector"), "book_id", how, like=pairs).select(
         *pairs.columns,
         dot("user_vector", "book_vector", model.rank).alias("prediction"),
         F.isnull("user_vector").alias("cold_user"),
@@ -52,7 +52,9 @@ def predict(
     )
 
 
-def with_errors(ratings: DataFrame, model: FactorModel, id_map: DataFrame, cold_start: str = "nan") -> DataFrame:
+def with_errors(
+    ratings: DataFrame, model: FactorModel, id_map: DataFrame | None = None, cold_start: str = "nan"
+) -> DataFrame:
     """`predict`, plus `error`: the prediction, unclipped, minus the rating."""
     return predict(ratings, model, id_map, cold_start).withColumn("error", F.expr("prediction - rating"))
 
@@ -70,7 +72,7 @@ def error_by_activity(ratings: DataFrame, model: FactorModel, id_map: DataFrame)
     for key, band in zip(PAIR, ("user_band", "book_band")):
         # Counting digits is exact at the powers of ten, where a logarithm may not be.
         bands = ratings.groupBy(key).agg(F.expr(f"bigint(rpad('1', length(string(count(*))), '0')) AS {band}"))
-        scored = lookup_join(scored, materialize(bands, band), key)
+        scored = lookup_join(scored, materialize(bands, band), key, like=ratings)
     return scored.groupBy("user_band", "book_band").agg(
         F.count("*").alias("n_scored"), rmse(), F.avg("error").alias("mean_error")
     )
@@ -104,7 +106,7 @@ def coverage(events: DataFrame, model: FactorModel, id_map: DataFrame) -> DataFr
         .otherwise("scorable")
     )
     return (
-        lookup_join(lookup_join(events, users, "user_id", "left"), books, "book_id", "left")
+        lookup_join(lookup_join(events, users, "user_id", "left"), books, "book_id", "left", like=events)
         .groupBy(outcome.alias("outcome"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -120,7 +122,7 @@ def compare_models(ratings: DataFrame, models: list[FactorModel], id_map: DataFr
     books = [model.book_vectors(f"book_{index}") for index, model in enumerate(models)]
     common_users = reduce(lambda left, right: left.join(right, "hdfs_user_id"), users, id_map)
     common_books = reduce(lambda left, right: left.join(right, "book_id"), books)
-    common = lookup_join(lookup_join(ratings, common_users, "user_id"), common_books, "book_id")
+    common = lookup_join(lookup_join(ratings, common_users, "user_id"), common_books, "book_id", like=ratings)
     errors = {
         f"error_{index}": dot(f"user_{index}", f"book_{index}", model.rank) - F.col("rating")
         for index, model in enumerate(models)

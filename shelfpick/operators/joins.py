@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import epoch_micros
 from shelfpick.session import small_frame, task_count
 
+CHUNK_SIZE = 4096
+
 _HOT_KEY_SAMPLE = 0.01
 _BROADCAST_KEYS = 1_000_000
-CHUNK_SIZE = 4096
+_SIZE = re.compile(r"(-?\d+)([kmgtp])?b?")
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether all that the lookup is made from is within `spark.sql.autoBroadcastJoinThreshold`.
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a table of this size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    number, unit = _SIZE.fullmatch(spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()).groups()
+    return n_bytes <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
-    Spark estimates a join by the product of its inputs, so it would never see that a lookup made
-    of two small tables is small.
+
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of all that a DataFrame is made from; huge if Spark does not know it.
+
+    Spark's own estimate of a join is the product of its inputs, so it would never see that a lookup
+    made of two small tables is small.
     """
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) <= limit
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
 def _hot_keys(facts: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
@@ -39,28 +47,31 @@ def _hot_keys(facts: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     return [(key, 2 * tasks * count // total) for key, count in counts.items() if count * tasks >= total]
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join many facts with a lookup that has few rows per key and is no larger than its inputs.
 
     A lookup of checked, small size is broadcast. Otherwise the facts of each hot key are salted over
-    several tasks, and only those keys' lookup rows are repeated. `how` is `inner`, `left`,
-    `left_semi` or `left_anti`.
+    several tasks, and only those keys' lookup rows are repeated. Hot keys are found in a sample; if
+    the facts are costly to compute, `like` names a cheaper table with the same keys to draw it from.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    keys = [on] if isinstance(on, str) else on
-    if _fits_broadcast(lookup):
+    spark, keys = facts.sparkSession, [on] if isinstance(on, str) else on
+    if fits_broadcast(spark, _input_bytes(lookup)):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = _hot_keys(facts, F.xxhash64(*keys))
+    hot = _hot_keys(facts if like is None else like, F.xxhash64(*keys))
     if not hot:
         return facts.join(lookup, keys, how)
+    parts = F.broadcast(small_frame(spark, hot, "_key bigint, _parts int"))
 
-    def with_parts(rows: DataFrame) -> DataFrame:
-        parts = F.broadcast(small_frame(rows.sparkSession, hot, "_key bigint, _parts int"))
-        return rows.withColumn("_key", F.xxhash64(*keys)).join(parts, "_key", "left").fillna({"_parts": 1})
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        counted = rows.withColumn("_key", F.xxhash64(*keys)).join(parts, "_key", "left").fillna({"_parts": 1})
+        return counted.select(*rows.columns, F.expr(salt).alias("_salt"))
 
-    # A salt made from the row's own values sends it to the same task again after a retry.
-    salted = with_parts(facts).select(*facts.columns, F.pmod(F.hash(*facts.columns), "_parts").alias("_salt"))
-    repeated = with_parts(lookup).select(*lookup.columns, F.expr("explode(sequence(0, _parts - 1)) AS _salt"))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    # The partition that a row comes from also parts exact copies, and is the same again after a retry.
+    salted = with_salt(facts, "spark_partition_id() % _parts")
+    return salted.join(with_salt(lookup, "explode(sequence(0, _parts - 1))"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -19,11 +19,7 @@ from shelfpick.functions.scoring import ClusteredTargets, Targets
 from shelfpick.functions.vectors import has_signal
 from shelfpick.operators.cell_search import CellSearch
 from shelfpick.operators.joins import lookup_join
-from shelfpick.session import task_count
-
-# Bytes of ids and vectors up to which targets are broadcast; 0 never broadcasts.
-BROADCAST_SETTING = "spark.shelfpick.search.broadcastBytes"
-_BROADCAST_BYTES = 128 << 20
+from shelfpick.session import SEARCH_BROADCAST_BYTES, task_count
 
 # With more targets than this per list place, skipping far cells beats scoring everything in memory.
 _SCAN_TARGETS_PER_PLACE = 20_000
@@ -93,7 +89,7 @@ Search = BroadcastSearch | CellSearch
 
 
 def _collect_if_small(targets: DataFrame, rank: int, k: int) -> pa.Table | None:
-    limit = int(targets.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    limit = SEARCH_BROADCAST_BYTES.of(targets.sparkSession)
     if targets.count() > min(limit // (8 * (rank + 1)), k * _SCAN_TARGETS_PER_PLACE):
         return None
     return targets.select("id", "features").toArrow()

@@ -1,24 +1,23 @@
 """Cross-validation over a grid of settings.
 
-The grid costs one training run rather than one per combination and fold: a shorter `max_iter` is a
-stop on the way to a longer one, the cold-start policy only affects scoring, and the remaining fits
-are trained side by side on the same blocks.
+Each fold gets its own copy of every user and book. The copies share no rating, so one fit trains all
+folds independently. The cold-start policy only affects scoring and needs no fit of its own either.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain, product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.functions.objectives import SideBySide, SquaredError
-from shelfpick.functions.scalars import draw, is_finite
-from shelfpick.functions.vectors import dot
-from shelfpick.operators.alternating import RatingMatrix, vectors_of
-from shelfpick.operators.joins import lookup_join
+from shelfpick.functions.scalars import is_finite
+from shelfpick.operators.evaluation import rmse, with_errors
+from shelfpick.operators.training import TrainingSet, as_triples
+from shelfpick.session import concurrently
 from shelfpick.settings import FitSettings, TuningGrid
 from shelfpick.sources.scratch import materialize
 
@@ -41,79 +40,40 @@ def best_trial(trials: list[Trial]) -> Trial | None:
     return min(measured, key=lambda trial: (trial.mean_rmse, trial.settings.cold_start != "drop"), default=None)
 
 
-def deal_into_folds(ratings: DataFrame, n_folds: int, seed: int) -> DataFrame:
-    """Split ratings at random, repeatably: `n` ratings with this `user`, `book` and `rating` go to `fold`.
+def deal_into_folds(ratings: DataFrame, grid: TuningGrid) -> DataFrame:
+    """Give each rating, and each copy of one, a random `fold`. They are written down so that all fits agree."""
+    return materialize(ratings.withColumn("fold", (F.rand(grid.seed) * grid.n_folds).cast("int")), "folds")
 
-    Equal ratings are dealt around the folds from a random first one, so folds stay similar even if
-    one row has very many copies.
-    """
-    equal = ratings.selectExpr("hdfs_user_id AS user", "book_id AS book", "rating").groupBy("user", "book", "rating")
-    return (
-        equal.count()
-        .withColumn("first_fold", draw(n_folds, "fold", seed, "user", "book", "rating"))
-        .selectExpr("*", f"explode(sequence(0, int(least(count, {n_folds})) - 1)) AS turn")
-        .selectExpr(
-            "user",
-            "book",
-            "rating",
-            f"(first_fold + turn) % {n_folds} AS fold",
-            f"(count - turn + {n_folds - 1}) div {n_folds} AS n",
-        )
-    )
+
+def _with_fold_ids(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumns({key: F.struct("fold", F.col(key).alias("id")) for key in ("hdfs_user_id", "book_id")})
 
 
-def _training_cells(dealt: DataFrame, n_folds: int) -> DataFrame:
-    """Two weights per fold: the number and the sum of the pair's ratings in all other folds."""
-    weights = [
-        F.expr(f"sum(if(fold = {fold}, 0, {value})) AS {name}_{fold}")
-        for fold in range(n_folds)
-        for name, value in (("n", "n"), ("total", "n * rating"))
-    ]
-    return dealt.groupBy("user", "book").agg(*weights)
-
-
-def _held_out_errors(dealt: DataFrame, solved: DataFrame, objective: SideBySide, n_folds: int) -> dict:
-    """Per fold that has ratings: whether any is cold, and the RMSE of each of the fold's fits on the others."""
-    per_fold = len(objective.fits) // n_folds
-    vectors = [F.slice("vector", offset + 1, fit.width) for offset, fit in zip(objective.offsets, objective.fits)]
-
-    scored = dealt
-    for side in ("user", "book"):
-        folds = [
-            F.struct(
-                F.lit(fold).alias("fold"),
-                (F.col("notes")[fold * per_fold] > 0).alias("trained"),
-                *(vectors[fold * per_fold + fit].alias(f"{side}_{fit}") for fit in range(per_fold)),
-            )
-            for fold in range(n_folds)
-        ]
-        trained = vectors_of(solved, side).select(F.col("id").alias(side), F.inline(F.array(*folds))).where("trained")
-        scored = lookup_join(scored, trained.drop("trained"), [side, "fold"], "left")
-
-    errors = [dot(f"user_{fit}", f"book_{fit}", objective.fits[fit].width) - F.col("rating") for fit in range(per_fold)]
-    cold = F.expr("user_0 IS NULL OR book_0 IS NULL")
-    rmses = [F.sqrt(F.sum(F.col("n") * error * error) / F.sum(F.when(~cold, F.col("n")))) for error in errors]
-    summary = scored.groupBy("fold").agg(F.bool_or(cold), F.array(*(F.when(is_finite(rmse), rmse) for rmse in rmses)))
-    return {fold: (any_cold, rmse) for fold, any_cold, rmse in summary.collect()}
-
-
-def cross_validate(ratings: DataFrame, grid: TuningGrid) -> list[Trial]:
-    """A trial for every combination of the grid, all on the same folds.
+def cross_validate(dealt: DataFrame, grid: TuningGrid) -> list[Trial]:
+    """A trial for every combination of the grid, on ratings that were dealt into folds.
 
     Held-out ratings whose user or book was not trained are skipped under `drop` and leave the fold
     without an RMSE under `nan`.
     """
-    dealt = materialize(deal_into_folds(ratings, grid.n_folds, grid.seed), "folds")
-    folds, shapes = range(grid.n_folds), list(product(grid.ranks, grid.reg_params))
-    objective = SideBySide(tuple(SquaredError(*shape, grid.seed, 2 * fold) for fold in folds for shape in shapes))
-    trials, books, done = [], None, 0
-    with RatingMatrix(_training_cells(dealt, grid.n_folds), objective.width) as matrix:
-        for max_iter in sorted(set(grid.max_iters)):
-            solved = matrix.train(objective, max_iter - done, books)
-            books, done = vectors_of(solved, "book"), max_iter
-            errors = _held_out_errors(dealt, solved, objective, grid.n_folds)
-            outcomes = [errors.get(fold, (False, [None] * len(shapes))) for fold in folds]
-            for (fit, (rank, reg_param)), policy in product(enumerate(shapes), grid.cold_starts):
-                fold_rmse = tuple(None if any_cold and policy == "nan" else rmse[fit] for any_cold, rmse in outcomes)
-                trials.append(Trial(FitSettings(rank, max_iter, reg_param, policy, grid.seed), fold_rmse))
-    return trials
+    fits = [FitSettings(*shape, seed=grid.seed) for shape in product(grid.ranks, grid.max_iters, grid.reg_params)]
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {grid.n_folds - 1}), fold))")
+    training = TrainingSet(
+        as_triples(_with_fold_ids(dealt.withColumn("fold", other_folds))), min(len(fits), grid.parallelism)
+    )
+
+    def measure(settings: FitSettings) -> list[Trial]:
+        folds = (
+            with_errors(_with_fold_ids(dealt), training.fit(settings))
+            .groupBy("fold")
+            .agg(rmse(), F.bool_or(F.isnull("error")).alias("any_cold"))
+            .where(is_finite(F.col("rmse")))
+            .collect()
+        )
+        trials = []
+        for policy in grid.cold_starts:
+            defined = {row.fold: row.rmse for row in folds if policy == "drop" or not row.any_cold}
+            trials.append(Trial(replace(settings, cold_start=policy), tuple(map(defined.get, range(grid.n_folds)))))
+        return trials
+
+    measurements = (partial(measure, settings) for settings in fits)
+    return list(chain(*concurrently(dealt.sparkSession, *measurements, at_once=grid.parallelism)))

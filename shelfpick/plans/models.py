@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpick.functions.least_squares import LeastSquares
 from shelfpick.functions.vectors import by_dimension
 from shelfpick.jobs import maintenance, training
 from shelfpick.jobs.evaluation import evaluate_holdout, evaluate_last_days
 from shelfpick.operators import evaluation
+from shelfpick.operators.alternating import trace_training
+from shelfpick.operators.baseline import fit_biases
 from shelfpick.operators.ratings import PAIR, ratings_of, with_user_numbers
-from shelfpick.operators.training import fit_biases, trace_training
+from shelfpick.operators.training import as_triples
 from shelfpick.plans.workspace import Workspace
 from shelfpick.sources.models import FactorModel
 from shelfpick.sources.registry import ModelRegistry
@@ -50,10 +53,11 @@ def model_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return _both_sides(model).select("side", "id", by_dimension("features"))
 
 
-def training_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_convergence(spark: SparkSession, data_dir: str, reg_param: float = 0.1) -> DataFrame:
     """Loss and training RMSE after each iteration, until training settles."""
     run = Workspace(spark, data_dir)
-    return trace_training(with_user_numbers(ratings_of(run.log), run.id_map), run.model)
+    ratings = as_triples(with_user_numbers(ratings_of(run.log), run.id_map))
+    return trace_training(ratings, run.model.books, LeastSquares(run.model.rank, reg_param))
 
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A task with fewer rows than this costs more to schedule than to run.
+_MIN_ROWS_PER_TASK = 30_000
+
+
+@dataclass(frozen=True)
+class Limit:
+    """A size that the session's configuration can override. It decides how work is divided, not what it yields."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# The ratings that one training task should hold.
+RATINGS_PER_TASK = Limit("spark.shelfpick.training.ratingsPerTask", 2_000_000)
+# The bytes of ids and vectors up to which the targets of a search are broadcast.
+SEARCH_BROADCAST_BYTES = Limit("spark.shelfpick.search.broadcastBytes", 128 << 20)
+# The targets that one cell of a larger search should hold.
+SEARCH_CELL_SIZE = Limit("spark.shelfpick.search.cellSize", 4096)
+
 
 def build_session(app_name: str = "shelfpick") -> SparkSession:
     """A session for the command line. Master, memory and `spark.checkpoint.dir` come from spark-submit."""
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
@@ -28,6 +53,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, capacity: int, concurrent_jobs: int = 1) -> int:
+    """Enough tasks to hold counted rows at `capacity` each, and to keep a job's share of the cores busy."""
+    cores = -(-spark.sparkContext.defaultParallelism // concurrent_jobs)
+    return max(1, min(cores, n_rows // _MIN_ROWS_PER_TASK), -(-n_rows // capacity))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few local rows as a DataFrame. Passing them through Arrow spares a Python task on every use."""
     struct = StructType.fromDDL(schema)
@@ -35,6 +66,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Run independent Spark actions side by side and return their results. All have ended when this returns."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame cached inside a block. Its lineage stays, so lost partitions are recomputed."""

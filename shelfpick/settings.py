@@ -41,7 +41,7 @@ class FitSettings:
 
 @dataclass(frozen=True)
 class TuningGrid:
-    """The settings that cross-validation tries, in every combination."""
+    """The settings that cross-validation tries, in every combination, `parallelism` fits at a time."""
 
     ranks: tuple[int, ...] = (10, 15)
     max_iters: tuple[int, ...] = (5, 10)
@@ -49,6 +49,7 @@ class TuningGrid:
     cold_starts: tuple[str, ...] = COLD_START_POLICIES
     n_folds: int = 3
     seed: int = SEED
+    parallelism: int = 8
 
     def __post_init__(self) -> None:
         if self.n_folds < 2 or not (self.ranks and self.max_iters and self.reg_params and self.cold_starts):

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpick.session import concurrently
 from shelfpick.settings import FitSettings
 from shelfpick.sources import files
 from shelfpick.sources.id_maps import read_id_map, write_id_map
@@ -59,11 +61,15 @@ def save_model(model: FactorModel, path: str, *, replace: bool = False, id_map:
         "cold_start": model.cold_start,
         "details": model.details,
     }
+    features = F.col("features").cast(f"array<{precision}>")
     with (next_version if replace else files.publishing)(spark, path) as draft:
-        for side, name in ((model.users, _USERS), (model.books, _BOOKS)):
-            side.withColumn("features", F.col("features").cast(f"array<{precision}>")).write.parquet(f"{draft}/{name}")
+        writes = [
+            partial(side.withColumn("features", features).write.parquet, f"{draft}/{name}")
+            for side, name in ((model.users, _USERS), (model.books, _BOOKS))
+        ]
         if id_map is not None:
-            write_id_map(id_map, f"{draft}/{_ID_MAP}")
+            writes.append(partial(write_id_map, id_map, f"{draft}/{_ID_MAP}"))
+        concurrently(spark, *writes)
         files.write_text(spark, f"{draft}/{_METADATA}", json.dumps(metadata))
 
 

@@ -20,10 +20,13 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfpick-"))
         folder = context.getCheckpointDir()
+    elif not context.getCheckpointDir():
+        # Spark ML only checkpoints if the context knows the folder too.
+        context.setCheckpointDir(folder)
     return f"{folder.rstrip('/')}/shelfpick-{context.applicationId}"
 
 

@@ -40,7 +40,7 @@ def retrain_on_log(
     """After each micro-batch with a rating, publish a release trained on all ratings so far.
 
     The id map is extended, never renumbered, so a number in a request means the same user under
-    every release. Training starts from the previous release's book vectors if the rank is the same.
+    every release.
     """
 
     def retrain(events: DataFrame, batch: str) -> None:
@@ -52,8 +52,7 @@ def retrain_on_log(
         ratings = read_appended(spark, f"{work_path}/ratings", SHELF_EVENTS)
         id_map = load_released_id_map(spark, releases_path)
         id_map = id_map.unionByName(number_new_users(ratings, id_map))
-        start = previous.books if previous.rank == settings.rank else None
-        model = fit_ratings(with_user_numbers(ratings.distinct(), id_map), settings, start)
+        model = fit_ratings(with_user_numbers(ratings.distinct(), id_map), settings)
         save_model(replace(model, details=model.details | {"batch": batch}), releases_path, replace=True, id_map=id_map)
 
     return start_stream(follow_folder(spark, log_path, SHELF_EVENTS, pace), work_path, pace, retrain)
