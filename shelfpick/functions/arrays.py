@@ -1,4 +1,4 @@
-"""Moving between Arrow columns and numpy arrays inside a task, without a loop over rows."""
+"""Arrow columns as numpy arrays, and row-wise selection on them, without a loop over rows."""
 
 from __future__ import annotations
 
@@ -36,10 +36,39 @@ def run_starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
-def scramble(ids: np.ndarray, seed: int | np.ndarray) -> np.ndarray:
+def take_columns(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Each row's values at its own `columns`; a faster `take_along_axis`."""
+    return matrix.take(columns + matrix.shape[1] * np.arange(len(matrix))[:, None])
+
+
+def _descending(scores: np.ndarray) -> np.ndarray:
+    """A stable argsort of each row. Two of numpy's vectorised sorts are faster than its stable one."""
+    order = np.argsort(-scores, axis=1)
+    ranked = take_columns(scores, order)
+    order[:, 1:] |= np.cumsum(ranked[:, 1:] != ranked[:, :-1], axis=1) << 32
+    return np.sort(order, axis=1) & 0xFFFFFFFF
+
+
+def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's `k` highest scores (all, if fewer), best first, ties to the lower column."""
+    n_rows, n = scores.shape
+    if n <= k:
+        return _descending(scores)
+    cut = np.partition(scores, n - k, axis=1)[:, n - k, None]
+    chosen = scores >= cut
+    if np.count_nonzero(chosen) > n_rows * k:
+        surplus = np.count_nonzero(chosen, axis=1) - k
+        crowded = np.flatnonzero(surplus)
+        ties = scores[crowded] == cut[crowded]
+        chosen[crowded] &= ~ties | (np.cumsum(ties[:, ::-1], axis=1)[:, ::-1] > surplus[crowded, None])
+    picks = np.flatnonzero(chosen).reshape(n_rows, k)
+    return take_columns(picks, _descending(scores.take(picks))) - n * np.arange(n_rows)[:, None]
+
+
+def scramble(ids: np.ndarray, seed: int) -> np.ndarray:
     """Pseudo-random unsigned 64-bit numbers, a different one for each id."""
     # The constants of the SplitMix64 generator.
-    mixed = ids.astype(np.uint64) + np.atleast_1d(seed).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = ids.astype(np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> np.uint64(31))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfpick.functions.scalars import evaluated_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_LOOKS_LIKE_JSON = r'\A(?:["\[{]|(?:true|false|[-+.\deE]+)\z)'
 
 
 def utf8_text(raw: Column) -> Column:
@@ -22,21 +25,20 @@ def parse_object(text: Column, fields: str) -> Column:
     # `from_json` ignores whatever follows the first value; inside a wrapper that becomes an error.
     wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
     parsed = F.from_json(wrapped, f"body struct<{fields}>, whole boolean, broken string", _STRICT)
-    return F.transform(F.array(parsed), lambda it: F.when(it["whole"] & it["broken"].isNull(), it["body"]))[0]
+    return evaluated_once(parsed, lambda it: F.when(it["whole"] & it["broken"].isNull(), it["body"]))
 
 
 def _typed(value: Column, has_type: Column, sql_type: str) -> Column:
     return F.when(has_type, value.try_cast(sql_type))
 
 
-def as_text(value: Column) -> Column:
-    """A variant that holds a JSON string; null otherwise."""
-    return _typed(value, F.schema_of_variant(value) == "STRING", "string")
-
+def only_if_string(value: Column, text: Column, key: str) -> Column:
+    """A field that was parsed from `text` as a `string`, but null unless the JSON value was one.
 
-def as_flag(value: Column) -> Column:
-    """A variant that holds `true` or `false`; null otherwise."""
-    return _typed(value, F.schema_of_variant(value) == "BOOLEAN", "boolean")
+    Spark hands over any other value as its JSON text, so only values that look like that are read again.
+    """
+    was_string = F.schema_of_variant(parse_object(text, f"{key}: variant")[key]) == "STRING"
+    return F.when(~value.rlike(_LOOKS_LIKE_JSON), value).when(value.isNotNull() & was_string, value)
 
 
 def as_integer(value: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ _PLAIN_TIME = rf"\A\d{{4}}-\d\d-\d\d({_CLOCK})?\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with a costly value computed once however often `use` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities (Spark sorts NaN above infinity); null for null."""
     return F.abs(number) < float("inf")

@@ -2,67 +2,31 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 
-from shelfpick.functions.arrays import flat_values, list_lengths, to_matrix
+from shelfpick.functions.arrays import best_columns, flat_values, list_lengths, take_columns, to_matrix
+from shelfpick.functions.cells import compact_groups, unit_length
 
 # Cosines are compared at this precision, so vectors of the same direction tie despite rounding errors.
 COSINE_DECIMALS = 9
 
-_SCORES_AT_ONCE = 1 << 19
-_STRIPE = 64
-_LEAF_SIZE = 16
-
-
-def unit_length(vectors: np.ndarray) -> np.ndarray:
-    """Non-zero vectors scaled to length 1, in two steps so that squaring cannot overflow."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def best_columns(scores: np.ndarray, k: int, decimals: int | None = None) -> np.ndarray:
-    """The columns of each row's `k` highest scores (all, if fewer), best first, ties to the lower column."""
-    n = scores.shape[1]
-    if n > 4 * k * _STRIPE:
-        # The k best scores lie in the k stripes with the best maxima, and maxima are cheap to find.
-        maxima = np.maximum.reduceat(scores, np.arange(0, n, _STRIPE), axis=1)
-        stripes = np.sort(best_columns(maxima, k, decimals), axis=1)
-        columns = (stripes[:, :, None] * _STRIPE + np.arange(_STRIPE)).reshape(len(scores), k * _STRIPE)
-        shortlist = np.where(columns < n, np.take_along_axis(scores, np.minimum(columns, n - 1), axis=1), -np.inf)
-        return np.take_along_axis(columns, best_columns(shortlist, k, decimals), axis=1)
-
-    if decimals is not None:
-        scores = scores.round(decimals)
-    if n <= k:
-        return np.argsort(-scores, axis=1, kind="stable")
-    cut = np.partition(scores, n - k, axis=1)[:, n - k, None]
-    chosen = scores >= cut
-    surplus = np.count_nonzero(chosen, axis=1) - k
-    crowded = np.flatnonzero(surplus)
-    ties = scores[crowded] == cut[crowded]
-    chosen[crowded] &= ~ties | (np.cumsum(ties[:, ::-1], axis=1)[:, ::-1] > surplus[crowded, None])
-    picks = np.flatnonzero(chosen).reshape(len(scores), k)
-    order = np.argsort(-scores.ravel()[picks], axis=1, kind="stable")
-    return np.take_along_axis(picks, order, axis=1) - n * np.arange(len(scores))[:, None]
-
-
-def compact_groups(vectors: np.ndarray, size: int) -> list[np.ndarray]:
-    """Row numbers in groups of `size` nearby vectors (one may be smaller), by halving along the main axis."""
-    done, pending = [], [np.arange(len(vectors))]
-    while pending:
-        rows = pending.pop()
-        if len(rows) <= size:
-            done.append(rows)
-            continue
-        centred = vectors[rows] - vectors[rows].mean(axis=0)
-        main_axis = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
-        middle = -(-len(rows) // size) // 2 * size
-        pending += np.split(rows[np.argsort(centred @ main_axis, kind="stable")], [middle])
-    return done
+# Scores are made in portions that stay in the processor's cache.
+_SCORES_AT_ONCE = 1 << 17
+
+# A tile is a square of stripes. It is stored transposed, because maxima across whole rows are the fastest.
+_STRIPE = 32
+_TILE = _STRIPE**2
+_SLOTS = np.arange(_TILE).reshape(_STRIPE, _STRIPE).T.ravel()
+
+# The row numbers of some queries and, beside each, that of a target.
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -75,80 +39,135 @@ class Matches:
 
 
 class Targets:
-    """Targets held in memory, in the order of their ids."""
+    """Targets (`id`, `features`) held in memory, in the order of their ids, to select `k` at a time from."""
 
-    def __init__(self, table: pa.Table, rank: int, cosine: bool):
+    def __init__(self, table: pa.Table, rank: int, k: int, cosine: bool):
         table = table.sort_by("id")
-        self.ids = table["id"].to_numpy()
-        self.cosine = cosine
-        self.vectors = self._comparable(to_matrix(table["features"], rank))
-        self.width = len(self.ids)
-        as_bytes = np.ascontiguousarray(self.vectors).view(f"V{8 * rank}").ravel()
-        _, first, group = np.unique(as_bytes, return_index=True, return_inverse=True)
-        self._copies = np.flatnonzero(first[group] != np.arange(len(group)))
-        self._originals = first[group[self._copies]]
-
-    def _comparable(self, vectors: np.ndarray) -> np.ndarray:
-        return unit_length(vectors) if self.cosine else vectors
-
-    def _score(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, `width` scores and the ascending ids they belong to."""
-        scores = queries @ self.vectors.T
-        # Equal vectors have to tie, which BLAS does not promise for different columns.
-        scores[:, self._copies] = scores[:, self._originals]
-        return scores, np.broadcast_to(self.ids, scores.shape)
+        self._k, self._cosine = k, cosine
+        self._ids = table["id"].to_numpy()
+        self._vectors = self._comparable(table["features"], rank)
+        self._queries_at_once = max(8, _SCORES_AT_ONCE // max(len(self._ids), 1))
+        # Equal vectors have to tie, which BLAS does not promise, so all copies are given one score.
+        as_bytes = np.ascontiguousarray(self._vectors).view(f"V{8 * rank}").ravel()
+        _, first, group, sizes = np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)
+        self._copies = np.flatnonzero(sizes[group] > 1)
+        self._originals, self._original_of = np.unique(first[group[self._copies]], return_inverse=True)
 
     def portions(self, queries: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
-        """Slices of the queries whose scores take a few megabytes."""
-        step = max(8, _SCORES_AT_ONCE // max(self.width, 1))
+        """Slices of the queries that are the right size for `best`."""
+        step = self._queries_at_once
         return (queries.slice(start, step) for start in range(0, queries.num_rows, step))
 
-    def best(self, queries: pa.Array, k: int, excluded: pa.Array | None = None) -> Matches:
-        """Each query's `k` best targets outside its list of `excluded` targets; none for a null query."""
+    def best(self, queries: pa.Array, excluded: pa.Array | None = None) -> Matches:
+        """Each query's best targets outside its list of `excluded` targets; none for a null query."""
         present = queries.is_valid()
-        vectors = self._comparable(to_matrix(queries, self.vectors.shape[1]))
-        scores, ids = self._score(vectors)
+        vectors = self._comparable(queries, self._vectors.shape[1])
+        barred = np.empty(0, np.int64), np.empty(0, np.int64)
+        if excluded is not None:
+            excluded = excluded.filter(present)
+            rows = np.repeat(np.arange(len(vectors)), list_lengths(excluded))
+            barred = rows, np.searchsorted(self._ids, flat_values(excluded))
+        scores, shortlist = self._score(vectors, barred)
         if not np.abs(vectors).max(initial=0) < 1e150:
             # Absurd ratings overflow; such scores rank last rather than derail the selection.
             scores[np.isnan(scores)] = np.finfo(scores.dtype).min
-        if excluded is not None:
-            excluded = excluded.filter(present)
-            rows = np.repeat(np.arange(len(scores)), list_lengths(excluded))
-            scores[rows, np.searchsorted(self.ids, flat_values(excluded))] = -np.inf
-        columns = best_columns(scores, k, COSINE_DECIMALS if self.cosine else None)
-        scores = np.take_along_axis(scores, columns, axis=1)
+        columns = self._choose(scores)
+        scores = take_columns(scores, columns)
+        targets = columns if shortlist is None else take_columns(shortlist, columns)
         eligible = scores > -np.inf
         lengths = np.zeros(len(queries), np.int64)
         lengths[present.to_numpy(zero_copy_only=False)] = np.count_nonzero(eligible, axis=1)
-        return Matches(np.take_along_axis(ids, columns, axis=1)[eligible], scores[eligible], lengths)
+        return Matches(self._ids.take(targets[eligible]), scores[eligible], lengths)
+
+    def _comparable(self, vectors: pa.Array, rank: int) -> np.ndarray:
+        return unit_length(to_matrix(vectors, rank)) if self._cosine else to_matrix(vectors, rank)
+
+    def _choose(self, scores: np.ndarray) -> np.ndarray:
+        return best_columns(scores.round(COSINE_DECIMALS) if self._cosine else scores, self._k)
+
+    def _score(self, queries: np.ndarray, barred: Pairs) -> tuple[np.ndarray, np.ndarray | None]:
+        """Each query's scores and, unless they are of all targets, the ascending row numbers they belong to."""
+        scores = queries @ self._vectors.T
+        scores[:, self._copies] = scores[:, self._originals[self._original_of]]
+        scores[barred] = -np.inf
+        return scores, None
+
+    def _score_shortlist(self, queries: np.ndarray, shortlist: np.ndarray) -> np.ndarray:
+        """Row numbers beyond the last target are padding."""
+        scores = np.einsum("qd,qnd->qn", queries, self._vectors.take(shortlist, axis=0, mode="clip"))
+        scores[shortlist >= len(self._ids)] = -np.inf
+        return scores
+
+
+class StripedTargets(Targets):
+    """For short lists from many targets: the k best lie in the k stripes of adjacent ids with the best maxima."""
+
+    def __init__(self, table: pa.Table, rank: int, k: int, cosine: bool):
+        super().__init__(table, rank, k, cosine)
+        self._queries_at_once = _SCORES_AT_ONCE // (2 * _TILE)
+
+    @cached_property
+    def _tiles(self) -> np.ndarray:
+        return self._vectors.take(np.arange(0, len(self._ids), _TILE)[:, None] + _SLOTS, axis=0, mode="clip")
+
+    def _score(self, queries: np.ndarray, barred: Pairs) -> tuple[np.ndarray, np.ndarray]:
+        stripes = np.sort(self._choose(self._maxima(queries, barred)), axis=1)
+        shortlist = (stripes[:, :, None] * _STRIPE + np.arange(_STRIPE)).reshape(len(queries), self._k * _STRIPE)
+        scores = self._score_shortlist(queries, shortlist)
+        if len(barred[0]):
+            pair_numbers = shortlist * len(queries) + np.arange(len(queries))[:, None]
+            scores[np.isin(pair_numbers, barred[1] * len(queries) + barred[0], kind="table")] = -np.inf
+        return scores, shortlist
+
+    def _maxima(self, queries: np.ndarray, barred: Pairs) -> np.ndarray:
+        """Each query's best score in every stripe."""
+        columns = np.ascontiguousarray(queries.T)
+        shared = self._vectors[self._originals] @ columns
+        barred_queries, barred_targets = (rows[np.argsort(barred[1])] for rows in barred)
+        borders = _TILE * np.arange(len(self._tiles) + 1)
+        copies, bars = (starmap(slice, pairwise(rows.searchsorted(borders))) for rows in (self._copies, barred_targets))
+        copy_slots, barred_slots = _SLOTS[self._copies % _TILE], _SLOTS[barred_targets % _TILE]
+        scores, maxima = np.empty((_TILE, len(queries))), np.empty((len(self._tiles), _STRIPE, len(queries)))
+        for start, tile, its_copies, its_bars, its_maxima in zip(borders, self._tiles, copies, bars, maxima):
+            np.matmul(tile, columns, out=scores)
+            scores[copy_slots[its_copies]] = shared[self._original_of[its_copies]]
+            scores[barred_slots[its_bars], barred_queries[its_bars]] = -np.inf
+            scores[_SLOTS[len(self._ids) - start :]] = -np.inf
+            np.fmax.reduce(scores.reshape(_STRIPE, _STRIPE, len(queries)), out=its_maxima, initial=-np.inf)
+        return np.ascontiguousarray(maxima.reshape(len(self._tiles) * _STRIPE, len(queries)).T)
 
 
 class ClusteredTargets(Targets):
     """Targets in small leaves, of which a query only scores those whose centres suit it best.
 
     The number of leaves is the smallest that would give the `trial` queries the share `recall` of
-    their true lists.
+    their true lists. Exclusions are not supported.
     """
 
-    def __init__(self, table: pa.Table, rank: int, cosine: bool, trial: pa.Array, k: int, recall: float):
-        super().__init__(table, rank, cosine)
-        leaves = compact_groups(self.vectors, _LEAF_SIZE)
-        self._centres = np.stack([self.vectors[leaf].mean(axis=0) for leaf in leaves])
-        self._members = np.full((len(leaves), _LEAF_SIZE), -1, np.int32)
-        leaf_of = np.empty(len(self.ids), np.int64)
+    def __init__(self, table: pa.Table, rank: int, k: int, cosine: bool, trial: pa.Array, recall: float):
+        super().__init__(table, rank, k, cosine)
+        size = max(16, math.isqrt(len(self._ids)) // 4)
+        leaves = compact_groups(self._vectors, size)
+        self._centres = np.stack([self._vectors[leaf].mean(axis=0) for leaf in leaves])
+        self._members = np.full((len(leaves), size), len(self._ids), np.int32)
+        leaf_of = np.empty(len(self._ids), np.int64)
         for number, leaf in enumerate(leaves):
             self._members[number, : len(leaf)] = leaf
             leaf_of[leaf] = number
 
         needed = []
-        for query in self._comparable(to_matrix(trial, rank)):
+        for query in self._comparable(trial, rank):
             visiting_order = np.argsort(np.argsort(-self._centres @ query))
-            needed.append(visiting_order[leaf_of[best_columns(query[None] @ self.vectors.T, k)[0]]] + 1)
-        self._probes = min(len(leaves), max(int(np.quantile(needed, recall, method="higher")), k // _LEAF_SIZE + 2))
-        self.width = self._probes * _LEAF_SIZE * rank
+            needed.append(visiting_order[leaf_of[self._choose(query[None] @ self._vectors.T)[0]]] + 1)
+        self._probes = min(len(leaves), max(int(np.quantile(needed, recall, method="higher")), k // size + 2))
+        self._queries_at_once = max(8, 2 * _SCORES_AT_ONCE // (self._probes * size * rank))
 
-    def _score(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _score(self, queries: np.ndarray, barred: Pairs) -> tuple[np.ndarray, np.ndarray]:
         leaves = np.argpartition(-queries @ self._centres.T, self._probes - 1, axis=1)[:, : self._probes]
-        rows = np.sort(self._members[leaves].reshape(len(queries), self._probes * _LEAF_SIZE), axis=1)
-        scores = np.einsum("qd,qnd->qn", queries, self.vectors.take(rows, axis=0))
-        return np.where(rows < 0, -np.inf, scores), self.ids[rows]
+        shortlist = np.sort(self._members[leaves].reshape(len(queries), self._probes * self._members.shape[1]), axis=1)
+        return self._score_shortlist(queries, shortlist), shortlist
+
+
+def exact_targets(table: pa.Table, rank: int, k: int, cosine: bool) -> Targets:
+    """The targets in whichever form selects exactly and fastest."""
+    return (StripedTargets if table.num_rows > 8 * k * _STRIPE else Targets)(table, rank, k, cosine)

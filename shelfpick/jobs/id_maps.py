@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpick.operators.numbering import number_new_users, number_users, with_old_ids
+from shelfpick.operators.numbering import next_number, number_new_users, number_users, with_old_ids
 from shelfpick.sources.exports import USER_LINE, read_lines, usable_lines
 from shelfpick.sources.id_maps import read_id_map, replace_id_map
 from shelfpick.sources.models import FactorModel, load_model, save_model
@@ -25,7 +25,8 @@ def build_id_map(spark: SparkSession, export_path: str, id_map_path: str, quaran
 def extend_id_map(spark: SparkSession, export_path: str, id_map_path: str, quarantine_path: str) -> DataFrame:
     """Add an export's new users to the stored map. Nobody is renumbered, so saved models stay valid."""
     stored = read_id_map(spark, id_map_path)
-    added = number_new_users(usable_lines(read_lines(spark, export_path), USER_LINE, quarantine_path), stored)
+    named = usable_lines(read_lines(spark, export_path), USER_LINE, quarantine_path)
+    added = number_new_users(named, stored, next_number(stored))
     return stored if added.isEmpty() else replace_id_map(stored.unionByName(added), id_map_path)
 
 

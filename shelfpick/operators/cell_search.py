@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.functions.arrays import to_lists, to_matrix
-from shelfpick.functions.cells import Cells, nearest_centre
-from shelfpick.functions.scoring import COSINE_DECIMALS, Targets, compact_groups, unit_length
+from shelfpick.functions.cells import Cells, compact_groups, nearest_centre, unit_length
+from shelfpick.functions.scoring import COSINE_DECIMALS, exact_targets
 from shelfpick.operators.joins import lookup_join, top_per_group
 from shelfpick.session import SEARCH_CELL_SIZE, small_frame, task_count
 from shelfpick.sources.scratch import materialize
@@ -31,12 +31,16 @@ _VISITS_PER_LANE = 65_536
 _DISTANCES_AT_ONCE = 1 << 20
 
 
+def _points(vectors: pa.Array, rank: int, cosine: bool) -> np.ndarray:
+    return unit_length(to_matrix(vectors, rank)) if cosine else to_matrix(vectors, rank)
+
+
 def _vector_udf(compute: Callable, returns: str, rank: int, cosine: bool, n_cells: int) -> Callable[..., Column]:
     """Wrap a function of a matrix of vectors, and maybe further columns, that compares them with all cells."""
     step = _DISTANCES_AT_ONCE // n_cells
 
     def apply(*columns: pa.Array) -> pa.Array:
-        vectors = unit_length(to_matrix(columns[0], rank)) if cosine else to_matrix(columns[0], rank)
+        vectors = _points(columns[0], rank, cosine)
         inputs = [vectors, *(column.to_numpy() for column in columns[1:])]
         starts = range(0, len(vectors), step)
         return pa.concat_arrays([compute(*(values[start : start + step] for values in inputs)) for start in starts])
@@ -77,7 +81,7 @@ class _Index:
         n_targets = max(targets.count(), 1)
         wanted = min(-(-n_targets // self._cell_size), _MAX_CELLS) * _SAMPLES_PER_CELL
         drawn = targets.where(F.pmod(F.xxhash64("id"), F.lit(n_targets)) < wanted).limit(2 * wanted)
-        sample = Targets(drawn.select("id", "features").toArrow(), self._rank, self._cosine).vectors
+        sample = _points(drawn.toArrow().sort_by("id")["features"], self._rank, self._cosine)
         if not len(sample):
             return np.zeros((1, self._rank))
         return np.stack([sample[group].mean(axis=0) for group in compact_groups(sample, _SAMPLES_PER_CELL)])
@@ -147,9 +151,9 @@ class _Index:
 
 
 def _matches_in_piece(visitors: pa.Table, members: pa.Table, rank: int, k: int, cosine: bool) -> Iterator[pa.Table]:
-    targets = Targets(members, rank, cosine)
+    targets = exact_targets(members, rank, k, cosine)
     for portion in targets.portions(visitors) if visitors.num_rows else [visitors]:
-        found = targets.best(portion["vector"], k, portion["excluded"] if "excluded" in portion.column_names else None)
+        found = targets.best(portion["vector"], portion["excluded"] if "excluded" in portion.column_names else None)
         rows = np.repeat(np.arange(portion.num_rows), found.lengths)
         useful = found.scores >= portion["floor"].to_numpy()[rows]
         probes, cells = (portion[name].to_numpy()[rows[useful]] for name in ("probe", "cell"))
@@ -178,9 +182,7 @@ class CellSearch:
         listable = materialize(top_per_group(self._targets, "features", ["id"], k).drop("place"), "listable")
         self._index = _Index(listable, *self._shape)
 
-    def top(
-        self, queries: DataFrame, ids: str, scores: str | None = None, vector: str = "vector"
-    ) -> DataFrame:
+    def top(self, queries: DataFrame, ids: str, scores: str | None = None, vector: str = "vector") -> DataFrame:
         """Add each row's list as column `ids` and, if named, its `scores`. A null vector gets an empty list."""
         return _unpack(self._answer(queries, vector, 1, self._index.exact_matches), queries.columns, ids, scores)
 
@@ -192,8 +194,7 @@ class CellSearch:
         probes = index.with_first_cells(queries.sparkSession.createDataFrame(trial).distinct())
         homes = index.exact_matches(probes).groupBy("probe").agg(F.collect_list("cell").alias("homes"))
         answers = probes.join(homes, "probe").select("vector", "homes").toArrow()
-        vectors = to_matrix(answers["vector"], rank)
-        positions = np.argsort(index.cells.by_promise(unit_length(vectors) if cosine else vectors), axis=1)
+        positions = np.argsort(index.cells.by_promise(_points(answers["vector"], rank, cosine)), axis=1)
         needed = [row[cells] + 1 for row, cells in zip(positions, answers["homes"].to_pylist())]
         n_cells = int(np.quantile(needed, recall, method="higher")) if needed else 1
         answered = self._answer(queries, "vector", n_cells, lambda visitors: index.best(index.visit(visitors)))

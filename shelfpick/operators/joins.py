@@ -5,33 +5,30 @@ from __future__ import annotations
 import re
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import epoch_micros
-from shelfpick.session import small_frame, task_count
+from shelfpick.session import fits_broadcast, small_frame, task_count
+from shelfpick.sources.scratch import materialize
 
 CHUNK_SIZE = 4096
 
 _HOT_KEY_SAMPLE = 0.01
-_BROADCAST_KEYS = 1_000_000
 _SIZE = re.compile(r"(-?\d+)([kmgtp])?b?")
 
 
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether a table of this size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    number, unit = _SIZE.fullmatch(spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()).groups()
-    return n_bytes <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
-
-
-def _input_bytes(frame: DataFrame) -> int:
-    """The size of all that a DataFrame is made from; huge if Spark does not know it.
+def _is_small(lookup: DataFrame) -> bool:
+    """Whether all that the lookup is made from is known to be within `spark.sql.autoBroadcastJoinThreshold`.
 
     Spark's own estimate of a join is the product of its inputs, so it would never see that a lookup
     made of two small tables is small.
     """
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    threshold = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = _SIZE.fullmatch(threshold.strip().lower()).groups()
+    inputs = lookup._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return n_bytes <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def _hot_keys(facts: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
@@ -58,7 +55,7 @@ def lookup_join(
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else on
-    if fits_broadcast(spark, _input_bytes(lookup)):
+    if _is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     hot = _hot_keys(facts if like is None else like, F.xxhash64(*keys))
     if not hot:
@@ -75,17 +72,26 @@ def lookup_join(
 
 
 def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of a large table whose keys occur in `rows`. If they are counted to be few, it is not shuffled."""
-    keys = rows.select(key).distinct()
-    return table.join(F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys, key, "left_semi")
+    """Narrow a large table to the keys that occur in `rows`, give or take a key with the same 64-bit hash.
+
+    If those are counted to be few, the table is not shuffled.
+    """
+    wanted = rows.select(F.xxhash64(key).alias("_wanted")).distinct()
+    if fits_broadcast(rows.sparkSession, wanted.count(), 0):
+        wanted = F.broadcast(wanted)
+    return table.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
 def collect_in_chunks(rows: DataFrame, key: str, item: Column, name: str, size: int = CHUNK_SIZE) -> DataFrame:
     """Gather each key's distinct items into arrays of about `size` at most; a large key gets several rows."""
     items = rows.select(key, item.alias("_item"))
     large = items.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_chunks")).where("_chunks > 1")
+    if not _is_small(large):
+        # Few keys are large. Written down, their table is seen to be small and the items are shuffled only once.
+        large = materialize(large, "large-keys")
     chunk = F.coalesce(F.pmod(F.xxhash64("_item"), "_chunks"), F.lit(0)).alias("_chunk")
-    return lookup_join(items, large, key, "left").groupBy(key, chunk).agg(F.collect_list("_item").alias(name)).drop("_chunk")
+    chunks = lookup_join(items, large, key, "left").groupBy(key, chunk)
+    return chunks.agg(F.collect_list("_item").alias(name)).drop("_chunk")
 
 
 def top_per_group(rows: DataFrame, group: str, order: list[Column | str], n: int) -> DataFrame:
@@ -100,8 +106,9 @@ def top_per_group(rows: DataFrame, group: str, order: list[Column | str], n: int
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Each key's last row by `order`, nulls first. As an aggregate it shrinks hot keys before the shuffle."""
-    rest = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row"))
+    rest = [name for name in rows.columns if name not in keys + order]
+    # Spark sorts for this aggregate, and a leading hash settles nearly every comparison of keys.
+    latest = rows.groupBy(F.hash(*keys), *keys).agg(F.max(F.struct(*order, *rest)).alias("_row"))
     return latest.select(*keys, "_row.*").select(*rows.columns)
 
 

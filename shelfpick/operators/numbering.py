@@ -11,7 +11,7 @@ from shelfpick.session import small_frame
 from shelfpick.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps a row's position in this many low bits and its partition above them.
-_POSITION_BITS = 33
+POSITION_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: list[Column | str], name: str, start: int = 0) -> DataFrame:
@@ -22,10 +22,10 @@ def number_rows(rows: DataFrame, order: list[Column | str], name: str, start: in
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranges.withColumn("_position", F.monotonically_increasing_id()), "numbered")
-    placed = placed.withColumn("_range", F.shiftright("_position", _POSITION_BITS))
+    placed = placed.withColumn("_range", F.shiftright("_position", POSITION_BITS))
     sizes = dict(sorted(placed.groupBy("_range").count().collect()))
     firsts = accumulate(sizes.values(), initial=start)
-    shifts = [(index, first - (index << _POSITION_BITS)) for index, first in zip(sizes, firsts)]
+    shifts = [(index, first - (index << POSITION_BITS)) for index, first in zip(sizes, firsts)]
     shifted = placed.join(F.broadcast(small_frame(rows.sparkSession, shifts, "_range bigint, _shift bigint")), "_range")
     return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
@@ -39,13 +39,14 @@ def number_users(rows: DataFrame) -> DataFrame:
     return number_rows(_distinct_users(rows), ["user_id"], "hdfs_user_id")
 
 
-def number_new_users(rows: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Map entries for the users that the map lacks, directly above its largest number.
+def next_number(id_map: DataFrame) -> int:
+    """The number above the map's largest. Gaps are not reused: a saved model may hold a vector under such a number."""
+    return id_map.selectExpr("coalesce(max(hdfs_user_id) + 1, 0)").first()[0]
 
-    Gaps are not reused, because a saved model may still hold a vector under such a number.
-    """
-    start = id_map.selectExpr("coalesce(max(hdfs_user_id) + 1, 0)").first()[0]
-    return number_rows(_distinct_users(rows).join(id_map, "user_id", "left_anti"), ["user_id"], "hdfs_user_id", start)
+
+def number_new_users(rows: DataFrame, known: DataFrame, start: int) -> DataFrame:
+    """Map entries, counted from `start`, for the users that the rows name and that are not `known`."""
+    return number_rows(_distinct_users(rows).join(known, "user_id", "left_anti"), ["user_id"], "hdfs_user_id", start)
 
 
 def number_by_first_appearance(rows: DataFrame, position: str) -> DataFrame:

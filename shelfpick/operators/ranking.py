@@ -2,18 +2,23 @@
 
 Selection predicts how many stars a user would give a book if they read it, which favours rarely read
 books. The ranker predicts whether they will read and like it, from the same taste plus what the log
-says about the book.
+says about the book. Taste enters as `affinity`, the score divided by the length of the user's vector,
+so stored and fold-in vectors are treated alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpick.functions.arrays import best_columns, flat_values, from_matrix, take_columns
 from shelfpick.functions.scalars import draw
 from shelfpick.functions.vectors import norm
 from shelfpick.operators.candidates import Selector, by_place
@@ -21,34 +26,33 @@ from shelfpick.operators.foldin import route_requests
 from shelfpick.operators.joins import collect_in_chunks, lookup_join
 from shelfpick.operators.ratings import LIKED_FROM, PAIR, is_held_out, likes_of, ratings_of, with_user_numbers
 from shelfpick.operators.search import spread
+from shelfpick.session import fits_broadcast
 from shelfpick.settings import SEED
 from shelfpick.sources.models import FactorModel
 from shelfpick.sources.scratch import materialize
 
-# None of these depends on the length of the user's vector, so stored and fold-in vectors are treated alike.
-FEATURES = {
-    "affinity": "coalesce(try_divide(score, user_norm), 0)",
-    "cosine": "coalesce(try_divide(score, user_norm * book_norm), 0)",
-    "log_place": "ln(place)",
-    "log_readers": "ln(1 + n_readers)",
-    "liked_share": "(n_fans + 1) / (n_readers + 2)",
-}
+# The features are the log of the selection place, these figures of the book, and affinity times those.
+_BOOK_FEATURES = ("ln(1 + n_readers)", "(n_fans + 1) / (n_readers + 2)")
+_AFFINITY_FEATURES = ("1D", "coalesce(try_divide(1D, book_norm), 0)")
 
 # Training sees every liked candidate and one in this many of the others, weighted to stand for all.
 _NEGATIVE_STRIDE = 50
 
+_RANKED = (
+    "request_id bigint, route string, book_ids array<bigint>, probabilities array<double>, selection_places array<int>"
+)
+_LISTS_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class Ranker:
-    """A weight per feature, and the per-book figures that the features use."""
+    """The log-odds of a candidate are `prior + slope * affinity + place_weight * ln(place)`.
 
-    weights: dict[str, float]
-    intercept: float
-    book_figures: DataFrame
+    `book_terms` holds `book_id`, `slope` and `prior` for every modelled book.
+    """
 
-    def probability(self) -> Column:
-        margin = sum((weight * F.expr(FEATURES[name]) for name, weight in self.weights.items()), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-margin))
+    book_terms: DataFrame
+    place_weight: float
 
 
 def _book_figures(events: DataFrame, model: FactorModel) -> DataFrame:
@@ -63,9 +67,27 @@ def _book_figures(events: DataFrame, model: FactorModel) -> DataFrame:
     return books.join(counts, "book_id", "left").fillna({"n_readers": 0, "n_fans": 0})
 
 
-def _scored_lists(queries: DataFrame, selector: Selector) -> DataFrame:
+def _affinity_lists(queries: DataFrame, selector: Selector) -> DataFrame:
+    """The selected `book_ids` and `scores`, and the `scale` that turns scores into affinities."""
     lists = selector.search.top(spread(queries), "book_ids", "scores")
-    return lists.withColumn("user_norm", norm("vector", selector.model.rank)).drop("vector")
+    scale = F.coalesce(F.try_divide(F.lit(1.0), norm("vector", selector.model.rank)), F.lit(0.0))
+    return lists.withColumn("scale", scale).drop("vector")
+
+
+def _labelled_candidates(events: DataFrame, id_map: DataFrame, selector: Selector, seed: int) -> DataFrame:
+    likes = materialize(with_user_numbers(likes_of(events), id_map), "likes")
+    chunks = collect_in_chunks(likes, "hdfs_user_id", F.col("book_id"), "liked")
+    return (
+        by_place(_affinity_lists(chunks.join(selector.model.user_vectors(), "hdfs_user_id"), selector))
+        .withColumn("label", F.array_contains("liked", F.col("book_id")))
+        .where(F.col("label") | (draw(_NEGATIVE_STRIDE, "negative", seed, "hdfs_user_id", "book_id") == 0))
+        .groupBy("hdfs_user_id", "book_id")
+        .agg(F.expr("min(place) AS place"), F.expr("max(score * scale) AS affinity"), F.expr("bool_or(label) AS label"))
+    )
+
+
+def _weighted(features: tuple[str, ...], weights: list[float]) -> Column:
+    return sum(weight * F.expr(feature) for feature, weight in zip(features, weights, strict=True))
 
 
 def train_ranker(events: DataFrame, id_map: DataFrame, selector: Selector, seed: int = SEED) -> Ranker:
@@ -76,43 +98,70 @@ def train_ranker(events: DataFrame, id_map: DataFrame, selector: Selector, seed:
     """
     for_labels = is_held_out(*PAIR, seed=seed)
     figures = materialize(_book_figures(events.where(~for_labels), selector.model), "book-figures")
-    likes = materialize(with_user_numbers(likes_of(events.where(for_labels)), id_map), "likes")
-    users = collect_in_chunks(likes, "hdfs_user_id", F.col("book_id"), "liked").join(
-        selector.model.user_vectors(), "hdfs_user_id"
-    )
-    candidates = (
-        by_place(_scored_lists(users, selector))
-        .withColumn("label", F.array_contains("liked", F.col("book_id")))
-        .where(F.col("label") | (draw(_NEGATIVE_STRIDE, "negative", seed, "hdfs_user_id", "book_id") == 0))
-        .groupBy("hdfs_user_id", "book_id", "place", "score", "user_norm")
-        .agg(F.bool_or("label").alias("label"))
-    )
-    candidates = materialize(candidates, "examples")
-    if candidates.select("label").distinct().count() < 2:
-        return Ranker(dict.fromkeys(FEATURES, 0.0), 0.0, figures)
-    examples = lookup_join(candidates, figures, "book_id").select(
-        F.col("label").cast("double"),
-        F.expr(f"if(label, 1D, {_NEGATIVE_STRIDE}D) AS weight"),
-        array_to_vector(F.array(*map(F.expr, FEATURES.values()))).alias("features"),
-    )
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=30).fit(examples)
-    return Ranker(dict(zip(FEATURES, fitted.coefficients.toArray().tolist())), fitted.intercept, figures)
+    candidates = materialize(_labelled_candidates(events.where(for_labels), id_map, selector, seed), "examples")
+    features = ["ln(place)", *_BOOK_FEATURES, *(f"affinity * {feature}" for feature in _AFFINITY_FEATURES)]
+    intercept, weights = 0.0, [0.0] * len(features)
+    if candidates.selectExpr("min(label) != max(label)").first()[0]:
+        examples = lookup_join(candidates, figures, "book_id").select(
+            F.col("label").cast("double"),
+            F.expr(f"if(label, 1D, {_NEGATIVE_STRIDE}D) AS weight"),
+            array_to_vector(F.array(*map(F.expr, features))).alias("features"),
+        )
+        fitted = LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=30).fit(examples)
+        intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
+    split = 1 + len(_BOOK_FEATURES)
+    slope, prior = _weighted(_AFFINITY_FEATURES, weights[split:]), _weighted(_BOOK_FEATURES, weights[1:split])
+    return Ranker(figures.select("book_id", slope.alias("slope"), (prior + intercept).alias("prior")), weights[0])
+
+
+def _reorder(lists: DataFrame, place_weight: float, terms_of: Callable[[pa.RecordBatch], list]) -> DataFrame:
+    """Sort lists, which are all equally long. `terms_of` gives the slopes and the priors of their books."""
+
+    def reorder(portion: pa.RecordBatch) -> pa.RecordBatch:
+        flat = flat_values(portion["book_ids"]), flat_values(portion["scores"]), *terms_of(portion)
+        books, scores, slopes, priors = (values.reshape(portion.num_rows, -1) for values in flat)
+        affinities = np.nan_to_num(scores * portion["scale"].to_numpy()[:, None])
+        odds = priors + slopes * affinities + place_weight * np.log1p(np.arange(books.shape[1]))
+        order = best_columns(odds, books.shape[1])
+        ranked = {
+            "book_ids": take_columns(books, order),
+            "probabilities": 1 / (1 + np.exp(-take_columns(odds, order))),
+            "selection_places": order.astype(np.int32) + 1,
+        }
+        carried = {name: portion[name] for name in ("request_id", "route")}
+        return pa.record_batch(carried | {name: from_matrix(values) for name, values in ranked.items()})
+
+    def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _LISTS_AT_ONCE):
+                yield reorder(batch.slice(start, _LISTS_AT_ONCE))
+
+    return lists.mapInArrow(in_portions, _RANKED)
 
 
 def rank_requests(requests: DataFrame, selector: Selector, ranker: Ranker) -> DataFrame:
-    """Each request's selected books, all of them, by falling probability of being read and liked.
+    """Each request's selected `book_ids`, all of them, by falling probability of being read and liked.
 
-    `selection_place` and `selection_score` are those of the first stage, which also breaks ties.
-    Requests without a signal have no candidates and give no rows.
+    `selection_places` are their places after the first stage, which also break ties. Requests without
+    a signal have no candidates and give no row.
     """
+    spark, names = requests.sparkSession, ("slope", "prior")
     routed = route_requests(requests.select("request_id", "hdfs_user_id", "history"), selector.model)
-    lists = _scored_lists(routed.where("vector IS NOT NULL").select("request_id", "route", "vector"), selector)
-    # Partitioning the lists by request before they become rows spares the window a far larger shuffle.
-    candidates = lookup_join(by_place(spread(lists, "request_id")), ranker.book_figures, "book_id")
-    order = Window.partitionBy("request_id").orderBy(F.desc("probability"), "selection_place")
-    return (
-        candidates.withColumn("probability", ranker.probability())
-        .withColumnsRenamed({"place": "selection_place", "score": "selection_score"})
-        .withColumn("place", F.row_number().over(order))
-        .select("request_id", "place", "route", "book_id", "probability", "selection_place", "selection_score")
+    lists = _affinity_lists(routed.where("vector IS NOT NULL").select("request_id", "route", "vector"), selector)
+
+    if fits_broadcast(spark, ranker.book_terms.count(), len(names)):
+        terms = spark.sparkContext.broadcast(ranker.book_terms.toPandas().set_index("book_id"))
+
+        def look_up(portion: pa.RecordBatch) -> list[np.ndarray]:
+            rows = terms.value.index.get_indexer(flat_values(portion["book_ids"]))
+            return [terms.value[name].to_numpy().take(rows) for name in names]
+
+        return _reorder(lists, ranker.place_weight, look_up)
+
+    with_terms = (
+        lookup_join(by_place(lists), ranker.book_terms, "book_id")
+        .groupBy("request_id", "route", "scale")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "book_id", "score", *names))).alias("list"))
+        .selectExpr("* EXCEPT (list)", "list.book_id AS book_ids", "list.score AS scores", "list.slope", "list.prior")
     )
+    return _reorder(with_terms, ranker.place_weight, lambda portion: [flat_values(portion[name]) for name in names])

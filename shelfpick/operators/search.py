@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from shelfpick.functions.arrays import to_lists
-from shelfpick.functions.scoring import ClusteredTargets, Targets
+from shelfpick.functions.scoring import ClusteredTargets, Targets, exact_targets
 from shelfpick.functions.vectors import has_signal
 from shelfpick.operators.cell_search import CellSearch
 from shelfpick.operators.joins import lookup_join
-from shelfpick.session import SEARCH_BROADCAST_BYTES, task_count
+from shelfpick.session import fits_broadcast, task_count
 
 # With more targets than this per list place, skipping far cells beats scoring everything in memory.
 _SCAN_TARGETS_PER_PLACE = 20_000
@@ -35,15 +35,12 @@ def spread(queries: DataFrame, *keys: str) -> DataFrame:
 class BroadcastSearch:
     """Every task holds all targets."""
 
-    def __init__(self, targets: DataFrame, held: Targets, k: int):
+    def __init__(self, targets: DataFrame, held: Targets):
         self._target_ids = targets.select("id")
         # Broadcasts use plain pickle, which would need the package installed on the executors.
         self._held = targets.sparkSession.sparkContext.broadcast(cloudpickle.dumps(held))
-        self._k = k
 
-    def top(
-        self, queries: DataFrame, ids: str, scores: str | None = None, vector: str = "vector"
-    ) -> DataFrame:
+    def top(self, queries: DataFrame, ids: str, scores: str | None = None, vector: str = "vector") -> DataFrame:
         """Add each row's list as column `ids` and, if named, its `scores`. A null vector gets an empty list."""
         return self._select(queries, ids, scores, vector)
 
@@ -65,7 +62,7 @@ class BroadcastSearch:
         return self._select(spread(joined), ids, scores, "vector")
 
     def _select(self, queries: DataFrame, ids: str, scores: str | None, vector: str) -> DataFrame:
-        held, k = self._held, self._k
+        held = self._held
         carried = [field for field in queries.schema if field.name != "_excluded"]
         added = [StructField(ids, ArrayType(LongType()))]
         if scores:
@@ -76,7 +73,7 @@ class BroadcastSearch:
             for batch in batches:
                 for portion in targets.portions(batch):
                     excluded = portion["_excluded"] if "_excluded" in portion.column_names else None
-                    found = targets.best(portion[vector], k, excluded)
+                    found = targets.best(portion[vector], excluded)
                     answer = portion.select([field.name for field in carried])
                     for field, values in zip(added, (found.ids, found.scores)):
                         answer = answer.append_column(field.name, to_lists(values, found.lengths))
@@ -89,8 +86,8 @@ Search = BroadcastSearch | CellSearch
 
 
 def _collect_if_small(targets: DataFrame, rank: int, k: int) -> pa.Table | None:
-    limit = SEARCH_BROADCAST_BYTES.of(targets.sparkSession)
-    if targets.count() > min(limit // (8 * (rank + 1)), k * _SCAN_TARGETS_PER_PLACE):
+    n_targets = targets.count()
+    if not fits_broadcast(targets.sparkSession, n_targets, rank) or n_targets > k * _SCAN_TARGETS_PER_PLACE:
         return None
     return targets.select("id", "features").toArrow()
 
@@ -102,7 +99,7 @@ def exact_search(targets: DataFrame, rank: int, k: int, *, cosine: bool = False)
     table = _collect_if_small(targets, rank, k)
     if table is None:
         return CellSearch(targets, rank, k, cosine)
-    return BroadcastSearch(targets, Targets(table, rank, cosine), k)
+    return BroadcastSearch(targets, exact_targets(table, rank, k, cosine))
 
 
 def approximate_top(
@@ -127,7 +124,7 @@ def approximate_top(
     if table is None:
         return CellSearch(targets, rank, k, cosine).approximate_top(queries, ids, scores, trial_vectors, recall)
     if table.num_rows <= k or not trial_vectors.num_rows:
-        held = Targets(table, rank, cosine)
+        held = exact_targets(table, rank, k, cosine)
     else:
-        held = ClusteredTargets(table, rank, cosine, trial_vectors["vector"], k, recall)
-    return BroadcastSearch(targets, held, k).top(spread(queries), ids, scores)
+        held = ClusteredTargets(table, rank, k, cosine, trial_vectors["vector"], recall)
+    return BroadcastSearch(targets, held).top(spread(queries), ids, scores)

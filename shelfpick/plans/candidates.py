@@ -61,14 +61,23 @@ def known_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidates_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked, scored candidates for every request, from the model or by fold-in."""
     run = Workspace(spark, data_dir)
-    return selection.answer_requests(spark, run.path("batch_requests"), data_dir, run.out("candidates"))
+    lists = selection.answer_requests(spark, run.path("batch_requests"), data_dir, run.out("candidates"))
+    return candidates.by_place(lists, keep_empty=True).select("request_id", "place", "route", "book_id", "score")
 
 
 def candidate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's candidates in the order of a second-stage ranker that is trained on the log."""
     run = Workspace(spark, data_dir)
     inputs = run.path("batch_requests"), run.path("interactions"), run.path("user_ids"), data_dir
-    return selection.rank_candidates(spark, *inputs, run.out("ranked"))
+    lists = selection.rank_candidates(spark, *inputs, run.out("ranked"))
+    return lists.select("*", F.posexplode("book_ids").alias("position", "book_id")).selectExpr(
+        "request_id",
+        "position + 1 AS place",
+        "route",
+        "book_id",
+        "probabilities[position] AS probability",
+        "selection_places[position] AS selection_place",
+    )
 
 
 def all_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

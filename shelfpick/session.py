@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 # A task with fewer rows than this costs more to schedule than to run.
 _MIN_ROWS_PER_TASK = 30_000
+# What a row of a broadcast table takes beyond its values.
+_ROW_BYTES = 48
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,8 @@ class Limit:
 
 # The ratings that one training task should hold.
 RATINGS_PER_TASK = Limit("spark.shelfpick.training.ratingsPerTask", 2_000_000)
-# The bytes of ids and vectors up to which the targets of a search are broadcast.
-SEARCH_BROADCAST_BYTES = Limit("spark.shelfpick.search.broadcastBytes", 128 << 20)
+# The size up to which ids and vectors are broadcast once they have been counted.
+BROADCAST_BYTES = Limit("spark.shelfpick.broadcastBytes", 64 << 20)
 # The targets that one cell of a larger search should hold.
 SEARCH_CELL_SIZE = Limit("spark.shelfpick.search.cellSize", 4096)
 
@@ -59,6 +61,11 @@ def tasks_for(spark: SparkSession, n_rows: int, capacity: int, concurrent_jobs:
     return max(1, min(cores, n_rows // _MIN_ROWS_PER_TASK), -(-n_rows // capacity))
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int, width: int) -> bool:
+    """Whether this many rows, each an id and `width` numbers, may be sent to every executor."""
+    return n_rows * (_ROW_BYTES + 8 * width) <= BROADCAST_BYTES.of(spark)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few local rows as a DataFrame. Passing them through Arrow spares a Python task on every use."""
     struct = StructType.fromDDL(schema)

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpick.functions.json_values import as_flag, as_text, parse_object
+from shelfpick.functions.json_values import only_if_string, parse_object
 from shelfpick.functions.scalars import parse_finite, parse_integer, parse_utc_time
 from shelfpick.operators.joins import lookup_join
-from shelfpick.operators.numbering import number_rows
+from shelfpick.operators.numbering import POSITION_BITS, number_rows
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.tables import NUMBERED_LINES
 from shelfpick.sources.versions import replace_table
@@ -32,14 +32,14 @@ class Field:
     complaint: str | None = None
 
 
-def _non_empty_text(value: Column) -> Column:
-    return F.when(value.try_cast("string") != "", as_text(value))
+def _user_id(value: Column) -> Column:
+    return F.when(value != "", only_if_string(value, F.col("raw_line"), "user_id"))
 
 
 # Numbers are declared as strings because exports quote them now and then.
-_USER = Field("user_id", "user_id", "variant", _non_empty_text, "user_id is not a non-empty string")
+_USER = Field("user_id", "user_id", "string", _user_id, "user_id is not a non-empty string")
 _BOOK = Field("book_id", "book_id", "string", parse_integer, "book_id is not a 64-bit integer")
-_READ = Field("is_read", "is_read", "variant", as_flag, "is_read is not a boolean")
+_READ = Field("is_read", "is_read", "boolean", lambda flag: flag, "is_read is missing")
 _RATING = Field("rating", "rating", "string", parse_finite, "rating is not a finite number")
 _TIME = Field("updated_at", "date_updated", "string", parse_utc_time)
 
@@ -67,7 +67,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = materialize(lines, "lines")
     splits = number_rows(lines.groupBy(*split).agg(F.min("position").alias("first")), split, "split_no")
-    return lookup_join(lines, splits, split).selectExpr("shiftleft(split_no, 33) + position - first AS line_no", "raw_line")
+    line_no = F.shiftleft("split_no", POSITION_BITS) + F.col("position") - F.col("first")
+    return lookup_join(lines, splits, split).select(line_no.alias("line_no"), "raw_line")
 
 
 def parse_lines(lines: DataFrame, layout: tuple[Field, ...]) -> DataFrame:
@@ -80,7 +81,7 @@ def parse_lines(lines: DataFrame, layout: tuple[Field, ...]) -> DataFrame:
     typed = lines.withColumn("json", parse_object(F.col("raw_line"), schema)).withColumns(
         {field.column: field.convert(F.col("json")[field.key]) for field in layout}
     )
-    reason = F.when(F.col("json").isNull(), "not a JSON object")
+    reason = F.when(F.col("json").isNull(), "not a JSON object with fields of the expected types")
     for field in layout:
         if field.complaint:
             reason = reason.when(F.col(field.column).isNull(), field.complaint)

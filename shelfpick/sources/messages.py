@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.functions.json_values import as_integer, as_number, as_text, parse_object, utf8_text
+from shelfpick.functions.json_values import as_integer, as_number, only_if_string, parse_object, utf8_text
+from shelfpick.functions.scalars import evaluated_once
 from shelfpick.settings import MISSING_KEY
 from shelfpick.sources.tables import HISTORY
 
@@ -21,7 +22,7 @@ def _parse_request(text: Column) -> Column:
     # One mistyped entry fails the typed parse. Only such messages pay for looking at each entry in turn.
     typed = parse_object(text, f"userId: bigint, history: {HISTORY}")
     loose = parse_object(text, "userId: bigint, history: array<variant>")
-    return F.transform(F.array(typed), lambda it: F.coalesce(it, F.transform(F.array(loose), with_typed_entries)[0]))[0]
+    return evaluated_once(typed, lambda it: F.coalesce(it, evaluated_once(loose, with_typed_entries)))
 
 
 def decode_requests(messages: DataFrame) -> DataFrame:
@@ -75,5 +76,5 @@ def wrap_line(line: Column) -> Column:
 
 def unwrap_line(envelope: Column) -> Column:
     """The payload of an envelope; null unless it is a string."""
-    parsed = parse_object(utf8_text(envelope), "payload: variant")
-    return F.transform(F.array(parsed["payload"]), as_text)[0]
+    text = utf8_text(envelope)
+    return evaluated_once(parse_object(text, "payload: string")["payload"], lambda it: only_if_string(it, text, "payload"))

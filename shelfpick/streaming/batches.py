@@ -7,6 +7,7 @@ atomically under the batch's name and skipped if they exist, so nothing is lost
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,21 +23,25 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def start_stream(
-    stream: DataFrame, work_path: str, pace: Pace, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, work_path: str, pace: Pace, handle: Callable[[DataFrame, str], None], *, stateful: bool
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch's rows and name, keeping the checkpoint under `work_path`."""
+    """Call `handle` with each micro-batch's rows and name, keeping the checkpoint under `work_path`.
+
+    The batches of a `stateful` stream are cached and read to the end first, because Spark only commits
+    the state of rows that were read, and `handle` may skip its outputs.
+    """
     spark = stream.sparkSession
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(spark), cached(rows):
-            # Stateful operators commit only when all their rows are read, even if every output is skipped.
-            if rows.count():
-                handle(rows, f"batch-{number:010d}-{query_id}")
+        name = f"batch-{number:010d}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        with scratch_scope(spark), cached(rows) if stateful else nullcontext():
+            if not stateful or rows.count():
+                handle(rows, name)
 
     trigger = {"availableNow": True} if pace.drain else {"processingTime": pace.interval}
     writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
@@ -52,6 +57,16 @@ def start_stream(
             spark.conf.unset(name)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails or the wait is interrupted, stop the others."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def append_once(rows: DataFrame, folder: str, batch: str, file_format: str = "parquet") -> None:
     """Add a batch's rows to a folder, unless they are there already."""
     spark, path = rows.sparkSession, f"{folder}/{batch}"

@@ -29,7 +29,7 @@ def publish_lines(
         F.lit(None).cast("binary").alias("msg_key"),
         wrap_line(F.col("value")).cast("binary").alias("msg_value"),
     )
-    return start_stream(messages, work_path, pace, lambda rows, batch: publish(rows, target, batch))
+    return start_stream(messages, work_path, pace, lambda rows, batch: publish(rows, target, batch), stateful=False)
 
 
 def drain_topic(
@@ -50,7 +50,7 @@ def drain_topic(
         append_once(rows.where("reason IS NULL").select("line"), lines_path, batch, "text")
 
     unwrapped = records.withColumn("line", unwrap_line(F.col("msg_value"))).withColumn("reason", reason)
-    return start_stream(unwrapped, work_path, pace, write)
+    return start_stream(unwrapped, work_path, pace, write, stateful=True)
 
 
 def mirrored(records: DataFrame, clusters: tuple[str, ...] = CLUSTERS) -> DataFrame:
@@ -88,4 +88,4 @@ def mirror_topics(
         for name, address in destinations.items():
             publish(rows.where(F.col("cluster_name") == name), address, batch)
 
-    return start_stream(copies, work_path, pace, send)
+    return start_stream(copies, work_path, pace, send, stateful=True)

@@ -74,7 +74,7 @@ def count_requests(
         )
         table.upsert(_add_up(figures), batch)
 
-    return start_stream(sightings, work_path, pace, add)
+    return start_stream(sightings, work_path, pace, add, stateful=True)
 
 
 def _error_sums(spark: SparkSession, table_path: str) -> KeyedTable:
@@ -115,4 +115,4 @@ def monitor_errors(
         windows = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day")).alias("window_start")
         table.upsert(_add_up(days.select(windows, "n_scored", "n_cold", "squared_error")), batch)
 
-    return start_stream(ratings.dropDuplicates(["interaction_id"]), work_path, pace, add)
+    return start_stream(ratings.dropDuplicates(["interaction_id"]), work_path, pace, add, stateful=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpick.operators.candidates import Selector
-from shelfpick.operators.numbering import number_new_users
+from shelfpick.operators.numbering import next_number, number_new_users
 from shelfpick.operators.ratings import is_complete, ratings_of, with_user_numbers
 from shelfpick.operators.training import fit_ratings
 from shelfpick.settings import LIST_LENGTH, FitSettings, Pace
@@ -51,11 +51,11 @@ def retrain_on_log(
         append_once(ratings_of(events), f"{work_path}/ratings", batch)
         ratings = read_appended(spark, f"{work_path}/ratings", SHELF_EVENTS)
         id_map = load_released_id_map(spark, releases_path)
-        id_map = id_map.unionByName(number_new_users(ratings, id_map))
+        id_map = id_map.unionByName(number_new_users(ratings, id_map, next_number(id_map)))
         model = fit_ratings(with_user_numbers(ratings.distinct(), id_map), settings)
         save_model(replace(model, details=model.details | {"batch": batch}), releases_path, replace=True, id_map=id_map)
 
-    return start_stream(follow_folder(spark, log_path, SHELF_EVENTS, pace), work_path, pace, retrain)
+    return start_stream(follow_folder(spark, log_path, SHELF_EVENTS, pace), work_path, pace, retrain, stateful=False)
 
 
 def serve_newest_release(

@@ -45,7 +45,7 @@ def on_requests(
         handle(valid_requests(decoded), batch)
 
     messages = subscribe(spark, source, REQUEST_MESSAGES, pace).dropDuplicates(["message_id"])
-    return start_stream(decode_requests(messages), work_path, pace, sort_out)
+    return start_stream(decode_requests(messages), work_path, pace, sort_out, stateful=True)
 
 
 def read_answers(spark: SparkSession, answers_path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfpick.operators.foldin import fold_in
 from shelfpick.operators.joins import latest_per_key, lookup_join, with_keys_of
-from shelfpick.operators.numbering import number_new_users
+from shelfpick.operators.numbering import next_number, number_new_users
 from shelfpick.operators.ratings import is_complete, latest_events, ratings_of
 from shelfpick.settings import Pace
 from shelfpick.sources.id_maps import read_id_map
@@ -46,7 +46,7 @@ def keep_current_ratings(
         quarantine(events.where(~is_complete()), work_path, batch)
         table.upsert(latest_events(events.where(is_complete())), batch)
 
-    return start_stream(follow_folder(spark, log_path, SHELF_EVENTS, pace), work_path, pace, merge)
+    return start_stream(follow_folder(spark, log_path, SHELF_EVENTS, pace), work_path, pace, merge, stateful=False)
 
 
 def growing_id_map(spark: SparkSession, table_path: str) -> KeyedTable:
@@ -63,10 +63,11 @@ def number_arriving_users(
         table.upsert(read_id_map(spark, id_map_path), "start")
 
     def append(events: DataFrame, batch: str) -> None:
-        table.upsert(number_new_users(events, table.read()), batch)
+        stored = table.read()
+        table.upsert(number_new_users(events, with_keys_of(stored, events, "user_id"), next_number(stored)), batch)
 
     users = follow_folder(spark, log_path, "user_id string", pace)
-    return start_stream(users, work_path, pace, append)
+    return start_stream(users, work_path, pace, append, stateful=False)
 
 
 def foldin_vectors(spark: SparkSession, table_path: str) -> KeyedTable:
@@ -91,4 +92,5 @@ def keep_foldin_vectors(
         changed = histories.read(lambda stored: with_keys_of(stored, modelled, "user_id"))
         vectors.upsert(fold_in(changed, model, ["user_id"]), batch)
 
-    return start_stream(ratings_of(follow_folder(spark, log_path, SHELF_EVENTS, pace)), work_path, pace, refresh)
+    events = follow_folder(spark, log_path, SHELF_EVENTS, pace)
+    return start_stream(ratings_of(events), work_path, pace, refresh, stateful=False)

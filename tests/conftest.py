@@ -3,9 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfpick.operators.alternating import BLOCK_CELLS_SETTING
-from shelfpick.operators.cell_search import CELL_SIZE_SETTING
-from shelfpick.operators.search import BROADCAST_SETTING
+from shelfpick.session import BROADCAST_BYTES, RATINGS_PER_TASK, SEARCH_CELL_SIZE
 from shelfpick.sources.scratch import scratch_scope
 from tests.awkward_data import write_awkward_data
 from tests.support import settings
@@ -35,12 +33,12 @@ def spark(session):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Send small data down the paths for large data: nothing may be broadcast, and cells and blocks are tiny."""
+    """Send small data down the paths for large data: nothing may be broadcast, and tasks hold next to nothing."""
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
-        BROADCAST_SETTING: 0,
-        CELL_SIZE_SETTING: 8,
-        BLOCK_CELLS_SETTING: 80,
+        BROADCAST_BYTES.key: 0,
+        SEARCH_CELL_SIZE.key: 8,
+        RATINGS_PER_TASK.key: 25,
     }
     with settings(spark, limits):
         yield

@@ -12,7 +12,7 @@ from shelfpick.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 STATEMENTS = {
     preparation.first_seen_user_ids: preparation_sql.FIRST_SEEN_USER_IDS,
@@ -67,3 +67,15 @@ each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__
 @each_plan
 def test_on_sample_data(spark, sample_dir, plan):
     assert_matches_sql(plan(spark, sample_dir), STATEMENTS[plan], sample_dir)
+
+
+@each_plan
+def test_on_awkward_data(spark, awkward_dir, plan):
+    # Times have no zone, so a session whose clocks change in the middle of the data must not matter.
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_matches_sql(plan(spark, awkward_dir), STATEMENTS[plan], awkward_dir)
+
+
+@each_plan
+def test_on_the_paths_for_huge_data(spark, as_if_huge, awkward_dir, plan):
+    assert_matches_sql(plan(spark, awkward_dir), STATEMENTS[plan], awkward_dir)
