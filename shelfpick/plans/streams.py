@@ -74,8 +74,7 @@ def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir)
     paths = run.path("interactions"), run.out("ratings"), run.out("work")
     shelves.keep_current_ratings(spark, *paths, pace=DRAIN).awaitTermination()
-    ratings = shelves.read_current_ratings(spark, run.out("ratings"))
-    return ratings.select("user_id", "book_id", "interaction_id", "rating", "updated_at")
+    return shelves.read_current_ratings(spark, run.out("ratings"))
 
 
 def stream_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:

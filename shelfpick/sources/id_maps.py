@@ -8,13 +8,7 @@ from shelfpick.sources.tables import ID_MAP
 from shelfpick.sources.versions import current_path, next_version
 
 # Ids are compared exactly, so outer spaces, quotes, backslashes and line breaks have to survive.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_id_map(spark: SparkSession, path: str) -> DataFrame:

@@ -30,7 +30,8 @@ def _latest_events_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame:
     """The pairs whose latest event says that the book was read."""
-    return _latest_events_table(spark, table_path).read().where("is_read").drop("is_read")
+    read = _latest_events_table(spark, table_path).read().where("is_read")
+    return read.select("user_id", "book_id", "interaction_id", "rating", "updated_at")
 
 
 def keep_current_ratings(

@@ -65,6 +65,11 @@ def awkward_dir(session, tmp_path_factory):
     return write_awkward_data(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def each_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def at(tmp_path):
     """Names a path in the test's own folder."""

@@ -1,8 +1,9 @@
 """Helpers for building inputs and comparing results."""
 
+import io
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -82,6 +83,16 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement, data_dir):
+    return list(zip(*(column.to_pylist() for column in run_sql(statement, data_dir).columns)))
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(frame, statement, data_dir):
     actual, expected = frame.toArrow(), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
