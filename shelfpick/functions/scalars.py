@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def parse_utc_time(text: Column) -> Column:
     return F.when(text.rlike(_ZONED_TIME), instant).when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp_ntz"))
 
 
+def time_literal(time: datetime | None) -> Column:
+    """A time without a zone as a constant; `lit` would read it in the local zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def epoch_micros(time: Column) -> Column:
     """Microseconds from the start of 1970 to a time without a zone."""
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)

@@ -6,9 +6,12 @@ Both jobs write a row per rating to `predictions_path` and one row to `metrics_p
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpick.functions.scalars import time_literal
 from shelfpick.operators.evaluation import predict, rmse
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.numbering import number_by_first_appearance
@@ -64,8 +67,8 @@ def evaluate_last_days(
 ) -> DataFrame:
     """Train on the log's past and predict the ratings of its last `test_days`, as production has to."""
     ratings = materialize(ratings_of(read_log(spark, log_path)).where("updated_at IS NOT NULL").distinct(), "ratings")
-    cutoff = ratings.selectExpr(f"string(max(updated_at) - INTERVAL {test_days:d} DAYS)").first()[0]
-    is_recent = F.col("updated_at") > F.lit(cutoff).cast("timestamp_ntz")
+    latest = time_literal(ratings.select(F.max("updated_at")).first()[0])
+    is_recent = F.col("updated_at") > latest - timedelta(days=test_days)
     # This model is never saved, so the text ids can serve as its user ids.
     ratings = ratings.withColumnRenamed("user_id", "hdfs_user_id")
     test = predict(ratings.where(is_recent), fit_ratings(ratings.where(~is_recent), settings), cold_start="nan")

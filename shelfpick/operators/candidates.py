@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.functions.vectors import dot, has_signal
-from shelfpick.operators.evaluation import vectors_by_reader
 from shelfpick.operators.foldin import fold_in, route_requests
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ratings import last_ratings, ratings_of, reader_counts, reads_of, with_user_numbers
@@ -76,7 +75,7 @@ def audiences(events: DataFrame, id_map: DataFrame, model: FactorModel, n: int =
 
 def cold_user_lists(events: DataFrame, id_map: DataFrame, selector: Selector) -> DataFrame:
     """A list by fold-in of their last ratings for every rating user who is unmapped or has no vector."""
-    known = vectors_by_reader(selector.model, id_map).select("user_id")
+    known = selector.model.under_text_ids(id_map).user_vectors().select("user_id")
     histories = last_ratings(lookup_join(ratings_of(events), known, "user_id", "left_anti"))
     vectors = fold_in(histories, selector.model, ["user_id"]).select(
         "user_id", "n_books", F.when(has_signal("foldin"), F.col("foldin")).alias("vector")

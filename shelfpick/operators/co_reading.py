@@ -67,15 +67,18 @@ def _best_on_expanded_shelves(reads: DataFrame, books: DataFrame, n: int, chunk_
         "book_id",
         "bits",
         f"work > {work} AS split",
-        f"pmod(xxhash64(book_id), ceil(length / {chunk_size})) AS chunk",
+        f"ceil(length / {chunk_size}) AS chunks",
+        "pmod(xxhash64(book_id), chunks) AS chunk",
         f"int(pmod(xxhash64(book_id, pmod(hash(user_id), ceil(work / {work}))), {n_groups})) AS task_group",
     )
     shelves = reads.groupBy("user_id", "chunk").agg(F.collect_list(F.struct("book_id", "bits")).alias("shelf"))
-    anchors = reads.groupBy("user_id", "task_group").agg(
-        F.collect_list(F.struct("book_id", "bits", "split")).alias("anchors")
+    anchors = (
+        reads.groupBy("user_id", "chunks", "task_group")
+        .agg(F.collect_list(F.struct("book_id", "bits", "split")).alias("anchors"))
+        .withColumn("chunk", F.expr("explode(sequence(0L, chunks - 1))"))
     )
     return (
-        anchors.join(shelves, "user_id")
+        anchors.join(shelves, ["user_id", "chunk"])
         .select("task_group", "anchors", "shelf")
         .repartitionById(task_count(spark), "task_group")
         .groupBy("task_group")
@@ -111,8 +114,8 @@ def co_read_books(
     users = materialize(reads.groupBy("user_id").agg(F.count("*").alias("length")), "shelf-lengths")
     longest = users.where(F.col("length") > long_shelf).orderBy(F.desc("length"), "user_id").take(_BITS)
     bits = [(user.user_id, 1 << index) for index, user in enumerate(longest)]
-    users = users.join(F.broadcast(small_frame(reads.sparkSession, bits, "user_id string, bit bigint")), "user_id", "left")
-    reads = lookup_join(reads, users, "user_id")
+    marked = F.broadcast(small_frame(reads.sparkSession, bits, "user_id string, bit bigint"))
+    reads = lookup_join(reads, users.join(marked, "user_id", "left"), "user_id")
     books = reads.groupBy("book_id").agg(
         F.expr("coalesce(bit_or(bit), 0) AS bits"), F.expr("sum(if(bit IS NULL, length, 0)) AS work")
     )

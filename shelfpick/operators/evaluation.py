@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.functions.vectors import dot
-from shelfpick.operators.joins import lookup_join
+from shelfpick.operators.joins import as_lookup, lookup_join
 from shelfpick.operators.ratings import PAIR, is_complete
 from shelfpick.settings import check_cold_start
 from shelfpick.sources.models import FactorModel
-from shelfpick.sources.scratch import materialize
 
 # Quantiles are off by at most one part in this many rows.
 _QUANTILE_ACCURACY = 2000
@@ -23,27 +22,16 @@ def rmse(error: str = "error") -> Column:
     return F.expr(f"sqrt(avg(({error}) * ({error}))) AS rmse")
 
 
-def vectors_by_reader(model: FactorModel, id_map: DataFrame) -> DataFrame:
-    """The model's user vectors under their text ids, as `user_id` and `user_vector`."""
-    return id_map.join(model.user_vectors("user_vector"), "hdfs_user_id").drop("hdfs_user_id")
+def predict(pairs: DataFrame, model: FactorModel, cold_start: str | None = None) -> DataFrame:
+    """Add `prediction`, `cold_user` and `cold_book` to rows that name a user, in the model's `user_col`, and a book.
 
-
-def predict(
-    pairs: DataFrame, model: FactorModel, id_map: DataFrame | None = None, cold_start: str | None = None
-) -> DataFrame:
-    """Add `prediction`, `cold_user` and `cold_book` to rows that name a user and a book.
-
-    Users are named by `hdfs_user_id`, or by `user_id` if an `id_map` is given. Rows without both
-    vectors stay, with a null prediction, under the policy `nan` and go under `drop`; the default is
-    the policy saved with the model.
+    Rows without both vectors stay, with a null prediction, under the policy `nan` and go under
+    `drop`; the default is the policy saved with the model.
     """
     policy = cold_start or model.cold_start
     check_cold_start(policy)
     how = "inner" if policy == "drop" else "left"
-    if id_map is None:
-        with_users = lookup_join(pairs, model.user_vectors("user_vector"), "hdfs_user_id", how)
-    else:
-        with_users = lookup_join(pairs, vectors_by_reader(model, id_map), "user_id", how)
+    with_users = lookup_join(pairs, model.user_vectors("user_vector"), model.user_col, how)
     return lookup_join(with_users, model.book_vectors("book_vector"), "book_id", how, like=pairs).select(
         *pairs.columns,
         dot("user_vector", "book_vector", model.rank).alias("prediction"),
@@ -52,36 +40,34 @@ def predict(
     )
 
 
-def with_errors(
-    ratings: DataFrame, model: FactorModel, id_map: DataFrame | None = None, cold_start: str = "nan"
-) -> DataFrame:
+def with_errors(ratings: DataFrame, model: FactorModel, cold_start: str = "nan") -> DataFrame:
     """`predict`, plus `error`: the prediction, unclipped, minus the rating."""
-    return predict(ratings, model, id_map, cold_start).withColumn("error", F.expr("prediction - rating"))
+    return predict(ratings, model, cold_start).withColumn("error", F.expr("prediction - rating"))
 
 
-def overall_error(ratings: DataFrame, model: FactorModel, id_map: DataFrame) -> DataFrame:
+def overall_error(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """One row: how many ratings the model can score, how many it cannot, and its RMSE on the former."""
-    return with_errors(ratings, model, id_map).agg(
+    return with_errors(ratings, model).agg(
         F.count("error").alias("n_scored"), F.expr("count_if(error IS NULL) AS n_dropped"), rmse()
     )
 
 
-def error_by_activity(ratings: DataFrame, model: FactorModel, id_map: DataFrame) -> DataFrame:
+def error_by_activity(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Errors by the order of magnitude (1, 10, 100, ...) of the user's and the book's number of ratings."""
-    scored = with_errors(ratings, model, id_map, "drop")
+    scored = with_errors(ratings, model, "drop")
     for key, band in zip(PAIR, ("user_band", "book_band")):
         # Counting digits is exact at the powers of ten, where a logarithm may not be.
         bands = ratings.groupBy(key).agg(F.expr(f"bigint(rpad('1', length(string(count(*))), '0')) AS {band}"))
-        scored = lookup_join(scored, materialize(bands, band), key, like=ratings)
+        scored = lookup_join(scored, as_lookup(bands, band), key, like=ratings)
     return scored.groupBy("user_band", "book_band").agg(
         F.count("*").alias("n_scored"), rmse(), F.avg("error").alias("mean_error")
     )
 
 
-def error_quantiles(ratings: DataFrame, model: FactorModel, id_map: DataFrame) -> DataFrame:
+def error_quantiles(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Median, 90th and 99th percentile of the absolute error per rating value, from mergeable sketches."""
     return (
-        with_errors(ratings, model, id_map, "drop")
+        with_errors(ratings, model, "drop")
         .groupBy("rating")
         .agg(
             F.count("*").alias("n_scored"),

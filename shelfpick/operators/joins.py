@@ -2,62 +2,64 @@
 
 from __future__ import annotations
 
-import re
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import epoch_micros
-from shelfpick.session import fits_broadcast, small_frame, task_count
+from shelfpick.session import fits_broadcast, input_bytes, size_setting, small_frame, task_count
 from shelfpick.sources.scratch import materialize
 
 CHUNK_SIZE = 4096
 
-_HOT_KEY_SAMPLE = 0.01
-_SIZE = re.compile(r"(-?\d+)([kmgtp])?b?")
+_SAMPLE_STRIDE = 100
 
 
 def _is_small(lookup: DataFrame) -> bool:
-    """Whether all that the lookup is made from is known to be within `spark.sql.autoBroadcastJoinThreshold`.
+    return input_bytes(lookup) <= size_setting(lookup.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
-    Spark's own estimate of a join is the product of its inputs, so it would never see that a lookup
-    made of two small tables is small.
-    """
-    threshold = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = _SIZE.fullmatch(threshold.strip().lower()).groups()
-    inputs = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return n_bytes <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+def as_lookup(derived: DataFrame, label: str) -> DataFrame:
+    """A lookup that is made from large inputs, written down so that it is computed once and its true size is seen."""
+    return derived if _is_small(derived) else materialize(derived, label)
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
-    """The hashes of the keys that would overfill a task, each with the number of parts to split it into.
+def _sample_keys(facts: DataFrame, keys: list[str]) -> tuple[int, list[tuple[int, int]]]:
+    """Roughly how many facts there are, and the hash of each key that would overfill a task with its number of parts.
 
     At most one key per task can be that large, which bounds the list. The sample only steers where
     rows go; it has no influence on the result.
     """
     tasks = task_count(facts.sparkSession)
-    sample = facts.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
+    sample = facts.select(F.xxhash64(*keys).alias("key")).sample(1 / _SAMPLE_STRIDE, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(tasks + 1))
     total = counts.pop(None, 0)
-    return [(key, 2 * tasks * count // total) for key, count in counts.items() if count * tasks >= total]
+    hot = [(key, 2 * tasks * count // total) for key, count in counts.items() if count * tasks >= total]
+    return total * _SAMPLE_STRIDE, hot
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join many facts with a lookup that has few rows per key and is no larger than its inputs.
+    """Join facts with a lookup that has few rows per key and is no larger than its inputs.
+
+    A lookup of checked, small size is broadcast. A large one is first narrowed to the keys in use if
+    the facts are few, as in a micro-batch. The facts of each hot key are then salted over several
+    tasks, and only those keys' lookup rows are repeated.
 
-    A lookup of checked, small size is broadcast. Otherwise the facts of each hot key are salted over
-    several tasks, and only those keys' lookup rows are repeated. Hot keys are found in a sample; if
-    the facts are costly to compute, `like` names a cheaper table with the same keys to draw it from.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`, and the keys must have the same types on both
+    sides. If the facts are costly to compute, `like` names a cheaper table that holds all their keys.
     """
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else on
     if _is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = _hot_keys(facts if like is None else like, F.xxhash64(*keys))
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{keys} differ in type, so their hashes would not match")
+    like = facts if like is None else like
+    n_facts, hot = _sample_keys(like, keys)
+    if fits_broadcast(spark, n_facts, 0):
+        lookup = with_keys_of(lookup, like, *keys)
     if not hot:
         return facts.join(lookup, keys, how)
     parts = F.broadcast(small_frame(spark, hot, "_key bigint, _parts int"))
@@ -71,26 +73,23 @@ def lookup_join(
     return salted.join(with_salt(lookup, "explode(sequence(0, _parts - 1))"), [*keys, "_salt"], how).drop("_salt")
 
 
-def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def with_keys_of(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """Narrow a large table to the keys that occur in `rows`, give or take a key with the same 64-bit hash.
 
     If those are counted to be few, the table is not shuffled.
     """
-    wanted = rows.select(F.xxhash64(key).alias("_wanted")).distinct()
+    wanted = rows.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     if fits_broadcast(rows.sparkSession, wanted.count(), 0):
         wanted = F.broadcast(wanted)
-    return table.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def collect_in_chunks(rows: DataFrame, key: str, item: Column, name: str, size: int = CHUNK_SIZE) -> DataFrame:
     """Gather each key's distinct items into arrays of about `size` at most; a large key gets several rows."""
     items = rows.select(key, item.alias("_item"))
     large = items.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_chunks")).where("_chunks > 1")
-    if not _is_small(large):
-        # Few keys are large. Written down, their table is seen to be small and the items are shuffled only once.
-        large = materialize(large, "large-keys")
     chunk = F.coalesce(F.pmod(F.xxhash64("_item"), "_chunks"), F.lit(0)).alias("_chunk")
-    chunks = lookup_join(items, large, key, "left").groupBy(key, chunk)
+    chunks = lookup_join(items, as_lookup(large, "large-keys"), key, "left").groupBy(key, chunk)
     return chunks.agg(F.collect_list("_item").alias(name)).drop("_chunk")
 
 

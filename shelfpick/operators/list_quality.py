@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpick.functions.scalars import time_literal
 from shelfpick.functions.vectors import cosine, has_signal
 from shelfpick.operators.candidates import Selector
 from shelfpick.operators.foldin import route_requests
@@ -42,9 +43,7 @@ def recall_of_liked_books(events: DataFrame, id_map: DataFrame, selector: Select
         F.sum(_discounted_gain("places")).alias("gain"),
     )
     ideal_gain = _discounted_gain(F.sequence(F.lit(1), F.least("n_liked", F.lit(selector.n))))
-    return totals.select(
-        "hdfs_user_id", "n_liked", "n_hits", F.expr("n_hits / n_liked AS recall"), (F.col("gain") / ideal_gain).alias("ndcg")
-    )
+    return totals.withColumns({"recall": F.expr("n_hits / n_liked"), "ndcg": F.col("gain") / ideal_gain}).drop("gain")
 
 
 def foldin_agreement(requests: DataFrame, selector: Selector) -> DataFrame:
@@ -100,13 +99,20 @@ def daily_hit_rate(
 
     A read follows its user's latest request. Only requests that some read follows are answered.
     """
-    reads = events.where("is_read").select("interaction_id", "user_id", "book_id", "updated_at").dropna().distinct()
-    reads = with_user_numbers(reads, id_map).selectExpr("hdfs_user_id", "book_id", "updated_at AS time")
     asked = requests.selectExpr("request_id", "hdfs_user_id", "requested_at AS time")
+    first, last = (time_literal(time) for time in asked.selectExpr("min(time)", "max(time)").first())
+    in_reach = events.where("is_read AND book_id IS NOT NULL").where(F.col("updated_at").between(first, last + window))
+    reads = (
+        with_user_numbers(in_reach, id_map)
+        .selectExpr("interaction_id", "hdfs_user_id", "book_id", "updated_at AS time")
+        .distinct()
+        .groupBy("hdfs_user_id", "book_id", "time")
+        .agg(F.count("*").alias("n"))
+    )
     followed = (
         asof_join(materialize(reads, "reads"), asked, "hdfs_user_id", "time", "request_id", window)
         .groupBy("request_id", "book_id", F.to_date("time").alias("read_date"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     chunks = collect_in_chunks(
         materialize(followed, "followed"), "request_id", F.struct("book_id", "read_date", "n"), "reads"

@@ -107,25 +107,25 @@ def time_split_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, data_dir: str, cold_start: str = "nan") -> DataFrame:
     """The live model's prediction for every shelved pair; `cold_start` keeps (`nan`) or drops unscored ones."""
     run = Workspace(spark, data_dir)
-    return evaluation.predict(run.log.select(*PAIR).dropna().distinct(), run.model, run.id_map, cold_start)
+    return evaluation.predict(run.log.select(*PAIR).dropna().distinct(), run.model_by_text_id, cold_start)
 
 
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's RMSE on all ratings that it can score."""
     run = Workspace(spark, data_dir)
-    return evaluation.overall_error(ratings_of(run.log), run.model, run.id_map)
+    return evaluation.overall_error(ratings_of(run.log), run.model_by_text_id)
 
 
 def error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's error by how many ratings the user and the book have."""
     run = Workspace(spark, data_dir)
-    return evaluation.error_by_activity(ratings_of(run.log), run.model, run.id_map)
+    return evaluation.error_by_activity(ratings_of(run.log), run.model_by_text_id)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's typical and worst errors for each star value."""
     run = Workspace(spark, data_dir)
-    return evaluation.error_quantiles(ratings_of(run.log), run.model, run.id_map)
+    return evaluation.error_quantiles(ratings_of(run.log), run.model_by_text_id)
 
 
 def model_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ DRAIN = Pace(drain=True)
 
 
 class Workspace:
+    """The tables and the live model of a data folder, and a fresh scratch folder for outputs."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark, self._data_dir = spark, data_dir
 
@@ -50,6 +52,10 @@ class Workspace:
     def model(self) -> FactorModel:
         return load_model(self._spark, self._data_dir)
 
+    @property
+    def model_by_text_id(self) -> FactorModel:
+        return self.model.under_text_ids(self.id_map)
+
     @cached_property
     def selector(self) -> Selector:
         return Selector(self.model)

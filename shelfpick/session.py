@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -61,9 +62,32 @@ def tasks_for(spark: SparkSession, n_rows: int, capacity: int, concurrent_jobs:
     return max(1, min(cores, n_rows // _MIN_ROWS_PER_TASK), -(-n_rows // capacity))
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting like `10MB`, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp])?b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that a DataFrame is made from, without running it; huge if Spark does not know it.
+
+    Spark's own estimate of a join is the product of its inputs, which makes two small tables look large.
+    """
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a table over the cores before costly per-row work, unless it is large enough to have a split for each."""
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    n_splits = input_bytes(scan) / size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return scan if n_splits >= cores else scan.repartition(cores)
+
+
 def fits_broadcast(spark: SparkSession, n_rows: int, width: int) -> bool:
     """Whether this many rows, each an id and `width` numbers, may be sent to every executor."""
-    return n_rows * (_ROW_BYTES + 8 * width) <= BROADCAST_BYTES.of(spark)
+    return n_rows * (_ROW_BYTES + 8 * width) < BROADCAST_BYTES.of(spark)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

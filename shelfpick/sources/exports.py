@@ -16,6 +16,7 @@ from shelfpick.functions.json_values import only_if_string, parse_object
 from shelfpick.functions.scalars import parse_finite, parse_integer, parse_utc_time
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.numbering import POSITION_BITS, number_rows
+from shelfpick.session import on_all_cores
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.tables import NUMBERED_LINES
 from shelfpick.sources.versions import replace_table
@@ -60,7 +61,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     A path that ends in `.parquet` is a table of lines that are numbered already.
     """
     if path.endswith(".parquet"):
-        return spark.read.schema(NUMBERED_LINES).parquet(path)
+        return on_all_cores(spark.read.schema(NUMBERED_LINES).parquet(path))
     split = ["file_path", "file_block_start"]
     lines = spark.read.text(path).selectExpr(
         "value AS raw_line", *(f"_metadata.{name}" for name in split), "monotonically_increasing_id() AS position"

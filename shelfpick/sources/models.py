@@ -29,7 +29,8 @@ _ID_MAP = "user_ids"
 class FactorModel:
     """A vector of `rank` numbers per user and per book; a predicted rating is their dot product.
 
-    `details` is free-form and saved with the model, for instance the settings of its fit.
+    `details` is free-form and saved with the model, for instance the settings of its fit. `user_col`
+    is the column of other tables that holds this model's user ids.
     """
 
     users: DataFrame
@@ -37,9 +38,15 @@ class FactorModel:
     rank: int
     cold_start: str = FitSettings.cold_start
     details: dict = field(default_factory=dict)
+    user_col: str = "hdfs_user_id"
+
+    def under_text_ids(self, id_map: DataFrame) -> FactorModel:
+        """The model for rows that name their user by `user_id`, which spares them a join with the map."""
+        users = id_map.join(self.user_vectors("features"), "hdfs_user_id").selectExpr("user_id AS id", "features")
+        return FactorModel(users, self.books, self.rank, self.cold_start, self.details, "user_id")
 
     def user_vectors(self, name: str = "vector") -> DataFrame:
-        return self.users.select(F.col("id").alias("hdfs_user_id"), F.col("features").alias(name))
+        return self.users.select(F.col("id").alias(self.user_col), F.col("features").alias(name))
 
     def book_vectors(self, name: str = "vector") -> DataFrame:
         return self.books.select(F.col("id").alias("book_id"), F.col("features").alias(name))

@@ -9,7 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import nullcontext
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpick.session import cached, small_frame, task_count
@@ -27,6 +30,22 @@ _STATE_DEFAULTS = {
 }
 
 
+def _first_in_batch(*keys: pa.Array) -> pa.Array:
+    names, rows = [f"key_{index}" for index in range(len(keys))], np.arange(len(keys[0]))
+    groups = pa.table([*keys, rows], [*names, "row"]).group_by(names, use_threads=False)
+    return pa.array(np.isin(rows, groups.aggregate([("row", "min")])["row_min"]))
+
+
+def once_per_key(stream: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key, however late or often the key comes again.
+
+    Unlike in a batch, `dropDuplicates` on a stream shuffles every copy, so a hot key would swamp one
+    task. Copies are therefore thinned out first, within each Arrow batch; only the keys go to Python.
+    """
+    is_first = F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()
+    return stream.where(is_first(*keys)).dropDuplicates(list(keys))
+
+
 def start_stream(
     stream: DataFrame, work_path: str, pace: Pace, handle: Callable[[DataFrame, str], None], *, stateful: bool
 ) -> StreamingQuery:
@@ -76,8 +95,9 @@ def append_once(rows: DataFrame, folder: str, batch: str, file_format: str = "pa
 
 
 def quarantine(rows: DataFrame, work_path: str, batch: str) -> None:
-    """Set aside the rows of a batch that cannot be used."""
-    append_once(rows, f"{work_path}/quarantine", batch)
+    """Set aside the rows of a batch that cannot be used, if there are any."""
+    if not rows.isEmpty():
+        append_once(rows, f"{work_path}/quarantine", batch)
 
 
 def read_appended(spark: SparkSession, folder: str, schema: str, file_format: str = "parquet") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfpick.settings import LINES_TOPIC, Pace
 from shelfpick.sources.messages import unwrap_line, wrap_line
 from shelfpick.sources.tables import TOPIC_RECORDS
-from shelfpick.streaming.batches import append_once, quarantine, start_stream
+from shelfpick.streaming.batches import append_once, once_per_key, quarantine, start_stream
 from shelfpick.streaming.topics import follow_folder, publish, subscribe
 
 CLUSTERS = ("A", "B")
@@ -39,7 +39,7 @@ def drain_topic(
 
     Messages without a text payload, or with a line break in it, are quarantined.
     """
-    records = subscribe(spark, source, TOPIC_RECORDS, pace).where(F.col("topic") == topic).dropDuplicates(_RECORD_KEY)
+    records = once_per_key(subscribe(spark, source, TOPIC_RECORDS, pace).where(F.col("topic") == topic), *_RECORD_KEY)
     reason = (
         F.when(F.isnull("line"), "not an envelope with a text payload")
         .when(F.col("line").rlike("[\\r\\n]"), "the payload holds a line break")
@@ -81,7 +81,7 @@ def mirror_topics(
     `clusters`, and are usually the same. One source folder may hold the records of both.
     """
     streams = [subscribe(spark, address, TOPIC_RECORDS, pace, name) for name, address in zip(clusters, sources)]
-    copies = mirrored(reduce(DataFrame.unionByName, streams), clusters).dropDuplicates(_RECORD_KEY)
+    copies = once_per_key(mirrored(reduce(DataFrame.unionByName, streams), clusters), *_RECORD_KEY)
     destinations = dict(zip(clusters, targets, strict=True))
 
     def send(rows: DataFrame, batch: str) -> None:

@@ -6,12 +6,14 @@ the stored table adds those up, so no watermark has to close a window.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpick.operators.evaluation import with_errors
-from shelfpick.operators.joins import lookup_join
+from shelfpick.operators.joins import as_lookup, lookup_join
 from shelfpick.operators.ratings import ratings_of
 from shelfpick.settings import Pace
 from shelfpick.sources.id_maps import read_id_map
@@ -19,7 +21,7 @@ from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
 from shelfpick.sources.messages import decode_requests
 from shelfpick.sources.models import load_model
 from shelfpick.sources.tables import REQUEST_MESSAGES, SHELF_EVENTS
-from shelfpick.streaming.batches import start_stream
+from shelfpick.streaming.batches import once_per_key, start_stream
 from shelfpick.streaming.topics import follow_folder, subscribe
 
 _REQUEST_COUNTS = (
@@ -55,7 +57,6 @@ def count_requests(
             F.isnull("msg_key").alias("no_key"),
         )
         .selectExpr("*", "stack(2, true, message_id, false, hdfs_user_id) AS (is_message, sighted)")
-        .dropDuplicates(["hour_start", "is_message", "sighted"])
     )
 
     def add(rows: DataFrame, batch: str) -> None:
@@ -74,7 +75,8 @@ def count_requests(
         )
         table.upsert(_add_up(figures), batch)
 
-    return start_stream(sightings, work_path, pace, add, stateful=True)
+    first_sightings = once_per_key(sightings, "hour_start", "is_message", "sighted")
+    return start_stream(first_sightings, work_path, pace, add, stateful=True)
 
 
 def _error_sums(spark: SparkSession, table_path: str) -> KeyedTable:
@@ -98,13 +100,15 @@ def monitor_errors(
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Track the model's error and cold share over windows that start every midnight, to tell when to retrain."""
-    model, id_map, table = load_model(spark, model_path), read_id_map(spark, id_map_path), _error_sums(spark, table_path)
+    table = _error_sums(spark, table_path)
+    model = load_model(spark, model_path).under_text_ids(read_id_map(spark, id_map_path))
+    model = replace(model, users=as_lookup(model.users, "readers"))
     ratings = ratings_of(follow_folder(spark, log_path, SHELF_EVENTS, pace)).where("updated_at IS NOT NULL")
 
     def add(rows: DataFrame, batch: str) -> None:
         # Days are summed first and then dealt to their windows, so ratings are not repeated per window.
         days = (
-            with_errors(rows, model, id_map)
+            with_errors(rows, model)
             .groupBy(F.to_date("updated_at").alias("day"))
             .agg(
                 F.count("error").alias("n_scored"),
@@ -115,4 +119,4 @@ def monitor_errors(
         windows = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day")).alias("window_start")
         table.upsert(_add_up(days.select(windows, "n_scored", "n_cold", "squared_error")), batch)
 
-    return start_stream(ratings.dropDuplicates(["interaction_id"]), work_path, pace, add, stateful=True)
+    return start_stream(once_per_key(ratings, "interaction_id"), work_path, pace, add, stateful=True)

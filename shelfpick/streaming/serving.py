@@ -7,13 +7,17 @@ aside under `<work_path>/quarantine`. A micro-batch is answered by the same code
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfpick.functions.scalars import time_literal
 from shelfpick.operators.candidates import Selector
+from shelfpick.operators.joins import as_lookup
+from shelfpick.session import concurrently
 from shelfpick.settings import LIST_LENGTH, REPLY_TOPIC, Pace
 from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
 from shelfpick.sources.messages import decode_requests, encode_reply, invalid_requests, valid_requests
@@ -21,7 +25,7 @@ from shelfpick.sources.models import load_model
 from shelfpick.sources.registry import ModelRegistry
 from shelfpick.sources.scratch import lasting_scratch
 from shelfpick.sources.tables import REQUEST_MESSAGES
-from shelfpick.streaming.batches import append_once, quarantine, read_appended, start_stream
+from shelfpick.streaming.batches import append_once, once_per_key, quarantine, read_appended, start_stream
 from shelfpick.streaming.topics import publish, subscribe
 
 _ANSWERS = (
@@ -41,10 +45,13 @@ def on_requests(
     """Call `handle` with the new valid requests of each micro-batch and the batch's name."""
 
     def sort_out(decoded: DataFrame, batch: str) -> None:
-        quarantine(invalid_requests(decoded), work_path, batch)
-        handle(valid_requests(decoded), batch)
+        concurrently(
+            spark,
+            lambda: handle(valid_requests(decoded), batch),
+            lambda: quarantine(invalid_requests(decoded), work_path, batch),
+        )
 
-    messages = subscribe(spark, source, REQUEST_MESSAGES, pace).dropDuplicates(["message_id"])
+    messages = once_per_key(subscribe(spark, source, REQUEST_MESSAGES, pace), "message_id")
     return start_stream(decode_requests(messages), work_path, pace, sort_out, stateful=True)
 
 
@@ -64,9 +71,11 @@ def serve_requests(
 ) -> StreamingQuery:
     """Append `n` candidates per request to a table, from the model that is current at the start."""
     selector = Selector(load_model(spark, model_path), n)
-    return on_requests(
-        spark, source, work_path, pace, lambda requests, batch: append_once(selector.answer(requests), answers_path, batch)
-    )
+
+    def answer(requests: DataFrame, batch: str) -> None:
+        append_once(selector.answer(requests), answers_path, batch)
+
+    return on_requests(spark, source, work_path, pace, answer)
 
 
 def publish_replies(
@@ -151,7 +160,9 @@ def serve_from_registry(
     @lru_cache(_MODELS_HELD)
     def selector_of(entry: Row) -> Selector:
         with lasting_scratch():
-            return Selector(registry.load(entry), n)
+            model = registry.load(entry)
+            users, books = (as_lookup(side, "vectors") for side in (model.users, model.books))
+            return Selector(replace(model, users=users, books=books), n)
 
     def loadable_models() -> list[Row]:
         entries = registry.entries()
@@ -162,11 +173,8 @@ def serve_from_registry(
 
     def answer(requests: DataFrame, batch: str) -> None:
         models = loadable_models()
-        newest_first = [
-            F.when(F.col("sent_at") >= F.lit(entry.saved_at.isoformat()).cast("timestamp_ntz"), entry.model_id)
-            for entry in reversed(models)
-        ]
-        requests = requests.withColumn("model_id", F.coalesce(*newest_first, F.lit(None)).cast("bigint"))
+        existed = [F.when(F.col("sent_at") >= time_literal(entry.saved_at), entry.model_id) for entry in models]
+        requests = requests.withColumn("model_id", F.coalesce(*reversed(existed), F.lit(None)).cast("bigint"))
         in_use = {row.model_id for row in requests.select("model_id").distinct().collect()}
         answers = [
             selector_of(entry).answer(requests.where(F.col("model_id") == entry.model_id))

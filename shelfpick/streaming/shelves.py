@@ -13,6 +13,7 @@ from shelfpick.operators.foldin import fold_in
 from shelfpick.operators.joins import latest_per_key, lookup_join, with_keys_of
 from shelfpick.operators.numbering import next_number, number_new_users
 from shelfpick.operators.ratings import is_complete, latest_events, ratings_of
+from shelfpick.session import concurrently
 from shelfpick.settings import Pace
 from shelfpick.sources.id_maps import read_id_map
 from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
@@ -44,8 +45,11 @@ def keep_current_ratings(
     table = _latest_events_table(spark, table_path)
 
     def merge(events: DataFrame, batch: str) -> None:
-        quarantine(events.where(~is_complete()), work_path, batch)
-        table.upsert(latest_events(events.where(is_complete())), batch)
+        concurrently(
+            spark,
+            lambda: table.upsert(latest_events(events.where(is_complete())), batch),
+            lambda: quarantine(events.where(~is_complete()), work_path, batch),
+        )
 
     return start_stream(follow_folder(spark, log_path, SHELF_EVENTS, pace), work_path, pace, merge, stateful=False)
 
