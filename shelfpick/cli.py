@@ -39,6 +39,7 @@ JOBS: tuple[Callable, ...] = (
     maintenance.add_new_books,
     maintenance.promote_best_model,
     selection.list_for_user,
+    selection.score_history,
     selection.answer_requests,
     selection.rank_candidates,
     selection.export_all_lists,

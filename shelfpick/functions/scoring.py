@@ -17,6 +17,9 @@ from shelfpick.functions.cells import compact_groups, unit_length
 # Cosines are compared at this precision, so vectors of the same direction tie despite rounding errors.
 COSINE_DECIMALS = 9
 
+# The column, if the queries have it, that lists the ids of targets which they must not get.
+EXCLUDED = "_excluded"
+
 # Scores are made in portions that stay in the processor's cache.
 _SCORES_AT_ONCE = 1 << 17
 
@@ -25,10 +28,28 @@ _STRIPE = 32
 _TILE = _STRIPE**2
 _SLOTS = np.arange(_TILE).reshape(_STRIPE, _STRIPE).T.ravel()
 
+Rows = pa.RecordBatch | pa.Table
 # The row numbers of some queries and, beside each, that of a target.
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class TopK:
+    """What a search looks for: the `k` best vectors of length `rank`, by dot product or by `cosine`."""
+
+    rank: int
+    k: int
+    cosine: bool = False
+
+    def __post_init__(self) -> None:
+        if self.k < 1:
+            raise ValueError("the list length must be positive")
+
+    def points(self, vectors: pa.Array) -> np.ndarray:
+        """The non-null vectors as rows whose dot products are the scores."""
+        return unit_length(to_matrix(vectors, self.rank)) if self.cosine else to_matrix(vectors, self.rank)
+
+
 @dataclass(frozen=True)
 class Matches:
     """The lists of some consecutive queries, laid end to end."""
@@ -39,29 +60,37 @@ class Matches:
 
 
 class Targets:
-    """Targets (`id`, `features`) held in memory, in the order of their ids, to select `k` at a time from."""
+    """Targets (`id`, `features`) held in memory, in the order of their ids."""
 
-    def __init__(self, table: pa.Table, rank: int, k: int, cosine: bool):
+    def __init__(self, table: pa.Table, top: TopK):
         table = table.sort_by("id")
-        self._k, self._cosine = k, cosine
+        self._top = top
         self._ids = table["id"].to_numpy()
-        self._vectors = self._comparable(table["features"], rank)
+        self._vectors = top.points(table["features"])
         self._queries_at_once = max(8, _SCORES_AT_ONCE // max(len(self._ids), 1))
         # Equal vectors have to tie, which BLAS does not promise, so all copies are given one score.
-        as_bytes = np.ascontiguousarray(self._vectors).view(f"V{8 * rank}").ravel()
+        as_bytes = np.ascontiguousarray(self._vectors).view(f"V{8 * top.rank}").ravel()
         _, first, group, sizes = np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)
         self._copies = np.flatnonzero(sizes[group] > 1)
         self._originals, self._original_of = np.unique(first[group[self._copies]], return_inverse=True)
 
-    def portions(self, queries: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
-        """Slices of the queries that are the right size for `best`."""
-        step = self._queries_at_once
-        return (queries.slice(start, step) for start in range(0, queries.num_rows, step))
+    def search(self, queries: Rows, vector: str) -> Iterator[tuple[Rows, Matches]]:
+        """Slices of the queries with their lists. A null vector gets an empty one."""
+        for start in range(0, queries.num_rows, self._queries_at_once):
+            portion = queries.slice(start, self._queries_at_once)
+            yield portion, self.best(portion[vector], portion[EXCLUDED] if EXCLUDED in portion.column_names else None)
+
+    def can_reach(self, queries: pa.Array, floors: np.ndarray) -> np.ndarray:
+        """Whether any target scores each query's floor, which is far cheaper to tell than which ones do."""
+        reached, vectors = floors == -np.inf, self._top.points(queries)
+        doubtful, step = np.flatnonzero(~reached), max(8, _SCORES_AT_ONCE // max(len(self._ids), 1))
+        for rows in np.split(doubtful, range(step, len(doubtful), step)):
+            reached[rows] = ~((vectors[rows] @ self._vectors.T).max(axis=1, initial=-np.inf) < floors[rows])
+        return reached
 
     def best(self, queries: pa.Array, excluded: pa.Array | None = None) -> Matches:
         """Each query's best targets outside its list of `excluded` targets; none for a null query."""
-        present = queries.is_valid()
-        vectors = self._comparable(queries, self._vectors.shape[1])
+        present, vectors = queries.is_valid(), self._top.points(queries)
         barred = np.empty(0, np.int64), np.empty(0, np.int64)
         if excluded is not None:
             excluded = excluded.filter(present)
@@ -79,11 +108,8 @@ class Targets:
         lengths[present.to_numpy(zero_copy_only=False)] = np.count_nonzero(eligible, axis=1)
         return Matches(self._ids.take(targets[eligible]), scores[eligible], lengths)
 
-    def _comparable(self, vectors: pa.Array, rank: int) -> np.ndarray:
-        return unit_length(to_matrix(vectors, rank)) if self._cosine else to_matrix(vectors, rank)
-
     def _choose(self, scores: np.ndarray) -> np.ndarray:
-        return best_columns(scores.round(COSINE_DECIMALS) if self._cosine else scores, self._k)
+        return best_columns(scores.round(COSINE_DECIMALS) if self._top.cosine else scores, self._top.k)
 
     def _score(self, queries: np.ndarray, barred: Pairs) -> tuple[np.ndarray, np.ndarray | None]:
         """Each query's scores and, unless they are of all targets, the ascending row numbers they belong to."""
@@ -102,8 +128,8 @@ class Targets:
 class StripedTargets(Targets):
     """For short lists from many targets: the k best lie in the k stripes of adjacent ids with the best maxima."""
 
-    def __init__(self, table: pa.Table, rank: int, k: int, cosine: bool):
-        super().__init__(table, rank, k, cosine)
+    def __init__(self, table: pa.Table, top: TopK):
+        super().__init__(table, top)
         self._queries_at_once = _SCORES_AT_ONCE // (2 * _TILE)
 
     @cached_property
@@ -112,7 +138,7 @@ class StripedTargets(Targets):
 
     def _score(self, queries: np.ndarray, barred: Pairs) -> tuple[np.ndarray, np.ndarray]:
         stripes = np.sort(self._choose(self._maxima(queries, barred)), axis=1)
-        shortlist = (stripes[:, :, None] * _STRIPE + np.arange(_STRIPE)).reshape(len(queries), self._k * _STRIPE)
+        shortlist = (stripes[:, :, None] * _STRIPE + np.arange(_STRIPE)).reshape(len(queries), self._top.k * _STRIPE)
         scores = self._score_shortlist(queries, shortlist)
         if len(barred[0]):
             pair_numbers = shortlist * len(queries) + np.arange(len(queries))[:, None]
@@ -144,8 +170,8 @@ class ClusteredTargets(Targets):
     their true lists. Exclusions are not supported.
     """
 
-    def __init__(self, table: pa.Table, rank: int, k: int, cosine: bool, trial: pa.Array, recall: float):
-        super().__init__(table, rank, k, cosine)
+    def __init__(self, table: pa.Table, top: TopK, trial: pa.Array, recall: float):
+        super().__init__(table, top)
         size = max(16, math.isqrt(len(self._ids)) // 4)
         leaves = compact_groups(self._vectors, size)
         self._centres = np.stack([self._vectors[leaf].mean(axis=0) for leaf in leaves])
@@ -156,11 +182,11 @@ class ClusteredTargets(Targets):
             leaf_of[leaf] = number
 
         needed = []
-        for query in self._comparable(trial, rank):
+        for query in top.points(trial):
             visiting_order = np.argsort(np.argsort(-self._centres @ query))
             needed.append(visiting_order[leaf_of[self._choose(query[None] @ self._vectors.T)[0]]] + 1)
-        self._probes = min(len(leaves), max(int(np.quantile(needed, recall, method="higher")), k // size + 2))
-        self._queries_at_once = max(8, 2 * _SCORES_AT_ONCE // (self._probes * size * rank))
+        self._probes = min(len(leaves), max(int(np.quantile(needed, recall, method="higher")), top.k // size + 2))
+        self._queries_at_once = max(8, 2 * _SCORES_AT_ONCE // (self._probes * size * top.rank))
 
     def _score(self, queries: np.ndarray, barred: Pairs) -> tuple[np.ndarray, np.ndarray]:
         leaves = np.argpartition(-queries @ self._centres.T, self._probes - 1, axis=1)[:, : self._probes]
@@ -168,6 +194,6 @@ class ClusteredTargets(Targets):
         return self._score_shortlist(queries, shortlist), shortlist
 
 
-def exact_targets(table: pa.Table, rank: int, k: int, cosine: bool) -> Targets:
+def exact_targets(table: pa.Table, top: TopK) -> Targets:
     """The targets in whichever form selects exactly and fastest."""
-    return (StripedTargets if table.num_rows > 8 * k * _STRIPE else Targets)(table, rank, k, cosine)
+    return (StripedTargets if table.num_rows > 8 * top.k * _STRIPE else Targets)(table, top)

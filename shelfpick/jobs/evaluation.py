@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import time_literal
 from shelfpick.operators.evaluation import predict, rmse
-from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.numbering import number_by_first_appearance
 from shelfpick.operators.ratings import is_held_out, ratings_of, with_user_numbers
 from shelfpick.operators.training import fit_ratings
@@ -49,6 +48,7 @@ def evaluate_holdout(
     ratings = with_user_numbers(read, id_map).select(
         "line_no", "hdfs_user_id", "book_id", "rating", is_held_out("line_no", seed=settings.seed).alias("held_out")
     )
+    ratings = materialize(ratings, "split")
     training = ratings.where("NOT held_out")
     test = predict(ratings.where("held_out"), fit_ratings(training, settings), cold_start="nan")
     rows = training.unionByName(test.drop("cold_user", "cold_book"), allowMissingColumns=True)

@@ -31,7 +31,9 @@ def extend_id_map(spark: SparkSession, export_path: str, id_map_path: str, quara
 
 
 @cleans_scratch
-def rekey_model(spark: SparkSession, log_path: str, id_map_path: str, model_path: str, release_path: str) -> FactorModel:
+def rekey_model(
+    spark: SparkSession, log_path: str, id_map_path: str, model_path: str, release_path: str
+) -> FactorModel:
     """Rebuild the id map from the log and move the model's user vectors to the new numbers.
 
     Map and model are published as one release, because either would be wrong without the other.

@@ -41,11 +41,9 @@ def refresh_users(
     model = load_model(spark, model_path)
     ratings = as_triples(log_ratings(spark, log_path, id_map_path))
     refitted = fit_one_side(ratings, "user", model.books, LeastSquares(model.rank, reg_param))
-    users = model.users.join(refitted.selectExpr("id", "features AS refitted"), "id", "full").select(
-        "id",
-        F.coalesce("refitted", "features").alias("features"),
-        F.when(F.isnull("refitted"), "kept").when(F.isnull("features"), "inserted").otherwise("updated").alias("outcome"),
-    )
+    both = model.users.join(refitted.selectExpr("id", "features AS refitted"), "id", "full")
+    outcome = F.when(F.isnull("refitted"), "kept").when(F.isnull("features"), "inserted").otherwise("updated")
+    users = both.select("id", F.coalesce("refitted", "features").alias("features"), outcome.alias("outcome"))
     save_model(replace(model, users=users), output_path, replace=True)
     return load_model(spark, output_path, ("outcome string",)).users
 
@@ -92,7 +90,7 @@ def promote_best_model(
     if winner is not None:
         save_model(models[winner], serving_path, replace=True)
     report = [
-        (entry.model_id, n_common if entry.model_id in models else 0, errors.get(entry.model_id), entry.model_id == winner)
-        for entry in entries
+        (model_id, n_common if model_id in models else 0, errors.get(model_id), model_id == winner)
+        for model_id in (entry.model_id for entry in entries)
     ]
     return small_frame(spark, report, "model_id bigint, n_scored bigint, rmse double, is_best boolean")

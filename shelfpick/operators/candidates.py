@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpick.functions.scoring import TopK
 from shelfpick.functions.vectors import dot, has_signal
 from shelfpick.operators.foldin import fold_in, route_requests
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ratings import last_ratings, ratings_of, reader_counts, reads_of, with_user_numbers
-from shelfpick.operators.search import approximate_top, exact_search, spread
+from shelfpick.operators.search import approximate_top, exact_search, spread, top_excluding
 from shelfpick.settings import LIST_LENGTH
 from shelfpick.sources.models import FactorModel
 from shelfpick.sources.scratch import materialize
@@ -26,7 +27,7 @@ class Selector:
 
     def __init__(self, model: FactorModel, n: int = LIST_LENGTH):
         self.model, self.n = model, n
-        self.search = exact_search(model.books, model.rank, n)
+        self.search = exact_search(model.books, TopK(model.rank, n))
 
     def answer(self, requests: DataFrame, scores: str | None = None) -> DataFrame:
         """Replace the `history` of distinct requests by `route`, `book_ids` and, if named, `scores`."""
@@ -56,20 +57,22 @@ def by_place(lists: DataFrame, *, keep_empty: bool = False) -> DataFrame:
 
 def approximate_lists(model: FactorModel, n: int = LIST_LENGTH, recall: float = 0.97) -> DataFrame:
     """A full list for every user that holds about the share `recall` of the exact one, in true order."""
-    return approximate_top(model.user_vectors(), model.books, model.rank, n, "book_ids", recall=recall).drop("vector")
+    lists = approximate_top(model.user_vectors(), model.books, TopK(model.rank, n), "book_ids", recall=recall)
+    return lists.drop("vector")
 
 
-def unread_lists(events: DataFrame, id_map: DataFrame, selector: Selector) -> DataFrame:
+def unread_lists(events: DataFrame, id_map: DataFrame, model: FactorModel, n: int = LIST_LENGTH) -> DataFrame:
     """A list for every modelled user from the books they have not read; `n_excluded` counts the others."""
     read = with_user_numbers(reads_of(events), id_map).withColumnRenamed("book_id", "id")
-    return selector.search.top_excluding(selector.model.user_vectors(), "hdfs_user_id", read, "book_ids").drop("vector")
+    lists = top_excluding(model.user_vectors(), "hdfs_user_id", model.books, read, TopK(model.rank, n), "book_ids")
+    return lists.drop("vector")
 
 
 def audiences(events: DataFrame, id_map: DataFrame, model: FactorModel, n: int = AUDIENCE_SIZE) -> DataFrame:
     """For every modelled book, the `n` users with the highest predicted rating who have not read it."""
     read = with_user_numbers(reads_of(events), id_map).withColumnRenamed("hdfs_user_id", "id")
-    search = exact_search(model.users, model.rank, n)
-    lists = search.top_excluding(model.book_vectors(), "book_id", read, "hdfs_user_ids", "scores")
+    top = TopK(model.rank, n)
+    lists = top_excluding(model.book_vectors(), "book_id", model.users, read, top, "hdfs_user_ids", "scores")
     return lists.select("book_id", "hdfs_user_ids", F.get("scores", 0).alias("best_score"))
 
 

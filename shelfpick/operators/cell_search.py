@@ -8,7 +8,7 @@ cell; crowded cells are split into pieces and popular ones into lanes, which bou
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.functions.arrays import to_lists, to_matrix
-from shelfpick.functions.cells import Cells, compact_groups, nearest_centre, unit_length
-from shelfpick.functions.scoring import COSINE_DECIMALS, exact_targets
+from shelfpick.functions.arrays import to_lists
+from shelfpick.functions.cells import Cells, compact_groups, nearest_centre
+from shelfpick.functions.scoring import COSINE_DECIMALS, EXCLUDED, TopK, exact_targets
 from shelfpick.operators.joins import lookup_join, top_per_group
 from shelfpick.session import SEARCH_CELL_SIZE, small_frame, task_count
 from shelfpick.sources.scratch import materialize
@@ -27,31 +27,30 @@ from shelfpick.sources.scratch import materialize
 _MAX_CELLS = 16_384
 _SAMPLES_PER_CELL = 32
 
-_VISITS_PER_LANE = 65_536
-_DISTANCES_AT_ONCE = 1 << 20
+_VISITS_PER_LANE = 32_768
+_TARGETS_PER_TASK = 8192
+_DISTANCES_AT_ONCE = 1 << 18
 
-
-def _points(vectors: pa.Array, rank: int, cosine: bool) -> np.ndarray:
-    return unit_length(to_matrix(vectors, rank)) if cosine else to_matrix(vectors, rank)
-
-
-def _vector_udf(compute: Callable, returns: str, rank: int, cosine: bool, n_cells: int) -> Callable[..., Column]:
-    """Wrap a function of a matrix of vectors, and maybe further columns, that compares them with all cells."""
-    step = _DISTANCES_AT_ONCE // n_cells
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        vectors = _points(columns[0], rank, cosine)
-        inputs = [vectors, *(column.to_numpy() for column in columns[1:])]
-        starts = range(0, len(vectors), step)
-        return pa.concat_arrays([compute(*(values[start : start + step] for values in inputs)) for start in starts])
-
-    return F.arrow_udf(apply, returns)
+# Floors are lowered by this share, which covers rounding errors and the rounding of cosines.
+_FLOOR_SLACK = 1e-8
 
 
 def _cell_lists(mask: np.ndarray) -> pa.Array:
     return to_lists(np.nonzero(mask)[1].astype(np.int32), np.count_nonzero(mask, axis=1))
 
 
+def _matches_in_piece(visitors: pa.Table, members: pa.Table, top: TopK) -> pa.Table:
+    schema = pa.schema({"probe": pa.int64(), "id": pa.int64(), "score": pa.float64(), "cell": pa.int32()})
+    targets, matches = exact_targets(members, top), [schema.empty_table()]
+    hopeful = visitors.filter(targets.can_reach(visitors["vector"], visitors["floor"].to_numpy()))
+    for portion, found in targets.search(hopeful, "vector"):
+        rows = np.repeat(np.arange(portion.num_rows), found.lengths)
+        useful = found.scores >= portion["floor"].to_numpy()[rows]
+        probes, cells = (portion[name].to_numpy()[rows[useful]] for name in ("probe", "cell"))
+        matches.append(pa.table([probes, found.ids[useful], found.scores[useful], cells], schema=schema))
+    return pa.concat_tables(matches).combine_chunks()
+
+
 class _Index:
     """Targets written down with their cells, and the steps of a search over them.
 
@@ -59,11 +58,11 @@ class _Index:
     `probe`, `id`, `score` and `cell`.
     """
 
-    def __init__(self, targets: DataFrame, rank: int, k: int, cosine: bool):
+    def __init__(self, targets: DataFrame, top: TopK):
         self._spark = spark = targets.sparkSession
-        self._rank, self._k, self._cosine = rank, k, cosine
-        self._cell_size = SEARCH_CELL_SIZE.of(spark)
-        centres = self._choose_centres(targets)
+        self._top, self._cell_size, n_targets = top, SEARCH_CELL_SIZE.of(spark), max(targets.count(), 1)
+        self._n_tasks = max(task_count(spark), n_targets // _TARGETS_PER_TASK)
+        centres = self._choose_centres(targets, n_targets)
         self._n_cells = len(centres)
 
         locate = self._udf(
@@ -71,23 +70,30 @@ class _Index:
             "cell int, distance double",
         )
         located = targets.repartition(task_count(spark)).select("id", "features", locate("features").alias("home"))
-        self.targets = materialize(located.select("id", "features", "home.*"), "cells")
+        self._targets = materialize(located.select("id", "features", "home.*"), "cells")
         radii, sizes = np.zeros(self._n_cells), np.zeros(self._n_cells, np.int64)
-        for cell, radius, size in self.targets.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
+        for cell, radius, size in self._targets.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
             radii[cell], sizes[cell] = radius, size
-        self.cells = Cells(centres, radii, sizes, cosine)
+        self.cells = Cells(centres, radii, sizes, top.cosine)
 
-    def _choose_centres(self, targets: DataFrame) -> np.ndarray:
-        n_targets = max(targets.count(), 1)
+    def _choose_centres(self, targets: DataFrame, n_targets: int) -> np.ndarray:
         wanted = min(-(-n_targets // self._cell_size), _MAX_CELLS) * _SAMPLES_PER_CELL
         drawn = targets.where(F.pmod(F.xxhash64("id"), F.lit(n_targets)) < wanted).limit(2 * wanted)
-        sample = _points(drawn.toArrow().sort_by("id")["features"], self._rank, self._cosine)
+        sample = self._top.points(drawn.select("id", "features").toArrow().sort_by("id")["features"])
         if not len(sample):
-            return np.zeros((1, self._rank))
+            return np.zeros((1, self._top.rank))
         return np.stack([sample[group].mean(axis=0) for group in compact_groups(sample, _SAMPLES_PER_CELL)])
 
     def _udf(self, compute: Callable, returns: str) -> Callable[..., Column]:
-        return _vector_udf(compute, returns, self._rank, self._cosine, self._n_cells)
+        """Wrap a function of a matrix of vectors, and maybe further columns, that compares them with all cells."""
+        top, step = self._top, _DISTANCES_AT_ONCE // self._n_cells
+
+        def apply(*columns: pa.Array) -> pa.Array:
+            inputs = [top.points(columns[0]), *(column.to_numpy() for column in columns[1:])]
+            portions = (slice(start, start + step) for start in range(0, len(columns[0]), step))
+            return pa.concat_arrays([compute(*(values[rows] for values in inputs)) for rows in portions])
+
+        return F.arrow_udf(apply, returns)
 
     @cached_property
     def _pieces(self) -> DataFrame:
@@ -96,26 +102,25 @@ class _Index:
 
     @cached_property
     def pieced_targets(self) -> DataFrame:
-        return self.targets.join(self._pieces, "cell").selectExpr(
-            "id", "features", "cell", "pmod(hash(id), pieces) AS piece"
-        )
+        joined = self._targets.join(self._pieces, "cell")
+        return joined.selectExpr("id", "features", "cell", "pmod(hash(id), pieces) AS piece")
 
     def with_first_cells(self, queries: DataFrame, n_cells: int = 1) -> DataFrame:
-        """Make probes of distinct queries and add the `cells` they visit first."""
-        cells, k = self.cells, self._k
+        """Make probes of distinct queries, with the `cells` they visit first and no `floor` yet."""
+        cells, k = self.cells, self._top.k
         choose = self._udf(lambda vectors: _cell_lists(cells.most_promising(vectors, n_cells, k)), "array<int>")
-        # Sorted hash partitions have the same content after a retry, so the numbers are stable.
-        placed = queries.repartition(task_count(self._spark), *queries.columns).sortWithinPartitions(*queries.columns)
-        numbered = placed.withColumn("probe", F.monotonically_increasing_id())
-        return materialize(numbered.withColumn("cells", choose("vector")), "probes")
+        added = {"probe": F.monotonically_increasing_id(), "cells": choose("vector"), "floor": F.lit(-np.inf)}
+        return materialize(queries.repartition(task_count(self._spark)).withColumns(added), "probes")
 
     def exact_matches(self, probes: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         cells = self.cells
         first = materialize(self.best(self.visit(probes, excluded)), "first-matches")
-        floors = first.where(F.col("place") == self._k).select("probe", F.col("score").alias("floor"))
-        reachable = self._udf(lambda vectors, floor: _cell_lists(cells.may_reach(vectors, floor)), "array<int>")
+        floor = F.col("score") - _FLOOR_SLACK * (1 + F.abs("score"))
+        floors = first.where(F.col("place") == self._top.k).select("probe", floor.alias("floor"))
+        reachable = self._udf(lambda vectors, least: _cell_lists(cells.may_reach(vectors, least)), "array<int>")
         further = (
-            probes.join(floors, "probe", "left")
+            probes.drop("floor")
+            .join(floors, "probe", "left")
             .fillna({"floor": -np.inf})
             .withColumn("cells", F.array_except(reachable("vector", "floor"), "cells"))
         )
@@ -123,14 +128,12 @@ class _Index:
 
     def best(self, matches: DataFrame) -> DataFrame:
         """Each probe's k best matches with their `place`."""
-        score = F.rint(F.col("score") * 10.0**COSINE_DECIMALS) if self._cosine else F.col("score")
-        return top_per_group(matches, "probe", [score.desc(), "id"], self._k)
+        score = F.rint(F.col("score") * 10.0**COSINE_DECIMALS) if self._top.cosine else F.col("score")
+        return top_per_group(matches, ["probe"], [score.desc(), "id"], self._top.k)
 
     def visit(self, probes: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-        """Each probe's k best matches in every piece of its `cells`, except those clearly below its `floor`."""
-        rank, k, cosine = self._rank, self._k, self._cosine
-        floor = F.col("floor") - 2 * 10.0**-COSINE_DECIMALS if "floor" in probes.columns else F.lit(-np.inf)
-        visits = probes.select("probe", "vector", floor.alias("floor"), F.explode("cells").alias("cell"))
+        """Each probe's k best matches in every piece of its `cells`, except those below its `floor`."""
+        visits = probes.select("probe", "vector", "floor", F.explode("cells").alias("cell"))
         lanes = F.broadcast(visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {_VISITS_PER_LANE})) AS lanes")))
         visits = (
             visits.join(lanes, "cell")
@@ -142,28 +145,19 @@ class _Index:
             visits = visits.join(excluded, ["probe", "cell", "piece"], "left")
         hosts = self.pieced_targets.join(lanes, "cell").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
 
-        def score(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            return pa.concat_tables(_matches_in_piece(visitors, members, rank, k, cosine))
-
-        group = ["cell", "piece", "lane"]
-        left, right = (side.repartition(task_count(self._spark), *group).groupBy(*group) for side in (visits, hosts))
-        return left.cogroup(right).applyInArrow(score, "probe bigint, id bigint, score double, cell int")
-
-
-def _matches_in_piece(visitors: pa.Table, members: pa.Table, rank: int, k: int, cosine: bool) -> Iterator[pa.Table]:
-    targets = exact_targets(members, rank, k, cosine)
-    for portion in targets.portions(visitors) if visitors.num_rows else [visitors]:
-        found = targets.best(portion["vector"], portion["excluded"] if "excluded" in portion.column_names else None)
-        rows = np.repeat(np.arange(portion.num_rows), found.lengths)
-        useful = found.scores >= portion["floor"].to_numpy()[rows]
-        probes, cells = (portion[name].to_numpy()[rows[useful]] for name in ("probe", "cell"))
-        yield pa.table({"probe": probes, "id": found.ids[useful], "score": found.scores[useful], "cell": cells})
+        top, group = self._top, ["cell", "piece", "lane"]
+        left, right = (side.repartition(self._n_tasks, *group).groupBy(*group) for side in (visits, hosts))
+        return left.cogroup(right).applyInArrow(
+            lambda visitors, members: _matches_in_piece(visitors, members, top),
+            "probe bigint, id bigint, score double, cell int",
+        )
 
 
-def _as_lists(probes: DataFrame, matches: DataFrame) -> DataFrame:
-    """The probes with `_list`, their matches in order. Written down, so that later joins see its true size."""
-    lists = matches.groupBy("probe").agg(F.sort_array(F.collect_list(F.struct("place", "id", "score"))).alias("_list"))
-    return materialize(probes.join(lists.hint("merge"), "probe").drop("probe", "cells"), "lists")
+def _as_lists(probes: DataFrame, key: str, matches: DataFrame) -> DataFrame:
+    """Each probe's `key` and `_list`, its matches in order. Written down, so that later joins see its true size."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "id", "score")))
+    lists = matches.groupBy("probe").agg(in_order.alias("_list"))
+    return materialize(probes.join(lists.hint("merge"), "probe").select(key, "_list"), "lists")
 
 
 def _unpack(answered: DataFrame, carried: list[str], ids: str, scores: str | None) -> DataFrame:
@@ -175,12 +169,10 @@ def _unpack(answered: DataFrame, carried: list[str], ids: str, scores: str | Non
 class CellSearch:
     """The counterpart of `BroadcastSearch` for any number of targets; it gives the same lists."""
 
-    def __init__(self, targets: DataFrame, rank: int, k: int, cosine: bool):
-        self._targets = targets.select("id", "features")
-        self._shape = (rank, k, cosine)
+    def __init__(self, targets: DataFrame, top: TopK):
         # Of targets with equal vectors only the k lowest ids can be listed, however many copies there are.
-        listable = materialize(top_per_group(self._targets, "features", ["id"], k).drop("place"), "listable")
-        self._index = _Index(listable, *self._shape)
+        listable = top_per_group(targets, [F.xxhash64("features"), "features"], ["id"], top.k)
+        self._top, self._index = top, _Index(materialize(listable.select("id", "features"), "listable"), top)
 
     def top(self, queries: DataFrame, ids: str, scores: str | None = None, vector: str = "vector") -> DataFrame:
         """Add each row's list as column `ids` and, if named, its `scores`. A null vector gets an empty list."""
@@ -190,36 +182,16 @@ class CellSearch:
         self, queries: DataFrame, ids: str, scores: str | None, trial: pa.Table, recall: float
     ) -> DataFrame:
         """Like `top` with a single visit, to as many cells as hold the share `recall` of the trial's true lists."""
-        index, (rank, _, cosine) = self._index, self._shape
+        index = self._index
         probes = index.with_first_cells(queries.sparkSession.createDataFrame(trial).distinct())
         homes = index.exact_matches(probes).groupBy("probe").agg(F.collect_list("cell").alias("homes"))
         answers = probes.join(homes, "probe").select("vector", "homes").toArrow()
-        positions = np.argsort(index.cells.by_promise(_points(answers["vector"], rank, cosine)), axis=1)
+        positions = np.argsort(index.cells.by_promise(self._top.points(answers["vector"])), axis=1)
         needed = [row[cells] + 1 for row, cells in zip(positions, answers["homes"].to_pylist())]
         n_cells = int(np.quantile(needed, recall, method="higher")) if needed else 1
         answered = self._answer(queries, "vector", n_cells, lambda visitors: index.best(index.visit(visitors)))
         return _unpack(answered, queries.columns, ids, scores)
 
-    def top_excluding(
-        self, queries: DataFrame, key: str, excluded: DataFrame, ids: str, scores: str | None = None
-    ) -> DataFrame:
-        """Like `top`, but the targets paired with a query's unique `key` in `excluded` are removed before the cut.
-
-        `n_excluded` counts them. Any copy of a vector can be listed now, so all targets are indexed.
-        """
-        index = _Index(self._targets, *self._shape)
-        probes = index.with_first_cells(queries.select(key, "vector").dropna())
-        per_piece = (
-            lookup_join(excluded, index.pieced_targets.drop("features"), "id")
-            .groupBy(key, "cell", "piece")
-            .agg(F.collect_set("id").alias("excluded"))
-        )
-        per_piece = materialize(per_piece, "excluded")
-        matches = index.exact_matches(probes, lookup_join(per_piece, probes.select(key, "probe"), key).drop(key))
-        counts = per_piece.groupBy(key).agg(F.sum(F.array_size("excluded")).alias("n_excluded"))
-        answered = queries.join(counts, key, "left").join(_as_lists(probes.drop("vector"), matches), key, "left")
-        return _unpack(answered.fillna({"n_excluded": 0}), [*queries.columns, "n_excluded"], ids, scores)
-
     def _answer(
         self, queries: DataFrame, vector: str, n_cells: int, find: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -227,5 +199,23 @@ class CellSearch:
         queries = materialize(queries, "queries")
         distinct = queries.select(F.col(vector).alias("vector")).dropna().distinct()
         probes = self._index.with_first_cells(distinct, n_cells)
-        lists = _as_lists(probes, find(probes)).withColumnRenamed("vector", vector)
+        lists = _as_lists(probes, "vector", find(probes)).withColumnRenamed("vector", vector)
         return lookup_join(queries, lists, vector, "left")
+
+
+def top_excluding(
+    queries: DataFrame, key: str, targets: DataFrame, excluded: DataFrame, top: TopK, ids: str, scores: str | None
+) -> DataFrame:
+    """`search.top_excluding` for any number of targets. Exclusions are gathered per piece, which bounds them."""
+    index = _Index(targets, top)
+    probes = index.with_first_cells(queries.select(key, "vector").dropna())
+    per_piece = (
+        lookup_join(excluded, index.pieced_targets.drop("features"), "id")
+        .groupBy(key, "cell", "piece")
+        .agg(F.collect_set("id").alias(EXCLUDED))
+    )
+    per_piece = materialize(per_piece, "excluded")
+    matches = index.exact_matches(probes, lookup_join(per_piece, probes.select(key, "probe"), key).drop(key))
+    counts = per_piece.groupBy(key).agg(F.sum(F.array_size(EXCLUDED)).alias("n_excluded"))
+    answered = queries.join(counts, key, "left").join(_as_lists(probes, key, matches), key, "left")
+    return _unpack(answered.fillna({"n_excluded": 0}), [*queries.columns, "n_excluded"], ids, scores)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.functions.arrays import list_lengths, run_starts
+from shelfpick.functions.scoring import TopK
 from shelfpick.operators.joins import lookup_join, top_per_group
 from shelfpick.operators.ratings import reads_of
 from shelfpick.operators.search import exact_search
@@ -92,8 +93,9 @@ def _best_on_long_shelves(books: DataFrame, n_bits: int, n: int) -> DataFrame:
     """Each book's best partners by common bits alone; no other book can make its list without an expanded shelf."""
     marked = books.where("bits != 0").select("book_id", "bits")
     as_vector = F.expr(f"transform(sequence(0, {n_bits - 1}), bit -> double(getbit(bits, bit)))")
-    listable = top_per_group(marked, "bits", ["book_id"], n + 1)
-    search = exact_search(listable.select(F.col("book_id").alias("id"), as_vector.alias("features")), n_bits, n + 1)
+    listable = top_per_group(marked, ["bits"], ["book_id"], n + 1)
+    targets = listable.select(F.col("book_id").alias("id"), as_vector.alias("features"))
+    search = exact_search(targets, TopK(n_bits, n + 1))
     lists = search.top(marked.select("bits").distinct().withColumn("vector", as_vector), "other_id", "by_bits")
     return (
         lookup_join(marked, lists.drop("vector"), "bits")
@@ -129,5 +131,5 @@ def co_read_books(
         .groupBy("book_id", "other_id")
         .agg(F.expr("sum(counted) + max(by_bits) AS n_shared"))
     )
-    best = top_per_group(shared, "book_id", [F.desc("n_shared"), "other_id"], n)
+    best = top_per_group(shared, ["book_id"], [F.desc("n_shared"), "other_id"], n)
     return best.select("book_id", "place", "other_id", "n_shared")

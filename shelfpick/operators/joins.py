@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,14 +26,19 @@ def as_lookup(derived: DataFrame, label: str) -> DataFrame:
     return derived if _is_small(derived) else materialize(derived, label)
 
 
-def _sample_keys(facts: DataFrame, keys: list[str]) -> tuple[int, list[tuple[int, int]]]:
+def _key_hash(lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is the same on both sides of a join, even if one has narrower integers."""
+    return F.xxhash64(*(F.col(key).try_cast(lookup.schema[key].dataType.simpleString()) for key in keys))
+
+
+def _sample_keys(facts: DataFrame, key_hash: Column) -> tuple[int, list[tuple[int, int]]]:
     """Roughly how many facts there are, and the hash of each key that would overfill a task with its number of parts.
 
     At most one key per task can be that large, which bounds the list. The sample only steers where
     rows go; it has no influence on the result.
     """
     tasks = task_count(facts.sparkSession)
-    sample = facts.select(F.xxhash64(*keys).alias("key")).sample(1 / _SAMPLE_STRIDE, seed=0)
+    sample = facts.select(key_hash.alias("key")).sample(1 / _SAMPLE_STRIDE, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(tasks + 1))
     total = counts.pop(None, 0)
     hot = [(key, 2 * tasks * count // total) for key, count in counts.items() if count * tasks >= total]
@@ -48,16 +54,14 @@ def lookup_join(
     the facts are few, as in a micro-batch. The facts of each hot key are then salted over several
     tasks, and only those keys' lookup rows are repeated.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`, and the keys must have the same types on both
-    sides. If the facts are costly to compute, `like` names a cheaper table that holds all their keys.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. If the facts are costly to compute, `like`
+    names a cheaper table that holds all their keys.
     """
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else on
     if _is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"{keys} differ in type, so their hashes would not match")
-    like = facts if like is None else like
-    n_facts, hot = _sample_keys(like, keys)
+    like, key_hash = facts if like is None else like, _key_hash(lookup, keys)
+    n_facts, hot = _sample_keys(like, key_hash)
     if fits_broadcast(spark, n_facts, 0):
         lookup = with_keys_of(lookup, like, *keys)
     if not hot:
@@ -65,7 +69,7 @@ def lookup_join(
     parts = F.broadcast(small_frame(spark, hot, "_key bigint, _parts int"))
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-        counted = rows.withColumn("_key", F.xxhash64(*keys)).join(parts, "_key", "left").fillna({"_parts": 1})
+        counted = rows.withColumn("_key", key_hash).join(parts, "_key", "left").fillna({"_parts": 1})
         return counted.select(*rows.columns, F.expr(salt).alias("_salt"))
 
     # The partition that a row comes from also parts exact copies, and is the same again after a retry.
@@ -78,10 +82,11 @@ def with_keys_of(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
 
     If those are counted to be few, the table is not shuffled.
     """
-    wanted = rows.select(F.xxhash64(*keys).alias("_wanted")).distinct()
+    key_hash = _key_hash(table, keys)
+    wanted = rows.select(key_hash.alias("_wanted")).distinct()
     if fits_broadcast(rows.sparkSession, wanted.count(), 0):
         wanted = F.broadcast(wanted)
-    return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
 
 def collect_in_chunks(rows: DataFrame, key: str, item: Column, name: str, size: int = CHUNK_SIZE) -> DataFrame:
@@ -93,13 +98,13 @@ def collect_in_chunks(rows: DataFrame, key: str, item: Column, name: str, size:
     return chunks.agg(F.collect_list("_item").alias(name)).drop("_chunk")
 
 
-def top_per_group(rows: DataFrame, group: str, order: list[Column | str], n: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: list[Column | str], order: list[Column | str], n: int) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in `place`.
 
     Spark applies the limit before the shuffle too, up to `spark.sql.optimizer.windowGroupLimitThreshold`,
     so a large group is never brought together.
     """
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 

@@ -12,11 +12,15 @@ from shelfpick.functions.vectors import cosine, has_signal
 from shelfpick.operators.candidates import Selector
 from shelfpick.operators.foldin import route_requests
 from shelfpick.operators.joins import asof_join, collect_in_chunks
-from shelfpick.operators.ratings import likes_of, reader_counts, with_user_numbers
+from shelfpick.operators.ranking import liked_books, rank_requests, train_ranker
+from shelfpick.operators.ratings import PAIR, is_held_out, reader_counts, with_user_numbers
 from shelfpick.operators.search import spread
+from shelfpick.settings import SEED
 from shelfpick.sources.scratch import materialize
+from shelfpick.sources.tables import HISTORY
 
 ATTRIBUTION_WINDOW = timedelta(hours=24)
+CUTOFFS = (1, 10, 100, 1000)
 
 
 def _n_common(left: Column | str, right: Column | str) -> Column:
@@ -29,9 +33,7 @@ def _discounted_gain(places: Column | str) -> Column:
 
 def recall_of_liked_books(events: DataFrame, id_map: DataFrame, selector: Selector) -> DataFrame:
     """Per modelled user who likes a book: how many liked books their list holds, its recall and its NDCG."""
-    likes = materialize(with_user_numbers(likes_of(events), id_map), "likes")
-    chunks = collect_in_chunks(likes, "hdfs_user_id", F.col("book_id"), "liked")
-    lists = selector.search.top(spread(chunks.join(selector.model.user_vectors(), "hdfs_user_id")), "book_ids")
+    lists = selector.search.top(spread(liked_books(events, id_map, selector.model)), "book_ids")
     found = lists.selectExpr(
         "hdfs_user_id",
         "array_size(liked) AS n_liked",
@@ -46,6 +48,34 @@ def recall_of_liked_books(events: DataFrame, id_map: DataFrame, selector: Select
     return totals.withColumns({"recall": F.expr("n_hits / n_liked"), "ndcg": F.col("gain") / ideal_gain}).drop("gain")
 
 
+def ranking_gain(
+    events: DataFrame, id_map: DataFrame, selector: Selector, cutoffs: tuple[int, ...] = CUTOFFS, seed: int = SEED
+) -> DataFrame:
+    """Whether the second stage pays: per cutoff, the hidden likes found that high by selection and by ranking.
+
+    A fifth of the log's pairs is hidden from the ranker. `n_hidden` counts modelled users' likes among them.
+    """
+    hidden = is_held_out(*PAIR, seed=seed + 1)
+    ranker = train_ranker(events.where(~hidden), id_map, selector, seed)
+    likes = liked_books(events.where(hidden), id_map, selector.model)
+    requests = materialize(likes.drop("vector").withColumn("request_id", F.monotonically_increasing_id()), "requests")
+    ranked = rank_requests(requests.withColumn("history", F.lit(None).cast(HISTORY)), selector, ranker)
+    places = (
+        ranked.select("*", F.explode("liked").alias("book_id"))
+        .selectExpr("int(nullif(array_position(book_ids, book_id), 0)) AS place", "selection_places")
+        .selectExpr("place", "selection_places[place - 1] AS selection_place")
+    )
+    return (
+        places.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .groupBy("cutoff")
+        .agg(
+            F.count("*").alias("n_hidden"),
+            F.expr("count_if(selection_place <= cutoff) AS n_by_selection"),
+            F.expr("count_if(place <= cutoff) AS n_by_ranking"),
+        )
+    )
+
+
 def foldin_agreement(requests: DataFrame, selector: Selector) -> DataFrame:
     """Per request of a known user whose history has a signal: how alike the stored and the fold-in answer are."""
     model, search = selector.model, selector.search

@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfpick.functions.arrays import best_columns, flat_values, from_matrix, take_columns
 from shelfpick.functions.scalars import draw
@@ -38,9 +39,7 @@ _AFFINITY_FEATURES = ("1D", "coalesce(try_divide(1D, book_norm), 0)")
 # Training sees every liked candidate and one in this many of the others, weighted to stand for all.
 _NEGATIVE_STRIDE = 50
 
-_RANKED = (
-    "request_id bigint, route string, book_ids array<bigint>, probabilities array<double>, selection_places array<int>"
-)
+_RANKED = "book_ids array<bigint>, probabilities array<double>, selection_places array<int>"
 _LISTS_AT_ONCE = 64
 
 
@@ -74,11 +73,16 @@ def _affinity_lists(queries: DataFrame, selector: Selector) -> DataFrame:
     return lists.withColumn("scale", scale).drop("vector")
 
 
-def _labelled_candidates(events: DataFrame, id_map: DataFrame, selector: Selector, seed: int) -> DataFrame:
-    likes = materialize(with_user_numbers(likes_of(events), id_map), "likes")
+def liked_books(events: DataFrame, id_map: DataFrame, model: FactorModel) -> DataFrame:
+    """Each modelled user with their `vector` and the books they `liked`; very many of those take several rows."""
+    likes = materialize(likes_of(with_user_numbers(ratings_of(events), id_map), "hdfs_user_id"), "likes")
     chunks = collect_in_chunks(likes, "hdfs_user_id", F.col("book_id"), "liked")
+    return chunks.join(model.user_vectors(), "hdfs_user_id")
+
+
+def _labelled_candidates(events: DataFrame, id_map: DataFrame, selector: Selector, seed: int) -> DataFrame:
     return (
-        by_place(_affinity_lists(chunks.join(selector.model.user_vectors(), "hdfs_user_id"), selector))
+        by_place(_affinity_lists(liked_books(events, id_map, selector.model), selector))
         .withColumn("label", F.array_contains("liked", F.col("book_id")))
         .where(F.col("label") | (draw(_NEGATIVE_STRIDE, "negative", seed, "hdfs_user_id", "book_id") == 0))
         .groupBy("hdfs_user_id", "book_id")
@@ -114,8 +118,8 @@ def train_ranker(events: DataFrame, id_map: DataFrame, selector: Selector, seed:
     return Ranker(figures.select("book_id", slope.alias("slope"), (prior + intercept).alias("prior")), weights[0])
 
 
-def _reorder(lists: DataFrame, place_weight: float, terms_of: Callable[[pa.RecordBatch], list]) -> DataFrame:
-    """Sort lists, which are all equally long. `terms_of` gives the slopes and the priors of their books."""
+def _reorder(lists: DataFrame, carried: list[str], place_weight: float, terms_of: Callable) -> DataFrame:
+    """Sort lists, which are all equally long. `terms_of` gives the slopes and the priors of a batch's books."""
 
     def reorder(portion: pa.RecordBatch) -> pa.RecordBatch:
         flat = flat_values(portion["book_ids"]), flat_values(portion["scores"]), *terms_of(portion)
@@ -124,44 +128,46 @@ def _reorder(lists: DataFrame, place_weight: float, terms_of: Callable[[pa.Recor
         odds = priors + slopes * affinities + place_weight * np.log1p(np.arange(books.shape[1]))
         order = best_columns(odds, books.shape[1])
         ranked = {
-            "book_ids": take_columns(books, order),
-            "probabilities": 1 / (1 + np.exp(-take_columns(odds, order))),
-            "selection_places": order.astype(np.int32) + 1,
+            "book_ids": from_matrix(take_columns(books, order)),
+            "probabilities": from_matrix(1 / (1 + np.exp(-take_columns(odds, order)))),
+            "selection_places": from_matrix(order.astype(np.int32) + 1),
         }
-        carried = {name: portion[name] for name in ("request_id", "route")}
-        return pa.record_batch(carried | {name: from_matrix(values) for name, values in ranked.items()})
+        return pa.record_batch({name: portion[name] for name in carried} | ranked)
 
     def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _LISTS_AT_ONCE):
                 yield reorder(batch.slice(start, _LISTS_AT_ONCE))
 
-    return lists.mapInArrow(in_portions, _RANKED)
+    return lists.mapInArrow(in_portions, StructType([*lists.select(*carried).schema, *StructType.fromDDL(_RANKED)]))
 
 
 def rank_requests(requests: DataFrame, selector: Selector, ranker: Ranker) -> DataFrame:
-    """Each request's selected `book_ids`, all of them, by falling probability of being read and liked.
+    """Replace the `history` of distinct requests by `route` and all selected `book_ids`, the likeliest first.
 
-    `selection_places` are their places after the first stage, which also break ties. Requests without
-    a signal have no candidates and give no row.
+    `probabilities` are those of being read and liked. `selection_places` are the books' places after
+    the first stage, which also break ties. Requests without a signal have no candidates and give no row.
     """
     spark, names = requests.sparkSession, ("slope", "prior")
-    routed = route_requests(requests.select("request_id", "hdfs_user_id", "history"), selector.model)
-    lists = _affinity_lists(routed.where("vector IS NOT NULL").select("request_id", "route", "vector"), selector)
+    carried = [*(name for name in requests.columns if name != "history"), "route"]
+    routed = route_requests(requests, selector.model).where("vector IS NOT NULL")
+    lists = _affinity_lists(routed.select(*carried, "vector"), selector)
 
     if fits_broadcast(spark, ranker.book_terms.count(), len(names)):
-        terms = spark.sparkContext.broadcast(ranker.book_terms.toPandas().set_index("book_id"))
+        terms = spark.sparkContext.broadcast(ranker.book_terms.toArrow().to_pandas().set_index("book_id"))
 
         def look_up(portion: pa.RecordBatch) -> list[np.ndarray]:
             rows = terms.value.index.get_indexer(flat_values(portion["book_ids"]))
             return [terms.value[name].to_numpy().take(rows) for name in names]
 
-        return _reorder(lists, ranker.place_weight, look_up)
+        return _reorder(lists, carried, ranker.place_weight, look_up)
 
-    with_terms = (
-        lookup_join(by_place(lists), ranker.book_terms, "book_id")
-        .groupBy("request_id", "route", "scale")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "book_id", "score", *names))).alias("list"))
-        .selectExpr("* EXCEPT (list)", "list.book_id AS book_ids", "list.score AS scores", "list.slope", "list.prior")
+    candidates = by_place(lists.select("request_id", "book_ids", "scores"))
+    terms = (
+        lookup_join(candidates, ranker.book_terms, "book_id")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", *names))).alias("terms"))
+        .select("request_id", "terms.slope", "terms.prior")
     )
-    return _reorder(with_terms, ranker.place_weight, lambda portion: [flat_values(portion[name]) for name in names])
+    with_terms = lists.join(terms.hint("merge"), "request_id")
+    return _reorder(with_terms, carried, ranker.place_weight, lambda rows: [flat_values(rows[name]) for name in names])

@@ -32,9 +32,9 @@ def reads_of(events: DataFrame) -> DataFrame:
     return events.where("is_read").select(*PAIR).dropna()
 
 
-def likes_of(events: DataFrame) -> DataFrame:
+def likes_of(ratings: DataFrame, user: str = "user_id") -> DataFrame:
     """The distinct pairs that were rated `LIKED_FROM` or better at least once."""
-    return ratings_of(events).where(F.col("rating") >= LIKED_FROM).select(*PAIR).distinct()
+    return ratings.where(F.col("rating") >= LIKED_FROM).select(user, "book_id").distinct()
 
 
 def last_ratings(ratings: DataFrame, user: str = "user_id") -> DataFrame:

@@ -1,7 +1,8 @@
 """The k best targets for each query vector, by dot product or cosine, ties to the lower id.
 
-Only the lists leave a task; scored pairs never become rows. Targets of a checked, small size are
-broadcast and searched in a single map stage. Larger sets are left to `CellSearch`.
+Targets are rows of a unique `id` and `features`; for cosines, no vector may be all zeros. Only the lists
+leave a task, and scored pairs never become rows. Targets of a checked, small size are broadcast and
+searched in a single map stage. Larger sets are left to `cell_search`.
 """
 
 from __future__ import annotations
@@ -10,19 +11,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from shelfpick.functions.arrays import to_lists
-from shelfpick.functions.scoring import ClusteredTargets, Targets, exact_targets
+from shelfpick.functions.scoring import EXCLUDED, ClusteredTargets, Targets, TopK, exact_targets
 from shelfpick.functions.vectors import has_signal
-from shelfpick.operators.cell_search import CellSearch
+from shelfpick.operators import cell_search
 from shelfpick.operators.joins import lookup_join
 from shelfpick.session import fits_broadcast, task_count
 
 # With more targets than this per list place, skipping far cells beats scoring everything in memory.
-_SCAN_TARGETS_PER_PLACE = 20_000
+_SCAN_TARGETS_PER_PLACE = 25_000
 
 _TRIAL_QUERIES = 200
 
@@ -35,45 +36,22 @@ def spread(queries: DataFrame, *keys: str) -> DataFrame:
 class BroadcastSearch:
     """Every task holds all targets."""
 
-    def __init__(self, targets: DataFrame, held: Targets):
-        self._target_ids = targets.select("id")
+    def __init__(self, spark: SparkSession, targets: Targets):
         # Broadcasts use plain pickle, which would need the package installed on the executors.
-        self._held = targets.sparkSession.sparkContext.broadcast(cloudpickle.dumps(held))
+        self._targets = spark.sparkContext.broadcast(cloudpickle.dumps(targets))
 
     def top(self, queries: DataFrame, ids: str, scores: str | None = None, vector: str = "vector") -> DataFrame:
         """Add each row's list as column `ids` and, if named, its `scores`. A null vector gets an empty list."""
-        return self._select(queries, ids, scores, vector)
-
-    def top_excluding(
-        self, queries: DataFrame, key: str, excluded: DataFrame, ids: str, scores: str | None = None
-    ) -> DataFrame:
-        """Like `top`, but the targets paired with a query's unique `key` in `excluded` are removed before the cut.
-
-        `n_excluded` counts them. They are gathered per query, which the checked number of targets bounds.
-        """
-        gathered = (
-            lookup_join(excluded, self._target_ids, "id", "left_semi")
-            .groupBy(key)
-            .agg(F.collect_set("id").alias("_excluded"))
-        )
-        joined = queries.join(gathered, key, "left").withColumn(
-            "n_excluded", F.expr("bigint(coalesce(array_size(_excluded), 0))")
-        )
-        return self._select(spread(joined), ids, scores, "vector")
-
-    def _select(self, queries: DataFrame, ids: str, scores: str | None, vector: str) -> DataFrame:
-        held = self._held
-        carried = [field for field in queries.schema if field.name != "_excluded"]
+        pickled = self._targets
+        carried = [field for field in queries.schema if field.name != EXCLUDED]
         added = [StructField(ids, ArrayType(LongType()))]
         if scores:
             added.append(StructField(scores, ArrayType(DoubleType())))
 
         def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            targets = cloudpickle.loads(held.value)
+            targets = cloudpickle.loads(pickled.value)
             for batch in batches:
-                for portion in targets.portions(batch):
-                    excluded = portion["_excluded"] if "_excluded" in portion.column_names else None
-                    found = targets.best(portion[vector], excluded)
+                for portion, found in targets.search(batch, vector):
                     answer = portion.select([field.name for field in carried])
                     for field, values in zip(added, (found.ids, found.scores)):
                         answer = answer.append_column(field.name, to_lists(values, found.lengths))
@@ -82,49 +60,59 @@ class BroadcastSearch:
         return queries.mapInArrow(select, StructType(carried + added))
 
 
-Search = BroadcastSearch | CellSearch
-
-
-def _collect_if_small(targets: DataFrame, rank: int, k: int) -> pa.Table | None:
+def _collect_if_small(targets: DataFrame, top: TopK, *, exact: bool = True) -> pa.Table | None:
     n_targets = targets.count()
-    if not fits_broadcast(targets.sparkSession, n_targets, rank) or n_targets > k * _SCAN_TARGETS_PER_PLACE:
+    too_many_to_scan = exact and n_targets > top.k * _SCAN_TARGETS_PER_PLACE
+    if too_many_to_scan or not fits_broadcast(targets.sparkSession, n_targets, top.rank):
         return None
     return targets.select("id", "features").toArrow()
 
 
-def exact_search(targets: DataFrame, rank: int, k: int, *, cosine: bool = False) -> Search:
-    """Prepare targets (unique `id`, `features`) for any number of searches. Cosines need non-zero vectors."""
-    if k < 1:
-        raise ValueError("the list length must be positive")
-    table = _collect_if_small(targets, rank, k)
+def exact_search(targets: DataFrame, top: TopK) -> BroadcastSearch | cell_search.CellSearch:
+    """Prepare targets for any number of searches."""
+    table = _collect_if_small(targets, top)
     if table is None:
-        return CellSearch(targets, rank, k, cosine)
-    return BroadcastSearch(targets, exact_targets(table, rank, k, cosine))
+        return cell_search.CellSearch(targets, top)
+    return BroadcastSearch(targets.sparkSession, exact_targets(table, top))
 
 
-def approximate_top(
+def top_excluding(
     queries: DataFrame,
+    key: str,
     targets: DataFrame,
-    rank: int,
-    k: int,
+    excluded: DataFrame,
+    top: TopK,
     ids: str,
     scores: str | None = None,
-    *,
-    recall: float,
-    cosine: bool = False,
+) -> DataFrame:
+    """Exact lists from which the targets (`id`) paired with a query's unique `key` are removed before the cut.
+
+    `n_excluded` counts them. They are only gathered per query where the checked number of targets bounds them.
+    """
+    table = _collect_if_small(targets, top)
+    if table is None:
+        return cell_search.top_excluding(queries, key, targets, excluded, top, ids, scores)
+    known = lookup_join(excluded, targets.select("id"), "id", "left_semi")
+    joined = queries.join(known.groupBy(key).agg(F.collect_set("id").alias(EXCLUDED)), key, "left")
+    counted = joined.withColumn("n_excluded", F.coalesce(F.array_size(EXCLUDED), F.lit(0)).cast("bigint"))
+    return BroadcastSearch(targets.sparkSession, exact_targets(table, top)).top(spread(counted), ids, scores)
+
+
+def approximate_top(
+    queries: DataFrame, targets: DataFrame, top: TopK, ids: str, scores: str | None = None, *, recall: float
 ) -> DataFrame:
     """Full lists with true scores, drawn only from the clusters of targets that suit each query best.
 
     How many clusters that takes depends on the data, so it is measured: a few queries are answered
     exactly, and all get as many clusters as would have found the share `recall` of those answers.
     """
-    trial = queries.where(has_signal("vector")).orderBy(F.xxhash64(*queries.columns)).limit(_TRIAL_QUERIES)
-    trial_vectors = trial.select("vector").toArrow()
-    table = _collect_if_small(targets, rank, k)
+    drawn = queries.where(has_signal("vector")).orderBy(F.xxhash64(*queries.columns)).limit(_TRIAL_QUERIES)
+    trial = drawn.select("vector").toArrow()
+    table = _collect_if_small(targets, top, exact=False)
     if table is None:
-        return CellSearch(targets, rank, k, cosine).approximate_top(queries, ids, scores, trial_vectors, recall)
-    if table.num_rows <= k or not trial_vectors.num_rows:
-        held = exact_targets(table, rank, k, cosine)
+        return cell_search.CellSearch(targets, top).approximate_top(queries, ids, scores, trial, recall)
+    if table.num_rows <= top.k or not trial.num_rows:
+        held = exact_targets(table, top)
     else:
-        held = ClusteredTargets(table, rank, k, cosine, trial_vectors["vector"], recall)
-    return BroadcastSearch(targets, held).top(spread(queries), ids, scores)
+        held = ClusteredTargets(table, top, trial["vector"], recall)
+    return BroadcastSearch(targets.sparkSession, held).top(spread(queries), ids, scores)

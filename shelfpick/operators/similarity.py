@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpick.functions.scoring import TopK
 from shelfpick.functions.vectors import has_signal
 from shelfpick.operators.foldin import route_requests
 from shelfpick.operators.joins import collect_in_chunks, lookup_join, top_per_group
@@ -26,10 +27,11 @@ def nearest_neighbours(factors: DataFrame, rank: int, n: int = NEIGHBOURS, recal
     targets = factors.where(has_signal("features"))
     queries = targets.select("id", F.col("features").alias("vector"))
     # A vector normally finds itself, so one more is asked for.
+    top = TopK(rank, n + 1, cosine=True)
     if recall is None:
-        lists = exact_search(targets, rank, n + 1, cosine=True).top(spread(queries), "neighbour_id", "cosine")
+        lists = exact_search(targets, top).top(spread(queries), "neighbour_id", "cosine")
     else:
-        lists = approximate_top(queries, targets, rank, n + 1, "neighbour_id", "cosine", recall=recall, cosine=True)
+        lists = approximate_top(queries, targets, top, "neighbour_id", "cosine", recall=recall)
     others = f"slice(filter(arrays_zip(neighbour_id, cosine), match -> match.neighbour_id != id), 1, {n})"
     return lists.selectExpr("id", f"posexplode({others})").selectExpr("id", "pos + 1 AS place", "col.*")
 
@@ -48,7 +50,7 @@ def neighbour_lists(
     share one count of the votes, and a long shelf is handled in chunks.
     """
     routed = route_requests(requests.select("request_id", "hdfs_user_id", "history"), model)
-    search = exact_search(model.users.where(has_signal("features")), model.rank, n_voters, cosine=True)
+    search = exact_search(model.users.where(has_signal("features")), TopK(model.rank, n_voters, cosine=True))
     panels = search.top(spread(routed.where("route = 'foldin'").select("request_id", "vector")), "voters")
     panels = materialize(panels.select("request_id", F.sort_array("voters").alias("voters")), "voters")
     distinct_panels = panels.groupBy("voters").agg(F.min("request_id").alias("panel"))
@@ -65,7 +67,7 @@ def neighbour_lists(
         .where("score > 0")
     )
     lists = (
-        top_per_group(totals, "panel", [F.desc("score"), "book_id"], n)
+        top_per_group(totals, ["panel"], [F.desc("score"), "book_id"], n)
         .groupBy("panel")
         .agg(F.collect_list(F.struct("place", "book_id", "score")).alias("list"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfpick.functions.vectors import by_dimension
 from shelfpick.jobs import selection
@@ -15,6 +16,8 @@ from shelfpick.sources.registry import ModelRegistry
 
 SAMPLE_USER = 2123
 
+_CHURN = "hdfs_user_id bigint, model_id bigint, n_kept int, n_added int, same_first boolean"
+
 
 def request_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each archived request message decodes to, from the typed table and the quarantine."""
@@ -80,6 +83,12 @@ def candidate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranking_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many liked books that the ranker never saw stand near the top of a list, before and after ranking."""
+    run = Workspace(spark, data_dir)
+    return list_quality.ranking_gain(run.log, run.id_map, run.selector)
+
+
 def all_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precomputed list of every user in the live model."""
     run = Workspace(spark, data_dir)
@@ -103,7 +112,7 @@ def approx_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unread_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every modelled user's best books among those they have not read."""
     run = Workspace(spark, data_dir)
-    return candidates.unread_lists(run.log, run.id_map, run.selector)
+    return candidates.unread_lists(run.log, run.id_map, run.model)
 
 
 def cold_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,13 +183,12 @@ def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each user's list would change under the newest loadable saved model; no rows without one."""
     registry = ModelRegistry(spark, data_dir)
-    no_rows = small_frame(spark, [], "hdfs_user_id bigint, model_id bigint, n_kept int, n_added int, same_first boolean")
     loadable = registry.loadable(registry.entries())
     if not loadable:
-        return no_rows
+        return small_frame(spark, [], _CHURN)
     newest = loadable[-1]
     changes = list_quality.churn(Workspace(spark, data_dir).selector, candidates.Selector(registry.load(newest)))
-    return changes.withColumn("model_id", F.lit(newest.model_id).cast("bigint")).select(*no_rows.columns)
+    return changes.withColumn("model_id", F.lit(newest.model_id)).to(StructType.fromDDL(_CHURN))
 
 
 def served_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

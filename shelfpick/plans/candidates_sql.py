@@ -17,7 +17,10 @@ _USER_LISTS = f"{LIVE_MODEL}, {best_books('best', 'users', 'hdfs_user_id')}"
 
 
 def _non_zero(table: str) -> str:
-    return f"directed AS (SELECT id, features::DOUBLE[] AS direction FROM {table} WHERE list_dot_product(direction, direction) > 0)"
+    return f"""
+directed AS (
+    SELECT id, features::DOUBLE[] AS direction FROM {table} WHERE list_dot_product(direction, direction) > 0
+)"""
 
 
 def _ten_nearest(table: str, key: str) -> str:
@@ -94,7 +97,8 @@ GROUP BY hdfs_user_id
 BOOK_AUDIENCES = f"""
 WITH {_UNREAD_SCORES}
 SELECT book_id,
-    coalesce(list(hdfs_user_id ORDER BY score DESC, hdfs_user_id) FILTER (score IS NOT NULL), [])[:100] AS hdfs_user_ids,
+    coalesce(list(hdfs_user_id ORDER BY score DESC, hdfs_user_id) FILTER (score IS NOT NULL), [])[:100]
+        AS hdfs_user_ids,
     max(score) AS best_score
 FROM books LEFT JOIN unread USING (book_id)
 GROUP BY book_id
@@ -145,7 +149,8 @@ QUALIFY place <= 1000
 
 CO_READ_BOOKS = f"""
 WITH {READS}
-SELECT one.book_id, row_number() OVER (PARTITION BY one.book_id ORDER BY count(*) DESC, other.book_id)::INTEGER AS place,
+SELECT one.book_id,
+    row_number() OVER (PARTITION BY one.book_id ORDER BY count(*) DESC, other.book_id)::INTEGER AS place,
     other.book_id AS other_id, count(*) AS n_shared
 FROM reads one JOIN reads other ON one.user_id = other.user_id AND one.book_id != other.book_id
 GROUP BY one.book_id, other.book_id

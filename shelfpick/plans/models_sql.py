@@ -39,7 +39,8 @@ SELECT
         WHEN book_vector IS NULL THEN 'cold_book'
         ELSE 'scorable' END AS outcome,
     count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT book_id) AS n_books
-FROM interactions LEFT JOIN user_ids USING (user_id) LEFT JOIN users USING (hdfs_user_id) LEFT JOIN books USING (book_id)
+FROM interactions
+LEFT JOIN user_ids USING (user_id) LEFT JOIN users USING (hdfs_user_id) LEFT JOIN books USING (book_id)
 GROUP BY outcome
 """
 

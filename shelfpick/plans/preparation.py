@@ -74,7 +74,8 @@ def shelf_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir)
     state = run.out("state")
     shelf_state.build_shelf_state(spark, run.path("interactions"), state)
-    changes = shelf_state.apply_export(spark, run.path("interaction_lines"), state, run.out("changes"), run.out("quarantine"))
+    paths = run.path("interaction_lines"), state, run.out("changes"), run.out("quarantine")
+    changes = shelf_state.apply_export(spark, *paths)
     entries = shelf_state.shelf_state(spark, state).read()
     return entries.join(changes.select(*ratings.PAIR, "outcome"), ratings.PAIR, "left").fillna({"outcome": "kept"})
 

@@ -3,7 +3,8 @@
 from shelfpick.plans.shared_sql import COMPLETE_EVENTS, RATINGS, parsed_lines
 
 FIRST_SEEN_USER_IDS = """
-SELECT user_id, min(interaction_id) AS first_interaction_id, row_number() OVER (ORDER BY min(interaction_id)) - 1 AS user_no
+SELECT user_id, min(interaction_id) AS first_interaction_id,
+    row_number() OVER (ORDER BY min(interaction_id)) - 1 AS user_no
 FROM interactions WHERE is_read AND user_id IS NOT NULL
 GROUP BY user_id
 """

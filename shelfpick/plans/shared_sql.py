@@ -14,7 +14,9 @@ complete AS (
 RATINGS = f"{COMPLETE_EVENTS}, ratings AS (SELECT * FROM complete WHERE is_read)"
 
 READS = """
-reads AS (SELECT DISTINCT user_id, book_id FROM interactions WHERE is_read AND user_id IS NOT NULL AND book_id IS NOT NULL),
+reads AS (
+    SELECT DISTINCT user_id, book_id FROM interactions WHERE is_read AND user_id IS NOT NULL AND book_id IS NOT NULL
+),
 reader_counts AS (SELECT book_id, count(*) AS n_readers FROM reads GROUP BY book_id)"""
 
 LIVE_MODEL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import epoch_micros
@@ -104,17 +104,17 @@ def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, events = run.table("request_messages"), run.log
     middle = messages.select(F.avg(epoch_micros(F.col("sent_at")).cast("double"))).first()[0]
 
-    def period(time: str):
+    def period(time: str) -> Column:
         return F.when(epoch_micros(F.col(time)) > F.lit(middle), "second").otherwise("first")
 
-    arrivals, outputs = (run.out("log"), run.out("requests")), (run.out("releases"), run.out("answers"), run.out("work"))
-    pace = Pace(interval="100 milliseconds")
-    trainer, server = retrain_and_serve(spark, *arrivals, run.path("user_ids"), data_dir, *outputs, pace.interval, pace=pace)
+    log, requests, pace = run.out("log"), run.out("requests"), Pace(interval="100 milliseconds")
+    paths = log, requests, run.path("user_ids"), data_dir, run.out("releases"), run.out("answers"), run.out("work")
+    trainer, server = retrain_and_serve(spark, *paths, retrain_interval=pace.interval, pace=pace)
     try:
         for name in ("first", "second"):
-            append_once(messages.where(period("sent_at") == name), run.out("requests"), name)
+            append_once(messages.where(period("sent_at") == name), requests, name)
             server.processAllAvailable()
-            append_once(events.where(period("updated_at") == name), run.out("log"), name)
+            append_once(events.where(period("updated_at") == name), log, name)
             trainer.processAllAvailable()
     finally:
         trainer.stop()
@@ -147,5 +147,6 @@ def topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copies that each cluster has received from the other."""
     run = Workspace(spark, data_dir)
     targets = tuple(run.out(f"clusters/{name}") for name in connectors.CLUSTERS)
-    connectors.mirror_topics(spark, (run.path("topic_records"),), targets, run.out("work"), pace=DRAIN).awaitTermination()
+    paths = (run.path("topic_records"),), targets, run.out("work")
+    connectors.mirror_topics(spark, *paths, pace=DRAIN).awaitTermination()
     return read_appended(spark, run.out("clusters"), TOPIC_RECORDS).withColumnRenamed("cluster_name", "target_cluster")

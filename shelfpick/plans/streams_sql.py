@@ -13,9 +13,13 @@ from shelfpick.plans.shared_sql import (
 )
 
 _ANSWERS = f"""{LIVE_MODEL}, {MESSAGES}, {routed_requests()}, {best_books("best", "routed", "request_id")},
-answers AS (SELECT * REPLACE (coalesce(book_ids, []) AS book_ids) FROM routed LEFT JOIN best_lists USING (request_id))"""
+answers AS (
+    SELECT * REPLACE (coalesce(book_ids, []) AS book_ids) FROM routed LEFT JOIN best_lists USING (request_id)
+)"""
 
-_IS_LATEST = "row_number() OVER (PARTITION BY user_id, book_id ORDER BY updated_at DESC NULLS LAST, interaction_id DESC) = 1"
+_IS_LATEST = (
+    "row_number() OVER (PARTITION BY user_id, book_id ORDER BY updated_at DESC NULLS LAST, interaction_id DESC) = 1"
+)
 
 SERVED_CANDIDATES = f"WITH {_ANSWERS} SELECT message_id, request_key, hdfs_user_id, route, book_ids FROM answers"
 

@@ -47,11 +47,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, handle = _resolve(spark, path)
-    system.mkdirs(handle)
-
-
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new folder with a random name under `parent`, removed when the block ends.

@@ -77,4 +77,5 @@ def wrap_line(line: Column) -> Column:
 def unwrap_line(envelope: Column) -> Column:
     """The payload of an envelope; null unless it is a string."""
     text = utf8_text(envelope)
-    return evaluated_once(parse_object(text, "payload: string")["payload"], lambda it: only_if_string(it, text, "payload"))
+    payload = parse_object(text, "payload: string")["payload"]
+    return evaluated_once(payload, lambda it: only_if_string(it, text, "payload"))

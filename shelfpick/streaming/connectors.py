@@ -39,7 +39,8 @@ def drain_topic(
 
     Messages without a text payload, or with a line break in it, are quarantined.
     """
-    records = once_per_key(subscribe(spark, source, TOPIC_RECORDS, pace).where(F.col("topic") == topic), *_RECORD_KEY)
+    delivered = subscribe(spark, source, TOPIC_RECORDS, pace, topic=topic)
+    records = once_per_key(delivered.where(F.col("topic") == topic), *_RECORD_KEY)
     reason = (
         F.when(F.isnull("line"), "not an envelope with a text payload")
         .when(F.col("line").rlike("[\\r\\n]"), "the payload holds a line break")
@@ -80,7 +81,9 @@ def mirror_topics(
     `sources` and `targets` are the clusters' addresses for reading and writing, in the order of
     `clusters`, and are usually the same. One source folder may hold the records of both.
     """
-    streams = [subscribe(spark, address, TOPIC_RECORDS, pace, name) for name, address in zip(clusters, sources)]
+    streams = [
+        subscribe(spark, address, TOPIC_RECORDS, pace, cluster_name=name) for name, address in zip(clusters, sources)
+    ]
     copies = once_per_key(mirrored(reduce(DataFrame.unionByName, streams), clusters), *_RECORD_KEY)
     destinations = dict(zip(clusters, targets, strict=True))
 

@@ -20,9 +20,9 @@ from shelfpick.sources.id_maps import read_id_map
 from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
 from shelfpick.sources.messages import decode_requests
 from shelfpick.sources.models import load_model
-from shelfpick.sources.tables import REQUEST_MESSAGES, SHELF_EVENTS
+from shelfpick.sources.tables import SHELF_EVENTS
 from shelfpick.streaming.batches import once_per_key, start_stream
-from shelfpick.streaming.topics import follow_folder, subscribe
+from shelfpick.streaming.topics import follow_folder, request_messages
 
 _REQUEST_COUNTS = (
     "hour_start timestamp_ntz, n_known bigint, n_unknown bigint, n_invalid bigint, n_no_key bigint, n_users bigint"
@@ -49,7 +49,7 @@ def count_requests(
     known_users = load_model(spark, model_path).users.selectExpr("id AS hdfs_user_id", "true AS known")
     # A message is sighted as itself and as its user. Only first sightings pass, so both can be counted.
     sightings = (
-        decode_requests(subscribe(spark, source, REQUEST_MESSAGES, pace))
+        decode_requests(request_messages(spark, source, pace))
         .select(
             F.window("sent_at", "1 hour")["start"].alias("hour_start"),
             "message_id",

@@ -24,9 +24,8 @@ from shelfpick.sources.messages import decode_requests, encode_reply, invalid_re
 from shelfpick.sources.models import load_model
 from shelfpick.sources.registry import ModelRegistry
 from shelfpick.sources.scratch import lasting_scratch
-from shelfpick.sources.tables import REQUEST_MESSAGES
 from shelfpick.streaming.batches import append_once, once_per_key, quarantine, read_appended, start_stream
-from shelfpick.streaming.topics import publish, subscribe
+from shelfpick.streaming.topics import publish, request_messages
 
 _ANSWERS = (
     "message_id bigint, sent_at timestamp_ntz, request_key string, hdfs_user_id bigint, route string, "
@@ -51,7 +50,7 @@ def on_requests(
             lambda: quarantine(invalid_requests(decoded), work_path, batch),
         )
 
-    messages = once_per_key(subscribe(spark, source, REQUEST_MESSAGES, pace), "message_id")
+    messages = once_per_key(request_messages(spark, source, pace), "message_id")
     return start_stream(decode_requests(messages), work_path, pace, sort_out, stateful=True)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpick.session import task_count
-from shelfpick.settings import CONSUMER_GROUP, Pace
+from shelfpick.settings import CONSUMER_GROUP, REQUEST_TOPIC, Pace
+from shelfpick.sources.tables import REQUEST_MESSAGES
 from shelfpick.streaming.batches import append_once
 
 _KAFKA = "kafka://"
@@ -29,11 +30,11 @@ class KafkaAddress:
     topic: str
 
     @classmethod
-    def parse(cls, address: str) -> KafkaAddress | None:
+    def parse(cls, address: str, default_topic: str = "") -> KafkaAddress | None:
         if not address.startswith(_KAFKA):
             return None
         servers, _, topic = address.removeprefix(_KAFKA).partition("/")
-        return cls(servers, topic)
+        return cls(servers, topic or default_topic)
 
     def source_options(self, pace: Pace) -> dict[str, str]:
         return {
@@ -75,15 +76,25 @@ def follow_folder(spark: SparkSession, path: str, schema: str, pace: Pace, file_
     return spark.readStream.load(pattern, file_format, schema, recursiveFileLookup=True, **limit)
 
 
-def subscribe(spark: SparkSession, address: str, schema: str, pace: Pace, cluster_name: str = "") -> DataFrame:
-    """The messages at an address as a stream. `cluster_name` labels those from Kafka, which carry none."""
-    kafka = KafkaAddress.parse(address)
+def subscribe(
+    spark: SparkSession, address: str, schema: str, pace: Pace, *, topic: str = "", cluster_name: str = ""
+) -> DataFrame:
+    """The messages at an address as a stream.
+
+    For Kafka, `topic` is read unless the address names one, and `cluster_name` labels the messages.
+    """
+    kafka = KafkaAddress.parse(address, topic)
     if kafka is None:
         return follow_folder(spark, address, schema, pace)
     options = kafka.source_options(pace) | {"minPartitions": str(task_count(spark))}
     return from_kafka_rows(spark.readStream.format("kafka").options(**options).load(), schema, cluster_name)
 
 
+def request_messages(spark: SparkSession, address: str, pace: Pace) -> DataFrame:
+    """The raw request messages at an address as a stream."""
+    return subscribe(spark, address, REQUEST_MESSAGES, pace, topic=REQUEST_TOPIC)
+
+
 def publish(messages: DataFrame, address: str, batch: str) -> None:
     """Send a batch's messages (`topic`, `msg_key`, `msg_value`), each to the topic it names.
 

@@ -9,7 +9,7 @@ from shelfpick.sources.tables import SCHEMAS
 from tests.support import FACTORS, add_file
 
 BUSY_USER = "shared"
-USERS = [BUSY_USER, "Shared", " shared ", "", "7", 'a,"b"', "back\\slash", "line\nbreak", "é", "é"] + [
+USERS = [BUSY_USER, "Shared", " shared ", "", "7", 'a,"b"', "back\\slash", "line\nbreak", "é", "e\u0301"] + [
     f"user-{number}" for number in range(25)
 ]
 MODELLED_BOOKS = [*range(-3, 1040), 2**40]
@@ -113,8 +113,9 @@ class _Maker:
         return self.with_repeats([(number, self.pick(keys), value, self.time()) for number, value in enumerate(values)])
 
     def records(self):
-        payloads = ["a line", "a line", "", " padded ", "two\nlines", "return\r", " ぬ", None, 5]
-        values = [json.dumps({"payload": payload}).encode() for payload in payloads] + [None, b"\xff", b'{"payload":"cut']
+        payloads = ["a line", "a line", "", " padded ", "two\nlines", "return\r", "\u2028ぬ", None, 5]
+        values = [json.dumps({"payload": payload}).encode() for payload in payloads]
+        values += [None, b"\xff", b'{"payload":"cut']
         topics = ["connect-test"] * 4 + ["Connect-test", "A.connect-test", "B.connect-test", "b.x", "Badges", "A.B.x"]
         rows = [
             (number, self.pick("AABC"), self.pick(topics), self.pick([None, b"\xfe"]), self.pick(values), self.time())

@@ -1,25 +1,25 @@
 """Selection on cases that can be worked out by hand, approximate selection, ranking, and the whole chain."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfpick.functions.cells import unit_length
 from shelfpick.jobs import selection
 from shelfpick.operators.candidates import Selector, approximate_lists, score_catalogue
 from shelfpick.operators.ranking import Ranker, rank_requests, train_ranker
-from shelfpick.operators.ratings import PAIR, is_held_out, likes_of, with_user_numbers
-from shelfpick.plans import candidates
+from shelfpick.operators.ratings import PAIR, is_held_out, likes_of, ratings_of, with_user_numbers
+from shelfpick.plans import candidates, candidates_sql
 from shelfpick.plans.workspace import Workspace
 from shelfpick.session import small_frame
+from shelfpick.settings import SEED
 from shelfpick.sources.models import load_model, save_model
 from shelfpick.sources.tables import HISTORY, SHELF_EVENTS
 from tests import brute_force
-from tests.support import make_model, rows_of
+from tests.support import assert_matches_sql, make_model, rows_of
 
 REQUESTS = f"request_id bigint, hdfs_user_id bigint, history {HISTORY}"
 BOOKS = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [1.0, 1.0], 4: [-1.0, 0.0]}
@@ -58,7 +58,8 @@ def test_list_for_one_user_is_the_whole_catalogue_if_that_is_short(spark, at):
 
 @pytest.mark.parametrize("history, scores", [([(1, 5.0), (2, 4.0)], [5, 4, 9, -5]), ([], [0, 0, 0, 0])])
 def test_scoring_the_catalogue_for_one_history(spark, history, scores):
-    scored = score_catalogue(small_frame(spark, history, "book_id bigint, rating double"), make_model(spark, USERS, BOOKS))
+    ratings = small_frame(spark, history, "book_id bigint, rating double")
+    scored = score_catalogue(ratings, make_model(spark, USERS, BOOKS))
     assert rows_of(scored) == [(book, book in dict(history), score) for book, score in zip(BOOKS, scores)]
 
 
@@ -119,20 +120,40 @@ def test_ranker_without_examples_keeps_the_order(spark):
 def test_ranking_lifts_liked_books_that_the_ranker_has_not_seen(spark, larger_sample_dir):
     run, hidden = Workspace(spark, larger_sample_dir), is_held_out(*PAIR, seed=99)
     ranker = train_ranker(run.log.where(~hidden), run.id_map, run.selector)
-    liked = defaultdict(set)
-    for book, user in with_user_numbers(likes_of(run.log.where(hidden)), run.id_map).collect():
-        liked[user].add(book)
-    requests = run.model.users.select(F.col("id").alias("request_id"), F.col("id").alias("hdfs_user_id"))
+    liked = set(likes_of(with_user_numbers(ratings_of(run.log.where(hidden)), run.id_map), "hdfs_user_id").collect())
+    requests = run.model.users.selectExpr("id AS request_id", "id AS hdfs_user_id", f"NULL::{HISTORY} AS history")
     gain_before = gain_after = 0
-    for row in rank_requests(requests.withColumn("history", F.lit(None).cast(HISTORY)), run.selector, ranker).collect():
+    for row in rank_requests(requests, run.selector, ranker).collect():
         assert sorted(row.selection_places) == list(range(1, 1001))
         for place, (book, selection_place) in enumerate(zip(row.book_ids, row.selection_places), 1):
-            if book in liked[row.request_id]:
+            if (row.hdfs_user_id, book) in liked:
                 gain_before += 1 / math.log2(selection_place + 1)
                 gain_after += 1 / math.log2(place + 1)
     assert gain_after > 1.2 * gain_before
 
 
+def test_ranking_only_reorders_the_selected_books(spark, awkward_dir):
+    ranked = candidates.candidate_ranking(spark, awkward_dir)
+    selected = f"SELECT request_id, place, route, book_id FROM ({candidates_sql.BATCH_CANDIDATES}) WHERE place > 0"
+    as_selected = ranked.selectExpr("request_id", "selection_place AS place", "route", "book_id")
+    assert_matches_sql(as_selected, selected, awkward_dir)
+    in_order = [(request, -chance) for request, _, chance in rows_of(ranked, "request_id", "place", "probability")]
+    assert in_order == sorted(in_order)
+
+
+def test_ranking_gain_counts_hidden_likes(spark, larger_sample_dir):
+    run = Workspace(spark, larger_sample_dir)
+    hidden = with_user_numbers(ratings_of(run.log.where(is_held_out(*PAIR, seed=SEED + 1))), run.id_map)
+    lists = dict(run.selector.for_users().collect())
+    likes = [(user, book) for user, book in likes_of(hidden, "hdfs_user_id").collect() if user in lists]
+    report = sorted(candidates.ranking_gain(spark, larger_sample_dir).collect())
+    assert [row[:3] for row in report] == [
+        (cutoff, len(likes), sum(book in lists[user][:cutoff] for user, book in likes)) for cutoff in (1, 10, 100, 1000)
+    ]
+    assert report[1].n_by_ranking > report[1].n_by_selection
+    assert report[3].n_by_ranking == report[3].n_by_selection
+
+
 def test_whole_chain_goes_on_after_a_stop_and_lists_the_best_books(spark, sample_dir, at, monkeypatch):
     export = Workspace(spark, sample_dir).as_text_files("interaction_lines")
     with monkeypatch.context() as broken, pytest.raises(NameError):

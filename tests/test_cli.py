@@ -26,7 +26,9 @@ def test_from_export_to_answers(spark, at, capsys):
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     stars = {1: 5, 2: 3, 3: 1}
-    shelves = [{"user_id": user, "book_id": book, "is_read": True, "rating": stars[book]} for user in "ab" for book in stars]
+    shelves = [
+        {"user_id": user, "book_id": book, "is_read": True, "rating": stars[book]} for user in "ab" for book in stars
+    ]
     add_lines(at("export"), map(json.dumps, shelves * 10))
     paths = {"export_path": "export", "id_map_path": "map", "quarantine_path": "quarantine"}
     run("build-id-map", **paths)
@@ -35,6 +37,9 @@ def test_from_export_to_answers(spark, at, capsys):
     assert len({trial["mean_rmse"] for trial in trials}) == 2
 
     assert [row["book_id"] for row in run("list-for-user --user 1 --n 2", model_path="model")] == [1, 2]
+    add_lines(at("history"), ['{"book_id": 1, "rating": 5}'])
+    run("score-history", history_path="history", model_path="model", output_path="scores")
+    assert read_current(spark, at("scores")).orderBy("score").first().book_id == 3
     add_file(at("requests"), [(0, b"k", b'{"userId":0,"history":[]}', datetime(2024, 1, 1))], REQUEST_MESSAGES)
     run("serve-requests --drain", source="requests", model_path="model", answers_path="answers", work_path="work")
     assert read_answers(spark, at("answers")).first().book_ids == [1, 2, 3]

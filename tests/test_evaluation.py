@@ -83,8 +83,8 @@ def test_holdout_evaluation(spark, larger_sample_dir):
 
 
 def test_evaluation_on_the_last_four_weeks(spark, larger_sample_dir, at):
-    dated = "SELECT DISTINCT user_id, book_id, rating, interaction_id, updated_at FROM ratings WHERE updated_at NOT NULL"
-    ratings = sorted(sql_rows(f"WITH {RATINGS} {dated}", larger_sample_dir))
+    dated = "SELECT DISTINCT user_id, book_id, rating, interaction_id, updated_at FROM ratings"
+    ratings = sorted(sql_rows(f"WITH {RATINGS} {dated} WHERE updated_at IS NOT NULL", larger_sample_dir))
     cutoff = max(row[4] for row in ratings) - timedelta(days=28)
     users, books = brute_force.fit([row[:3] for row in ratings if row[4] <= cutoff])
     test = {row[3]: row[:3] for row in ratings if row[4] > cutoff}

@@ -29,8 +29,8 @@ def test_numbers_run_on_across_partitions(spark):
 
 
 def test_odd_ids_survive_the_csv_map(spark, at):
-    ids = ["", " ", " a ", "a,b", '"', '""', 'a"b', "\\", 'a\\"', "#a", "a\nb", "a\rb", "a\r\nb", "﻿a", "a\0", "null"]
-    rows = [(user, number) for number, user in enumerate([*ids, "user_id", "ぬ", "x" * 50_000])]
+    ids = ["", " ", " a ", "a,b", '"', '""', 'a"b', "\\", 'a\\"', "#a", "a\nb", "a\rb", "a\r\nb", "\ufeffa", "a\0"]
+    rows = [(user, number) for number, user in enumerate([*ids, "null", "user_id", "ぬ", "x" * 50_000])]
     assert rows_of(replace_id_map(small_frame(spark, rows, ID_MAP), at("map"))) == sorted(rows)
 
 
@@ -54,7 +54,9 @@ def test_rebuilding_replaces_map_and_quarantine(spark, at):
 
 
 @pytest.mark.parametrize(
-    "plan, named", [(preparation.user_id_map_extend, EXPORT_USERS), (streams.stream_user_ids, LOG_USERS)], ids=["export", "log"]
+    "plan, named",
+    [(preparation.user_id_map_extend, EXPORT_USERS), (streams.stream_user_ids, LOG_USERS)],
+    ids=["export", "log"],
 )
 def test_new_users_are_numbered_above_the_old(spark, each_dir, plan, named):
     old = dict(sql_rows("SELECT user_id, hdfs_user_id FROM user_ids", each_dir))

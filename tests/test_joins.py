@@ -14,9 +14,9 @@ from tests.support import physical_plan, rows_of, settings
 
 @pytest.fixture
 def facts(spark):
-    """Half of the rows are copies of one row, and a sixth have no key."""
+    """Half of the rows are copies of one row, and a sixth have no key. Keys are narrower than the lookup's."""
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 != 0 THEN id % 500 END"
-    return spark.range(0, 30_000, 1, 32).selectExpr(f"{key} AS key", "if(id % 2 = 0, 0, id) AS value")
+    return spark.range(0, 30_000, 1, 32).selectExpr(f"int({key}) AS key", "if(id % 2 = 0, 0, id) AS value")
 
 
 @pytest.fixture

@@ -27,7 +27,8 @@ def parsed(spark, lines, layout):
 def test_every_line_is_accounted_for(spark, each_dir):
     statement = f"""
     WITH {parsed_lines("interaction_lines")}, valid AS (FROM rated_lines WHERE is_read IS NOT NULL)
-    SELECT if(is_read, 'read', 'unread') AS status, user_id, book_id, rating, NULL AS bad_line, false AS reason FROM valid
+    SELECT if(is_read, 'read', 'unread') AS status, user_id, book_id, rating, NULL AS bad_line, false AS reason
+    FROM valid
     UNION ALL SELECT 'rejected', NULL, NULL, NULL, raw_line, true FROM lines ANTI JOIN valid USING (line_no)
     """
     loaded = preparation.interaction_lines_load(spark, each_dir)
@@ -37,7 +38,8 @@ def test_every_line_is_accounted_for(spark, each_dir):
 def test_table_and_quarantine_are_replaced_together(spark, at):
     load_export(spark, add_lines(at("first"), [json.dumps(GOOD | {"user_id": "old"}), "old"]), at("out"))
     load_export(spark, add_lines(at("second"), [json.dumps(GOOD), *BROKEN_LINES]), at("out"))
-    table, rejected = (spark.read.parquet(f"{current_path(spark, at('out'))}/part={part}") for part in ("table", "quarantine"))
+    folder = current_path(spark, at("out"))
+    table, rejected = (spark.read.parquet(f"{folder}/part={part}") for part in ("table", "quarantine"))
     assert rows_of(table, *GOOD) == [("a", 7, True, 0.0)]
     assert rows_of(rejected.where("reason IS NOT NULL"), "bad_line") == sorted((line,) for line in BROKEN_LINES)
 
@@ -45,11 +47,12 @@ def test_table_and_quarantine_are_replaced_together(spark, at):
 def test_only_strings_name_users_even_if_they_look_like_other_values(spark):
     values = ["7", "-1.5e3", "1e999", "12345678901234567890123456789012", "true", "null", "[1]", '{"a":"b"}']
     lines = [f'{{"user_id":{text}}}' for value in values for text in (value, json.dumps(value))]
-    assert [row.user_id for row in parsed(spark, lines, USER_LINE)] == [user for text in values for user in (None, text)]
+    users = [row.user_id for row in parsed(spark, lines, USER_LINE)]
+    assert (users[::2], users[1::2]) == ([None] * len(values), values)
 
 
 def test_other_fields_and_padding_do_not_matter(spark):
-    extras = {"note": "x" * 100_000, "whole": False, "broken": "yes", "body": 1, "shelf": {"user_id": "b"}, "USER_ID": "c"}
+    extras = {"note": "x" * 100_000, "shelf": {"user_id": "b"}, "USER_ID": "c", "whole": False, "broken": "", "body": 1}
     [row] = parsed(spark, [f" \t{json.dumps(GOOD | extras)} "], DATED_SHELF_LINE)
     assert row == (0, "a", 7, True, 0.0, None, None, None)
 
@@ -89,8 +92,8 @@ def test_unreadable_messages_keep_their_bytes(spark, at):
 
 def test_split_is_even_and_written_to_two_folders(spark, larger_sample_dir, at):
     rows = split_ratings(spark, table_path(larger_sample_dir, "interactions"), at("split")).collect()
-    expected = sql_rows(f"WITH {RATINGS} SELECT DISTINCT interaction_id, user_id, book_id, rating FROM ratings", larger_sample_dir)
-    assert sorted(row[:4] for row in rows) == sorted(expected)
+    statement = f"WITH {RATINGS} SELECT DISTINCT interaction_id, user_id, book_id, rating FROM ratings"
+    assert sorted(row[:4] for row in rows) == sorted(sql_rows(statement, larger_sample_dir))
     [(busiest, _)] = Counter(row.user_id for row in rows).most_common(1)
     held_out = [row for row in rows if row.held_out]
     for group in (rows, [row for row in rows if row.user_id == busiest]):

@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from shelfpick.functions.arrays import best_columns, from_matrix
 from shelfpick.functions.cells import Cells, compact_groups, nearest_centre, unit_length
-from shelfpick.functions.scoring import StripedTargets, Targets
+from shelfpick.functions.scoring import StripedTargets, Targets, TopK
 
 seeds = st.integers(0, 2**32)
 
@@ -37,7 +37,8 @@ def test_best_columns_equal_a_stable_sort(scores, k):
 def test_targets_equal_brute_force(kind, seed, n, rank, k, cosine):
     random = np.random.default_rng(seed)
     values = [-2.0, -1.0, 1.0, 3.0] if cosine else [-1.0, 0.0, 1.0, 2.0]
-    ids, vectors, queries = random.permutation(n) * 7 - 50, random.choice(values, (n, rank)), random.choice(values, (5, rank))
+    ids = random.permutation(n) * 7 - 50
+    vectors, queries = random.choice(values, (n, rank)), random.choice(values, (5, rank))
     excluded = [random.choice(ids, size, replace=False).tolist() for size in (0, 1, n // 2, n - 1, n)]
 
     scores = (unit_length(queries) @ unit_length(vectors).T).round(9) if cosine else queries @ vectors.T
@@ -45,21 +46,21 @@ def test_targets_equal_brute_force(kind, seed, n, rank, k, cosine):
         ranked[~np.isin(ranked, barred)][:k].tolist()
         for ranked, barred in zip((ids[np.lexsort((ids, -row))] for row in scores), excluded)
     ]
-    found = kind(as_table(ids, vectors), rank, k, cosine).best(pa.array([None, *queries]), pa.array([[ids[0]], *excluded]))
-    assert as_lists(found) == [[], *expected]
+    targets = kind(as_table(ids, vectors), TopK(rank, k, cosine))
+    assert as_lists(targets.best(pa.array([None, *queries]), pa.array([[ids[0]], *excluded]))) == [[], *expected]
 
 
 @pytest.mark.parametrize("kind", [Targets, StripedTargets])
 def test_copies_of_a_vector_tie_exactly(kind):
     random = np.random.default_rng(0)
     vectors = np.tile(random.normal(size=15), (2099, 1))
-    found = kind(as_table(np.arange(2099), vectors), 15, 4, False).best(from_matrix(random.normal(size=(37, 15))))
+    found = kind(as_table(np.arange(2099), vectors), TopK(15, 4)).best(from_matrix(random.normal(size=(37, 15))))
     assert as_lists(found) == [[0, 1, 2, 3]] * 37
 
 
 @pytest.mark.parametrize("kind", [Targets, StripedTargets])
 def test_only_null_queries_or_overflowing_ones_do_no_harm(kind):
-    targets = kind(as_table([1, 2, 3], np.array([[1.0, 1.0], [1.0, -1.0], [0.0, 0.0]])), 2, 2, False)
+    targets = kind(as_table([1, 2, 3], np.array([[1.0, 1.0], [1.0, -1.0], [0.0, 0.0]])), TopK(2, 2))
     assert as_lists(targets.best(pa.array([None], pa.list_(pa.float64())))) == [[]]
     with np.errstate(invalid="ignore"):
         assert as_lists(targets.best(pa.array([[np.inf, np.inf], [1.0, -1.0]]))) == [[1, 2], [2, 1]]

@@ -69,8 +69,9 @@ def test_map_and_vectors_take_effect_together(spark, at):
 
 def test_keyed_table_counts_each_upsert_once_and_stays_compact(spark, at):
     for number in range(1, 11):
+        rows = small_frame(spark, [(number % 2, number)], "key int, n bigint")
         for _ in range(2):
-            counters(spark, at("table")).upsert(small_frame(spark, [(number % 2, number)], "key int, n bigint"), f"b{number}")
+            counters(spark, at("table")).upsert(rows, f"batch-{number}")
     merged = counters(spark, at("table")).read()
     assert rows_of(merged) == [(0, 30), (1, 25)]
     assert len(folders_of(merged)) == 3

@@ -11,9 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from shelfpick.functions.vectors import by_dimension
 from shelfpick.plans import streams, streams_sql
-from shelfpick.session import small_frame
 from shelfpick.settings import FitSettings, Pace
-from shelfpick.sources.models import load_model, load_released_id_map
+from shelfpick.sources.models import load_released_id_map
 from shelfpick.sources.tables import MODEL_LIST, MODEL_VECTORS, REQUEST_MESSAGES, SCHEMAS, SHELF_EVENTS, TOPIC_RECORDS
 from shelfpick.sources.versions import current_version
 from shelfpick.streaming import connectors, monitors, serving, shelves
@@ -120,7 +119,8 @@ def test_numbers_are_neither_changed_nor_skipped_by_a_crash(spark, at):
 
 def test_lines_make_the_round_trip_through_a_topic(spark, each_dir):
     messages = streams.file_to_topic(spark, each_dir).collect()
-    assert sorted((row.payload,) for row in messages) == sorted(sql_rows("SELECT raw_line FROM interaction_lines", each_dir))
+    lines = sql_rows("SELECT raw_line FROM interaction_lines", each_dir)
+    assert sorted((row.payload,) for row in messages) == sorted(lines)
     for topic, key, value, payload in messages:
         envelope = {"schema": {"type": "string", "optional": False}, "payload": payload}
         assert (topic, key, json.loads(value)) == ("connect-test", None, envelope)
@@ -168,7 +168,8 @@ def test_a_newcomer_is_known_after_retraining(spark, awkward_dir, at):
     old_map = dict(sql_rows("FROM user_ids", awkward_dir))
     newcomer, quick = max(old_map.values()) + 1, FitSettings(rank=2, max_iter=1)
     inputs = at("log"), at("requests"), f"{awkward_dir}/user_ids.parquet", awkward_dir
-    trainer, server = retrain_and_serve(spark, *inputs, at("releases"), at("out"), at("work"), BRISK.interval, quick, pace=BRISK)
+    outputs = at("releases"), at("out"), at("work")
+    trainer, server = retrain_and_serve(spark, *inputs, *outputs, BRISK.interval, quick, pace=BRISK)
     for folder, row, schema, stream in (
         ("requests", request(0, newcomer), REQUEST_MESSAGES, server),
         ("log", (0, "newcomer", 77, True, 5.0, None), SHELF_EVENTS, trainer),
@@ -208,6 +209,7 @@ def test_kafka_addresses():
     assert KafkaAddress.parse("hdfs://host/folder") is None
     options = KafkaAddress.parse("kafka://one:9092,two:9092/requests").source_options(Pace())
     assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("one:9092,two:9092", "requests")
+    assert KafkaAddress.parse("kafka://one:9092", "usual").topic == "usual"
     assert "subscribePattern" in KafkaAddress.parse("kafka://one:9092").source_options(Pace())
 
 

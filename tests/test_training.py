@@ -23,7 +23,9 @@ WHERE book_id IS NOT NULL
 
 
 def sides(rows):
-    return [brute_force.as_vectors((row.id, row.features) for row in rows if row.side == side) for side in ("user", "book")]
+    return [
+        brute_force.as_vectors((row.id, row.features) for row in rows if row.side == side) for side in ("user", "book")
+    ]
 
 
 def model_vectors(model):
@@ -111,8 +113,9 @@ def test_warm_start_goes_on_after_a_stop(spark, as_if_huge, awkward_dir, at, mon
 
     assert len(calls) == 3
     start = brute_force.stored_vectors(awkward_dir, "book_factors")
-    for side, expected in zip(model_vectors(model), brute_force.iterate(brute_force.log_ratings(awkward_dir), start, 1, 2)):
-        brute_force.assert_same_vectors(side, expected)
+    expected = brute_force.iterate(brute_force.log_ratings(awkward_dir), start, 1.0, 2)
+    for side, vectors in zip(model_vectors(model), expected):
+        brute_force.assert_same_vectors(side, vectors)
 
 
 def test_trace_equals_brute_force_and_stops_when_settled(spark, sample_dir):
@@ -127,7 +130,8 @@ def test_trace_equals_brute_force_and_stops_when_settled(spark, sample_dir):
 
 def test_refreshed_users_are_exact(spark, at_both_scales, awkward_dir):
     users, books = (brute_force.stored_vectors(awkward_dir, table) for table in ("user_factors", "book_factors"))
-    refitted = brute_force.best_vectors([row for row in brute_force.log_ratings(awkward_dir) if row[1] in books], books, 1)
+    ratings = [row for row in brute_force.log_ratings(awkward_dir) if row[1] in books]
+    refitted = brute_force.best_vectors(ratings, books, 1.0)
     weights = models.user_factors_refresh(spark, awkward_dir)
     brute_force.assert_same_vectors(from_weights(weights, "hdfs_user_id"), users | refitted)
     outcomes = dict.fromkeys(users, "kept") | {user: "updated" if user in users else "inserted" for user in refitted}
@@ -149,7 +153,8 @@ def test_new_books_are_appended_exactly(spark, at_both_scales, awkward_dir, at):
     assert dict(rows_of(added, "id", "n_ratings")) == Counter(book for _, book, _ in ratings)
     saved_users, saved_books = model_vectors(load_model(spark, at("model")))
     brute_force.assert_same_vectors(saved_users, users)
-    brute_force.assert_same_vectors(saved_books, books | brute_force.best_vectors(brute_force.flipped(ratings), users, 1))
+    fitted = brute_force.best_vectors(brute_force.flipped(ratings), users, 1.0)
+    brute_force.assert_same_vectors(saved_books, books | fitted)
 
 
 def test_a_folder_saved_by_spark_ml_loads(spark, at):
