@@ -11,7 +11,7 @@ from itertools import pairwise, starmap
 import numpy as np
 import pyarrow as pa
 
-from shelfpick.functions.arrays import best_columns, flat_values, list_lengths, take_columns, to_matrix
+from shelfpick.functions.arrays import best_columns, flat_values, list_lengths, run_starts, take_columns, to_matrix
 from shelfpick.functions.cells import compact_groups, unit_length
 
 # Cosines are compared at this precision, so vectors of the same direction tie despite rounding errors.
@@ -59,6 +59,20 @@ class Matches:
     lengths: np.ndarray
 
 
+def _equal_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups of equal vectors: the first row of each, each row's group, and the size of each."""
+    as_bytes = np.ascontiguousarray(vectors).view(f"V{8 * vectors.shape[1]}").ravel()
+    return np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)[1:]
+
+
+def _listable(table: pa.Table, top: TopK) -> pa.Table:
+    """Leave out the targets that no list can hold, because k others with lower ids have the same vector."""
+    table = table.sort_by("id")
+    _, group, sizes = _equal_rows(top.points(table["features"]))
+    earlier_copies = np.arange(len(group)) - np.repeat(run_starts(sizes), sizes)
+    return table.take(np.argsort(group, kind="stable")[earlier_copies < top.k])
+
+
 class Targets:
     """Targets (`id`, `features`) held in memory, in the order of their ids."""
 
@@ -69,8 +83,7 @@ class Targets:
         self._vectors = top.points(table["features"])
         self._queries_at_once = max(8, _SCORES_AT_ONCE // max(len(self._ids), 1))
         # Equal vectors have to tie, which BLAS does not promise, so all copies are given one score.
-        as_bytes = np.ascontiguousarray(self._vectors).view(f"V{8 * top.rank}").ravel()
-        _, first, group, sizes = np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)
+        first, group, sizes = _equal_rows(self._vectors)
         self._copies = np.flatnonzero(sizes[group] > 1)
         self._originals, self._original_of = np.unique(first[group[self._copies]], return_inverse=True)
 
@@ -171,7 +184,7 @@ class ClusteredTargets(Targets):
     """
 
     def __init__(self, table: pa.Table, top: TopK, trial: pa.Array, recall: float):
-        super().__init__(table, top)
+        super().__init__(_listable(table, top), top)
         size = max(16, math.isqrt(len(self._ids)) // 4)
         leaves = compact_groups(self._vectors, size)
         self._centres = np.stack([self._vectors[leaf].mean(axis=0) for leaf in leaves])

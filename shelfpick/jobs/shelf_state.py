@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpick.operators.joins import latest_per_key
-from shelfpick.operators.ratings import PAIR, is_complete, latest_events, shelf_changes
+from shelfpick.operators.ratings import PAIR, is_complete, latest_events
 from shelfpick.sources.exports import DATED_SHELF_LINE, read_numbered_lines, usable_lines
 from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
 from shelfpick.sources.scratch import cleans_scratch
 from shelfpick.sources.tables import read_log
-from shelfpick.sources.versions import replace_table
 
 _ENTRY = "user_id string, book_id bigint, is_read boolean, rating double, updated_at timestamp_ntz"
+_NEWEST = ["updated_at", CHANGE_NO]
 
 
 def shelf_state(spark: SparkSession, state_path: str) -> KeyedTable:
     """One entry per user and book: the newest, and of equally new ones the one applied last."""
-    return KeyedTable(spark, state_path, _ENTRY, lambda rows: latest_per_key(rows, PAIR, ["updated_at", CHANGE_NO]))
+    return KeyedTable(spark, state_path, _ENTRY, lambda rows: latest_per_key(rows, PAIR, _NEWEST))
 
 
 def build_shelf_state(spark: SparkSession, log_path: str, state_path: str) -> DataFrame:
@@ -27,16 +28,25 @@ def build_shelf_state(spark: SparkSession, log_path: str, state_path: str) -> Da
     return state.read()
 
 
+def _with_outcomes(state: KeyedTable) -> DataFrame:
+    winner = F.max(F.struct(*_NEWEST, "is_read", "rating")).alias("winner")
+    outcome = (
+        F.when(F.col("winner")[CHANGE_NO] < state.last_change, "kept")
+        .when(F.col("stored_since") < state.last_change, "updated")
+        .otherwise("inserted")
+    )
+    entries = state.unmerged().groupBy(F.hash(*PAIR), *PAIR).agg(winner, F.min(CHANGE_NO).alias("stored_since"))
+    return entries.select(*PAIR, "winner.is_read", "winner.rating", "winner.updated_at", outcome.alias("outcome"))
+
+
 @cleans_scratch
-def apply_export(
-    spark: SparkSession, export_path: str, state_path: str, changes_path: str, quarantine_path: str
-) -> DataFrame:
+def apply_export(spark: SparkSession, export_path: str, state_path: str, quarantine_path: str) -> DataFrame:
     """Upsert an export into the stored state, so that older news never overwrites newer.
 
-    The entries that were `inserted` or `updated` go to `changes_path` as well, and are returned.
+    The work grows with the export, not with the state. Returns the whole state, with the `outcome`
+    of this upsert for each entry: `inserted`, `updated` (even by equal values) or `kept`.
     """
     state = shelf_state(spark, state_path)
     updates = usable_lines(read_numbered_lines(spark, export_path), DATED_SHELF_LINE, quarantine_path)
-    changes = replace_table(shelf_changes(state.read(), updates), changes_path)
-    state.upsert(changes)
-    return changes
+    state.upsert(latest_per_key(updates, PAIR, ["updated_at", "line_no"]))
+    return _with_outcomes(state)

@@ -80,7 +80,7 @@ def cold_user_lists(events: DataFrame, id_map: DataFrame, selector: Selector) ->
     """A list by fold-in of their last ratings for every rating user who is unmapped or has no vector."""
     known = selector.model.under_text_ids(id_map).user_vectors().select("user_id")
     histories = last_ratings(lookup_join(ratings_of(events), known, "user_id", "left_anti"))
-    vectors = fold_in(histories, selector.model, ["user_id"]).select(
+    vectors = fold_in(histories, selector.model, ["user_id"], like=events).select(
         "user_id", "n_books", F.when(has_signal("foldin"), F.col("foldin")).alias("vector")
     )
     return selector.search.top(spread(vectors), "book_ids").drop("vector")

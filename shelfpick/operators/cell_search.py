@@ -210,7 +210,7 @@ def top_excluding(
     index = _Index(targets, top)
     probes = index.with_first_cells(queries.select(key, "vector").dropna())
     per_piece = (
-        lookup_join(excluded, index.pieced_targets.drop("features"), "id")
+        lookup_join(materialize(excluded, "pairs"), index.pieced_targets.drop("features"), "id")
         .groupBy(key, "cell", "piece")
         .agg(F.collect_set("id").alias(EXCLUDED))
     )

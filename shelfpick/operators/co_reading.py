@@ -20,7 +20,7 @@ from shelfpick.operators.joins import lookup_join, top_per_group
 from shelfpick.operators.ratings import reads_of
 from shelfpick.operators.search import exact_search
 from shelfpick.session import small_frame, task_count
-from shelfpick.sources.scratch import materialize
+from shelfpick.sources.scratch import materialize, materialize_if_large
 
 LONG_SHELF = 1000
 WORK_PER_GROUP = 8_000_000
@@ -64,22 +64,22 @@ def _best_on_expanded_shelves(reads: DataFrame, books: DataFrame, n: int, chunk_
     spark = reads.sparkSession
     n_groups = max(task_count(spark), (books.select(F.sum("work")).first()[0] or 0) // work + 1)
     reads = lookup_join(reads, books, "book_id").selectExpr(
-        "user_id",
+        "reader",
         "book_id",
         "bits",
         f"work > {work} AS split",
         f"ceil(length / {chunk_size}) AS chunks",
         "pmod(xxhash64(book_id), chunks) AS chunk",
-        f"int(pmod(xxhash64(book_id, pmod(hash(user_id), ceil(work / {work}))), {n_groups})) AS task_group",
+        f"int(pmod(xxhash64(book_id, pmod(hash(reader), ceil(work / {work}))), {n_groups})) AS task_group",
     )
-    shelves = reads.groupBy("user_id", "chunk").agg(F.collect_list(F.struct("book_id", "bits")).alias("shelf"))
+    shelves = reads.groupBy("reader", "chunk").agg(F.collect_list(F.struct("book_id", "bits")).alias("shelf"))
     anchors = (
-        reads.groupBy("user_id", "chunks", "task_group")
+        reads.groupBy("reader", "chunks", "task_group")
         .agg(F.collect_list(F.struct("book_id", "bits", "split")).alias("anchors"))
         .withColumn("chunk", F.expr("explode(sequence(0L, chunks - 1))"))
     )
     return (
-        anchors.join(shelves, ["user_id", "chunk"])
+        anchors.join(shelves, ["reader", "chunk"])
         .select("task_group", "anchors", "shelf")
         .repartitionById(task_count(spark), "task_group")
         .groupBy("task_group")
@@ -113,11 +113,13 @@ def co_read_books(
     `long_shelf` and `work_per_group` decide how the work is divided and do not affect the result.
     """
     reads = materialize(reads_of(events).distinct(), "reads")
-    users = materialize(reads.groupBy("user_id").agg(F.count("*").alias("length")), "shelf-lengths")
+    users = reads.groupBy("user_id").agg(F.count("*").alias("length"))
+    users = materialize(users.withColumn("reader", F.monotonically_increasing_id()), "readers")
     longest = users.where(F.col("length") > long_shelf).orderBy(F.desc("length"), "user_id").take(_BITS)
     bits = [(user.user_id, 1 << index) for index, user in enumerate(longest)]
     marked = F.broadcast(small_frame(reads.sparkSession, bits, "user_id string, bit bigint"))
-    reads = lookup_join(reads, users.join(marked, "user_id", "left"), "user_id")
+    reads = lookup_join(reads, users.join(marked, "user_id", "left"), "user_id").drop("user_id")
+    reads = materialize_if_large(reads, "reads")
     books = reads.groupBy("book_id").agg(
         F.expr("coalesce(bit_or(bit), 0) AS bits"), F.expr("sum(if(bit IS NULL, length, 0)) AS work")
     )

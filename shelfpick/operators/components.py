@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfpick.functions.arrays import scramble
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ratings import PAIR
-from shelfpick.sources.scratch import materialize
+from shelfpick.sources.scratch import materialize, materialize_if_large
 
 _BATCHES_AT_ONCE = 100
 
@@ -36,10 +36,13 @@ def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
         yield pa.record_batch({"node": nodes, "leader": nodes[leader], "ticket": tickets[leader]})
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = lookup_join(rows, leaders.toDF(column, "_leader"), column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their leaders, where they have one."""
+    followed = rows
+    for column in columns:
+        joined = lookup_join(followed, leaders.toDF(column, "_leader"), column, "left", like=rows)
+        followed = joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+    return followed
 
 
 def component_leaders(links: DataFrame) -> DataFrame:
@@ -56,14 +59,14 @@ def component_leaders(links: DataFrame) -> DataFrame:
         local = materialize(local, "local-leaders")
         merged = materialize(local.groupBy("node").agg(F.min_by("leader", "ticket").alias("leader")), "leaders")
         merges.append(merged)
-        contracted = _follow(_follow(local.selectExpr("node AS a", "leader AS b"), "a", merged), "b", merged)
+        contracted = _follow(local.selectExpr("node AS a", "leader AS b"), merged, "a", "b")
         links = contracted.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         links = materialize(links, "links")
         if links.isEmpty():
             break
     leaders = merges.pop()
     for merged in reversed(merges):
-        leaders = materialize(_follow(merged, "leader", leaders), "leaders")
+        leaders = materialize(_follow(merged, leaders, "leader"), "leaders")
     return leaders
 
 
@@ -73,7 +76,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     # A user's books are linked to one of them, which connects the same books with fewer nodes.
     users = materialize(pairs.groupBy("user_id").agg(F.min("book_id").alias("leader")), "first-books")
     books = component_leaders(lookup_join(ratings, users, "user_id").selectExpr("book_id AS a", "leader AS b"))
-    users = _follow(users, "leader", books)
+    users = materialize_if_large(_follow(users, books, "leader"), "users")
     components = (
         users.unionByName(books, allowMissingColumns=True)
         .groupBy("leader")

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.functions.vectors import dot
-from shelfpick.operators.joins import as_lookup, lookup_join
+from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ratings import PAIR, is_complete
 from shelfpick.settings import check_cold_start
 from shelfpick.sources.models import FactorModel
+from shelfpick.sources.scratch import materialize_if_large
 
 # Quantiles are off by at most one part in this many rows.
 _QUANTILE_ACCURACY = 2000
@@ -22,17 +23,20 @@ def rmse(error: str = "error") -> Column:
     return F.expr(f"sqrt(avg(({error}) * ({error}))) AS rmse")
 
 
-def predict(pairs: DataFrame, model: FactorModel, cold_start: str | None = None) -> DataFrame:
+def predict(
+    pairs: DataFrame, model: FactorModel, cold_start: str | None = None, like: DataFrame | None = None
+) -> DataFrame:
     """Add `prediction`, `cold_user` and `cold_book` to rows that name a user, in the model's `user_col`, and a book.
 
     Rows without both vectors stay, with a null prediction, under the policy `nan` and go under
-    `drop`; the default is the policy saved with the model.
+    `drop`; the default is the policy saved with the model. `like` is as in `lookup_join`.
     """
     policy = cold_start or model.cold_start
     check_cold_start(policy)
     how = "inner" if policy == "drop" else "left"
-    with_users = lookup_join(pairs, model.user_vectors("user_vector"), model.user_col, how)
-    return lookup_join(with_users, model.book_vectors("book_vector"), "book_id", how, like=pairs).select(
+    like = pairs if like is None else like
+    with_users = lookup_join(pairs, model.user_vectors("user_vector"), model.user_col, how, like)
+    return lookup_join(with_users, model.book_vectors("book_vector"), "book_id", how, like).select(
         *pairs.columns,
         dot("user_vector", "book_vector", model.rank).alias("prediction"),
         F.isnull("user_vector").alias("cold_user"),
@@ -40,6 +44,11 @@ def predict(pairs: DataFrame, model: FactorModel, cold_start: str | None = None)
     )
 
 
+def predict_shelved(events: DataFrame, model: FactorModel, cold_start: str | None = None) -> DataFrame:
+    """`predict` for each distinct user and book of the log, read or not."""
+    return predict(events.select(*PAIR).dropna().distinct(), model, cold_start, like=events)
+
+
 def with_errors(ratings: DataFrame, model: FactorModel, cold_start: str = "nan") -> DataFrame:
     """`predict`, plus `error`: the prediction, unclipped, minus the rating."""
     return predict(ratings, model, cold_start).withColumn("error", F.expr("prediction - rating"))
@@ -58,7 +67,7 @@ def error_by_activity(ratings: DataFrame, model: FactorModel) -> DataFrame:
     for key, band in zip(PAIR, ("user_band", "book_band")):
         # Counting digits is exact at the powers of ten, where a logarithm may not be.
         bands = ratings.groupBy(key).agg(F.expr(f"bigint(rpad('1', length(string(count(*))), '0')) AS {band}"))
-        scored = lookup_join(scored, as_lookup(bands, band), key, like=ratings)
+        scored = lookup_join(scored, materialize_if_large(bands, band), key, like=ratings)
     return scored.groupBy("user_band", "book_band").agg(
         F.count("*").alias("n_scored"), rmse(), F.avg("error").alias("mean_error")
     )

@@ -21,14 +21,14 @@ _LAST_ENTRY_PER_BOOK = """
 """
 
 
-def fold_in(entries: DataFrame, model: FactorModel, keys: list[str]) -> DataFrame:
+def fold_in(entries: DataFrame, model: FactorModel, keys: list[str], like: DataFrame | None = None) -> DataFrame:
     """Sum up entries (`book_id`, `rating`; one per key and book) to one row per key.
 
     `foldin` is null if no entry has both a rating and a modelled book; `n_books` counts those that
-    do, and `n_unknown_books` the books outside the model.
+    do, and `n_unknown_books` the books outside the model. `like` is as in `lookup_join`.
     """
     summed = (
-        lookup_join(entries, model.book_vectors("book_vector"), "book_id", "left")
+        lookup_join(entries, model.book_vectors("book_vector"), "book_id", "left", like)
         .groupBy(*keys)
         .agg(
             weighted_sum("rating", "book_vector", model.rank).alias("foldin"),

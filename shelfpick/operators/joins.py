@@ -9,23 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import epoch_micros
-from shelfpick.session import fits_broadcast, input_bytes, size_setting, small_frame, task_count
-from shelfpick.sources.scratch import materialize
+from shelfpick.session import fits_broadcast, is_small, small_frame, task_count
+from shelfpick.sources.scratch import materialize_if_large
 
 CHUNK_SIZE = 4096
 
 _SAMPLE_STRIDE = 100
 
 
-def _is_small(lookup: DataFrame) -> bool:
-    return input_bytes(lookup) <= size_setting(lookup.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-
-
-def as_lookup(derived: DataFrame, label: str) -> DataFrame:
-    """A lookup that is made from large inputs, written down so that it is computed once and its true size is seen."""
-    return derived if _is_small(derived) else materialize(derived, label)
-
-
 def _key_hash(lookup: DataFrame, keys: Sequence[str]) -> Column:
     """A hash that is the same on both sides of a join, even if one has narrower integers."""
     return F.xxhash64(*(F.col(key).try_cast(lookup.schema[key].dataType.simpleString()) for key in keys))
@@ -58,7 +49,7 @@ def lookup_join(
     names a cheaper table that holds all their keys.
     """
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else on
-    if _is_small(lookup):
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     like, key_hash = facts if like is None else like, _key_hash(lookup, keys)
     n_facts, hot = _sample_keys(like, key_hash)
@@ -94,7 +85,7 @@ def collect_in_chunks(rows: DataFrame, key: str, item: Column, name: str, size:
     items = rows.select(key, item.alias("_item"))
     large = items.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_chunks")).where("_chunks > 1")
     chunk = F.coalesce(F.pmod(F.xxhash64("_item"), "_chunks"), F.lit(0)).alias("_chunk")
-    chunks = lookup_join(items, as_lookup(large, "large-keys"), key, "left").groupBy(key, chunk)
+    chunks = lookup_join(items, materialize_if_large(large, "large-keys"), key, "left").groupBy(key, chunk)
     return chunks.agg(F.collect_list("_item").alias(name)).drop("_chunk")
 
 

@@ -91,17 +91,6 @@ def merge_with_reviews(events: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def shelf_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates that take effect, with their `outcome`: a pair's latest, unless the stored entry is newer."""
-    latest = latest_per_key(updates, PAIR, ["updated_at", "line_no"])
-    known = stored.select(*PAIR, F.col("updated_at").alias("stored_at"), F.lit("updated").alias("outcome"))
-    return (
-        latest.join(known, PAIR, "left")
-        .where("stored_at IS NULL OR updated_at >= stored_at")
-        .select(*PAIR, "is_read", "rating", "updated_at", F.coalesce("outcome", F.lit("inserted")).alias("outcome"))
-    )
-
-
 def profile_books(events: DataFrame) -> DataFrame:
     """Per rated book: counts, means with and without zeros, and the share of its most active reader."""
     per_reader = (

@@ -19,7 +19,6 @@ from shelfpick.functions.arrays import to_lists
 from shelfpick.functions.scoring import EXCLUDED, ClusteredTargets, Targets, TopK, exact_targets
 from shelfpick.functions.vectors import has_signal
 from shelfpick.operators import cell_search
-from shelfpick.operators.joins import lookup_join
 from shelfpick.session import fits_broadcast, task_count
 
 # With more targets than this per list place, skipping far cells beats scoring everything in memory.
@@ -92,7 +91,7 @@ def top_excluding(
     table = _collect_if_small(targets, top)
     if table is None:
         return cell_search.top_excluding(queries, key, targets, excluded, top, ids, scores)
-    known = lookup_join(excluded, targets.select("id"), "id", "left_semi")
+    known = excluded.join(F.broadcast(targets.select("id")), "id", "left_semi")
     joined = queries.join(known.groupBy(key).agg(F.collect_set("id").alias(EXCLUDED)), key, "left")
     counted = joined.withColumn("n_excluded", F.coalesce(F.array_size(EXCLUDED), F.lit(0)).cast("bigint"))
     return BroadcastSearch(targets.sparkSession, exact_targets(table, top)).top(spread(counted), ids, scores)

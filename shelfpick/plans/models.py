@@ -12,7 +12,7 @@ from shelfpick.jobs.evaluation import evaluate_holdout, evaluate_last_days
 from shelfpick.operators import evaluation
 from shelfpick.operators.alternating import trace_training
 from shelfpick.operators.baseline import fit_biases
-from shelfpick.operators.ratings import PAIR, ratings_of, with_user_numbers
+from shelfpick.operators.ratings import ratings_of, with_user_numbers
 from shelfpick.operators.training import as_triples
 from shelfpick.plans.workspace import Workspace
 from shelfpick.sources.models import FactorModel
@@ -107,7 +107,7 @@ def time_split_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, data_dir: str, cold_start: str = "nan") -> DataFrame:
     """The live model's prediction for every shelved pair; `cold_start` keeps (`nan`) or drops unscored ones."""
     run = Workspace(spark, data_dir)
-    return evaluation.predict(run.log.select(*PAIR).dropna().distinct(), run.model_by_text_id, cold_start)
+    return evaluation.predict_shelved(run.log, run.model_by_text_id, cold_start)
 
 
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

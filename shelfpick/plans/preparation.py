@@ -72,12 +72,8 @@ def training_ratings_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def shelf_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's shelf entries after the export was upserted, each `inserted`, `updated` or `kept`."""
     run = Workspace(spark, data_dir)
-    state = run.out("state")
-    shelf_state.build_shelf_state(spark, run.path("interactions"), state)
-    paths = run.path("interaction_lines"), state, run.out("changes"), run.out("quarantine")
-    changes = shelf_state.apply_export(spark, *paths)
-    entries = shelf_state.shelf_state(spark, state).read()
-    return entries.join(changes.select(*ratings.PAIR, "outcome"), ratings.PAIR, "left").fillna({"outcome": "kept"})
+    shelf_state.build_shelf_state(spark, run.path("interactions"), run.out("state"))
+    return shelf_state.apply_export(spark, run.path("interaction_lines"), run.out("state"), run.out("quarantine"))
 
 
 def ratings_merge_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ def build_session(app_name: str = "shelfpick") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.scheduler.mode", "FAIR")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -62,13 +63,13 @@ def tasks_for(spark: SparkSession, n_rows: int, capacity: int, concurrent_jobs:
     return max(1, min(cores, n_rows // _MIN_ROWS_PER_TASK), -(-n_rows // capacity))
 
 
-def size_setting(spark: SparkSession, key: str) -> int:
+def _size_setting(spark: SparkSession, key: str) -> int:
     """A setting like `10MB`, in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp])?b?", spark.conf.get(key).strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def input_bytes(frame: DataFrame) -> int:
+def _input_bytes(frame: DataFrame) -> int:
     """The size of all that a DataFrame is made from, without running it; huge if Spark does not know it.
 
     Spark's own estimate of a join is the product of its inputs, which makes two small tables look large.
@@ -77,11 +78,16 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that a DataFrame is made from is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _input_bytes(frame) <= _size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a table over the cores before costly per-row work, unless it is large enough to have a split for each."""
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_splits = input_bytes(scan) / size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    n_splits = _input_bytes(scan) / _size_setting(spark, "spark.sql.files.maxPartitionBytes")
     return scan if n_splits >= cores else scan.repartition(cores)
 
 

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,57 +17,79 @@ from shelfpick.sources.files import child_names, publishing
 CHANGE_NO = "change_no"
 
 _FAN_IN = 8
-_FOLDER = re.compile(r"(?P<first>\d{10})-(?P<last>\d{10})-(?P<name>.+)")
+
+
+class _Folder(NamedTuple):
+    """Holds the upserts numbered `first` to `last`; `name` is that of the last one."""
+
+    first: int
+    last: int
+    name: str
+
+    @classmethod
+    def parse(cls, text: str) -> _Folder | None:
+        parts = re.fullmatch(r"(\d{10})-(\d{10})-(.+)", text)
+        return parts and cls(int(parts[1]), int(parts[2]), parts[3])
+
+    def __str__(self) -> str:
+        return f"{self.first:010d}-{self.last:010d}-{self.name}"
 
 
 class KeyedTable:
     """Each upsert publishes one folder, and reading merges the folders.
 
     `merge` reduces rows to one per key and must not care how they were grouped before; the column
-    `CHANGE_NO` tells it which are newer. Every 8th upsert absorbs the 7 before it, every 64th the 63
-    before it and so on, so few folders are live and a row is rewritten a logarithmic number of times.
-    There may be one writer at a time.
+    `CHANGE_NO` tells it which are newer. Every 8 upserts are merged into one folder, then every 64 and
+    so on, so few folders are live and a row is rewritten a logarithmic number of times. There may be
+    one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
         self._spark, self._path, self._merge = spark, path, merge
         self._empty = small_frame(spark, [], schema)
-        self._live: list[re.Match] = []
-        found = filter(None, map(_FOLDER.fullmatch, child_names(spark, path)))
-        for folder in sorted(found, key=lambda folder: folder["last"]):
+        self._live: list[_Folder] = []
+        found = filter(None, map(_Folder.parse, child_names(spark, path)))
+        for folder in sorted(found, key=lambda folder: (folder.last, -folder.first)):
             self._adopt(folder)
 
-    def _adopt(self, folder: re.Match) -> None:
-        self._live = [older for older in self._live if older["last"] < folder["first"]] + [folder]
+    @property
+    def last_change(self) -> int:
+        """The `CHANGE_NO` of the latest upsert; 0 before the first."""
+        return self._live[-1].last if self._live else 0
 
-    def _stack(self, folders: list[re.Match]) -> list[DataFrame]:
-        reader = self._spark.read.schema(self._empty.schema)
-        return [
-            reader.parquet(f"{self._path}/{folder[0]}").withColumn(CHANGE_NO, F.lit(int(folder["last"])))
-            for folder in folders
-        ]
-
-    def _resolve(self, layers: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        if not layers:
-            return self._empty
-        rows = reduce(DataFrame.unionByName, layers)
-        rows = narrow(rows) if narrow else rows
-        return (self._merge(rows) if len(layers) > 1 else rows).select(*self._empty.columns)
+    def unmerged(self) -> DataFrame:
+        """The stored rows with their `CHANGE_NO`. Those of the latest upsert are never merged with others yet."""
+        return self._stack(self._live)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key. `narrow` may drop whole keys before they are merged."""
-        return self._resolve(self._stack(self._live), narrow)
+        rows = narrow(self.unmerged()) if narrow else self.unmerged()
+        return (self._merge(rows) if len(self._live) > 1 else rows).select(*self._empty.columns)
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Apply rows, at most one per key, whole or not at all. Repeating the last upsert's `name` does nothing."""
-        if self._live and self._live[-1]["name"] == name:
+        if self._live and self._live[-1].name == name:
             return
-        number, span = int(self._live[-1]["last"]) + 1 if self._live else 1, 1
-        while number % (span * _FAN_IN) == 0:
+        self._compact()
+        self._publish(rows, _Folder(self.last_change + 1, self.last_change + 1, name or uuid.uuid4().hex))
+
+    def _compact(self) -> None:
+        span = 1
+        while self._live and self.last_change % (span * _FAN_IN) == 0:
             span *= _FAN_IN
-        folder = _FOLDER.fullmatch(f"{number - span + 1:010d}-{number:010d}-{name or uuid.uuid4().hex}")
-        absorbed = self._stack([older for older in self._live if older["last"] >= folder["first"]])
-        change = rows.select(*self._empty.columns).withColumn(CHANGE_NO, F.lit(number))
-        with publishing(self._spark, f"{self._path}/{folder[0]}") as draft:
-            self._resolve([change, *absorbed]).write.mode("append").parquet(draft)
+        due = [folder for folder in self._live if folder.last > self.last_change - span]
+        if len(due) > 1:
+            self._publish(self._merge(self._stack(due)), due[-1]._replace(first=due[0].first))
+
+    def _publish(self, rows: DataFrame, folder: _Folder) -> None:
+        with publishing(self._spark, f"{self._path}/{folder}") as draft:
+            rows.select(*self._empty.columns).write.mode("append").parquet(draft)
         self._adopt(folder)
+
+    def _adopt(self, folder: _Folder) -> None:
+        self._live = [older for older in self._live if older.last < folder.first] + [folder]
+
+    def _stack(self, folders: list[_Folder]) -> DataFrame:
+        reader = self._spark.read.schema(self._empty.schema)
+        layers = [reader.parquet(f"{self._path}/{part}").withColumn(CHANGE_NO, F.lit(part.last)) for part in folders]
+        return reduce(DataFrame.union, layers, self._empty.withColumn(CHANGE_NO, F.lit(0)))

@@ -6,11 +6,12 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpick.session import is_small
 from shelfpick.sources.files import temporary_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -42,6 +43,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_if_large(frame: DataFrame, label: str) -> DataFrame:
+    """`materialize` unless the inputs are small. A written table also shows joins its true size."""
+    return frame if is_small(frame) else materialize(frame, label)
+
+
 @contextmanager
 def _writing_under(folder: str | None) -> Iterator[None]:
     outer = _scope.set(folder)
@@ -58,7 +64,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def lasting_scratch():
+def lasting_scratch() -> AbstractContextManager[None]:
     """Step outside all scopes, for tables that are needed after the enclosing one has ended."""
     return _writing_under(None)
 

@@ -57,10 +57,12 @@ def start_stream(
     spark = stream.sparkSession
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        name = f"batch-{number:010d}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # Under the fair scheduler, a pool per stream keeps one's long jobs from holding up another's.
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", query_id)
         with scratch_scope(spark), cached(rows) if stateful else nullcontext():
             if not stateful or rows.count():
-                handle(rows, name)
+                handle(rows, f"batch-{number:010d}-{query_id}")
 
     trigger = {"availableNow": True} if pace.drain else {"processingTime": pace.interval}
     writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)

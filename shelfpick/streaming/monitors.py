@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpick.operators.evaluation import with_errors
-from shelfpick.operators.joins import as_lookup, lookup_join
+from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.ratings import ratings_of
 from shelfpick.settings import Pace
 from shelfpick.sources.id_maps import read_id_map
 from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
 from shelfpick.sources.messages import decode_requests
 from shelfpick.sources.models import load_model
+from shelfpick.sources.scratch import materialize_if_large
 from shelfpick.sources.tables import SHELF_EVENTS
 from shelfpick.streaming.batches import once_per_key, start_stream
 from shelfpick.streaming.topics import follow_folder, request_messages
@@ -102,7 +103,7 @@ def monitor_errors(
     """Track the model's error and cold share over windows that start every midnight, to tell when to retrain."""
     table = _error_sums(spark, table_path)
     model = load_model(spark, model_path).under_text_ids(read_id_map(spark, id_map_path))
-    model = replace(model, users=as_lookup(model.users, "readers"))
+    model = replace(model, users=materialize_if_large(model.users, "readers"))
     ratings = ratings_of(follow_folder(spark, log_path, SHELF_EVENTS, pace)).where("updated_at IS NOT NULL")
 
     def add(rows: DataFrame, batch: str) -> None:

@@ -28,6 +28,8 @@ from shelfpick.streaming.batches import append_once, quarantine, read_appended,
 from shelfpick.streaming.serving import on_requests
 from shelfpick.streaming.topics import follow_folder
 
+_ALL_FILES = 2**31 - 1
+
 
 def retrain_on_log(
     spark: SparkSession,
@@ -52,10 +54,12 @@ def retrain_on_log(
         ratings = read_appended(spark, f"{work_path}/ratings", SHELF_EVENTS)
         id_map = load_released_id_map(spark, releases_path)
         id_map = id_map.unionByName(number_new_users(ratings, id_map, next_number(id_map)))
-        model = fit_ratings(with_user_numbers(ratings.distinct(), id_map), settings)
+        model = fit_ratings(with_user_numbers(ratings, id_map).distinct(), settings)
         save_model(replace(model, details=model.details | {"batch": batch}), releases_path, replace=True, id_map=id_map)
 
-    return start_stream(follow_folder(spark, log_path, SHELF_EVENTS, pace), work_path, pace, retrain, stateful=False)
+    # A backlog is taken whole; in slices, models of only a part of the log would go live.
+    events = follow_folder(spark, log_path, SHELF_EVENTS, replace(pace, max_files=_ALL_FILES))
+    return start_stream(events, work_path, pace, retrain, stateful=False)
 
 
 def serve_newest_release(

@@ -16,14 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfpick.functions.scalars import time_literal
 from shelfpick.operators.candidates import Selector
-from shelfpick.operators.joins import as_lookup
 from shelfpick.session import concurrently
 from shelfpick.settings import LIST_LENGTH, REPLY_TOPIC, Pace
 from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
 from shelfpick.sources.messages import decode_requests, encode_reply, invalid_requests, valid_requests
 from shelfpick.sources.models import load_model
 from shelfpick.sources.registry import ModelRegistry
-from shelfpick.sources.scratch import lasting_scratch
+from shelfpick.sources.scratch import lasting_scratch, materialize_if_large
 from shelfpick.streaming.batches import append_once, once_per_key, quarantine, read_appended, start_stream
 from shelfpick.streaming.topics import publish, request_messages
 
@@ -160,7 +159,7 @@ def serve_from_registry(
     def selector_of(entry: Row) -> Selector:
         with lasting_scratch():
             model = registry.load(entry)
-            users, books = (as_lookup(side, "vectors") for side in (model.users, model.books))
+            users, books = (materialize_if_large(side, "vectors") for side in (model.users, model.books))
             return Selector(replace(model, users=users, books=books), n)
 
     def loadable_models() -> list[Row]:

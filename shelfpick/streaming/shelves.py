@@ -64,7 +64,7 @@ def number_arriving_users(
 ) -> StreamingQuery:
     """Give each user the next free number when they first appear, going on from the map at `id_map_path`."""
     table = growing_id_map(spark, table_path)
-    if table.read().isEmpty():
+    if not table.last_change:
         table.upsert(read_id_map(spark, id_map_path), "start")
 
     def append(events: DataFrame, batch: str) -> None:

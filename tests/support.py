@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,15 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def mostly_exhaustive(cases, by_default):
+    """Test parameters, of which all but those named `by_default` are marked as exhaustive."""
+    assert set(by_default) <= set(cases)
+    return [
+        pytest.param(value, id=name, marks=() if name in by_default else pytest.mark.exhaustive)
+        for name, value in cases.items()
+    ]
+
+
 def add_file(folder, rows, schema):
     """Add the rows to a folder as one new Parquet file."""
     struct = StructType.fromDDL(schema)

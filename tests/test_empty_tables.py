@@ -5,7 +5,9 @@ import pytest
 from shelfpick.plans.catalogue import PLANS
 from shelfpick.sources.tables import SCHEMAS
 from tests.awkward_data import write_awkward_data
+from tests.support import mostly_exhaustive
 
+MAIN_PLANS = ["user_id_map_build", "model_train", "model_rmse", "candidates_batch", "candidates_serve_stream"]
 SUMMARY_ROWS = {"model_rmse": 1, "model_tune": 16}
 
 
@@ -14,6 +16,6 @@ def empty_dir(session, tmp_path_factory):
     return write_awkward_data(tmp_path_factory.mktemp("empty"), emptied=[*SCHEMAS, "user_factors", "book_factors"])
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_all_tables_empty(spark, empty_dir, name):
-    assert len(PLANS[name](spark, empty_dir).collect()) == SUMMARY_ROWS.get(name, 0)
+@pytest.mark.parametrize("plan", mostly_exhaustive(PLANS, MAIN_PLANS))
+def test_all_tables_empty(spark, empty_dir, plan):
+    assert len(plan(spark, empty_dir).collect()) == SUMMARY_ROWS.get(plan.__name__, 0)

@@ -12,7 +12,7 @@ from shelfpick.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, mostly_exhaustive, settings
 
 STATEMENTS = {
     preparation.first_seen_user_ids: preparation_sql.FIRST_SEEN_USER_IDS,
@@ -61,6 +61,8 @@ STATEMENTS = {
     streams.topic_mirror: streams_sql.MIRRORED_RECORDS,
 }
 
+ONE_PER_HUGE_PATH = ["error_by_activity", "similar_books", "book_audience", "candidates_serve_stream"]
+
 each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 
 
@@ -76,6 +78,6 @@ def test_on_awkward_data(spark, awkward_dir, plan):
         assert_matches_sql(plan(spark, awkward_dir), STATEMENTS[plan], awkward_dir)
 
 
-@each_plan
+@pytest.mark.parametrize("plan", mostly_exhaustive({plan.__name__: plan for plan in STATEMENTS}, ONE_PER_HUGE_PATH))
 def test_on_the_paths_for_huge_data(spark, as_if_huge, awkward_dir, plan):
     assert_matches_sql(plan(spark, awkward_dir), STATEMENTS[plan], awkward_dir)

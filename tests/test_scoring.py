@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from shelfpick.functions.arrays import best_columns, from_matrix
 from shelfpick.functions.cells import Cells, compact_groups, nearest_centre, unit_length
-from shelfpick.functions.scoring import StripedTargets, Targets, TopK
+from shelfpick.functions.scoring import ClusteredTargets, StripedTargets, Targets, TopK
 
 seeds = st.integers(0, 2**32)
 
@@ -83,3 +83,13 @@ def test_no_cell_that_reaches_the_floor_is_skipped(seed, rank, cosine):
     visited = Cells(centres, radii, np.bincount(homes, minlength=len(centres)), cosine).may_reach(queries, floors)
     assert visited[:, homes][scores >= floors[:, None]].all()
     assert not visited.all()
+
+
+def test_copies_do_not_use_up_the_leaves_of_an_approximate_search():
+    vectors = np.random.default_rng(0).normal(size=(6000, 4))
+    vectors[::3] = vectors[0]
+    table, top, queries = as_table(np.arange(6000), vectors), TopK(4, 10, cosine=True), from_matrix(vectors[:600])
+    clustered = ClusteredTargets(table, top, from_matrix(vectors[-200:]), recall=0.95)
+    found, exact = as_lists(clustered.best(queries)), as_lists(Targets(table, top).best(queries))
+    assert found[0] == exact[0] == list(range(0, 30, 3))
+    assert 0.9 < np.mean([np.isin(some, best) for some, best in zip(found, exact)]) < 1

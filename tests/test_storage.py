@@ -78,13 +78,14 @@ def test_keyed_table_counts_each_upsert_once_and_stays_compact(spark, at):
 
 
 def test_applying_an_export_again_or_failing_to_changes_nothing(spark, awkward_dir, at):
-    paths = table_path(awkward_dir, "interaction_lines"), at("state"), at("changes"), at("quarantine")
+    paths = table_path(awkward_dir, "interaction_lines"), at("state"), at("quarantine")
     from_log = rows_of(build_shelf_state(spark, table_path(awkward_dir, "interactions"), at("state")))
     apply_export(spark, *paths)
     once = rows_of(shelf_state(spark, at("state")).read())
-    changes = apply_export(spark, *paths)
+    again = apply_export(spark, *paths)
+    assert set(rows_of(again, "outcome")) == {("kept",), ("updated",)}
     with pytest.raises(PySparkException):
-        shelf_state(spark, at("state")).upsert(failing(changes.withColumn("rating", F.lit(9.0))))
+        shelf_state(spark, at("state")).upsert(failing(again.withColumn("rating", F.lit(9.0))))
     assert rows_of(shelf_state(spark, at("state")).read()) == once != from_log
 
 

@@ -16,7 +16,7 @@ from shelfpick.sources.models import load_released_id_map
 from shelfpick.sources.tables import MODEL_LIST, MODEL_VECTORS, REQUEST_MESSAGES, SCHEMAS, SHELF_EVENTS, TOPIC_RECORDS
 from shelfpick.sources.versions import current_version
 from shelfpick.streaming import connectors, monitors, serving, shelves
-from shelfpick.streaming.batches import await_all, read_appended, start_stream
+from shelfpick.streaming.batches import await_all, once_per_key, read_appended, start_stream
 from shelfpick.streaming.retraining import retrain_and_serve, retrain_on_log
 from shelfpick.streaming.topics import KafkaAddress, follow_folder, from_kafka_rows, to_kafka_rows
 from tests.awkward_data import BROKEN_MESSAGES
@@ -186,6 +186,12 @@ def test_a_newcomer_is_known_after_retraining(spark, awkward_dir, at):
     await_all(retrain_on_log(spark, at("log"), at("releases"), at("work/trainer"), quick, DRAIN))
     assert current_version(spark, at("releases")) == 2
 
+    for number in (1, 2):
+        add_file(at("log"), [(number, "newcomer", number, True, 4.0, None)], SHELF_EVENTS)
+    file_by_file = Pace(drain=True, max_files=1)
+    await_all(retrain_on_log(spark, at("log"), at("releases"), at("work/trainer"), quick, file_by_file))
+    assert current_version(spark, at("releases")) == 3
+
 
 def test_replay_with_retraining_answers_every_request_once(spark, awkward_dir):
     answers = streams.stream_retrain_and_serve(spark, awkward_dir).collect()
@@ -195,6 +201,15 @@ def test_replay_with_retraining_answers_every_request_once(spark, awkward_dir):
     assert all(row.book_ids == expected[row.message_id] for row in answers if row.release == 1)
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, at):
+    add_file(at("source"), [(number % 3 and number,) for number in range(3000)], "key int")
+    stream, kept = once_per_key(follow_folder(spark, at("source"), "key int", DRAIN), "key"), []
+    query = start_stream(stream, at("work"), DRAIN, lambda rows, batch: kept.extend(rows.collect()), stateful=True)
+    await_all(query)
+    assert len(kept) == len(set(kept)) == 2001
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_one_failing_stream_stops_its_companion(spark, at):
     add_lines(at("lines"), ["a"])
     lines = follow_folder(spark, at("lines"), "value string", BRISK, "text")
