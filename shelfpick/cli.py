@@ -121,10 +121,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job = flags["job"]
     arguments = {parameter.name: _argument(parameter, flags) for parameter in _parameters(job)}
     result = job(spark or build_session(f"shelfpick {job.__name__}"), **arguments)
-    if isinstance(result, StreamingQuery):
-        await_all(result)
-    elif isinstance(result, tuple):
-        await_all(*result)
-    elif job in _REPORTS:
+    results = result if isinstance(result, tuple) else (result,)
+    await_all(*(started for started in results if isinstance(started, StreamingQuery)))
+    if job in _REPORTS:
         for row in _REPORTS[job](result).selectExpr("to_json(struct(*))").toLocalIterator():
             print(row[0])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpick.operators.numbering import next_number, number_new_users, number_users, with_old_ids
 from shelfpick.sources.exports import USER_LINE, read_lines, usable_lines
 from shelfpick.sources.id_maps import read_id_map, replace_id_map
-from shelfpick.sources.models import FactorModel, load_model, save_model
+from shelfpick.sources.models import FactorModel, load_model, load_release, save_model
 from shelfpick.sources.scratch import cleans_scratch
 from shelfpick.sources.tables import read_log
 
@@ -33,7 +33,7 @@ def extend_id_map(spark: SparkSession, export_path: str, id_map_path: str, quara
 @cleans_scratch
 def rekey_model(
     spark: SparkSession, log_path: str, id_map_path: str, model_path: str, release_path: str
-) -> FactorModel:
+) -> tuple[FactorModel, DataFrame]:
     """Rebuild the id map from the log and move the model's user vectors to the new numbers.
 
     Map and model are published as one release, because either would be wrong without the other.
@@ -43,4 +43,4 @@ def rekey_model(
     carried = moves.join(model.users.withColumnRenamed("id", "old_id"), "old_id")
     rekeyed = replace(model, users=carried.selectExpr("hdfs_user_id AS id", "features"))
     save_model(rekeyed, release_path, replace=True, id_map=new_map)
-    return load_model(spark, release_path)
+    return load_release(spark, release_path)

@@ -49,6 +49,22 @@ def _with_fold_ids(ratings: DataFrame) -> DataFrame:
     return ratings.withColumns({key: F.struct("fold", F.col(key).alias("id")) for key in ("hdfs_user_id", "book_id")})
 
 
+def _try_settings(training: TrainingSet, held_out: DataFrame, grid: TuningGrid, settings: FitSettings) -> list[Trial]:
+    """One fit, scored under each cold-start policy."""
+    folds = (
+        with_errors(held_out, training.fit(settings))
+        .groupBy("fold")
+        .agg(rmse(), F.bool_or(F.isnull("error")).alias("any_cold"))
+        .where(is_finite(F.col("rmse")))
+        .collect()
+    )
+    trials = []
+    for policy in grid.cold_starts:
+        defined = {row.fold: row.rmse for row in folds if policy == "drop" or not row.any_cold}
+        trials.append(Trial(replace(settings, cold_start=policy), tuple(map(defined.get, range(grid.n_folds)))))
+    return trials
+
+
 def cross_validate(dealt: DataFrame, grid: TuningGrid) -> list[Trial]:
     """A trial for every combination of the grid, on ratings that were dealt into folds.
 
@@ -56,24 +72,8 @@ def cross_validate(dealt: DataFrame, grid: TuningGrid) -> list[Trial]:
     without an RMSE under `nan`.
     """
     fits = [FitSettings(*shape, seed=grid.seed) for shape in product(grid.ranks, grid.max_iters, grid.reg_params)]
+    at_once = min(len(fits), grid.parallelism)
     other_folds = F.expr(f"explode(array_remove(sequence(0, {grid.n_folds - 1}), fold))")
-    training = TrainingSet(
-        as_triples(_with_fold_ids(dealt.withColumn("fold", other_folds))), min(len(fits), grid.parallelism)
-    )
-
-    def measure(settings: FitSettings) -> list[Trial]:
-        folds = (
-            with_errors(_with_fold_ids(dealt), training.fit(settings))
-            .groupBy("fold")
-            .agg(rmse(), F.bool_or(F.isnull("error")).alias("any_cold"))
-            .where(is_finite(F.col("rmse")))
-            .collect()
-        )
-        trials = []
-        for policy in grid.cold_starts:
-            defined = {row.fold: row.rmse for row in folds if policy == "drop" or not row.any_cold}
-            trials.append(Trial(replace(settings, cold_start=policy), tuple(map(defined.get, range(grid.n_folds)))))
-        return trials
-
-    measurements = (partial(measure, settings) for settings in fits)
-    return list(chain(*concurrently(dealt.sparkSession, *measurements, at_once=grid.parallelism)))
+    with TrainingSet(as_triples(_with_fold_ids(dealt.withColumn("fold", other_folds))), at_once) as training:
+        attempts = (partial(_try_settings, training, _with_fold_ids(dealt), grid, settings) for settings in fits)
+        return list(chain(*concurrently(dealt.sparkSession, *attempts, at_once=at_once)))

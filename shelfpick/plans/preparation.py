@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfpick.jobs import id_maps, loading, shelf_state
 from shelfpick.operators import components, numbering, ratings
 from shelfpick.plans.workspace import Workspace
-from shelfpick.sources.models import load_released_id_map
 
 
 def user_id_map_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +27,10 @@ def user_id_map_extend(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_factors_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user of the log with their old and rebuilt number and the vector that was carried over."""
     run = Workspace(spark, data_dir)
-    model = id_maps.rekey_model(spark, run.path("interactions"), run.path("user_ids"), data_dir, run.out("release"))
+    inputs = run.path("interactions"), run.path("user_ids"), data_dir
+    model, id_map = id_maps.rekey_model(spark, *inputs, run.out("release"))
     return (
-        numbering.with_old_ids(load_released_id_map(spark, run.out("release")), run.id_map)
+        numbering.with_old_ids(id_map, run.id_map)
         .join(model.user_vectors("features"), "hdfs_user_id", "left")
         .selectExpr("user_id", "old_id", "hdfs_user_id AS new_id", "features")
     )

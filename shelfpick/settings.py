@@ -49,11 +49,13 @@ class TuningGrid:
     cold_starts: tuple[str, ...] = COLD_START_POLICIES
     n_folds: int = 3
     seed: int = SEED
-    parallelism: int = 8
+    parallelism: int = 4
 
     def __post_init__(self) -> None:
         if self.n_folds < 2 or not (self.ranks and self.max_iters and self.reg_params and self.cold_starts):
             raise ValueError("tuning needs at least two folds and one value of every setting")
+        if self.parallelism < 1:
+            raise ValueError("parallelism must be positive")
         for policy in self.cold_starts:
             FitSettings(min(self.ranks), min(self.max_iters), min(self.reg_params), policy)
 

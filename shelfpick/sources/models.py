@@ -111,6 +111,7 @@ def load_model(spark: SparkSession, path: str, extra_columns: tuple[str, ...] =
     return FactorModel(users, books, len(example["features"]) if example else FitSettings.rank)
 
 
-def load_released_id_map(spark: SparkSession, path: str) -> DataFrame:
-    """The id map that was saved together with the current model under `path`."""
-    return read_id_map(spark, f"{current_path(spark, path)}/{_ID_MAP}")
+def load_release(spark: SparkSession, path: str) -> tuple[FactorModel, DataFrame]:
+    """The current model under `path` and the id map that was saved with it, even if a newer pair is just arriving."""
+    folder = current_path(spark, path)
+    return load_model(spark, folder), read_id_map(spark, f"{folder}/{_ID_MAP}")

@@ -20,7 +20,7 @@ from shelfpick.operators.ratings import is_complete, ratings_of, with_user_numbe
 from shelfpick.operators.training import fit_ratings
 from shelfpick.settings import LIST_LENGTH, FitSettings, Pace
 from shelfpick.sources.id_maps import read_id_map
-from shelfpick.sources.models import load_model, load_released_id_map, save_model
+from shelfpick.sources.models import load_model, load_release, save_model
 from shelfpick.sources.scratch import lasting_scratch
 from shelfpick.sources.tables import SHELF_EVENTS
 from shelfpick.sources.versions import current_version, version_path
@@ -47,12 +47,11 @@ def retrain_on_log(
 
     def retrain(events: DataFrame, batch: str) -> None:
         quarantine(events.where(~is_complete()), work_path, batch)
-        previous = load_model(spark, releases_path)
+        previous, id_map = load_release(spark, releases_path)
         if previous.details.get("batch") == batch or ratings_of(events).isEmpty():
             return
         append_once(ratings_of(events), f"{work_path}/ratings", batch)
         ratings = read_appended(spark, f"{work_path}/ratings", SHELF_EVENTS)
-        id_map = load_released_id_map(spark, releases_path)
         id_map = id_map.unionByName(number_new_users(ratings, id_map, next_number(id_map)))
         model = fit_ratings(with_user_numbers(ratings, id_map).distinct(), settings)
         save_model(replace(model, details=model.details | {"batch": batch}), releases_path, replace=True, id_map=id_map)

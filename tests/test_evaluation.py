@@ -11,16 +11,17 @@ import pytest
 
 from shelfpick.jobs.evaluation import evaluate_last_days
 from shelfpick.jobs.training import tune_model
-from shelfpick.operators.tuning import Trial, best_trial, deal_into_folds
+from shelfpick.operators.tuning import Trial, best_trial, cross_validate, deal_into_folds
 from shelfpick.plans import models, preparation_sql
 from shelfpick.plans.shared_sql import ERRORS, RATINGS
 from shelfpick.plans.workspace import Workspace
+from shelfpick.session import RATINGS_PER_TASK, small_frame
 from shelfpick.settings import FitSettings, TuningGrid
 from shelfpick.sources.models import load_model, save_model
 from shelfpick.sources.tables import table_path
 from shelfpick.sources.versions import read_current
 from tests import brute_force
-from tests.support import make_model, rows_of, sql_rows
+from tests.support import make_model, rows_of, settings, sql_rows
 
 
 def rmse_of(rows):
@@ -53,6 +54,18 @@ def test_tuning_agrees_with_brute_force_and_replaces_the_model(spark, larger_sam
     assert saved.books.count() == len({book for _, book, _ in ratings})
 
 
+@pytest.mark.parametrize("ratings_per_task", [10, 10**6], ids=["joins", "spark_ml"])
+def test_folds_that_share_a_fit_learn_nothing_from_each_other(spark, ratings_per_task):
+    stars = [1.0, 2.0, 6.0]
+    rows = [(user, book, stars[fold], fold) for user, book, fold in product(range(8), range(8), range(3))]
+    dealt = small_frame(spark, rows, "hdfs_user_id bigint, book_id bigint, rating double, fold int")
+    grid = TuningGrid(ranks=(1, 2), max_iters=(2,), reg_params=(1e-4,))
+    with settings(spark, {RATINGS_PER_TASK.key: ratings_per_task}):
+        trials = cross_validate(dealt, grid)
+    # Each fold is predicted as the mean of the other two. Nothing is cold, so both policies have an RMSE.
+    assert [trial.fold_rmse for trial in trials] == [pytest.approx((3, 1.5, 4.5), abs=0.05)] * 4
+
+
 def test_a_trial_without_a_mean_never_wins():
     undefined = Trial(FitSettings(cold_start="nan"), (0.1, None, 0.1))
     poor = Trial(FitSettings(), (9.0, 9.0, 9.0))

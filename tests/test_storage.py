@@ -14,7 +14,7 @@ from shelfpick.jobs.shelf_state import apply_export, build_shelf_state, shelf_st
 from shelfpick.session import concurrently, small_frame
 from shelfpick.sources import files
 from shelfpick.sources.keyed_table import KeyedTable
-from shelfpick.sources.models import load_model, load_released_id_map, save_model
+from shelfpick.sources.models import load_model, load_release, save_model
 from shelfpick.sources.scratch import lasting_scratch, materialize, scratch_path, scratch_scope
 from shelfpick.sources.tables import ID_MAP, table_path
 from shelfpick.sources.versions import read_current, replace_table
@@ -63,8 +63,8 @@ def test_map_and_vectors_take_effect_together(spark, at):
     save_model(make_model(spark, {1: [1.0]}, {5: [2.0]}), at("release"), replace=True, id_map=id_map)
     with pytest.raises(PySparkException):
         save_model(make_model(spark, {2: [1.0]}, {5: [2.0]}), at("release"), replace=True, id_map=failing(id_map))
-    assert rows_of(load_model(spark, at("release")).users) == [(1, [1.0])]
-    assert rows_of(load_released_id_map(spark, at("release"))) == [("a", 1)]
+    model, released_map = load_release(spark, at("release"))
+    assert (rows_of(model.users), rows_of(released_map)) == ([(1, [1.0])], [("a", 1)])
 
 
 def test_keyed_table_counts_each_upsert_once_and_stays_compact(spark, at):

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from shelfpick.functions.vectors import by_dimension
 from shelfpick.plans import streams, streams_sql
 from shelfpick.settings import FitSettings, Pace
-from shelfpick.sources.models import load_released_id_map
+from shelfpick.sources.models import load_release
 from shelfpick.sources.tables import MODEL_LIST, MODEL_VECTORS, REQUEST_MESSAGES, SCHEMAS, SHELF_EVENTS, TOPIC_RECORDS
 from shelfpick.sources.versions import current_version
 from shelfpick.streaming import connectors, monitors, serving, shelves
@@ -179,7 +179,7 @@ def test_a_newcomer_is_known_after_retraining(spark, awkward_dir, at):
         stream.processAllAvailable()
     answers = rows_of(serving.read_answers(spark, at("out")), "message_id", "model_id", "route", "book_ids")
     assert answers == [(0, 1, "no_signal", []), (1, 2, "known", [77])]
-    assert dict(load_released_id_map(spark, at("releases")).collect()) == old_map | {"newcomer": newcomer}
+    assert dict(load_release(spark, at("releases"))[1].collect()) == old_map | {"newcomer": newcomer}
 
     trainer.stop()
     forget_last_commit(at("work/trainer"))

@@ -66,8 +66,8 @@ def test_implicit_model_is_settled(spark, each_dir):
 def test_owners_too_heavy_for_one_task_are_fitted_without_spark_ml(spark, awkward_dir, monkeypatch, confidence):
     ratings = sql_rows(SHELVED, awkward_dir) if confidence else brute_force.log_ratings(awkward_dir)
     monkeypatch.delattr(fitting, "ALS")
-    with settings(spark, {RATINGS_PER_TASK.key: 60}):
-        prepared = fitting.TrainingSet(fitting.as_triples(small_frame(spark, ratings, RATINGS)))
+    triples = fitting.as_triples(small_frame(spark, ratings, RATINGS))
+    with settings(spark, {RATINGS_PER_TASK.key: 60}), fitting.TrainingSet(triples) as prepared:
         model = prepared.fit(FitSettings(), confidence)
     brute_force.assert_settled(ratings, *model_vectors(model), confidence=confidence)
 
