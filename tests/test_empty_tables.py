@@ -5,7 +5,8 @@ import pytest
 from shelfpick.plans.catalogue import PLANS
 from shelfpick.sources.tables import SCHEMAS
 from tests.awkward_data import write_awkward_data
-from tests.support import mostly_exhaustive
+from tests.support import assert_matches_sql, mostly_exhaustive
+from tests.test_plans_match_sql import STATEMENTS
 
 MAIN_PLANS = ["user_id_map_build", "model_train", "model_rmse", "candidates_batch", "candidates_serve_stream"]
 SUMMARY_ROWS = {"model_rmse": 1, "model_tune": 16}
@@ -19,3 +20,13 @@ def empty_dir(session, tmp_path_factory):
 @pytest.mark.parametrize("plan", mostly_exhaustive(PLANS, MAIN_PLANS))
 def test_all_tables_empty(spark, empty_dir, plan):
     assert len(plan(spark, empty_dir).collect()) == SUMMARY_ROWS.get(plan.__name__, 0)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("emptied", ["user_factors", "book_factors"])
+def test_a_model_with_only_one_side(spark, at, emptied):
+    data_dir = write_awkward_data(at("data"), [emptied])
+    for name in ("candidates_batch", "all_user_candidates", "book_audience", "similar_user_candidates"):
+        assert_matches_sql(PLANS[name](spark, data_dir), STATEMENTS[PLANS[name]], data_dir)
+    assert PLANS["candidate_ranking"](spark, data_dir).isEmpty() == (emptied == "book_factors")
+    assert PLANS["approx_candidates"](spark, data_dir).where("n_candidates > 0").isEmpty()

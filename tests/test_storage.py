@@ -67,7 +67,8 @@ def test_map_and_vectors_take_effect_together(spark, at):
     assert (rows_of(model.users), rows_of(released_map)) == ([(1, [1.0])], [("a", 1)])
 
 
-def test_keyed_table_counts_each_upsert_once_and_stays_compact(spark, at):
+def test_keyed_table_counts_each_upsert_once_and_stays_compact(spark, at, monkeypatch):
+    monkeypatch.setattr("shelfpick.sources.keyed_table._FAN_IN", 2)
     for number in range(1, 11):
         rows = small_frame(spark, [(number % 2, number)], "key int, n bigint")
         for _ in range(2):

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
@@ -81,6 +82,13 @@ def test_same_seed_gives_same_model_whatever_the_ids(spark):
         brute_force.assert_same_vectors(side, again)
 
 
+@pytest.mark.parametrize("outlier", [1e4, 1.5e7, 1e30])
+def test_an_absurd_rating_does_not_stop_the_fit(spark, outlier):
+    ratings = small_frame(spark, [(1, 1, outlier), (1, 2, 4.0), (2, 2, 3.0), (3, 1, 5.0)], RATINGS)
+    model = fitting.fit_ratings(ratings, FitSettings(max_iter=2, reg_param=0.01))
+    assert all(np.isfinite(list(side.values())).all() for side in model_vectors(model))
+
+
 def test_training_leaves_an_existing_model_folder_alone(spark, at, tmp_path):
     add_lines(at("model"), ["precious"], "file.txt")
     with pytest.raises(FileExistsError):
