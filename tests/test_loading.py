@@ -1,10 +1,12 @@
-"""Reading exports and messages, and splitting ratings. The broken lines and messages are made up for the tests."""
+"""Reading exports and messages; splitting and sizing ratings. Broken lines and messages are made up for the tests."""
 
 import json
 import math
 from collections import Counter
 from datetime import datetime
 
+import pytest
+
 from shelfpick.jobs.loading import decode_request_archive, load_export, split_ratings
 from shelfpick.operators.ratings import label_splits
 from shelfpick.plans import preparation
@@ -108,3 +110,15 @@ def test_labels_do_not_depend_on_layout_or_other_rows(spark, sample_dir):
     log = read_table(spark, sample_dir, "interactions")
     some = set(label_splits(log.where("rating > 3").repartition(5)).collect())
     assert some and some < set(label_splits(log).collect())
+
+
+def test_estimated_growth_is_within_five_percent(spark, larger_sample_dir):
+    statement = f"""
+    WITH {RATINGS}, dated AS (SELECT *, date_trunc('month', updated_at)::DATE AS month FROM ratings)
+    SELECT month_start, count(*), count(DISTINCT user_id), count(DISTINCT book_id), count(DISTINCT (user_id, book_id))
+    FROM (SELECT DISTINCT month AS month_start FROM dated) JOIN dated ON month <= month_start
+    GROUP BY month_start ORDER BY month_start
+    """
+    estimates = rows_of(preparation.approx_matrix_size(spark, larger_sample_dir))
+    for estimate, exact in zip(estimates, sql_rows(statement, larger_sample_dir), strict=True):
+        assert estimate[:2] == exact[:2] and estimate[2:] == pytest.approx(exact[2:], rel=0.05)

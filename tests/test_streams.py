@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfpick.functions.vectors import by_dimension
 from shelfpick.plans import streams, streams_sql
+from shelfpick.plans.shared_sql import COMPLETE_EVENTS
 from shelfpick.settings import FitSettings, Pace
 from shelfpick.sources.models import load_release
 from shelfpick.sources.tables import MODEL_LIST, MODEL_VECTORS, REQUEST_MESSAGES, SCHEMAS, SHELF_EVENTS, TOPIC_RECORDS
@@ -94,6 +95,8 @@ def test_window_errors(spark, awkward_dir, at, replay):
 def test_current_ratings(spark, awkward_dir, at, replay):
     replay("interactions", shelves.keep_current_ratings, at("out"))
     assert_matches_sql(shelves.read_current_ratings(spark, at("out")), streams_sql.CURRENT_RATINGS, awkward_dir)
+    unusable = f"WITH {COMPLETE_EVENTS} SELECT interaction_id FROM (FROM interactions EXCEPT ALL FROM complete)"
+    assert_matches_sql(read_appended(spark, at("work/quarantine"), "interaction_id bigint"), unusable, awkward_dir)
 
 
 def test_foldin_vectors(spark, awkward_dir, at, replay):
@@ -106,6 +109,8 @@ def test_draining_a_topic(spark, awkward_dir, at, replay):
     replay("topic_records", connectors.drain_topic, at("out"))
     lines = read_appended(spark, at("out"), "raw_line string", "text")
     assert_matches_sql(lines, streams_sql.DRAINED_LINES, awkward_dir)
+    on_topic = sql_rows("SELECT DISTINCT record_id FROM topic_records WHERE topic = 'connect-test'", awkward_dir)
+    assert read_appended(spark, at("work/quarantine"), TOPIC_RECORDS).count() == len(on_topic) - lines.count() > 0
 
 
 def test_numbers_are_neither_changed_nor_skipped_by_a_crash(spark, at):
