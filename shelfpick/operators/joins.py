@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import epoch_micros
-from shelfpick.session import fits_broadcast, is_small, small_frame, task_count
+from shelfpick.session import fits_broadcast, is_small, literal_frame, task_count
 from shelfpick.sources.scratch import materialize_if_large
 
 CHUNK_SIZE = 4096
@@ -57,7 +57,7 @@ def lookup_join(
         lookup = with_keys_of(lookup, like, *keys)
     if not hot:
         return facts.join(lookup, keys, how)
-    parts = F.broadcast(small_frame(spark, hot, "_key bigint, _parts int"))
+    parts = F.broadcast(literal_frame(spark, hot, "_key bigint, _parts int"))
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
         counted = rows.withColumn("_key", key_hash).join(parts, "_key", "left").fillna({"_parts": 1})

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.session import small_frame
+from shelfpick.session import literal_frame
 from shelfpick.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps a row's position in this many low bits and its partition above them.
@@ -26,7 +26,8 @@ def number_rows(rows: DataFrame, order: list[Column | str], name: str, start: in
     sizes = dict(sorted(placed.groupBy("_range").count().collect()))
     firsts = accumulate(sizes.values(), initial=start)
     shifts = [(index, first - (index << POSITION_BITS)) for index, first in zip(sizes, firsts)]
-    shifted = placed.join(F.broadcast(small_frame(rows.sparkSession, shifts, "_range bigint, _shift bigint")), "_range")
+    shifts = literal_frame(rows.sparkSession, shifts, "_range bigint, _shift bigint")
+    shifted = placed.join(F.broadcast(shifts), "_range")
     return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 

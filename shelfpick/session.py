@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -103,6 +105,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Like `small_frame` for strings and integers, as one constant in the plan."""
+    names = StructType.fromDDL(schema).names
+    records = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
     """Run independent Spark actions side by side and return their results. All have ended when this returns."""
     inheriting = inheritable_thread_target(spark)
