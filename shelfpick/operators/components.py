@@ -19,6 +19,17 @@ from shelfpick.sources.scratch import materialize, materialize_if_large
 _BATCHES_AT_ONCE = 100
 
 
+def join_leaders(leader: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Update each node's lowest connected node for further links, which are the columns of `ends`."""
+    ends = leader[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(leader, further := leader[leader]):
+            leader = further
+        ends = leader[ends]
+    return leader
+
+
 def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Take a bounded number of links at a time and point each node at the lowest-ticket node they connect it to."""
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
@@ -27,12 +38,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
         tickets = scramble(nodes, seed).view(np.int64)
         order = np.argsort(tickets)
         nodes, tickets, ends = nodes[order], tickets[order], np.argsort(order)[ends.reshape(2, -1)]
-        leader = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(leader, further := leader[leader]):
-                leader = further
-            ends = leader[ends]
+        leader = join_leaders(np.arange(len(nodes)), ends)
         yield pa.record_batch({"node": nodes, "leader": nodes[leader], "ticket": tickets[leader]})
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import epoch_micros
-from shelfpick.session import fits_broadcast, is_small, literal_frame, task_count
+from shelfpick.session import fits_broadcast, input_bytes, is_small, literal_frame, task_count
 from shelfpick.sources.scratch import materialize_if_large
 
 CHUNK_SIZE = 4096
 
 _SAMPLE_STRIDE = 100
+# Narrowing a lookup takes two more passes over the facts, which pays from this many lookup bytes per fact.
+_NARROWING_BYTES = 1000
 
 
 def _key_hash(lookup: DataFrame, keys: Sequence[str]) -> Column:
@@ -53,7 +55,7 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
     like, key_hash = facts if like is None else like, _key_hash(lookup, keys)
     n_facts, hot = _sample_keys(like, key_hash)
-    if fits_broadcast(spark, n_facts, 0):
+    if fits_broadcast(spark, n_facts, 0) and n_facts * _NARROWING_BYTES < input_bytes(lookup):
         lookup = with_keys_of(lookup, like, *keys)
     if not hot:
         return facts.join(lookup, keys, how)
@@ -68,15 +70,18 @@ def lookup_join(
     return salted.join(with_salt(lookup, "explode(sequence(0, _parts - 1))"), [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(table: DataFrame, width: int) -> DataFrame:
+    """Count a table whose rows are an id and `width` numbers, and mark it for broadcast if they fit the limit."""
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, table.count(), width) else table
+
+
 def with_keys_of(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """Narrow a large table to the keys that occur in `rows`, give or take a key with the same 64-bit hash.
 
     If those are counted to be few, the table is not shuffled.
     """
     key_hash = _key_hash(table, keys)
-    wanted = rows.select(key_hash.alias("_wanted")).distinct()
-    if fits_broadcast(rows.sparkSession, wanted.count(), 0):
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_few(rows.select(key_hash.alias("_wanted")).distinct(), 0)
     return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
 

@@ -71,7 +71,7 @@ def _size_setting(spark: SparkSession, key: str) -> int:
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
     """The size of all that a DataFrame is made from, without running it; huge if Spark does not know it.
 
     Spark's own estimate of a join is the product of its inputs, which makes two small tables look large.
@@ -82,14 +82,14 @@ def _input_bytes(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether all that a DataFrame is made from is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _input_bytes(frame) <= _size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return input_bytes(frame) <= _size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a table over the cores before costly per-row work, unless it is large enough to have a split for each."""
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_splits = _input_bytes(scan) / _size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    n_splits = input_bytes(scan) / _size_setting(spark, "spark.sql.files.maxPartitionBytes")
     return scan if n_splits >= cores else scan.repartition(cores)
 
 
