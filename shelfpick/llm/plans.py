@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfpick.llm.bpe import encode_documents, tokenizer_file
 from shelfpick.llm.chat import format_conversations, formatted_text, join_parts, parse_turns, text_under_loss
+from shelfpick.llm.embedding_dedup import embedding_duplicates
 from shelfpick.llm.exact_dedup import exact_duplicates
 from shelfpick.llm.mixing import Mix, mix_sources, weights_in_rotation
+from shelfpick.llm.near_dedup import near_duplicates
 from shelfpick.llm.quality import QualityModel, fit_quality_model
+from shelfpick.llm.suffix_dedup import remove_repeated_strings
 from shelfpick.llm.token_files import read_token_files, write_token_files
 from shelfpick.llm.url_filter import RULES, judge_urls
 from shelfpick.session import literal_frame
@@ -79,6 +82,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group of texts that share three quarters of their five-word shingles."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"), min_percent=75, shingle_words=5)
+
+
 def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files, and read back each one's place, length and checksum."""
     path = scratch_path(spark, "tokens")
@@ -92,6 +100,22 @@ def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.selectExpr("doc.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
+def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what remains."""
+    return remove_repeated_strings(read_corpus_table(spark, data_dir, "documents"), min_bytes=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(removed) AS bigint) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def embedding_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector with its number of links at a cosine of 0.95, and its group."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under `URL_RULES`; a page that no rule fits is allowed."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), literal_frame(spark, URL_RULES, RULES))
