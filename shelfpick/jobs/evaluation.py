@@ -69,8 +69,9 @@ def evaluate_last_days(
     ratings = materialize(ratings_of(read_log(spark, log_path)).where("updated_at IS NOT NULL").distinct(), "ratings")
     latest = time_literal(ratings.select(F.max("updated_at")).first()[0])
     is_recent = F.col("updated_at") > latest - timedelta(days=test_days)
-    # This model is never saved, so the text ids can serve as its user ids.
-    ratings = ratings.withColumnRenamed("user_id", "hdfs_user_id")
+    # This model is never saved, so a user's first position in the log can serve as their number.
+    numbers = ratings.groupBy("user_id").agg(F.min("interaction_id").alias("hdfs_user_id"))
+    ratings = materialize(with_user_numbers(ratings, materialize(numbers, "numbers")), "numbered")
     test = predict(ratings.where(is_recent), fit_ratings(ratings.where(~is_recent), settings), cold_start="nan")
     rows = test.selectExpr("interaction_id", "rating", "cold_user OR cold_book AS is_cold", "prediction")
     rows = replace_table(rows, predictions_path)

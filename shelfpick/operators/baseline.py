@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpick.functions.least_squares import Offsets
 from shelfpick.operators.alternating import CHECKPOINT_INTERVAL
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.rating_matrix import RatingMatrix
 from shelfpick.sources.scratch import materialize
 
 
-def _best_offsets(matrix: RatingMatrix, side: str, partners: DataFrame, damping: float) -> DataFrame:
-    return (
-        matrix.with_partners(side, partners.select("id", "bias"), width=1)
-        .groupBy("id")
-        .agg(F.sum("n").alias("n_ratings"), (F.expr("sum(total - n * partner)") / (F.sum("n") + damping)).alias("bias"))
-    )
-
-
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> DataFrame:
     """Fit book and user offsets in turn to rating events, each shrunk as if it had `damping` more average ratings."""
     mean = F.lit(ratings.select(F.avg("rating")).first()[0]).cast("double")
@@ -27,16 +20,16 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     deviations = lookup_join(ratings, names, "user_id").select(
         "user", F.col("book_id").alias("book"), (F.col("rating") - mean).alias("rating")
     )
-    users = names.selectExpr("user AS id", "0D AS bias")
     with RatingMatrix(deviations) as matrix:
+        users = matrix.owners("user").withColumn("features", F.array(F.lit(0.0)))
         for iteration in range(1, iterations + 1):
-            books = _best_offsets(matrix, "book", users, damping)
+            books = matrix.solve("book", users, Offsets(damping))
             if iteration == iterations or iteration % CHECKPOINT_INTERVAL == 0:
                 books = materialize(books, "offsets")
-            users = _best_offsets(matrix, "user", books, damping)
+            users = matrix.solve("user", books, Offsets(damping))
         users = materialize(users.join(names.toDF("name", "id"), "id"), "offsets")
     return (
-        users.selectExpr("'user' AS side", "name AS id", "n_ratings", "bias")
-        .union(books.selectExpr("'book'", "string(id)", "n_ratings", "bias"))
+        users.selectExpr("'user' AS side", "name AS id", "n_ratings", "features[0] AS bias")
+        .union(books.selectExpr("'book'", "string(id)", "n_ratings", "features[0]"))
         .withColumn("overall_mean", mean)
     )

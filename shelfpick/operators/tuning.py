@@ -1,23 +1,25 @@
 """Cross-validation over a grid of settings.
 
-Each fold gets its own copy of every user and book. The copies share no rating, so one fit trains all
-folds independently. The cold-start policy only affects scoring and needs no fit of its own either.
+All folds, ranks and penalties are fitted side by side, in one run of the largest number of iterations
+that is scored on its way at each smaller one. The cold-start policy only affects scoring.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import chain, product
+from dataclasses import dataclass
+from itertools import accumulate, product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfpick.functions.scalars import is_finite
-from shelfpick.operators.evaluation import rmse, with_errors
-from shelfpick.operators.training import TrainingSet, as_triples
-from shelfpick.session import concurrently
+from shelfpick.functions.least_squares import LeastSquares, SideBySide
+from shelfpick.functions.scalars import draw, is_finite
+from shelfpick.functions.vectors import dot
+from shelfpick.operators.alternating import alternate, random_books
+from shelfpick.operators.joins import lookup_join
+from shelfpick.operators.rating_matrix import RatingMatrix
+from shelfpick.operators.training import as_triples
 from shelfpick.settings import FitSettings, TuningGrid
 from shelfpick.sources.scratch import materialize
 
@@ -41,28 +43,31 @@ def best_trial(trials: list[Trial]) -> Trial | None:
 
 
 def deal_into_folds(ratings: DataFrame, grid: TuningGrid) -> DataFrame:
-    """Give each rating, and each copy of one, a random `fold`. They are written down so that all fits agree."""
-    return materialize(ratings.withColumn("fold", (F.rand(grid.seed) * grid.n_folds).cast("int")), "folds")
+    """Each distinct rating with a `fold` and the number `n` of its copies in that fold.
 
-
-def _with_fold_ids(ratings: DataFrame) -> DataFrame:
-    return ratings.withColumns({key: F.struct("fold", F.col(key).alias("id")) for key in ("hdfs_user_id", "book_id")})
+    The copies are dealt in turn from a fold that their content draws, so neither row order nor file layout matters.
+    """
+    content, folds = ["hdfs_user_id", "book_id", "rating"], grid.n_folds
+    counted = ratings.groupBy(*content).count().withColumn("first", draw(folds, "fold", grid.seed, *content))
+    dealt = counted.withColumn("turn", F.expr(f"explode(sequence(0, int(least(count, {folds})) - 1))")).selectExpr(
+        *content, f"(first + turn) % {folds} AS fold", f"(count - turn + {folds - 1}) div {folds} AS n"
+    )
+    return materialize(dealt, "folds")
 
 
-def _try_settings(training: TrainingSet, held_out: DataFrame, grid: TuningGrid, settings: FitSettings) -> list[Trial]:
-    """One fit, scored under each cold-start policy."""
-    folds = (
-        with_errors(held_out, training.fit(settings))
-        .groupBy("fold")
-        .agg(rmse(), F.bool_or(F.isnull("error")).alias("any_cold"))
-        .where(is_finite(F.col("rmse")))
-        .collect()
-    )
-    trials = []
-    for policy in grid.cold_starts:
-        defined = {row.fold: row.rmse for row in folds if policy == "drop" or not row.any_cold}
-        trials.append(Trial(replace(settings, cold_start=policy), tuple(map(defined.get, range(grid.n_folds)))))
-    return trials
+def _score_folds(dealt: DataFrame, users: DataFrame, books: DataFrame, ranks: list[int], n_folds: int) -> list[Row]:
+    """Per `fold`: whether `any_cold` rating is in it, and the `rmse` on it of each fit that left it out."""
+    scored, width = dealt, sum(ranks)
+    for key, name, vectors in (("hdfs_user_id", "user", users), ("book_id", "book", books)):
+        by_fold = vectors.withColumn("fold", F.expr(f"explode(sequence(0, {n_folds - 1}))")).selectExpr(
+            f"id AS {key}", "fold", f"slice(features, fold * {width} + 1, {width}) AS {name}"
+        )
+        scored = lookup_join(scored, by_fold.where(f"NOT isnan({name}[0])"), [key, "fold"], "left", like=dealt)
+    errors = (dot("user", "book", rank, first) - F.col("rating") for rank, first in zip(ranks, accumulate([0, *ranks])))
+    cold = F.isnull("user") | F.isnull("book")
+    rmses = (F.sqrt(F.sum(F.col("n") * F.pow(error, 2)) / F.sum(F.when(~cold, F.col("n")))) for error in errors)
+    finite = F.transform(F.array(*rmses), lambda rmse: F.when(is_finite(rmse), rmse))
+    return scored.groupBy("fold").agg(F.bool_or(cold).alias("any_cold"), finite.alias("rmse")).collect()
 
 
 def cross_validate(dealt: DataFrame, grid: TuningGrid) -> list[Trial]:
@@ -71,9 +76,16 @@ def cross_validate(dealt: DataFrame, grid: TuningGrid) -> list[Trial]:
     Held-out ratings whose user or book was not trained are skipped under `drop` and leave the fold
     without an RMSE under `nan`.
     """
-    fits = [FitSettings(*shape, seed=grid.seed) for shape in product(grid.ranks, grid.max_iters, grid.reg_params)]
-    at_once = min(len(fits), grid.parallelism)
-    other_folds = F.expr(f"explode(array_remove(sequence(0, {grid.n_folds - 1}), fold))")
-    with TrainingSet(as_triples(_with_fold_ids(dealt.withColumn("fold", other_folds))), at_once) as training:
-        attempts = (partial(_try_settings, training, _with_fold_ids(dealt), grid, settings) for settings in fits)
-        return list(chain(*concurrently(dealt.sparkSession, *attempts, at_once=at_once)))
+    shapes, folds = list(product(grid.ranks, grid.reg_params)), range(grid.n_folds)
+    problem = SideBySide(tuple(LeastSquares(*shape, left_out=fold) for fold in folds for shape in shapes))
+    trials, done = [], 0
+    with RatingMatrix(as_triples(dealt, "fold", "n"), problem.width) as matrix:
+        books = random_books(matrix, [fit.rank for fit in problem.fits], grid.seed)
+        for max_iter in sorted(set(grid.max_iters)):
+            users, books = alternate(matrix, books, problem, max_iter - done)
+            scores, done = _score_folds(dealt, users, books, [rank for rank, _ in shapes], grid.n_folds), max_iter
+            for (index, (rank, reg_param)), policy in product(enumerate(shapes), grid.cold_starts):
+                defined = {row.fold: row.rmse[index] for row in scores if policy == "drop" or not row.any_cold}
+                settings = FitSettings(rank, max_iter, reg_param, policy, grid.seed)
+                trials.append(Trial(settings, tuple(map(defined.get, folds))))
+    return trials

@@ -25,9 +25,6 @@ def _shared_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfpick-"))
         folder = context.getCheckpointDir()
-    elif not context.getCheckpointDir():
-        # Spark ML only checkpoints if the context knows the folder too.
-        context.setCheckpointDir(folder)
     return f"{folder.rstrip('/')}/shelfpick-{context.applicationId}"
 
 

@@ -15,6 +15,8 @@ def session():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Tests run many tiny jobs, for which the optimising compiler costs more than it saves.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
@@ -54,13 +56,20 @@ def at_both_scales(request):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def tables_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_dir(tables_dir):
+    return f"{tables_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir(tables_dir):
+    return f"{tables_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -54,11 +54,11 @@ def test_tuning_agrees_with_brute_force_and_replaces_the_model(spark, larger_sam
     assert saved.books.count() == len({book for _, book, _ in ratings})
 
 
-@pytest.mark.parametrize("ratings_per_task", [10, 10**6], ids=["joins", "spark_ml"])
+@pytest.mark.parametrize("ratings_per_task", [10, 10**6], ids=["split", "whole"])
 def test_folds_that_share_a_fit_learn_nothing_from_each_other(spark, ratings_per_task):
     stars = [1.0, 2.0, 6.0]
-    rows = [(user, book, stars[fold], fold) for user, book, fold in product(range(8), range(8), range(3))]
-    dealt = small_frame(spark, rows, "hdfs_user_id bigint, book_id bigint, rating double, fold int")
+    rows = [(user, book, stars[fold], fold, 1) for user, book, fold in product(range(8), range(8), range(3))]
+    dealt = small_frame(spark, rows, "hdfs_user_id bigint, book_id bigint, rating double, fold int, n int")
     grid = TuningGrid(ranks=(1, 2), max_iters=(2,), reg_params=(1e-4,))
     with settings(spark, {RATINGS_PER_TASK.key: ratings_per_task}):
         trials = cross_validate(dealt, grid)
@@ -75,8 +75,26 @@ def test_a_trial_without_a_mean_never_wins():
 
 def test_copies_of_one_rating_are_dealt_to_all_folds(spark):
     copies = spark.range(3000).selectExpr("1L AS hdfs_user_id", "1L AS book_id", "5D AS rating")
-    sizes = dict(deal_into_folds(copies, TuningGrid()).groupBy("fold").count().collect())
-    assert sizes == pytest.approx({0: 1000, 1: 1000, 2: 1000}, abs=100)
+    sizes = dict(deal_into_folds(copies, TuningGrid()).groupBy("fold").sum("n").collect())
+    assert sizes == {0: 1000, 1: 1000, 2: 1000}
+
+
+def test_folds_are_even_and_do_not_depend_on_the_layout(spark):
+    ratings = spark.range(3000).selectExpr("id % 50 AS hdfs_user_id", "id % 41 AS book_id", "5D AS rating")
+    dealt = deal_into_folds(ratings, TuningGrid())
+    assert rows_of(dealt) == rows_of(deal_into_folds(ratings.repartition(5, "book_id"), TuningGrid()))
+    sizes = [size for _, size in dealt.groupBy("fold").sum("n").collect()]
+    assert sum(sizes) == 3000 and sizes == pytest.approx([1000] * 3, abs=100)
+
+
+def test_the_tuning_and_time_split_plans_cover_all_ratings(spark, awkward_dir):
+    trials = models.model_tune(spark, awkward_dir).collect()
+    assert [trial.n_ratings for trial in trials] == [len(sql_rows(preparation_sql.TRAINING_RATINGS, awkward_dir))] * 16
+    assert sum(trial.is_best for trial in trials) == 1
+    # This log spans four days, so all of it is held out and nothing can be predicted.
+    dated = f"WITH {RATINGS} SELECT DISTINCT interaction_id, true FROM ratings WHERE updated_at IS NOT NULL ORDER BY 1"
+    predicted = models.time_split_evaluate(spark, awkward_dir)
+    assert rows_of(predicted, "interaction_id", "is_cold") == sql_rows(dated, awkward_dir)
 
 
 def test_holdout_evaluation(spark, larger_sample_dir):

@@ -6,15 +6,18 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from shelfpick.functions.least_squares import LeastSquares
 from shelfpick.jobs import maintenance, training
 from shelfpick.operators import training as fitting
+from shelfpick.operators.alternating import random_books
+from shelfpick.operators.rating_matrix import RatingMatrix
 from shelfpick.plans import models, preparation_sql
 from shelfpick.session import RATINGS_PER_TASK, small_frame
 from shelfpick.settings import FitSettings
 from shelfpick.sources.models import load_model
 from shelfpick.sources.tables import table_path
 from tests import brute_force
-from tests.support import add_lines, rows_of, settings, sql_rows
+from tests.support import add_lines, physical_plan, rows_of, settings, sql_rows
 
 RATINGS = "hdfs_user_id bigint, book_id bigint, rating double"
 SHELVED = """
@@ -64,13 +67,24 @@ def test_implicit_model_is_settled(spark, each_dir):
 
 
 @pytest.mark.parametrize("confidence", [None, 10.0])
-def test_owners_too_heavy_for_one_task_are_fitted_without_spark_ml(spark, awkward_dir, monkeypatch, confidence):
+def test_splitting_heavy_owners_over_many_blocks_gives_the_same_model(spark, awkward_dir, confidence):
     ratings = sql_rows(SHELVED, awkward_dir) if confidence else brute_force.log_ratings(awkward_dir)
-    monkeypatch.delattr(fitting, "ALS")
-    triples = fitting.as_triples(small_frame(spark, ratings, RATINGS))
-    with settings(spark, {RATINGS_PER_TASK.key: 60}), fitting.TrainingSet(triples) as prepared:
-        model = prepared.fit(FitSettings(), confidence)
-    brute_force.assert_settled(ratings, *model_vectors(model), confidence=confidence)
+    fit = fitting.fit_shelves if confidence else fitting.fit_ratings
+    whole = model_vectors(fit(small_frame(spark, ratings, RATINGS), FitSettings()))
+    with settings(spark, {RATINGS_PER_TASK.key: 60 if confidence else 40}):
+        split = model_vectors(fit(small_frame(spark, ratings[::-1], RATINGS), FitSettings()))
+    brute_force.assert_settled(ratings, *split, confidence=confidence)
+    for side, other in zip(whole, split):
+        assert side.keys() == other.keys()
+        np.testing.assert_allclose([other[key] for key in side], list(side.values()), atol=1e-6)
+
+
+def test_an_update_shuffles_vectors_and_no_ratings(spark, awkward_dir):
+    triples = fitting.as_triples(small_frame(spark, brute_force.log_ratings(awkward_dir), RATINGS))
+    with settings(spark, {RATINGS_PER_TASK.key: 100}), RatingMatrix(triples) as matrix:
+        plan = physical_plan(matrix.solve("user", random_books(matrix, [2], 0), LeastSquares(2, 1.0)))
+    from_update_to_blocks = plan.partition("FlatMapCoGroupsInArrow")[2].partition("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in from_update_to_blocks and "Exchange" not in from_update_to_blocks
 
 
 def test_same_seed_gives_same_model_whatever_the_ids(spark):
