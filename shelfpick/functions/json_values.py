@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ from shelfpick.functions.scalars import evaluated_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _LOOKS_LIKE_JSON = r'\A(?:["\[{]|(?:true|false|[-+.\deE]+)\z)'
+# No text can know this key, so none can pass off its own content as the wrapper's.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
+
+def declare(key: str, json_type: str) -> str:
+    """A field for `parse_object`, whatever characters its key has."""
+    return f"`{key.replace('`', '``')}`: {json_type}"
 
 
 def utf8_text(raw: Column) -> Column:
@@ -22,10 +31,15 @@ def parse_object(text: Column, fields: str) -> Column:
     A value of the wrong type makes the whole result null, so declare `variant` or `string` for a
     field that is to be judged on its own.
     """
-    # `from_json` ignores whatever follows the first value; inside a wrapper that becomes an error.
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, f"body struct<{fields}>, whole boolean, broken string", _STRICT)
-    return evaluated_once(parsed, lambda it: F.when(it["whole"] & it["broken"].isNull(), it["body"]))
+    # `from_json` ignores whatever follows the first value, so the text has to be all that precedes a sealed element.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, broken string", _STRICT)
+
+    def unwrap(wrapper: Column) -> Column:
+        body, following = (F.get(wrapper[_SEAL], index) for index in (0, 1))
+        return F.when(wrapper["broken"].isNull() & following[_SEAL], body.dropFields(_SEAL))
+
+    return evaluated_once(parsed, unwrap)
 
 
 def _typed(value: Column, has_type: Column, sql_type: str) -> Column:
@@ -37,7 +51,7 @@ def only_if_string(value: Column, text: Column, key: str) -> Column:
 
     Spark hands over any other value as its JSON text, so only values that look like that are read again.
     """
-    was_string = F.schema_of_variant(parse_object(text, f"{key}: variant")[key]) == "STRING"
+    was_string = F.schema_of_variant(parse_object(text, declare(key, "variant"))[key]) == "STRING"
     return F.when(~value.rlike(_LOOKS_LIKE_JSON), value).when(value.isNotNull() & was_string, value)
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 # Spark's casts also take forms like "4d", " 12" or "2024"; these patterns keep them out.
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-_CLOCK = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_ZONED_TIME = rf"\A\d{{4}}-\d\d-\d\d{_CLOCK}(Z|[+-]\d\d(:?\d\d)?)\z"
-_PLAIN_TIME = rf"\A\d{{4}}-\d\d-\d\d({_CLOCK})?\z"
+
+# An ISO 8601 calendar date and time, with or without separators and with any number of trailing parts left off.
+_CLOCK = r"[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?:Z|([+-]\d\d(?::?\d\d)?))?"
+_TIME = rf"(?s)\A(?:(\d{{4}})-?(\d\d)-?(\d\d)(?:{_CLOCK})?\z|.*)"
+_MISSING_PART = r"(?<=\dT|[:.])(?!\d)"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -41,8 +43,8 @@ def parse_finite(text: Column) -> Column:
 
 def parse_utc_time(text: Column) -> Column:
     """An ISO 8601 time as UTC without a zone, whatever the session's zone. No offset means UTC."""
-    instant = F.timestamp_add("MICROSECOND", F.unix_micros(text.try_cast("timestamp_ltz")), F.expr(_EPOCH))
-    return F.when(text.rlike(_ZONED_TIME), instant).when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp_ntz"))
+    in_full = F.regexp_replace(F.regexp_replace(text, _TIME, "$1-$2-$3T$4:$5:$6.$7UTC$8"), _MISSING_PART, "00")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(in_full.try_cast("timestamp_ltz")), F.expr(_EPOCH))
 
 
 def time_literal(time: datetime | None) -> Column:

@@ -14,7 +14,7 @@ from shelfpick.functions.scalars import is_finite
 
 def dot(left: str, right: str, rank: int, first: int = 0) -> Column:
     """The dot product of `rank` elements of two vector columns, from the `first` on; null if either is."""
-    return F.expr(" + ".join(f"double({left}[{dim}]) * {right}[{dim}]" for dim in range(first, first + rank)))
+    return F.expr(" + ".join(f"double({left}[{dim}]) * {right}[{dim}]" for dim in range(first, first + rank)) or "0D")
 
 
 def norm(vector: str, rank: int) -> Column:

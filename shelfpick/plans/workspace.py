@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpick.operators.candidates import Selector
 from shelfpick.settings import Pace
+from shelfpick.sources.exports import as_file_line
 from shelfpick.sources.id_maps import write_id_map
 from shelfpick.sources.models import FactorModel, load_model
 from shelfpick.sources.scratch import scratch_path
@@ -62,7 +63,7 @@ class Workspace:
 
     def as_text_files(self, table: str) -> str:
         """A table of lines as the folder of text files that jobs read."""
-        self.table(table).select("raw_line").write.text(self.out(table))
+        self.table(table).select(as_file_line("raw_line")).write.text(self.out(table))
         return self.out(table)
 
     def id_map_as_csv(self) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfpick.settings import Names
+
 # A task with fewer rows than this costs more to schedule than to run.
 _MIN_ROWS_PER_TASK = 30_000
 # What a row of a broadcast table takes beyond its values.
 _ROW_BYTES = 48
 
+_NAMES = "spark.shelfpick.names."
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -40,6 +44,8 @@ RATINGS_PER_TASK = Limit("spark.shelfpick.training.ratingsPerTask", 2_000_000)
 BROADCAST_BYTES = Limit("spark.shelfpick.broadcastBytes", 64 << 20)
 # The targets that one cell of a larger search should hold.
 SEARCH_CELL_SIZE = Limit("spark.shelfpick.search.cellSize", 4096)
+# The rows in one bucket of the models and tables in which streams look up keys.
+BUCKET_ROWS = Limit("spark.shelfpick.streaming.bucketRows", 200_000)
 
 
 def build_session(app_name: str = "shelfpick") -> SparkSession:
@@ -53,6 +59,21 @@ def build_session(app_name: str = "shelfpick") -> SparkSession:
     )
 
 
+def names_of(spark: SparkSession) -> Names:
+    """The field names that a session is configured with."""
+    return Names(**{setting: spark.conf.get(_NAMES + setting, usual) for setting, usual in asdict(Names()).items()})
+
+
+def with_names(spark: SparkSession, names: Names) -> SparkSession:
+    """A session with the same configuration but other field names. The given one stays as it is."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    changed = {key: value for key, value in spark.conf.getAll.items() if initial.get(key) != value}
+    for key, value in (changed | {_NAMES + setting: name for setting, name in asdict(names).items()}).items():
+        session.conf.set(key, value)
+    return session
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage gets: the shuffle width if one is set, at least one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

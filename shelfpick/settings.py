@@ -23,6 +23,31 @@ def check_cold_start(policy: str) -> None:
         raise ValueError(f"cold_start must be one of {COLD_START_POLICIES}, not {policy!r}")
 
 
+@dataclass(frozen=True)
+class Names:
+    """What exports, the stored id map and messages call their fields, and the map's format, `csv` or `parquet`.
+
+    Every job takes them from the session's configuration, as `spark.shelfpick.names.<setting>`.
+    """
+
+    export_user: str = "user_id"
+    export_book: str = "book_id"
+    export_read: str = "is_read"
+    export_rating: str = "rating"
+    export_time: str = "date_updated"
+    map_user: str = "user_id"
+    map_number: str = "hdfs_user_id"
+    map_format: str = "csv"
+    request_user: str = "userId"
+    request_history: str = "history"
+    entry_book: str = "id"
+    entry_rating: str = "rating"
+
+    def __post_init__(self) -> None:
+        if self.map_format not in ("csv", "parquet"):
+            raise ValueError(f"map_format must be csv or parquet, not {self.map_format!r}")
+
+
 @dataclass(frozen=True)
 class FitSettings:
     """How one factor model is fitted. `reg_param` is scaled by each vector's number of ratings."""

@@ -12,37 +12,37 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpick.functions.json_values import only_if_string, parse_object
+from shelfpick.functions.json_values import declare, only_if_string, parse_object
 from shelfpick.functions.scalars import parse_finite, parse_integer, parse_utc_time
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.numbering import POSITION_BITS, number_rows
-from shelfpick.session import on_all_cores
+from shelfpick.session import names_of, on_all_cores
 from shelfpick.sources.scratch import materialize
 from shelfpick.sources.tables import NUMBERED_LINES
-from shelfpick.sources.versions import replace_table
+from shelfpick.sources.versions import current_path, replace_table
 
 
 @dataclass(frozen=True)
 class Field:
-    """A typed column, the JSON key it comes from, and why a line without it is rejected (if it is)."""
+    """A typed column, the one of the `Names` that is its JSON key, and why a line without it is rejected (if it is)."""
 
     column: str
-    key: str
+    setting: str
     json_type: str
     convert: Callable[[Column], Column]
     complaint: str | None = None
 
 
-def _user_id(value: Column) -> Column:
-    return F.when(value != "", only_if_string(value, F.col("raw_line"), "user_id"))
+def _unchanged(value: Column) -> Column:
+    return value
 
 
 # Numbers are declared as strings because exports quote them now and then.
-_USER = Field("user_id", "user_id", "string", _user_id, "user_id is not a non-empty string")
-_BOOK = Field("book_id", "book_id", "string", parse_integer, "book_id is not a 64-bit integer")
-_READ = Field("is_read", "is_read", "boolean", lambda flag: flag, "is_read is missing")
-_RATING = Field("rating", "rating", "string", parse_finite, "rating is not a finite number")
-_TIME = Field("updated_at", "date_updated", "string", parse_utc_time)
+_USER = Field("user_id", "export_user", "string", _unchanged, "user_id is not a non-empty string")
+_BOOK = Field("book_id", "export_book", "string", parse_integer, "book_id is not a 64-bit integer")
+_READ = Field("is_read", "export_read", "boolean", _unchanged, "is_read is missing")
+_RATING = Field("rating", "export_rating", "string", parse_finite, "rating is not a finite number")
+_TIME = Field("updated_at", "export_time", "string", parse_utc_time)
 
 USER_LINE = (_USER,)
 REVIEW_LINE = (_USER, _BOOK, _RATING)
@@ -51,8 +51,8 @@ DATED_SHELF_LINE = (*SHELF_LINE, _TIME)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under `path`, as `raw_line`."""
-    return spark.read.text(path).withColumnRenamed("value", "raw_line")
+    """Every line of the text files under `path`, or of its current version, as `raw_line`."""
+    return spark.read.text(current_path(spark, path)).withColumnRenamed("value", "raw_line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +63,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".parquet"):
         return on_all_cores(spark.read.schema(NUMBERED_LINES).parquet(path))
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).selectExpr(
+    lines = spark.read.text(current_path(spark, path)).selectExpr(
         "value AS raw_line", *(f"_metadata.{name}" for name in split), "monotonically_increasing_id() AS position"
     )
     lines = materialize(lines, "lines")
@@ -78,10 +78,12 @@ def parse_lines(lines: DataFrame, layout: tuple[Field, ...]) -> DataFrame:
     A usable line has a null `reason` and `bad_line`; any other has those two and nothing else.
     """
     carried = [name for name in lines.columns if name != "raw_line"]
-    schema = ", ".join(f"{field.key}: {field.json_type}" for field in layout)
-    typed = lines.withColumn("json", parse_object(F.col("raw_line"), schema)).withColumns(
-        {field.column: field.convert(F.col("json")[field.key]) for field in layout}
-    )
+    names, text = names_of(lines.sparkSession), F.col("raw_line")
+    schema = ", ".join(declare(getattr(names, field.setting), field.json_type) for field in layout)
+    values = {field: F.col("json")[getattr(names, field.setting)] for field in layout}
+    columns = {field.column: field.convert(value) for field, value in values.items()}
+    columns["user_id"] = F.when(values[_USER] != "", only_if_string(values[_USER], text, names.export_user))
+    typed = lines.withColumn("json", parse_object(text, schema)).withColumns(columns)
     reason = F.when(F.col("json").isNull(), "not a JSON object with fields of the expected types")
     for field in layout:
         if field.complaint:
@@ -95,6 +97,19 @@ def parse_lines(lines: DataFrame, layout: tuple[Field, ...]) -> DataFrame:
     )
 
 
+def under_export_keys(shelves: DataFrame) -> DataFrame:
+    """Rename the columns of `SHELF_LINE` to the keys that they have in an export."""
+    names = names_of(shelves.sparkSession)
+    keys = {field.column: getattr(names, field.setting) for field in SHELF_LINE}
+    return shelves.toDF(*(keys.get(name, name) for name in shelves.columns))
+
+
+def as_file_line(line: str) -> Column:
+    """A line for a text file. Readers take a file's first U+FEFF for a byte order mark, so there it is doubled."""
+    opens_file = F.monotonically_increasing_id() % (1 << POSITION_BITS) == 0
+    return F.concat(F.when(opens_file & F.col(line).startswith("\ufeff"), "\ufeff").otherwise(""), line)
+
+
 def usable_lines(lines: DataFrame, layout: tuple[Field, ...], quarantine_path: str) -> DataFrame:
     """Parse the lines once, replace the quarantine with the rejected ones and return the others."""
     parsed = materialize(parse_lines(lines, layout), "lines")

@@ -1,29 +1,37 @@
-"""The map from a reader's text id to their number, stored as CSV with a header."""
+"""The map from a reader's text id to their number, stored as CSV with a header or as Parquet."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shelfpick.sources.tables import ID_MAP
+from shelfpick.session import names_of
 from shelfpick.sources.versions import current_path, next_version
 
+_COLUMNS = ("user_id", "hdfs_user_id")
 # Ids are compared exactly, so outer spaces, quotes, backslashes and line breaks have to survive.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_id_map(spark: SparkSession, path: str) -> DataFrame:
-    """The current map under `path`. A path that ends in `.parquet` is read as Parquet."""
-    reader = spark.read.schema(ID_MAP)
-    folder = current_path(spark, path)
-    if folder.endswith(".parquet"):
-        return reader.parquet(folder)
+    """The current map under `path`, by the configured `Names`. A path that ends in `.parquet` is always Parquet."""
+    names, folder = names_of(spark), current_path(spark, path)
+    reader = spark.read.schema(StructType().add(names.map_user, "string").add(names.map_number, "long"))
+    if names.map_format == "parquet" or folder.endswith(".parquet"):
+        return reader.parquet(folder).toDF(*_COLUMNS)
+    stored = reader.options(**_CSV_OPTIONS).csv(folder, multiLine=True, mode="FAILFAST")
     # A map holds no nulls; the CSV reader reports the empty id as one.
-    return reader.options(**_CSV_OPTIONS).csv(folder, multiLine=True, mode="FAILFAST").fillna({"user_id": ""})
+    return stored.toDF(*_COLUMNS).fillna({"user_id": ""})
 
 
 def write_id_map(id_map: DataFrame, folder: str) -> None:
     """Write the map's files into a draft folder."""
-    id_map.select("user_id", "hdfs_user_id").write.options(**_CSV_OPTIONS).csv(folder, mode="append", quoteAll=True)
+    names = names_of(id_map.sparkSession)
+    writer = id_map.select(*_COLUMNS).toDF(names.map_user, names.map_number).write.mode("append")
+    if names.map_format == "parquet":
+        writer.parquet(folder)
+    else:
+        writer.options(**_CSV_OPTIONS).csv(folder, quoteAll=True)
 
 
 def replace_id_map(id_map: DataFrame, path: str) -> DataFrame:

@@ -5,31 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.functions.json_values import as_integer, as_number, only_if_string, parse_object, utf8_text
+from shelfpick.functions.json_values import as_integer, as_number, declare, only_if_string, parse_object, utf8_text
 from shelfpick.functions.scalars import evaluated_once
-from shelfpick.settings import MISSING_KEY
+from shelfpick.session import names_of
+from shelfpick.settings import MISSING_KEY, Names
 from shelfpick.sources.tables import HISTORY
 
+_REQUEST = f"struct<userId: bigint, history: {HISTORY}>"
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
 
-def _parse_request(text: Column) -> Column:
-    def entry(value: Column) -> Column:
-        book, rating = (F.try_variant_get(value, f"$.{key}", "variant") for key in ("id", "rating"))
-        return F.struct(as_integer(book).alias("id"), as_number(rating).alias("rating"))
+
+def _parse_request(text: Column, names: Names) -> Column:
+    def request_of(entry_type: str) -> str:
+        return f"{declare(names.request_user, 'bigint')}, {declare(names.request_history, f'array<{entry_type}>')}"
+
+    def entry_of(book_type: str, rating_type: str) -> str:
+        return f"{declare(names.entry_book, book_type)}, {declare(names.entry_rating, rating_type)}"
+
+    def typed_fields(fields: Column) -> Column:
+        return F.struct(as_integer(fields[names.entry_book]), as_number(fields[names.entry_rating]))
+
+    def typed_entry(entry: Column) -> Column:
+        return evaluated_once(parse_object(entry, entry_of("variant", "variant")), typed_fields)
 
     def with_typed_entries(request: Column) -> Column:
-        return request.withField("history", F.transform(request["history"], entry))
+        entries = F.transform(request[names.request_history], typed_entry)
+        return F.when(request.isNotNull(), F.struct(request[names.request_user], entries))
 
-    # One mistyped entry fails the typed parse. Only such messages pay for looking at each entry in turn.
-    typed = parse_object(text, f"userId: bigint, history: {HISTORY}")
-    loose = parse_object(text, "userId: bigint, history: array<variant>")
-    return evaluated_once(typed, lambda it: F.coalesce(it, evaluated_once(loose, with_typed_entries)))
+    # One mistyped entry fails the typed parse. Only such messages pay for parsing each entry's text on its own.
+    # Strings lose their quotes first, so that an entry that is a string cannot pass for the object it spells.
+    typed = parse_object(text, request_of(f"struct<{entry_of('bigint', 'double')}>"))
+    loose = parse_object(F.regexp_replace(text, _ESCAPED_QUOTE_OR_BACKSLASH, "?"), request_of("string"))
+    return F.coalesce(typed.cast(_REQUEST), evaluated_once(loose, with_typed_entries).cast(_REQUEST))
 
 
 def decode_requests(messages: DataFrame) -> DataFrame:
     """Turn raw request messages into typed rows; works on streams too.
 
-    A request is a UTF-8 JSON object with an integer `userId` and an array `history`. It gets
-    `hdfs_user_id` and `history`, in which a missing or mistyped id or rating is null. Any other
+    Under the usual names, a request is a UTF-8 JSON object with an integer `userId` and an array `history`.
+    It gets `hdfs_user_id` and `history`, in which a missing or mistyped id or rating is null. Any other
     message gets a `reason` instead and keeps its `msg_value`.
     """
     reason = (
@@ -39,7 +53,7 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     )
     valid = F.col("reason").isNull()
     return (
-        messages.withColumn("request", _parse_request(utf8_text(F.col("msg_value"))))
+        messages.withColumn("request", _parse_request(utf8_text(F.col("msg_value")), names_of(messages.sparkSession)))
         .withColumn("reason", reason)
         .select(
             "message_id",
@@ -63,9 +77,9 @@ def invalid_requests(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").drop("hdfs_user_id", "history")
 
 
-def encode_reply(user: Column, book_ids: Column) -> Column:
-    """A reply like `{"userId":7,"candidates":[3,1]}`."""
-    return F.to_json(F.struct(user.alias("userId"), book_ids.alias("candidates")))
+def encode_reply(user: Column, book_ids: Column, names: Names) -> Column:
+    """A reply like `{"userId":7,"candidates":[3,1]}`, which names the user as requests do."""
+    return F.to_json(F.struct(user.alias(names.request_user), book_ids.alias("candidates")))
 
 
 def wrap_line(line: Column) -> Column:
