@@ -39,17 +39,27 @@ def fold_in(entries: DataFrame, model: FactorModel, keys: list[str], like: DataF
     return summed.withColumn("foldin", F.expr("if(n_books > 0, foldin, NULL)"))
 
 
-def fold_in_histories(requests: DataFrame, model: FactorModel) -> DataFrame:
+def named_books(requests: DataFrame) -> DataFrame:
+    """The `book_id` of every entry of the requests' histories."""
+    return requests.select(F.explode("history.id").alias("book_id"))
+
+
+def history_entries(requests: DataFrame) -> DataFrame:
+    """Replace `history` by a row per `book_id` with its last finite `rating`; by a row of nulls if it names none."""
+    carried = [name for name in requests.columns if name != "history"]
+    in_order = requests.withColumn("entries", F.expr(_SORTED_ENTRIES))
+    return in_order.select(*carried, F.inline_outer(F.expr(_LAST_ENTRY_PER_BOOK)))
+
+
+def fold_in_histories(requests: DataFrame, model: FactorModel, like: DataFrame | None = None) -> DataFrame:
     """Replace the `history` of distinct requests by the columns of `fold_in`.
 
     A book named several times counts with its last finite rating. That is settled inside the row,
-    so history entries are not shuffled unless the catalogue is too large to broadcast.
+    so history entries are not shuffled unless the catalogue is too large to broadcast. `like` names
+    cheaper rows with the same histories.
     """
     carried = [name for name in requests.columns if name != "history"]
-    entries = requests.withColumn("entries", F.expr(_SORTED_ENTRIES)).select(
-        *carried, F.inline_outer(F.expr(_LAST_ENTRY_PER_BOOK))
-    )
-    return fold_in(entries, model, carried)
+    return fold_in(history_entries(requests), model, carried, named_books(requests if like is None else like))
 
 
 def route_requests(requests: DataFrame, model: FactorModel, *, fold_known: bool = False) -> DataFrame:
@@ -64,7 +74,7 @@ def route_requests(requests: DataFrame, model: FactorModel, *, fold_known: bool
     if not fold_known:
         looked_up = looked_up.withColumn("history", F.when(~known, F.col("history")))
     signal = has_signal("foldin")
-    return fold_in_histories(looked_up, model).withColumns(
+    return fold_in_histories(looked_up, model, requests).withColumns(
         {
             "route": F.when(known, "known").when(signal, "foldin").otherwise("no_signal"),
             "vector": F.when(known, F.col("stored").cast("array<double>")).when(signal, F.col("foldin")),

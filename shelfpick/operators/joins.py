@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ _SAMPLE_STRIDE = 100
 # Narrowing a lookup takes two more passes over the facts, which pays from this many lookup bytes per fact.
 _NARROWING_BYTES = 1000
 
+# What was learnt about each key of a DataFrame, for as long as that DataFrame is in use.
+_samples: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def _key_hash(lookup: DataFrame, keys: Sequence[str]) -> Column:
     """A hash that is the same on both sides of a join, even if one has narrower integers."""
@@ -39,7 +43,12 @@ def _sample_keys(facts: DataFrame, key_hash: Column) -> tuple[int, list[tuple[in
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    width: int = 0,
 ) -> DataFrame:
     """Join facts with a lookup that has few rows per key and is no larger than its inputs.
 
@@ -48,13 +57,19 @@ def lookup_join(
     tasks, and only those keys' lookup rows are repeated.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. If the facts are costly to compute, `like`
-    names a cheaper table that holds all their keys.
+    names a cheaper table that holds all their keys; it is sampled once per key, however often it is named.
+    A lookup of long lists, which compress too well to be sized by their files, gives their `width` in numbers.
     """
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else on
-    if is_small(lookup):
+    if width and not fits_broadcast(spark, lookup.count(), width):
+        lookup = lookup.hint("merge")
+    elif is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     like, key_hash = facts if like is None else like, _key_hash(lookup, keys)
-    n_facts, hot = _sample_keys(like, key_hash)
+    sampled, question = _samples.setdefault(like, {}), (str(key_hash), task_count(spark))
+    if question not in sampled:
+        sampled[question] = _sample_keys(like, key_hash)
+    n_facts, hot = sampled[question]
     if fits_broadcast(spark, n_facts, 0) and n_facts * _NARROWING_BYTES < input_bytes(lookup):
         lookup = with_keys_of(lookup, like, *keys)
     if not hot:

@@ -11,7 +11,7 @@ from shelfpick.functions.scalars import time_literal
 from shelfpick.functions.vectors import cosine, has_signal
 from shelfpick.operators.candidates import Selector
 from shelfpick.operators.foldin import route_requests
-from shelfpick.operators.joins import asof_join, collect_in_chunks
+from shelfpick.operators.joins import asof_join, collect_in_chunks, lookup_join
 from shelfpick.operators.ranking import liked_books, rank_requests, train_ranker
 from shelfpick.operators.ratings import PAIR, is_held_out, reader_counts, with_user_numbers
 from shelfpick.operators.search import spread
@@ -144,13 +144,14 @@ def daily_hit_rate(
         .groupBy("request_id", "book_id", F.to_date("time").alias("read_date"))
         .agg(F.sum("n").alias("n"))
     )
-    chunks = collect_in_chunks(
-        materialize(followed, "followed"), "request_id", F.struct("book_id", "read_date", "n"), "reads"
+    followed = materialize(followed, "followed")
+    chunks = collect_in_chunks(followed, "request_id", F.struct("book_id", "read_date", "n"), "reads")
+    wanted = requests.select("request_id", "hdfs_user_id", "history").join(
+        followed.select("request_id").distinct(), "request_id", "left_semi"
     )
-    wanted = requests.select("request_id", "hdfs_user_id", "history").join(chunks, "request_id", "left_semi")
     vectors = route_requests(wanted, selector.model).select("request_id", "vector")
     return (
-        selector.search.top(spread(chunks.join(vectors, "request_id")), "book_ids")
+        selector.search.top(spread(lookup_join(chunks, vectors, "request_id", like=followed)), "book_ids")
         .select("book_ids", F.inline("reads"))
         .groupBy("read_date")
         .agg(F.sum("n").alias("n_reads"), F.expr("sum(if(array_contains(book_ids, book_id), n, 0)) AS n_hits"))

@@ -7,7 +7,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from shelfpick.operators import joins
 from shelfpick.operators.joins import asof_join, collect_in_chunks, latest_per_key, lookup_join, with_keys_of
+from shelfpick.plans.models import error_by_activity
 from shelfpick.session import small_frame
 from tests.support import physical_plan, rows_of, settings
 
@@ -43,6 +45,18 @@ def test_lookup_is_broadcast_only_within_the_threshold(spark, facts, lookup):
             assert ("SortMergeJoin" not in physical_plan(lookup_join(facts, lookup, "key"))) == broadcast
 
 
+def test_wide_rows_are_not_broadcast_however_small_their_files(facts, lookup):
+    assert "SortMergeJoin" not in physical_plan(lookup_join(facts, lookup, "key", width=10))
+    assert "SortMergeJoin" in physical_plan(lookup_join(facts, lookup, "key", width=10**6))
+
+
+def test_facts_are_sampled_once_per_key(spark, as_if_huge, awkward_dir, monkeypatch):
+    sample, scans = joins._sample_keys, []
+    monkeypatch.setattr(joins, "_sample_keys", lambda *arguments: scans.append(arguments) or sample(*arguments))
+    error_by_activity(spark, awkward_dir)
+    assert len(scans) == 2
+
+
 def test_large_groups_are_collected_in_chunks(spark, at_both_scales):
     rows = spark.range(1200).selectExpr("if(id < 1000, -1, id % 7) AS key", "id")
     chunks = collect_in_chunks(rows, "key", F.col("id"), "ids", size=100).collect()
