@@ -36,8 +36,7 @@ from shelfpick.sources.scratch import materialize
 _BOOK_FEATURES = ("ln(1 + n_readers)", "(n_fans + 1) / (n_readers + 2)")
 _AFFINITY_FEATURES = ("1D", "coalesce(try_divide(1D, book_norm), 0)")
 
-# Training sees every liked candidate and one in this many of the others, weighted to stand for all.
-_NEGATIVE_STRIDE = 50
+NEGATIVE_STRIDE = 50
 
 _RANKED = "book_ids array<bigint>, probabilities array<double>, selection_places array<int>"
 _LISTS_AT_ONCE = 64
@@ -66,7 +65,7 @@ def _book_figures(events: DataFrame, model: FactorModel) -> DataFrame:
     return books.join(counts, "book_id", "left").fillna({"n_readers": 0, "n_fans": 0})
 
 
-def _affinity_lists(queries: DataFrame, selector: Selector) -> DataFrame:
+def affinity_lists(queries: DataFrame, selector: Selector) -> DataFrame:
     """The selected `book_ids` and `scores`, and the `scale` that turns scores into affinities."""
     lists = selector.search.top(spread(queries), "book_ids", "scores")
     scale = F.coalesce(F.try_divide(F.lit(1.0), norm("vector", selector.model.rank)), F.lit(0.0))
@@ -77,14 +76,14 @@ def liked_books(events: DataFrame, id_map: DataFrame, model: FactorModel) -> Dat
     """Each modelled user with their `vector` and the books they `liked`; very many of those take several rows."""
     likes = materialize(likes_of(with_user_numbers(ratings_of(events), id_map), "hdfs_user_id"), "likes")
     chunks = collect_in_chunks(likes, "hdfs_user_id", F.col("book_id"), "liked")
-    return chunks.join(model.user_vectors(), "hdfs_user_id")
+    return lookup_join(chunks, model.user_vectors(), "hdfs_user_id", like=likes)
 
 
-def _labelled_candidates(events: DataFrame, id_map: DataFrame, selector: Selector, seed: int) -> DataFrame:
+def _labelled_candidates(events: DataFrame, id_map: DataFrame, selector: Selector, stride: int, seed: int) -> DataFrame:
     return (
-        by_place(_affinity_lists(liked_books(events, id_map, selector.model), selector))
+        by_place(affinity_lists(liked_books(events, id_map, selector.model), selector))
         .withColumn("label", F.array_contains("liked", F.col("book_id")))
-        .where(F.col("label") | (draw(_NEGATIVE_STRIDE, "negative", seed, "hdfs_user_id", "book_id") == 0))
+        .where(F.col("label") | (draw(stride, "negative", seed, "hdfs_user_id", "book_id") == 0))
         .groupBy("hdfs_user_id", "book_id")
         .agg(F.expr("min(place) AS place"), F.expr("max(score * scale) AS affinity"), F.expr("bool_or(label) AS label"))
     )
@@ -94,21 +93,29 @@ def _weighted(features: tuple[str, ...], weights: list[float]) -> Column:
     return sum(weight * F.expr(feature) for feature, weight in zip(features, weights, strict=True))
 
 
-def train_ranker(events: DataFrame, id_map: DataFrame, selector: Selector, seed: int = SEED) -> Ranker:
+def train_ranker(
+    events: DataFrame, id_map: DataFrame, selector: Selector, seed: int = SEED, negative_stride: int = NEGATIVE_STRIDE
+) -> Ranker:
     """Learn which of the known users' candidates they like.
 
     Labels come from a fifth of the log's pairs and book figures from the rest, so no label leaks into
     its own features. Without examples of both kinds, the ranker keeps the order of the selection.
+
+    The fit sees every liked candidate and a repeatable sample of one in `negative_stride` of the others,
+    weighted to stand for all. A stride of 1 keeps every row.
     """
+    if negative_stride < 1:
+        raise ValueError("negative_stride must be positive")
     for_labels = is_held_out(*PAIR, seed=seed)
     figures = materialize(_book_figures(events.where(~for_labels), selector.model), "book-figures")
-    candidates = materialize(_labelled_candidates(events.where(for_labels), id_map, selector, seed), "examples")
+    candidates = _labelled_candidates(events.where(for_labels), id_map, selector, negative_stride, seed)
+    candidates = materialize(candidates, "examples")
     features = ["ln(place)", *_BOOK_FEATURES, *(f"affinity * {feature}" for feature in _AFFINITY_FEATURES)]
     intercept, weights = 0.0, [0.0] * len(features)
     if candidates.selectExpr("min(label) != max(label)").first()[0]:
         examples = lookup_join(candidates, figures, "book_id").select(
             F.col("label").cast("double"),
-            F.expr(f"if(label, 1D, {_NEGATIVE_STRIDE}D) AS weight"),
+            F.expr(f"if(label, 1D, {negative_stride}D) AS weight"),
             array_to_vector(F.array(*map(F.expr, features))).alias("features"),
         )
         fitted = LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=30).fit(examples)
@@ -151,7 +158,7 @@ def rank_requests(requests: DataFrame, selector: Selector, ranker: Ranker) -> Da
     spark, names = requests.sparkSession, ("slope", "prior")
     carried = [*(name for name in requests.columns if name != "history"), "route"]
     routed = route_requests(requests, selector.model).where("vector IS NOT NULL")
-    lists = _affinity_lists(routed.select(*carried, "vector"), selector)
+    lists = affinity_lists(routed.select(*carried, "vector"), selector)
 
     if fits_broadcast(spark, ranker.book_terms.count(), len(names)):
         terms = spark.sparkContext.broadcast(ranker.book_terms.toArrow().to_pandas().set_index("book_id"))
