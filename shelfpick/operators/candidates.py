@@ -29,10 +29,14 @@ class Selector:
         self.model, self.n = model, n
         self.search = exact_search(model.books, TopK(model.rank, n))
 
+    def model_for(self, requests: DataFrame) -> FactorModel:
+        """The model, or a part of it that has all users and books which the requests name."""
+        return self.model
+
     def answer(self, requests: DataFrame, scores: str | None = None) -> DataFrame:
         """Replace the `history` of distinct requests by `route`, `book_ids` and, if named, `scores`."""
         carried = [name for name in requests.columns if name != "history"]
-        routed = route_requests(requests, self.model).select(*carried, "route", "vector")
+        routed = route_requests(requests, self.model_for(requests)).select(*carried, "route", "vector")
         return self.search.top(spread(routed), "book_ids", scores).drop("vector")
 
     def for_users(self, users: DataFrame | None = None, scores: str | None = None) -> DataFrame:

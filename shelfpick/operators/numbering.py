@@ -40,9 +40,9 @@ def number_users(rows: DataFrame) -> DataFrame:
     return number_rows(_distinct_users(rows), ["user_id"], "hdfs_user_id")
 
 
-def next_number(id_map: DataFrame) -> int:
+def next_number(id_map: DataFrame, if_empty: int = 0) -> int:
     """The number above the map's largest. Gaps are not reused: a saved model may hold a vector under such a number."""
-    return id_map.selectExpr("coalesce(max(hdfs_user_id) + 1, 0)").first()[0]
+    return id_map.selectExpr(f"coalesce(max(hdfs_user_id) + 1, {if_empty:d})").first()[0]
 
 
 def number_new_users(rows: DataFrame, known: DataFrame, start: int) -> DataFrame:

@@ -94,28 +94,35 @@ def stream_foldin_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every valid request, with the `release` that gave it, from a replay in two periods.
+    """The answer to every valid request, with the `release` that gave it, from a replay in three periods.
 
-    The periods meet at the mean time of the requests. In each, the requests arrive and are served,
-    then its shelf events arrive and are trained on; both streams run throughout. So release 1, the
-    live model, answers the first period and no model has seen the future of a request it answers.
+    Both streams run throughout. The live model, release 1, answers the first third of the requests. The
+    second third arrives while the log of the first is being trained on, and gets whichever release is
+    current. The last third arrives after the rest of the log has been trained on too.
     """
     run = Workspace(spark, data_dir)
     messages, events = run.table("request_messages"), run.log
-    middle = messages.select(F.avg(epoch_micros(F.col("sent_at")).cast("double"))).first()[0]
+    thirds = messages.select(F.percentile_approx(epoch_micros(F.col("sent_at")), [1 / 3, 2 / 3])).first()[0] or [0, 0]
 
     def period(time: str) -> Column:
-        return F.when(epoch_micros(F.col(time)) > F.lit(middle), "second").otherwise("first")
+        return sum(F.when(epoch_micros(F.col(time)) > end, 1).otherwise(0) for end in thirds)
 
     log, requests, pace = run.out("log"), run.out("requests"), Pace(interval="100 milliseconds")
     paths = log, requests, run.path("user_ids"), data_dir, run.out("releases"), run.out("answers"), run.out("work")
     trainer, server = retrain_and_serve(spark, *paths, retrain_interval=pace.interval, pace=pace)
+
+    def serve(number: int) -> None:
+        append_once(messages.where(period("sent_at") == number), requests, f"period-{number}")
+        server.processAllAvailable()
+
     try:
-        for name in ("first", "second"):
-            append_once(messages.where(period("sent_at") == name), requests, name)
-            server.processAllAvailable()
-            append_once(events.where(period("updated_at") == name), log, name)
-            trainer.processAllAvailable()
+        serve(0)
+        append_once(events.where(period("updated_at") == 0), log, "first")
+        serve(1)
+        trainer.processAllAvailable()
+        append_once(events.where(period("updated_at") > 0), log, "rest")
+        trainer.processAllAvailable()
+        serve(2)
     finally:
         trainer.stop()
         server.stop()

@@ -11,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpick.session import small_frame
+from shelfpick.operators.joins import with_keys_of
+from shelfpick.session import cached, small_frame
+from shelfpick.sources.buckets import WantedKeys, write_buckets
 from shelfpick.sources.files import child_names, publishing
 
 CHANGE_NO = "change_no"
@@ -41,11 +43,13 @@ class KeyedTable:
     `merge` reduces rows to one per key and must not care how they were grouped before; the column
     `CHANGE_NO` tells it which are newer. Every 8 upserts are merged into one folder, then every 64 and
     so on, so few folders are live and a row is rewritten a logarithmic number of times. There may be
-    one writer at a time.
+    one writer at a time. A table with a `lookup_key` stores large folders in buckets of that column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
-        self._spark, self._path, self._merge = spark, path, merge
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], lookup_key: str = ""
+    ):
+        self._spark, self._path, self._merge, self._lookup_key = spark, path, merge, lookup_key
         self._empty = small_frame(spark, [], schema)
         self._live: list[_Folder] = []
         found = filter(None, map(_Folder.parse, child_names(spark, path)))
@@ -61,10 +65,14 @@ class KeyedTable:
         """The stored rows with their `CHANGE_NO`. Those of the latest upsert are never merged with others yet."""
         return self._stack(self._live)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """One row per key. `narrow` may drop whole keys before they are merged."""
-        rows = narrow(self.unmerged()) if narrow else self.unmerged()
-        return (self._merge(rows) if len(self._live) > 1 else rows).select(*self._empty.columns)
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._merged(self.unmerged())
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """`read` for the values of the lookup key that some rows have. Only their buckets are read."""
+        stored = self._stack(self._live, WantedKeys(wanted, self._lookup_key))
+        return self._merged(with_keys_of(stored, wanted, self._lookup_key))
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Apply rows, at most one per key, whole or not at all. Repeating the last upsert's `name` does nothing."""
@@ -82,14 +90,25 @@ class KeyedTable:
             self._publish(self._merge(self._stack(due)), due[-1]._replace(first=due[0].first))
 
     def _publish(self, rows: DataFrame, folder: _Folder) -> None:
+        rows = rows.select(*self._empty.columns)
         with publishing(self._spark, f"{self._path}/{folder}") as draft:
-            rows.select(*self._empty.columns).write.mode("append").parquet(draft)
+            if self._lookup_key:
+                with cached(rows):
+                    write_buckets(rows, self._lookup_key, draft)
+            else:
+                rows.write.mode("append").parquet(draft)
         self._adopt(folder)
 
     def _adopt(self, folder: _Folder) -> None:
         self._live = [older for older in self._live if older.last < folder.first] + [folder]
 
-    def _stack(self, folders: list[_Folder]) -> DataFrame:
-        reader = self._spark.read.schema(self._empty.schema)
-        layers = [reader.parquet(f"{self._path}/{part}").withColumn(CHANGE_NO, F.lit(part.last)) for part in folders]
-        return reduce(DataFrame.union, layers, self._empty.withColumn(CHANGE_NO, F.lit(0)))
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return (self._merge(rows) if len(self._live) > 1 else rows).select(*self._empty.columns)
+
+    def _stack(self, folders: list[_Folder], wanted: WantedKeys | None = None) -> DataFrame:
+        def layer(folder: _Folder) -> DataFrame:
+            path, schema = f"{self._path}/{folder}", self._empty.schema
+            rows = wanted.read(path, schema) if wanted else self._spark.read.schema(schema).parquet(path)
+            return rows.select(*schema.names, F.lit(folder.last))
+
+        return reduce(DataFrame.union, map(layer, folders), self._empty.withColumn(CHANGE_NO, F.lit(0)))

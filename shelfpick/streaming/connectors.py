@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpick.settings import LINES_TOPIC, Pace
+from shelfpick.sources.exports import as_file_line
 from shelfpick.sources.messages import unwrap_line, wrap_line
 from shelfpick.sources.tables import TOPIC_RECORDS
-from shelfpick.streaming.batches import append_once, once_per_key, quarantine, start_stream
-from shelfpick.streaming.topics import follow_folder, publish, subscribe
+from shelfpick.streaming.batches import append_once, quarantine, start_stream
+from shelfpick.streaming.topics import delivered_once, follow_folder, publish, subscribe
 
 CLUSTERS = ("A", "B")
 
@@ -40,7 +41,7 @@ def drain_topic(
     Messages without a text payload, or with a line break in it, are quarantined.
     """
     delivered = subscribe(spark, source, TOPIC_RECORDS, pace, topic=topic)
-    records = once_per_key(delivered.where(F.col("topic") == topic), *_RECORD_KEY)
+    records = delivered_once(delivered.where(F.col("topic") == topic), [source], *_RECORD_KEY)
     reason = (
         F.when(F.isnull("line"), "not an envelope with a text payload")
         .when(F.col("line").rlike("[\\r\\n]"), "the payload holds a line break")
@@ -48,7 +49,7 @@ def drain_topic(
 
     def write(rows: DataFrame, batch: str) -> None:
         quarantine(rows.where("reason IS NOT NULL").drop("line"), work_path, batch)
-        append_once(rows.where("reason IS NULL").select("line"), lines_path, batch, "text")
+        append_once(rows.where("reason IS NULL").select(as_file_line("line")), lines_path, batch, "text")
 
     unwrapped = records.withColumn("line", unwrap_line(F.col("msg_value"))).withColumn("reason", reason)
     return start_stream(unwrapped, work_path, pace, write, stateful=True)
@@ -84,7 +85,7 @@ def mirror_topics(
     streams = [
         subscribe(spark, address, TOPIC_RECORDS, pace, cluster_name=name) for name, address in zip(clusters, sources)
     ]
-    copies = once_per_key(mirrored(reduce(DataFrame.unionByName, streams), clusters), *_RECORD_KEY)
+    copies = delivered_once(mirrored(reduce(DataFrame.unionByName, streams), clusters), sources, *_RECORD_KEY)
     destinations = dict(zip(clusters, targets, strict=True))
 
     def send(rows: DataFrame, batch: str) -> None:

@@ -6,8 +6,6 @@ the stored table adds those up, so no watermark has to close a window.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +18,9 @@ from shelfpick.sources.id_maps import read_id_map
 from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
 from shelfpick.sources.messages import decode_requests
 from shelfpick.sources.models import load_model
-from shelfpick.sources.scratch import materialize_if_large
 from shelfpick.sources.tables import SHELF_EVENTS
 from shelfpick.streaming.batches import once_per_key, start_stream
+from shelfpick.streaming.snapshots import HeldModel, Snapshot
 from shelfpick.streaming.topics import follow_folder, request_messages
 
 _REQUEST_COUNTS = (
@@ -47,7 +45,7 @@ def count_requests(
 ) -> StreamingQuery:
     """Keep the hourly counts of the request topic current."""
     table = request_counts(spark, table_path)
-    known_users = load_model(spark, model_path).users.selectExpr("id AS hdfs_user_id", "true AS known")
+    users = Snapshot(load_model(spark, model_path).users.select("id"))
     # A message is sighted as itself and as its user. Only first sightings pass, so both can be counted.
     sightings = (
         decode_requests(request_messages(spark, source, pace))
@@ -66,6 +64,7 @@ def count_requests(
             F.expr("count_if(is_message AND no_key) AS no_key"),
             F.expr("count_if(NOT is_message AND hdfs_user_id IS NOT NULL) AS is_new"),
         )
+        known_users = users.around(rows, "hdfs_user_id").selectExpr("id AS hdfs_user_id", "true AS known")
         figures = lookup_join(per_user, known_users, "hdfs_user_id", "left").selectExpr(
             "hour_start",
             "if(known, messages, 0) AS n_known",
@@ -102,14 +101,13 @@ def monitor_errors(
 ) -> StreamingQuery:
     """Track the model's error and cold share over windows that start every midnight, to tell when to retrain."""
     table = _error_sums(spark, table_path)
-    model = load_model(spark, model_path).under_text_ids(read_id_map(spark, id_map_path))
-    model = replace(model, users=materialize_if_large(model.users, "readers"))
+    model = HeldModel(load_model(spark, model_path).under_text_ids(read_id_map(spark, id_map_path)))
     ratings = ratings_of(follow_folder(spark, log_path, SHELF_EVENTS, pace)).where("updated_at IS NOT NULL")
 
     def add(rows: DataFrame, batch: str) -> None:
         # Days are summed first and then dealt to their windows, so ratings are not repeated per window.
         days = (
-            with_errors(rows, model)
+            with_errors(rows, model.around(rows, rows))
             .groupBy(F.to_date("updated_at").alias("day"))
             .agg(
                 F.count("error").alias("n_scored"),

@@ -14,18 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpick.operators.candidates import Selector
 from shelfpick.operators.numbering import next_number, number_new_users
 from shelfpick.operators.ratings import is_complete, ratings_of, with_user_numbers
 from shelfpick.operators.training import fit_ratings
 from shelfpick.settings import LIST_LENGTH, FitSettings, Pace
 from shelfpick.sources.id_maps import read_id_map
 from shelfpick.sources.models import load_model, load_release, save_model
-from shelfpick.sources.scratch import lasting_scratch
 from shelfpick.sources.tables import SHELF_EVENTS
 from shelfpick.sources.versions import current_version, version_path
 from shelfpick.streaming.batches import append_once, quarantine, read_appended, start_stream
 from shelfpick.streaming.serving import on_requests
+from shelfpick.streaming.snapshots import HeldSelector
 from shelfpick.streaming.topics import follow_folder
 
 _ALL_FILES = 2**31 - 1
@@ -73,9 +72,8 @@ def serve_newest_release(
     """Answer each micro-batch with the newest model under `releases_path`; `model_id` is its version."""
 
     @lru_cache(1)
-    def selector_of(version: int) -> Selector:
-        with lasting_scratch():
-            return Selector(load_model(spark, version_path(releases_path, version)), n)
+    def selector_of(version: int) -> HeldSelector:
+        return HeldSelector(load_model(spark, version_path(releases_path, version)), n)
 
     def answer(requests: DataFrame, batch: str) -> None:
         version = current_version(spark, releases_path)

@@ -1,13 +1,13 @@
 """Answering the request topic.
 
 Every job here takes each message once, however late or often it is delivered, and sets invalid ones
-aside under `<work_path>/quarantine`. A micro-batch is answered by the same code as a table of requests.
+aside under `<work_path>/quarantine`. A micro-batch is answered by the same code as a table of requests,
+from a snapshot of the model that is taken once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpick.functions.scalars import time_literal
-from shelfpick.operators.candidates import Selector
-from shelfpick.session import concurrently
+from shelfpick.session import concurrently, names_of
 from shelfpick.settings import LIST_LENGTH, REPLY_TOPIC, Pace
 from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
 from shelfpick.sources.messages import decode_requests, encode_reply, invalid_requests, valid_requests
 from shelfpick.sources.models import load_model
 from shelfpick.sources.registry import ModelRegistry
-from shelfpick.sources.scratch import lasting_scratch, materialize_if_large
-from shelfpick.streaming.batches import append_once, once_per_key, quarantine, read_appended, start_stream
-from shelfpick.streaming.topics import publish, request_messages
+from shelfpick.streaming.batches import append_once, quarantine, read_appended, start_stream
+from shelfpick.streaming.snapshots import HeldSelector
+from shelfpick.streaming.topics import delivered_once, publish, request_messages
 
 _ANSWERS = (
     "message_id bigint, sent_at timestamp_ntz, request_key string, hdfs_user_id bigint, route string, "
@@ -49,7 +48,7 @@ def on_requests(
             lambda: quarantine(invalid_requests(decoded), work_path, batch),
         )
 
-    messages = once_per_key(request_messages(spark, source, pace), "message_id")
+    messages = delivered_once(request_messages(spark, source, pace), [source], "message_id")
     return start_stream(decode_requests(messages), work_path, pace, sort_out, stateful=True)
 
 
@@ -68,7 +67,7 @@ def serve_requests(
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Append `n` candidates per request to a table, from the model that is current at the start."""
-    selector = Selector(load_model(spark, model_path), n)
+    selector = HeldSelector(load_model(spark, model_path), n)
 
     def answer(requests: DataFrame, batch: str) -> None:
         append_once(selector.answer(requests), answers_path, batch)
@@ -87,14 +86,14 @@ def publish_replies(
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Publish each request's candidates as a message with the request's key."""
-    selector = Selector(load_model(spark, model_path), n)
+    selector, names = HeldSelector(load_model(spark, model_path), n), names_of(spark)
 
     def reply(requests: DataFrame, batch: str) -> None:
         replies = selector.answer(requests).select(
             "message_id",
             F.lit(topic).alias("topic"),
             F.col("request_key").cast("binary").alias("msg_key"),
-            encode_reply(F.col("hdfs_user_id"), F.col("book_ids")).cast("binary").alias("msg_value"),
+            encode_reply(F.col("hdfs_user_id"), F.col("book_ids"), names).cast("binary").alias("msg_value"),
         )
         publish(replies, target, batch)
 
@@ -129,7 +128,7 @@ def keep_latest_answers(
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Upsert each user's most recent candidates into a lookup table. A late request never replaces a newer one."""
-    selector, table = Selector(load_model(spark, model_path), n), latest_answers(spark, table_path)
+    selector, table = HeldSelector(load_model(spark, model_path), n), latest_answers(spark, table_path)
 
     def upsert(requests: DataFrame, batch: str) -> None:
         table.upsert(selector.answer(_latest_per_user(requests.withColumn("n_requests", F.lit(1)))), batch)
@@ -156,11 +155,8 @@ def serve_from_registry(
     verdicts: dict[Row, bool] = {}
 
     @lru_cache(_MODELS_HELD)
-    def selector_of(entry: Row) -> Selector:
-        with lasting_scratch():
-            model = registry.load(entry)
-            users, books = (materialize_if_large(side, "vectors") for side in (model.users, model.books))
-            return Selector(replace(model, users=users, books=books), n)
+    def selector_of(entry: Row) -> HeldSelector:
+        return HeldSelector(registry.load(entry), n)
 
     def loadable_models() -> list[Row]:
         entries = registry.entries()

@@ -1,32 +1,36 @@
 """Tables that follow the stream of shelf events.
 
 Their updates keep a maximum or add a missing key, so lateness, repeats and batch boundaries cannot
-change the outcome, and the stored tables are the only state.
+change the outcome, and the stored tables are the only state. A batch reads only the buckets of its own users.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfpick.operators.foldin import fold_in
-from shelfpick.operators.joins import latest_per_key, lookup_join, with_keys_of
+from shelfpick.operators.joins import latest_per_key, lookup_join
 from shelfpick.operators.numbering import next_number, number_new_users
 from shelfpick.operators.ratings import is_complete, latest_events, ratings_of
 from shelfpick.session import concurrently
 from shelfpick.settings import Pace
 from shelfpick.sources.id_maps import read_id_map
 from shelfpick.sources.keyed_table import CHANGE_NO, KeyedTable
-from shelfpick.sources.models import load_model
+from shelfpick.sources.models import FactorModel, load_model
 from shelfpick.sources.tables import ID_MAP, SHELF_EVENTS
 from shelfpick.streaming.batches import quarantine, start_stream
+from shelfpick.streaming.snapshots import Snapshot
 from shelfpick.streaming.topics import follow_folder
 
 _VECTORS = "user_id string, foldin array<double>, n_books bigint"
 
 
-def _latest_events_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, SHELF_EVENTS, latest_events)
+def _latest_events_table(spark: SparkSession, path: str, lookup_key: str = "") -> KeyedTable:
+    return KeyedTable(spark, path, SHELF_EVENTS, latest_events, lookup_key)
 
 
 def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -56,7 +60,7 @@ def keep_current_ratings(
 
 def growing_id_map(spark: SparkSession, table_path: str) -> KeyedTable:
     """An id map that is only ever appended to, so its folders need no merging."""
-    return KeyedTable(spark, table_path, ID_MAP, lambda rows: rows)
+    return KeyedTable(spark, table_path, ID_MAP, lambda rows: rows, "user_id")
 
 
 def number_arriving_users(
@@ -66,10 +70,12 @@ def number_arriving_users(
     table = growing_id_map(spark, table_path)
     if not table.last_change:
         table.upsert(read_id_map(spark, id_map_path), "start")
+    free = next_number(table.read())
 
     def append(events: DataFrame, batch: str) -> None:
-        stored = table.read()
-        table.upsert(number_new_users(events, with_keys_of(stored, events, "user_id"), next_number(stored)), batch)
+        nonlocal free
+        table.upsert(number_new_users(events, table.look_up(events), free), batch)
+        free = next_number(table.unmerged().where(F.col(CHANGE_NO) == table.last_change), if_empty=free)
 
     users = follow_folder(spark, log_path, "user_id string", pace)
     return start_stream(users, work_path, pace, append, stateful=False)
@@ -89,13 +95,17 @@ def keep_foldin_vectors(
     not build up. A new model needs a new `table_path` and `work_path`.
     """
     model = load_model(spark, model_path)
-    histories, vectors = _latest_events_table(spark, f"{work_path}/histories"), foldin_vectors(spark, table_path)
+    books, vectors = Snapshot(model.books), foldin_vectors(spark, table_path)
+    histories = _latest_events_table(spark, f"{work_path}/histories", "user_id")
+
+    def model_for(rows: DataFrame) -> FactorModel:
+        return replace(model, books=books.around(rows, "book_id"))
 
     def refresh(ratings: DataFrame, batch: str) -> None:
-        modelled = lookup_join(ratings, model.book_vectors(), "book_id", "left_semi")
+        modelled = lookup_join(ratings, model_for(ratings).book_vectors(), "book_id", "left_semi")
         histories.upsert(latest_events(modelled), batch)
-        changed = histories.read(lambda stored: with_keys_of(stored, modelled, "user_id"))
-        vectors.upsert(fold_in(changed, model, ["user_id"]), batch)
+        changed = histories.look_up(modelled)
+        vectors.upsert(fold_in(changed, model_for(changed), ["user_id"]), batch)
 
     events = follow_folder(spark, log_path, SHELF_EVENTS, pace)
     return start_stream(ratings_of(events), work_path, pace, refresh, stateful=False)

@@ -6,6 +6,7 @@ class path, or the path of a folder of Parquet files with the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from pyspark.sql.types import StructType
 from shelfpick.session import task_count
 from shelfpick.settings import CONSUMER_GROUP, REQUEST_TOPIC, Pace
 from shelfpick.sources.tables import REQUEST_MESSAGES
-from shelfpick.streaming.batches import append_once
+from shelfpick.streaming.batches import append_once, once_per_key
 
 _KAFKA = "kafka://"
 _BYTES_PER_TASK = 128 << 20
 _OFFSET_BITS = 47
+# These columns travel as message headers, so that a copy keeps its time and a consumer can recognise a resent message.
+_HEADERS = ("message_id", "record_id", "sent_at")
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,7 @@ class KafkaAddress:
         return {
             "kafka.bootstrap.servers": self.servers,
             **({"subscribe": self.topic} if self.topic else {"subscribePattern": "(?!__).*"}),
+            "includeHeaders": "true",
             "groupIdPrefix": CONSUMER_GROUP,
             "startingOffsets": pace.starting_offsets,
             "maxOffsetsPerTrigger": str(pace.max_messages),
@@ -47,7 +51,12 @@ class KafkaAddress:
 
 
 def from_kafka_rows(rows: DataFrame, schema: str, cluster_name: str) -> DataFrame:
-    """The connector's rows in one of the message schemas. Partition and offset make an id within the topic."""
+    """The connector's rows in one of the message schemas. Partition and offset make an id within the topic.
+
+    A message was sent when its `sent_at` header says, and else at the broker's timestamp.
+    """
+    stated = "try_cast(string(get(filter(headers, header -> header.key = 'sent_at'), 0).value) AS timestamp_ntz)"
+    stamped = "timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ '1970-01-01')"
     position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     return rows.withColumns(
         {
@@ -56,13 +65,15 @@ def from_kafka_rows(rows: DataFrame, schema: str, cluster_name: str) -> DataFram
             "cluster_name": F.lit(cluster_name),
             "msg_key": F.col("key"),
             "msg_value": F.col("value"),
-            "sent_at": F.expr("timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ '1970-01-01')"),
+            "sent_at": F.expr(f"coalesce({stated}, {stamped})"),
         }
     ).select(*StructType.fromDDL(schema).names)
 
 
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr("topic", "binary(msg_key) AS key", "binary(msg_value) AS value")
+    pairs = ", ".join(f"struct('{name}', binary(string({name})))" for name in _HEADERS if name in messages.columns)
+    headers = f"cast(array({pairs}) AS array<struct<key: string, value: binary>>) AS headers"
+    return messages.selectExpr("topic", "binary(msg_key) AS key", "binary(msg_value) AS value", headers)
 
 
 def follow_folder(spark: SparkSession, path: str, schema: str, pace: Pace, file_format: str = "parquet") -> DataFrame:
@@ -90,6 +101,11 @@ def subscribe(
     return from_kafka_rows(spark.readStream.format("kafka").options(**options).load(), schema, cluster_name)
 
 
+def delivered_once(messages: DataFrame, addresses: Sequence[str], *keys: str) -> DataFrame:
+    """Each message from these addresses once. Kafka never repeats an offset, so only folders need state for that."""
+    return messages if all(map(KafkaAddress.parse, addresses)) else once_per_key(messages, *keys)
+
+
 def request_messages(spark: SparkSession, address: str, pace: Pace) -> DataFrame:
     """The raw request messages at an address as a stream."""
     return subscribe(spark, address, REQUEST_MESSAGES, pace, topic=REQUEST_TOPIC)
@@ -99,7 +115,7 @@ def publish(messages: DataFrame, address: str, batch: str) -> None:
     """Send a batch's messages (`topic`, `msg_key`, `msg_value`), each to the topic it names.
 
     A folder receives them exactly once, with all further columns. Spark's Kafka sink has no
-    transactions, so a batch that a stop interrupted may reach Kafka twice.
+    transactions, so a batch that a stop interrupted may reach Kafka twice, with the same id headers.
     """
     kafka = KafkaAddress.parse(address)
     if kafka is None:

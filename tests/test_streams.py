@@ -1,6 +1,7 @@
 """Streams reach the same result however their input is cut up and wherever they are stopped."""
 
 import json
+import threading
 from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,16 +13,18 @@ from pyspark.errors import StreamingQueryException
 from shelfpick.functions.vectors import by_dimension
 from shelfpick.plans import streams, streams_sql
 from shelfpick.plans.shared_sql import COMPLETE_EVENTS
+from shelfpick.session import BUCKET_ROWS, small_frame
 from shelfpick.settings import FitSettings, Pace
-from shelfpick.sources.models import load_release
+from shelfpick.sources.models import FactorModel, load_release
 from shelfpick.sources.tables import MODEL_LIST, MODEL_VECTORS, REQUEST_MESSAGES, SCHEMAS, SHELF_EVENTS, TOPIC_RECORDS
 from shelfpick.sources.versions import current_version
-from shelfpick.streaming import connectors, monitors, serving, shelves
+from shelfpick.streaming import connectors, monitors, retraining, serving, shelves
 from shelfpick.streaming.batches import await_all, once_per_key, read_appended, start_stream
 from shelfpick.streaming.retraining import retrain_and_serve, retrain_on_log
-from shelfpick.streaming.topics import KafkaAddress, follow_folder, from_kafka_rows, to_kafka_rows
+from shelfpick.streaming.snapshots import HeldSelector
+from shelfpick.streaming.topics import KafkaAddress, delivered_once, follow_folder, from_kafka_rows, to_kafka_rows
 from tests.awkward_data import BROKEN_MESSAGES
-from tests.support import add_file, add_lines, assert_matches_sql, rows_of, sql_rows
+from tests.support import add_file, add_lines, assert_matches_sql, make_model, rows_of, settings, sql_rows
 
 DRAIN = Pace(drain=True)
 BRISK = Pace(interval="50 milliseconds")
@@ -100,7 +103,8 @@ def test_current_ratings(spark, awkward_dir, at, replay):
 
 
 def test_foldin_vectors(spark, awkward_dir, at, replay):
-    replay("interactions", shelves.keep_foldin_vectors, awkward_dir, at("out"))
+    with settings(spark, {BUCKET_ROWS.key: 80}):
+        replay("interactions", shelves.keep_foldin_vectors, awkward_dir, at("out"))
     weights = shelves.foldin_vectors(spark, at("out")).read().select("user_id", by_dimension("foldin"), "n_books")
     assert_matches_sql(weights, streams_sql.CURRENT_FOLDIN_VECTORS, awkward_dir)
 
@@ -202,7 +206,7 @@ def test_replay_with_retraining_answers_every_request_once(spark, awkward_dir):
     answers = streams.stream_retrain_and_serve(spark, awkward_dir).collect()
     expected = {row[0]: row[-1] for row in sql_rows(streams_sql.SERVED_CANDIDATES, awkward_dir)}
     assert sorted(row.message_id for row in answers) == sorted(expected)
-    assert {row.release for row in answers} == {1, 2}
+    assert {row.release for row in answers} - {2} == {1, 3}
     assert all(row.book_ids == expected[row.message_id] for row in answers if row.release == 1)
 
 
@@ -241,8 +245,64 @@ def test_kafka_rows_are_mapped_both_ways(spark):
         "int(id % 2) AS partition",
         "id div 2 AS offset",
         "TIMESTAMP '2024-01-01 02:00:00+02:00' AS timestamp",
+        "cast(NULL AS array<struct<key: string, value: binary>>) AS headers",
     )
     records = from_kafka_rows(rows, TOPIC_RECORDS, "A")
     assert len(set(rows_of(records, "record_id"))) == 4
     assert set(rows_of(records, "cluster_name", "sent_at")) == {("A", datetime(2024, 1, 1))}
-    assert rows_of(to_kafka_rows(records)) == rows_of(rows, "topic", "key", "value")
+    sent = to_kafka_rows(records)
+    assert rows_of(sent.drop("headers")) == rows_of(rows, "topic", "key", "value")
+    assert dict(sent.first().headers) == {"record_id": b"0", "sent_at": b"2024-01-01 00:00:00"}
+    received = sent.selectExpr("*", "0 AS partition", "9L AS offset", "current_timestamp() AS timestamp")
+    assert set(rows_of(from_kafka_rows(received, TOPIC_RECORDS, "B"), "sent_at")) == {(datetime(2024, 1, 1),)}
+    assert delivered_once(records, ["kafka://one:9092"], "record_id") is records
+
+
+def test_a_stream_keeps_its_model_when_the_folder_is_overwritten(spark, at_both_scales, at):
+    def overwrite(book):
+        model = make_model(spark, {7: [1.0]}, {book: [1.0]})
+        for name, side in (("user_factors", model.users), ("book_factors", model.books)):
+            side.write.parquet(at(f"model/{name}.parquet"), mode="overwrite")
+
+    overwrite(10)
+    server = serving.serve_requests(spark, at("requests"), at("model"), at("answers"), at("work"), pace=BRISK)
+    overwrite(20)
+    stranger = 1, None, b'{"userId":8,"history":[{"id":10,"rating":5}]}', datetime(2024, 1, 1)
+    add_file(at("requests"), [request(0, 7), stranger], REQUEST_MESSAGES)
+    server.processAllAvailable()
+    answers = rows_of(serving.read_answers(spark, at("answers")), "route", "book_ids")
+    assert answers == [("foldin", [10]), ("known", [10])]
+
+
+def test_a_small_batch_reads_a_small_share_of_model_and_state(spark, at):
+    vectors = spark.range(1500).selectExpr("id", "array(float(id)) AS features")
+    with settings(spark, {BUCKET_ROWS.key: 100}):
+        selector, id_map = HeldSelector(FactorModel(vectors, vectors, 1), 2), shelves.growing_id_map(spark, at("map"))
+        id_map.upsert(vectors.selectExpr("string(id) AS user_id", "id AS hdfs_user_id"))
+    asking = spark.range(1).selectExpr("7 AS hdfs_user_id", "array(named_struct('id', 3L, 'rating', 5D)) AS history")
+    part = selector.model_for(asking)
+    assert part.users.count() < 150 and part.books.count() < 150
+    assert rows_of(selector.answer(asking)) == [(7, "known", [1499, 1498])]
+    found = id_map.look_up(small_frame(spark, [("7",)], "user_id string"))
+    assert (rows_of(found), len(found.inputFiles()), len(id_map.read().inputFiles())) == ([("7", 7)], 1, 16)
+
+
+def test_requests_are_answered_while_a_fit_is_running(spark, awkward_dir, at, monkeypatch):
+    fit, started, released = retraining.fit_ratings, threading.Event(), threading.Event()
+
+    def held_open(*arguments):
+        started.set()
+        released.wait(120)
+        return fit(*arguments)
+
+    monkeypatch.setattr(retraining, "fit_ratings", held_open)
+    paths = at("log"), at("requests"), f"{awkward_dir}/user_ids.parquet", awkward_dir, at("releases"), at("out")
+    trainer, server = retrain_and_serve(spark, *paths, at("work"), BRISK.interval, FitSettings(1, 1), pace=BRISK)
+    add_file(at("log"), [(0, "shared", 77, True, 5.0, None)], SHELF_EVENTS)
+    assert started.wait(120)
+    for number in range(2):
+        add_file(at("requests"), [request(0, 0), request(number, 0)], REQUEST_MESSAGES)
+        server.processAllAvailable()
+        released.set()
+        trainer.processAllAvailable()
+    assert rows_of(serving.read_answers(spark, at("out")), "message_id", "model_id") == [(0, 1), (1, 2)]
