@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,9 +9,10 @@ from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfpick.functions.arrays import best_columns, flat_values, list_lengths, run_starts, take_columns, to_matrix
-from shelfpick.functions.cells import compact_groups, unit_length
+from shelfpick.functions.cells import Cells, unit_length
 
 # Cosines are compared at this precision, so vectors of the same direction tie despite rounding errors.
 COSINE_DECIMALS = 9
@@ -65,14 +65,6 @@ def _equal_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)[1:]
 
 
-def _listable(table: pa.Table, top: TopK) -> pa.Table:
-    """Leave out the targets that no list can hold, because k others with lower ids have the same vector."""
-    table = table.sort_by("id")
-    _, group, sizes = _equal_rows(top.points(table["features"]))
-    earlier_copies = np.arange(len(group)) - np.repeat(run_starts(sizes), sizes)
-    return table.take(np.argsort(group, kind="stable")[earlier_copies < top.k])
-
-
 class Targets:
     """Targets (`id`, `features`) held in memory, in the order of their ids."""
 
@@ -177,34 +169,49 @@ class StripedTargets(Targets):
 
 
 class ClusteredTargets(Targets):
-    """Targets in small leaves, of which a query only scores those whose centres suit it best.
+    """Targets with a `cell`, of which a query only scores those in its `n_cells` most promising ones.
 
-    The number of leaves is the smallest that would give the `trial` queries the share `recall` of
-    their true lists. Exclusions are not supported.
+    All visitors of a cell are scored in one matrix product. Exclusions are not supported.
     """
 
-    def __init__(self, table: pa.Table, top: TopK, trial: pa.Array, recall: float):
-        super().__init__(_listable(table, top), top)
-        size = max(16, math.isqrt(len(self._ids)) // 4)
-        leaves = compact_groups(self._vectors, size)
-        self._centres = np.stack([self._vectors[leaf].mean(axis=0) for leaf in leaves])
-        self._members = np.full((len(leaves), size), len(self._ids), np.int32)
-        leaf_of = np.empty(len(self._ids), np.int64)
-        for number, leaf in enumerate(leaves):
-            self._members[number, : len(leaf)] = leaf
-            leaf_of[leaf] = number
-
-        needed = []
-        for query in top.points(trial):
-            visiting_order = np.argsort(np.argsort(-self._centres @ query))
-            needed.append(visiting_order[leaf_of[self._choose(query[None] @ self._vectors.T)[0]]] + 1)
-        self._probes = min(len(leaves), max(int(np.quantile(needed, recall, method="higher")), top.k // size + 2))
-        self._queries_at_once = max(8, 2 * _SCORES_AT_ONCE // (self._probes * size * top.rank))
+    def __init__(self, table: pa.Table, top: TopK, cells: Cells, n_cells: int):
+        super().__init__(table, top)
+        self._cells, self._n_cells = cells, n_cells
+        self._by_cell = np.argsort(table.sort_by("id")["cell"].to_numpy(), kind="stable").astype(np.int32)
+        n_scored = top.k + n_cells * len(self._ids) // len(cells.sizes)
+        self._queries_at_once = max(8, 32 * _SCORES_AT_ONCE // (n_scored + len(cells.sizes)))
+
+    @cached_property
+    def _members(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray | slice]]:
+        """Per cell: its targets' row numbers, its distinct vectors as columns, and each target's column."""
+        members = []
+        for rows in np.split(self._by_cell, np.cumsum(self._cells.sizes)[:-1]):
+            first, column, _ = _equal_rows(self._vectors[rows])
+            distinct, column = (rows, slice(None)) if len(first) == len(rows) else (rows[first], column)
+            members.append((rows, self._vectors[distinct].T.copy(), column))
+        return members
 
     def _score(self, queries: np.ndarray, barred: Pairs) -> tuple[np.ndarray, np.ndarray]:
-        leaves = np.argpartition(-queries @ self._centres.T, self._probes - 1, axis=1)[:, : self._probes]
-        shortlist = np.sort(self._members[leaves].reshape(len(queries), self._probes * self._members.shape[1]), axis=1)
-        return self._score_shortlist(queries, shortlist), shortlist
+        sizes = self._cells.most_promising(queries, self._n_cells, self._top.k) * self._cells.sizes
+        ends = np.cumsum(sizes, axis=1)
+        shape = len(queries), ends.max(initial=self._top.k)
+        scores, targets = np.full(shape, -np.inf), np.full(shape, len(self._ids), np.int32)
+        for cell in np.flatnonzero(sizes.any(axis=0)):
+            visitors, (rows, vectors, column) = np.flatnonzero(sizes[:, cell]), self._members[cell]
+            starts = visitors * shape[1] + ends[visitors, cell] - len(rows)
+            for matrix, values in ((scores, (queries[visitors] @ vectors)[:, column]), (targets, rows)):
+                sliding_window_view(matrix.ravel(), len(rows), writeable=True)[starts] = values
+        return self._contenders(scores, targets)
+
+    def _contenders(self, scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's k best scores and targets, in the order of the targets. Only ties at the cut need a sort."""
+        k, compared = self._top.k, scores.round(COSINE_DECIMALS) if self._top.cosine else scores
+        chosen = compared >= np.partition(compared, -k, axis=1)[:, -k, None]
+        for row in np.flatnonzero(np.count_nonzero(chosen, axis=1) != k):
+            chosen[row] = np.argsort(np.lexsort((targets[row], -compared[row]))) < k
+        scores, targets = scores[chosen].reshape(-1, k), targets[chosen].reshape(-1, k)
+        order = np.argsort(targets, axis=1)
+        return take_columns(scores, order), take_columns(targets, order)
 
 
 def exact_targets(table: pa.Table, top: TopK) -> Targets:

@@ -8,6 +8,7 @@ cell; crowded cells are split into pieces and popular ones into lanes, which bou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import cached_property
 
@@ -27,6 +28,9 @@ from shelfpick.sources.scratch import materialize
 _MAX_CELLS = 16_384
 _SAMPLES_PER_CELL = 32
 
+# The size of one place of a list, a struct of three, in numbers.
+NUMBERS_PER_PLACE = 5
+
 _VISITS_PER_LANE = 32_768
 _TARGETS_PER_TASK = 8192
 _DISTANCES_AT_ONCE = 1 << 18
@@ -51,18 +55,19 @@ def _matches_in_piece(visitors: pa.Table, members: pa.Table, top: TopK) -> pa.Ta
     return pa.concat_tables(matches).combine_chunks()
 
 
-class _Index:
+class CellIndex:
     """Targets written down with their cells, and the steps of a search over them.
 
     A probe is a distinct query: a unique `probe` number and a `vector`. A match is a row of
-    `probe`, `id`, `score` and `cell`.
+    `probe`, `id`, `score` and `cell`. The cells of an approximate search are `fine`: they are smaller,
+    and as they decide what is found, they depend on nothing but the targets.
     """
 
-    def __init__(self, targets: DataFrame, top: TopK):
+    def __init__(self, targets: DataFrame, top: TopK, *, fine: bool = False):
         self._spark = spark = targets.sparkSession
         self._top, self._cell_size, n_targets = top, SEARCH_CELL_SIZE.of(spark), max(targets.count(), 1)
         self._n_tasks = max(task_count(spark), n_targets // _TARGETS_PER_TASK)
-        centres = self._choose_centres(targets, n_targets)
+        centres = self._choose_centres(targets, n_targets, math.isqrt(n_targets) // 2 + 1 if fine else self._cell_size)
         self._n_cells = len(centres)
 
         locate = self._udf(
@@ -70,14 +75,14 @@ class _Index:
             "cell int, distance double",
         )
         located = targets.repartition(task_count(spark)).select("id", "features", locate("features").alias("home"))
-        self._targets = materialize(located.select("id", "features", "home.*"), "cells")
+        self.targets = materialize(located.select("id", "features", "home.*"), "cells")
         radii, sizes = np.zeros(self._n_cells), np.zeros(self._n_cells, np.int64)
-        for cell, radius, size in self._targets.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
+        for cell, radius, size in self.targets.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
             radii[cell], sizes[cell] = radius, size
         self.cells = Cells(centres, radii, sizes, top.cosine)
 
-    def _choose_centres(self, targets: DataFrame, n_targets: int) -> np.ndarray:
-        wanted = min(-(-n_targets // self._cell_size), _MAX_CELLS) * _SAMPLES_PER_CELL
+    def _choose_centres(self, targets: DataFrame, n_targets: int, cell_size: int) -> np.ndarray:
+        wanted = min(-(-n_targets // cell_size), _MAX_CELLS) * _SAMPLES_PER_CELL
         drawn = targets.where(F.pmod(F.xxhash64("id"), F.lit(n_targets)) < wanted).limit(2 * wanted)
         sample = self._top.points(drawn.select("id", "features").toArrow().sort_by("id")["features"])
         if not len(sample):
@@ -102,22 +107,28 @@ class _Index:
 
     @cached_property
     def pieced_targets(self) -> DataFrame:
-        joined = self._targets.join(self._pieces, "cell")
+        joined = self.targets.join(self._pieces, "cell")
         return joined.selectExpr("id", "features", "cell", "pmod(hash(id), pieces) AS piece")
 
-    def with_first_cells(self, queries: DataFrame, n_cells: int = 1) -> DataFrame:
+    def with_first_cells(self, queries: DataFrame) -> DataFrame:
         """Make probes of distinct queries, with the `cells` they visit first and no `floor` yet."""
         cells, k = self.cells, self._top.k
-        choose = self._udf(lambda vectors: _cell_lists(cells.most_promising(vectors, n_cells, k)), "array<int>")
+        choose = self._udf(lambda vectors: _cell_lists(cells.most_promising(vectors, 1, k)), "array<int>")
         added = {"probe": F.monotonically_increasing_id(), "cells": choose("vector"), "floor": F.lit(-np.inf)}
         return materialize(queries.repartition(task_count(self._spark)).withColumns(added), "probes")
 
-    def exact_matches(self, probes: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-        cells = self.cells
+    def matches(self, probes: DataFrame, excluded: DataFrame | None = None, n_cells: int | None = None) -> DataFrame:
+        """Each probe's k best matches in all cells, or in its `n_cells` most promising ones."""
+        cells, k = self.cells, self._top.k
+
+        def worth_a_visit(vectors: np.ndarray, floors: np.ndarray) -> pa.Array:
+            allowed = n_cells is None or cells.most_promising(vectors, n_cells, k)
+            return _cell_lists(cells.may_reach(vectors, floors) & allowed)
+
         first = materialize(self.best(self.visit(probes, excluded)), "first-matches")
         floor = F.col("score") - _FLOOR_SLACK * (1 + F.abs("score"))
         floors = first.where(F.col("place") == self._top.k).select("probe", floor.alias("floor"))
-        reachable = self._udf(lambda vectors, least: _cell_lists(cells.may_reach(vectors, least)), "array<int>")
+        reachable = self._udf(worth_a_visit, "array<int>")
         further = (
             probes.drop("floor")
             .join(floors, "probe", "left")
@@ -166,48 +177,35 @@ def _unpack(answered: DataFrame, carried: list[str], ids: str, scores: str | Non
     return answered.select(*carried, *lists)
 
 
+def listable(targets: DataFrame, top: TopK) -> DataFrame:
+    """Of targets with equal vectors only the k lowest ids can be listed, however many copies there are."""
+    lowest = top_per_group(targets, [F.xxhash64("features"), "features"], ["id"], top.k)
+    return materialize(lowest.select("id", "features"), "listable")
+
+
 class CellSearch:
     """The counterpart of `BroadcastSearch` for any number of targets; it gives the same lists."""
 
-    def __init__(self, targets: DataFrame, top: TopK):
-        # Of targets with equal vectors only the k lowest ids can be listed, however many copies there are.
-        listable = top_per_group(targets, [F.xxhash64("features"), "features"], ["id"], top.k)
-        self._top, self._index = top, _Index(materialize(listable.select("id", "features"), "listable"), top)
+    def __init__(self, index: CellIndex, top: TopK, n_cells: int | None = None):
+        self._index, self._top, self._n_cells = index, top, n_cells
 
     def top(self, queries: DataFrame, ids: str, scores: str | None = None, vector: str = "vector") -> DataFrame:
-        """Add each row's list as column `ids` and, if named, its `scores`. A null vector gets an empty list."""
-        return _unpack(self._answer(queries, vector, 1, self._index.exact_matches), queries.columns, ids, scores)
-
-    def approximate_top(
-        self, queries: DataFrame, ids: str, scores: str | None, trial: pa.Table, recall: float
-    ) -> DataFrame:
-        """Like `top` with a single visit, to as many cells as hold the share `recall` of the trial's true lists."""
-        index = self._index
-        probes = index.with_first_cells(queries.sparkSession.createDataFrame(trial).distinct())
-        homes = index.exact_matches(probes).groupBy("probe").agg(F.collect_list("cell").alias("homes"))
-        answers = probes.join(homes, "probe").select("vector", "homes").toArrow()
-        positions = np.argsort(index.cells.by_promise(self._top.points(answers["vector"])), axis=1)
-        needed = [row[cells] + 1 for row, cells in zip(positions, answers["homes"].to_pylist())]
-        n_cells = int(np.quantile(needed, recall, method="higher")) if needed else 1
-        answered = self._answer(queries, "vector", n_cells, lambda visitors: index.best(index.visit(visitors)))
-        return _unpack(answered, queries.columns, ids, scores)
+        """Add each row's list as column `ids` and, if named, its `scores`. A null vector gets an empty list.
 
-    def _answer(
-        self, queries: DataFrame, vector: str, n_cells: int, find: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Search once per distinct vector and hand the list to all rows that have it."""
+        Each distinct vector is searched once.
+        """
         queries = materialize(queries, "queries")
-        distinct = queries.select(F.col(vector).alias("vector")).dropna().distinct()
-        probes = self._index.with_first_cells(distinct, n_cells)
-        lists = _as_lists(probes, "vector", find(probes)).withColumnRenamed("vector", vector)
-        return lookup_join(queries, lists, vector, "left")
+        probes = self._index.with_first_cells(queries.select(F.col(vector).alias("vector")).dropna().distinct())
+        lists = _as_lists(probes, "vector", self._index.matches(probes, n_cells=self._n_cells)).toDF(vector, "_list")
+        answered = lookup_join(queries, lists, vector, "left", width=NUMBERS_PER_PLACE * self._top.k)
+        return _unpack(answered, queries.columns, ids, scores)
 
 
 def top_excluding(
     queries: DataFrame, key: str, targets: DataFrame, excluded: DataFrame, top: TopK, ids: str, scores: str | None
 ) -> DataFrame:
     """`search.top_excluding` for any number of targets. Exclusions are gathered per piece, which bounds them."""
-    index = _Index(targets, top)
+    index = CellIndex(targets, top)
     probes = index.with_first_cells(queries.select(key, "vector").dropna())
     per_piece = (
         lookup_join(materialize(excluded, "pairs"), index.pieced_targets.drop("features"), "id")
@@ -215,7 +213,7 @@ def top_excluding(
         .agg(F.collect_set("id").alias(EXCLUDED))
     )
     per_piece = materialize(per_piece, "excluded")
-    matches = index.exact_matches(probes, lookup_join(per_piece, probes.select(key, "probe"), key).drop(key))
+    matches = index.matches(probes, lookup_join(per_piece, probes.select(key, "probe"), key).drop(key))
     counts = per_piece.groupBy(key).agg(F.sum(F.array_size(EXCLUDED)).alias("n_excluded"))
     answered = queries.join(counts, key, "left").join(_as_lists(probes, key, matches), key, "left")
     return _unpack(answered.fillna({"n_excluded": 0}), [*queries.columns, "n_excluded"], ids, scores)

@@ -1,9 +1,9 @@
 """Books that share the most readers, counted exactly over all users.
 
-Pairs of books never become rows. Each book's row of the co-occurrence matrix is counted in memory,
-from its readers' shelves, and only its best entries are kept; a book with too many readers for one
-task is split by reader. The very longest shelves would still cost their length squared, so they are
-not expanded at all: each becomes one bit on its books, and two books share a reader per common bit.
+Each book's row of the co-occurrence matrix is counted in memory, from its readers' shelves, and only
+its best entries become rows. A book with too many readers for one task is split by reader, and only for
+such a book every part emits its whole row. The very longest shelves would still cost their length squared,
+so they are not expanded at all: each becomes one bit on its books, and two books share a reader per common bit.
 """
 
 from __future__ import annotations

@@ -9,22 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from shelfpick.functions.arrays import to_lists
+from shelfpick.functions.arrays import flat_values, to_lists
 from shelfpick.functions.scoring import EXCLUDED, ClusteredTargets, Targets, TopK, exact_targets
 from shelfpick.functions.vectors import has_signal
 from shelfpick.operators import cell_search
-from shelfpick.session import fits_broadcast, task_count
+from shelfpick.session import fits_broadcast, small_frame, task_count
 
 # With more targets than this per list place, skipping far cells beats scoring everything in memory.
 _SCAN_TARGETS_PER_PLACE = 25_000
 
 _TRIAL_QUERIES = 200
+# The share of its true list that even the worst-served trial query has to get, as a part of the mean share.
+_WORST_SHARE = 0.7
 
 
 def spread(queries: DataFrame, *keys: str) -> DataFrame:
@@ -59,9 +62,9 @@ class BroadcastSearch:
         return queries.mapInArrow(select, StructType(carried + added))
 
 
-def _collect_if_small(targets: DataFrame, top: TopK, *, exact: bool = True) -> pa.Table | None:
+def _collect_if_small(targets: DataFrame, top: TopK) -> pa.Table | None:
     n_targets = targets.count()
-    too_many_to_scan = exact and n_targets > top.k * _SCAN_TARGETS_PER_PLACE
+    too_many_to_scan = n_targets > top.k * _SCAN_TARGETS_PER_PLACE
     if too_many_to_scan or not fits_broadcast(targets.sparkSession, n_targets, top.rank):
         return None
     return targets.select("id", "features").toArrow()
@@ -71,7 +74,7 @@ def exact_search(targets: DataFrame, top: TopK) -> BroadcastSearch | cell_search
     """Prepare targets for any number of searches."""
     table = _collect_if_small(targets, top)
     if table is None:
-        return cell_search.CellSearch(targets, top)
+        return cell_search.CellSearch(cell_search.CellIndex(cell_search.listable(targets, top), top), top)
     return BroadcastSearch(targets.sparkSession, exact_targets(table, top))
 
 
@@ -97,21 +100,32 @@ def top_excluding(
     return BroadcastSearch(targets.sparkSession, exact_targets(table, top)).top(spread(counted), ids, scores)
 
 
+def _cells_needed(index: cell_search.CellIndex, queries: DataFrame, top: TopK, recall: float) -> int:
+    """How many cells would have given some trial queries the share `recall` of their true lists, and none far less."""
+    drawn = queries.where(has_signal("vector")).orderBy(F.xxhash64(*queries.columns)).limit(_TRIAL_QUERIES)
+    answers = exact_search(index.targets, top).top(drawn.select("vector"), "ids").toArrow()
+    found, found_no = np.unique(flat_values(answers["ids"]), return_inverse=True)
+    if not len(found):
+        return 1
+    wanted = F.broadcast(small_frame(queries.sparkSession, zip(found.tolist()), "id bigint"))
+    homes = index.targets.join(wanted, "id").select("id", "cell").toArrow().sort_by("id")["cell"].to_numpy()
+    turns = np.argsort(index.cells.by_promise(top.points(answers["vector"])), axis=1) + 1
+    needed = np.take_along_axis(turns, homes[found_no].reshape(len(answers), -1), axis=1)
+    for_the_worst = np.quantile(needed, _WORST_SHARE * recall, axis=1, method="higher").max()
+    return int(max(np.quantile(needed, recall, method="higher"), for_the_worst))
+
+
 def approximate_top(
     queries: DataFrame, targets: DataFrame, top: TopK, ids: str, scores: str | None = None, *, recall: float
 ) -> DataFrame:
-    """Full lists with true scores, drawn only from the clusters of targets that suit each query best.
+    """Full lists with true scores, drawn only from the cells of targets that suit each query best.
 
-    How many clusters that takes depends on the data, so it is measured: a few queries are answered
-    exactly, and all get as many clusters as would have found the share `recall` of those answers.
+    How many cells that takes depends on the data, so it is measured on a few queries that are answered
+    exactly. The cells and their number are the same whether they are then broadcast or joined.
     """
-    drawn = queries.where(has_signal("vector")).orderBy(F.xxhash64(*queries.columns)).limit(_TRIAL_QUERIES)
-    trial = drawn.select("vector").toArrow()
-    table = _collect_if_small(targets, top, exact=False)
-    if table is None:
-        return cell_search.CellSearch(targets, top).approximate_top(queries, ids, scores, trial, recall)
-    if table.num_rows <= top.k or not trial.num_rows:
-        held = exact_targets(table, top)
-    else:
-        held = ClusteredTargets(table, top, trial["vector"], recall)
-    return BroadcastSearch(targets.sparkSession, held).top(spread(queries), ids, scores)
+    spark, index = targets.sparkSession, cell_search.CellIndex(cell_search.listable(targets, top), top, fine=True)
+    n_cells = _cells_needed(index, queries, top, recall)
+    if not fits_broadcast(spark, index.cells.sizes.sum(), top.rank):
+        return cell_search.CellSearch(index, top, n_cells).top(queries, ids, scores)
+    held = ClusteredTargets(index.targets.toArrow(), top, index.cells, n_cells)
+    return BroadcastSearch(spark, held).top(spread(queries), ids, scores)

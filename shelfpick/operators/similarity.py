@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpick.functions.scoring import TopK
 from shelfpick.functions.vectors import has_signal
+from shelfpick.operators.cell_search import NUMBERS_PER_PLACE
 from shelfpick.operators.foldin import route_requests
 from shelfpick.operators.joins import collect_in_chunks, lookup_join, top_per_group
 from shelfpick.operators.ratings import last_ratings, ratings_of
@@ -36,6 +37,38 @@ def nearest_neighbours(factors: DataFrame, rank: int, n: int = NEIGHBOURS, recal
     return lists.selectExpr("id", f"posexplode({others})").selectExpr("id", "pos + 1 AS place", "col.*")
 
 
+def _sum_votes(seats: DataFrame, votes: DataFrame, key: str) -> DataFrame:
+    """The `score` of each book that a voter with a seat under the `key` has rated."""
+    shelves = collect_in_chunks(votes, "hdfs_user_id", F.struct("book_id", "rating"), "shelf")
+    cast = lookup_join(spread(seats, key), shelves, "hdfs_user_id", like=seats).select(key, F.inline("shelf"))
+    return cast.groupBy(key, "book_id").agg(F.sum("rating").alias("score"))
+
+
+def _contenders(seats: DataFrame, votes: DataFrame, n: int) -> DataFrame:
+    """For each `panel`, the exact `score` of all books that can be among its `n` best.
+
+    Shelves of more than `n` books are not expanded per panel. A panel's voters with such shelves are
+    its *circle*, and each distinct circle is summed once. A book that the panel's other voters have not
+    rated can only pass those above it in the circle's order that they have voted down.
+    """
+    figures = F.expr(f"count(*) > {n} AS long"), F.expr("count_if(rating < 0) AS down")
+    shelves = votes.groupBy("hdfs_user_id").agg(*figures)
+    seats = materialize(lookup_join(seats, materialize(shelves, "shelves"), "hdfs_user_id"), "seats")
+    depth = n + (seats.where("NOT long").groupBy("panel").agg(F.sum("down").alias("n")).agg(F.max("n")).first()[0] or 0)
+    panels = seats.where("long").groupBy("panel").agg(F.sort_array(F.collect_list("hdfs_user_id")).alias("voters"))
+    circles = materialize(panels.groupBy("voters").agg(F.min("panel").alias("circle")), "circles")
+    panels = materialize(lookup_join(panels, circles, "voters").drop("voters"), "panels")
+    shared = _sum_votes(circles.select("circle", F.explode("voters").alias("hdfs_user_id")), votes, "circle")
+    shared = materialize(shared.withColumnRenamed("score", "shared"), "shared")
+    leading = top_per_group(shared, ["circle"], [F.desc("shared"), "book_id"], depth).drop("place")
+
+    own = _sum_votes(seats.where("NOT long"), votes, "panel").join(panels, "panel", "left")
+    rated = lookup_join(own, shared, ["circle", "book_id"], "left")
+    unrated = lookup_join(spread(panels, "panel"), leading, "circle", like=panels)
+    both = rated.unionByName(unrated, allowMissingColumns=True).groupBy("panel", "book_id")
+    return both.agg(F.expr("coalesce(max(score), 0) + coalesce(max(shared), 0) AS score"))
+
+
 def neighbour_lists(
     requests: DataFrame,
     events: DataFrame,
@@ -47,7 +80,7 @@ def neighbour_lists(
     """Answer unknown users with the books that their nearest known users rated best, in sum.
 
     The voters are the users nearest to the request's fold-in vector. Requests with the same voters
-    share one count of the votes, and a long shelf is handled in chunks.
+    share one count of the votes, whose cost does not grow with the longest shelves.
     """
     routed = route_requests(requests.select("request_id", "hdfs_user_id", "history"), model)
     search = exact_search(model.users.where(has_signal("features")), TopK(model.rank, n_voters, cosine=True))
@@ -58,18 +91,12 @@ def neighbour_lists(
 
     voters = id_map.join(seats.select("hdfs_user_id").distinct(), "hdfs_user_id", "left_semi")
     votes = last_ratings(lookup_join(ratings_of(events), voters, "user_id"), "hdfs_user_id").where("rating != 0")
-    shelves = collect_in_chunks(materialize(votes, "votes"), "hdfs_user_id", F.struct("book_id", "rating"), "shelf")
-    totals = (
-        lookup_join(spread(seats, "panel"), shelves, "hdfs_user_id")
-        .select("panel", F.inline("shelf"))
-        .groupBy("panel", "book_id")
-        .agg(F.sum("rating").alias("score"))
-        .where("score > 0")
-    )
+    totals = _contenders(seats, materialize(votes, "votes"), n).where("score > 0")
     lists = (
         top_per_group(totals, ["panel"], [F.desc("score"), "book_id"], n)
         .groupBy("panel")
         .agg(F.collect_list(F.struct("place", "book_id", "score")).alias("list"))
     )
     members = lookup_join(panels, distinct_panels, "voters").drop("voters")
-    return lookup_join(members, materialize(lists, "lists"), "panel").select("request_id", F.inline("list"))
+    answered = lookup_join(members, materialize(lists, "lists"), "panel", width=NUMBERS_PER_PLACE * n)
+    return answered.select("request_id", F.inline("list"))

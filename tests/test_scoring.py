@@ -85,11 +85,15 @@ def test_no_cell_that_reaches_the_floor_is_skipped(seed, rank, cosine):
     assert not visited.all()
 
 
-def test_copies_do_not_use_up_the_leaves_of_an_approximate_search():
-    vectors = np.random.default_rng(0).normal(size=(6000, 4))
-    vectors[::3] = vectors[0]
-    table, top, queries = as_table(np.arange(6000), vectors), TopK(4, 10, cosine=True), from_matrix(vectors[:600])
-    clustered = ClusteredTargets(table, top, from_matrix(vectors[-200:]), recall=0.95)
-    found, exact = as_lists(clustered.best(queries)), as_lists(Targets(table, top).best(queries))
-    assert found[0] == exact[0] == list(range(0, 30, 3))
-    assert 0.9 < np.mean([np.isin(some, best) for some, best in zip(found, exact)]) < 1
+@pytest.mark.parametrize("cosine", [False, True])
+def test_an_approximate_search_is_exact_within_the_cells_it_visits(cosine):
+    vectors = np.random.default_rng(0).normal(size=(3000, 4))
+    vectors[:90:3] = vectors[0]
+    table, top, queries = as_table(np.arange(3000), vectors), TopK(4, 10, cosine), from_matrix(vectors[:40])
+    points = top.points(table["features"])
+    centres = np.stack([points[group].mean(axis=0) for group in compact_groups(points, 32)])
+    homes = nearest_centre(points, centres)[0]
+    cells = Cells(centres, np.zeros(len(centres)), np.bincount(homes, minlength=len(centres)), cosine)
+    found = as_lists(ClusteredTargets(table.append_column("cell", pa.array(homes)), top, cells, 2).best(queries))
+    for row, visited in enumerate(cells.most_promising(points[:40], 2, 10)):
+        assert [found[row]] == as_lists(Targets(table.filter(visited[homes]), top).best(queries[row : row + 1]))
