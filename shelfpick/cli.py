@@ -11,7 +11,7 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfpick.jobs import evaluation, id_maps, loading, maintenance, selection, shelf_state, training
+from shelfpick.jobs import evaluation, id_maps, loading, maintenance, releases, selection, shelf_state, training
 from shelfpick.plans.catalogue import write_plan
 from shelfpick.session import build_session
 from shelfpick.streaming import connectors, monitors, retraining, serving, shelves
@@ -21,6 +21,7 @@ JOBS: tuple[Callable, ...] = (
     loading.load_export,
     loading.load_reviews,
     loading.decode_request_archive,
+    loading.harvest_request_ratings,
     loading.build_training_ratings,
     loading.merge_review_ratings,
     loading.split_ratings,
@@ -35,9 +36,13 @@ JOBS: tuple[Callable, ...] = (
     training.warm_start_model,
     evaluation.evaluate_holdout,
     evaluation.evaluate_last_days,
+    evaluation.compare_rankers,
     maintenance.refresh_users,
     maintenance.add_new_books,
     maintenance.promote_best_model,
+    releases.release_increment,
+    releases.export_model,
+    releases.export_saved_models,
     selection.list_for_user,
     selection.score_history,
     selection.answer_requests,
@@ -67,6 +72,7 @@ _REPORTS: dict[Callable, Callable[[DataFrame], DataFrame]] = {
     selection.list_for_user: lambda books: books.orderBy("place"),
     training.tune_model: lambda trials: trials,
     maintenance.promote_best_model: lambda models: models,
+    evaluation.compare_rankers: lambda rankers: rankers.orderBy("cutoff", "ranker"),
     evaluation.evaluate_holdout: lambda ratings: ratings.select("rmse").limit(1),
     evaluation.evaluate_last_days: lambda ratings: ratings.select("rmse").limit(1),
 }

@@ -1,7 +1,7 @@
-"""Offline evaluation of training settings on ratings that the fit has not seen.
+"""Offline evaluation of training settings and of rankers, on ratings that they have not seen.
 
-Both jobs write a row per rating to `predictions_path` and one row to `metrics_path`, with `rmse`,
-`n_test`, `n_scored` and `cold_share`. They return the former with the RMSE on every row.
+The `evaluate` jobs write a row per rating to `predictions_path` and one row to `metrics_path`, with
+`rmse`, `n_test`, `n_scored` and `cold_share`. They return the former with the RMSE on every row.
 """
 
 from __future__ import annotations
@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import time_literal
+from shelfpick.operators import ranker_comparison
+from shelfpick.operators.candidates import Selector
 from shelfpick.operators.evaluation import predict, rmse
+from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.numbering import number_by_first_appearance
-from shelfpick.operators.ratings import is_held_out, ratings_of, with_user_numbers
+from shelfpick.operators.ranking import train_ranker
+from shelfpick.operators.ratings import PAIR, is_held_out, ratings_of, with_user_numbers
 from shelfpick.operators.training import fit_ratings
-from shelfpick.settings import FitSettings
+from shelfpick.settings import LIST_LENGTH, FitSettings
 from shelfpick.sources.exports import SHELF_LINE, read_numbered_lines, usable_lines
+from shelfpick.sources.id_maps import read_id_map
+from shelfpick.sources.models import load_model
+from shelfpick.sources.registry import ModelRegistry
 from shelfpick.sources.scratch import cleans_scratch, materialize
 from shelfpick.sources.tables import read_log
 from shelfpick.sources.versions import replace_table
@@ -76,3 +83,30 @@ def evaluate_last_days(
     rows = test.selectExpr("interaction_id", "rating", "cold_user OR cold_book AS is_cold", "prediction")
     rows = replace_table(rows, predictions_path)
     return rows.withColumn("rmse", _publish_metrics(rows, metrics_path).select("rmse").scalar())
+
+
+@cleans_scratch
+def compare_rankers(
+    spark: SparkSession,
+    log_path: str,
+    id_map_path: str,
+    model_path: str,
+    registry_path: str,
+    hidden_path: str,
+    n: int = LIST_LENGTH,
+    with_trained: bool = False,
+) -> DataFrame:
+    """Hide each user's last liked book and count how high plain selection, popularity and each saved model put it.
+
+    The hidden pairs are written to `hidden_path`, so that other rankers can be trained without them.
+    `with_trained` does that for the second-stage ranker and measures it too.
+    """
+    events, id_map = read_log(spark, log_path), read_id_map(spark, id_map_path)
+    selector, registry = Selector(load_model(spark, model_path), n), ModelRegistry(spark, registry_path)
+    hidden = replace_table(ranker_comparison.hide_last_likes(events, id_map, selector.model), hidden_path)
+    scorers = {str(entry.model_id): ranker_comparison.by_model(registry.load(entry)) for entry in registry.entries()}
+    scorers["popularity"] = ranker_comparison.by_popularity(events, hidden)
+    if with_trained:
+        ranker = train_ranker(lookup_join(events, hidden, PAIR, "left_anti"), id_map, selector)
+        scorers["trained"] = ranker_comparison.by_trained_ranker(ranker)
+    return ranker_comparison.measure_rankers(hidden, selector, scorers)

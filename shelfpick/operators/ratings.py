@@ -91,6 +91,17 @@ def merge_with_reviews(events: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def unlogged_request_ratings(requests: DataFrame, events: DataFrame, id_map: DataFrame) -> DataFrame:
+    """For mapped users, each book's latest usable history entry with its `message_id`, unless the log rates the pair."""
+    entries = requests.selectExpr("hdfs_user_id", "sent_at", "message_id", "posexplode(history) AS (position, entry)")
+    usable = entries.selectExpr("* EXCEPT (entry)", "entry.id AS book_id", "entry.rating").where("book_id IS NOT NULL")
+    order = ["sent_at", "message_id", "position"]
+    latest = latest_per_key(usable.where(is_finite(F.col("rating"))), ["hdfs_user_id", "book_id"], order)
+    named = lookup_join(latest, id_map, "hdfs_user_id", like=entries)
+    unlogged = named.join(ratings_of(events).select(*PAIR).distinct(), PAIR, "left_anti")
+    return unlogged.select(*PAIR, "rating", "message_id")
+
+
 def profile_books(events: DataFrame) -> DataFrame:
     """Per rated book: counts, means with and without zeros, and the share of its most active reader."""
     per_reader = (

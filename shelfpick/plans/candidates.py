@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from shelfpick.functions.vectors import by_dimension
 from shelfpick.jobs import selection
-from shelfpick.jobs.loading import decode_request_archive
-from shelfpick.operators import candidates, co_reading, foldin, list_quality, similarity
+from shelfpick.jobs.evaluation import compare_rankers
+from shelfpick.jobs.loading import decode_request_archive, harvest_request_ratings
+from shelfpick.operators import candidates, co_reading, foldin, list_quality, reasons, similarity
 from shelfpick.plans.workspace import Workspace
 from shelfpick.session import small_frame
 from shelfpick.sources.registry import ModelRegistry
@@ -32,6 +33,13 @@ def request_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_ratings_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that archived requests carry in their histories and the log lacks."""
+    run = Workspace(spark, data_dir)
+    inputs = run.path("request_messages"), run.path("interactions"), run.path("user_ids")
+    return harvest_request_ratings(spark, *inputs, run.out("harvest"), run.out("quarantine"))
+
+
 def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each request would be answered, and how much of its history the model can use."""
     run = Workspace(spark, data_dir)
@@ -89,6 +97,18 @@ def ranking_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_quality.ranking_gain(run.log, run.id_map, run.selector)
 
 
+def ranker_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often selection, popularity and each saved model put a user's hidden last like among the first places."""
+    run = Workspace(spark, data_dir)
+    return compare_rankers(spark, run.path("interactions"), run.path("user_ids"), data_dir, data_dir, run.out("hidden"))
+
+
+def candidate_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fold-in candidate with the book of the reader's history that adds most to its score."""
+    run = Workspace(spark, data_dir)
+    return reasons.explain_foldin_lists(run.requests, run.selector)
+
+
 def all_user_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precomputed list of every user in the live model."""
     run = Workspace(spark, data_dir)

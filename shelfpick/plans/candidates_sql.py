@@ -212,3 +212,72 @@ SELECT read_date, count(*) AS n_reads, count(place) AS n_hits
 FROM followed LEFT JOIN best USING (request_id, book_id)
 GROUP BY read_date
 """
+
+UNLOGGED_REQUEST_RATINGS = f"""
+WITH {MESSAGES}, {RATINGS},
+latest AS (
+    SELECT hdfs_user_id, entry.id AS book_id, entry.rating AS rating, message_id
+    FROM (SELECT *, unnest(history) AS entry, generate_subscripts(history, 1) AS position FROM requests)
+    WHERE entry.id IS NOT NULL AND isfinite(entry.rating)
+    QUALIFY row_number() OVER (
+        PARTITION BY hdfs_user_id, entry.id ORDER BY sent_at DESC, message_id DESC, position DESC
+    ) = 1
+)
+SELECT user_id, book_id, rating, message_id
+FROM latest JOIN user_ids USING (hdfs_user_id) ANTI JOIN ratings USING (user_id, book_id)
+"""
+
+CANDIDATE_REASONS = f"""
+WITH {_ROUTED}, {best_books("best", "(FROM routed WHERE route = 'foldin')", "request_id")},
+rated AS (
+    SELECT request_id, book_id AS reason_id, rating, book_vector AS reason_vector
+    FROM entries JOIN books USING (book_id) WHERE isfinite(rating)
+    QUALIFY row_number() OVER (PARTITION BY request_id, book_id ORDER BY position DESC) = 1
+),
+strongest AS (
+    SELECT request_id, book_id, reason_id, rating * list_dot_product(reason_vector, book_vector) AS contribution
+    FROM best JOIN books USING (book_id) JOIN rated USING (request_id)
+    WHERE reason_id != book_id AND contribution > 0
+    QUALIFY row_number() OVER (PARTITION BY request_id, book_id ORDER BY contribution DESC, reason_id) = 1
+)
+SELECT request_id, place, book_id, score, reason_id, contribution
+FROM best LEFT JOIN strongest USING (request_id, book_id)
+"""
+
+RANKER_COMPARISON = f"""
+WITH {RATINGS}, {CHECKED_MODELS}, {_USER_LISTS},
+likes AS (FROM ratings WHERE rating >= 4),
+hidden AS (
+    SELECT user_id, hdfs_user_id, arg_max(book_id, interaction_id) AS book_id
+    FROM likes JOIN readers USING (user_id) GROUP BY ALL
+),
+likers AS (
+    SELECT book_id, count(DISTINCT user_id) AS n FROM likes ANTI JOIN hidden USING (user_id, book_id) GROUP BY ALL
+),
+rankers AS (
+    SELECT model_id::VARCHAR AS ranker, model_id FROM saved_models
+    UNION ALL VALUES ('selection', NULL), ('popularity', NULL)
+),
+sound AS (
+    SELECT model_id, side, id, features::DOUBLE[] AS vector FROM saved_vectors JOIN saved_models USING (model_id)
+    WHERE len(features) = factor_rank AND len(list_filter(features, lambda x: isfinite(x))) = factor_rank
+),
+reordered AS (
+    SELECT ranker, hdfs_user_id, book_id, row_number() OVER (
+        PARTITION BY ranker, hdfs_user_id
+        ORDER BY if(ranker = 'popularity', coalesce(n, 0), list_dot_product(u.vector, b.vector) + 0) DESC, place
+    ) AS new_place
+    FROM rankers JOIN best ON true LEFT JOIN likers USING (book_id)
+    LEFT JOIN sound u ON u.model_id = rankers.model_id AND u.side = 'user' AND u.id = hdfs_user_id
+    LEFT JOIN sound b ON b.model_id = rankers.model_id AND b.side = 'book' AND b.id = book_id
+),
+hits AS (
+    SELECT ranker, cutoff, count(*) FILTER (new_place <= cutoff) AS n_hits
+    FROM rankers JOIN (VALUES (1), (10), (100), (1000)) cutoffs(cutoff) ON true
+    LEFT JOIN (FROM reordered SEMI JOIN hidden USING (hdfs_user_id, book_id)) USING (ranker)
+    GROUP BY ranker, cutoff
+)
+SELECT ranker, cutoff, (SELECT count(*) FROM hidden) AS n_hidden, n_hits,
+    n_hits - max(n_hits) FILTER (ranker = 'selection') OVER (PARTITION BY cutoff) AS gain
+FROM hits
+"""

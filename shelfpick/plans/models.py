@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpick.functions.least_squares import LeastSquares
 from shelfpick.functions.vectors import by_dimension
-from shelfpick.jobs import maintenance, training
+from shelfpick.jobs import maintenance, releases, training
 from shelfpick.jobs.evaluation import evaluate_holdout, evaluate_last_days
 from shelfpick.operators import evaluation
 from shelfpick.operators.alternating import trace_training
@@ -15,9 +15,15 @@ from shelfpick.operators.baseline import fit_biases
 from shelfpick.operators.ratings import ratings_of, with_user_numbers
 from shelfpick.operators.training import as_triples
 from shelfpick.plans.workspace import Workspace
+from shelfpick.session import small_frame
 from shelfpick.sources.models import FactorModel
 from shelfpick.sources.registry import ModelRegistry
 
+_EXCHANGED = (
+    "model_id bigint, side string, id bigint, exported boolean, features array<float>, factor_rank int, "
+    "user_col string, item_col string, cold_start string"
+)
+
 
 def _both_sides(model: FactorModel) -> DataFrame:
     users, books = model.users.withColumn("side", F.lit("user")), model.books.withColumn("side", F.lit("book"))
@@ -91,6 +97,28 @@ def saved_model_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.promote_best_model(spark, *inputs, run.out("serving"))
 
 
+def model_folder_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loadable saved model's vectors as loaded back from Spark ML's folder form, and those it cannot hold."""
+    run, rows = Workspace(spark, data_dir), small_frame(spark, [], _EXCHANGED)
+    exported = releases.export_saved_models(spark, data_dir, run.out("models"), run.out("set-aside"))
+    for model_id, (model, set_aside) in exported.items():
+        vectors = (
+            set_aside.selectExpr("side", "id", "false AS exported", "NULL AS features")
+            .union(model.users.selectExpr("'user'", "id", "true", "features"))
+            .union(model.books.selectExpr("'book'", "id", "true", "features"))
+        )
+        metadata = map(F.lit, (model.rank, *model.column_names, model.cold_start))
+        rows = rows.union(vectors.select(F.lit(model_id), "*", *metadata))
+    return rows
+
+
+def incremental_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reader's list in a release that adds the log's new readers and books to the live model."""
+    run = Workspace(spark, data_dir)
+    inputs = run.path("interactions"), run.path("user_ids"), data_dir
+    return releases.release_increment(spark, *inputs, run.out("releases"))
+
+
 def holdout_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's ratings with predictions for a random held-out fifth, and the RMSE of those."""
     run = Workspace(spark, data_dir)

@@ -85,3 +85,11 @@ FROM (
     UNION ALL SELECT 'book', book_id::VARCHAR, n_ratings, bias FROM books_10
 )
 """
+
+EXCHANGED_MODELS = f"""
+WITH {CHECKED_MODELS}
+SELECT model_id, side, id, id BETWEEN -2147483648 AND 2147483647 AS exported, if(exported, features, NULL) AS features,
+    factor_rank, coalesce(param_map.user_col, 'user') AS user_col, coalesce(param_map.item_col, 'item') AS item_col,
+    if(lower(param_map.cold_start) = 'drop', 'drop', 'nan') AS cold_start
+FROM saved_vectors JOIN loadable USING (model_id)
+"""

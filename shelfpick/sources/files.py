@@ -63,18 +63,22 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+def publishing(spark: SparkSession, path: str, *, supersede: bool = False) -> Iterator[str]:
     """Create the folder `path` whole or not at all.
 
     The block fills a draft that Spark's readers skip, and one rename makes it visible. Like Spark's
-    streaming checkpoints, this relies on a file system whose renames are atomic.
+    streaming checkpoints, this relies on a file system whose renames are atomic. With `supersede`,
+    an existing folder makes way just before that and is kept beside the new one, under a hidden name.
     """
     system, target = _resolve(spark, path)
-    if system.exists(target):
+    if system.exists(target) and not supersede:
         raise FileExistsError(path)
-    with temporary_folder(spark, system.makeQualified(target).getParent().toString(), "_draft") as draft:
+    parent = system.makeQualified(target).getParent().toString()
+    with temporary_folder(spark, parent, "_draft") as draft:
         yield draft
         _, source = _resolve(spark, draft)
+        if supersede and system.exists(target):
+            system.rename(target, _resolve(spark, f"{parent}/_earlier-{target.getName()}-{uuid.uuid4().hex}")[1])
         renamed = not system.exists(target) and system.rename(source, target)
         # If another writer got there first, Hadoop puts the draft inside its folder, where it stays hidden.
         if not renamed or exists(spark, f"{path}/{source.getName()}"):

@@ -7,13 +7,14 @@ A model folder holds `user_factors.parquet` and `book_factors.parquet`, both wit
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpick.session import concurrently
+from shelfpick.session import concurrently, names_of
 from shelfpick.settings import FitSettings
 from shelfpick.sources import files
 from shelfpick.sources.id_maps import read_id_map, write_id_map
@@ -30,7 +31,8 @@ class FactorModel:
     """A vector of `rank` numbers per user and per book; a predicted rating is their dot product.
 
     `details` is free-form and saved with the model, for instance the settings of its fit. `user_col`
-    is the column of other tables that holds this model's user ids.
+    is the column of other tables that holds this model's user ids. `column_names` are what the user and
+    book columns were called where a saved model was made.
     """
 
     users: DataFrame
@@ -39,6 +41,7 @@ class FactorModel:
     cold_start: str = FitSettings.cold_start
     details: dict = field(default_factory=dict)
     user_col: str = "hdfs_user_id"
+    column_names: tuple[str, str] | None = None
 
     def under_text_ids(self, id_map: DataFrame) -> FactorModel:
         """The model for rows that name their user by `user_id`, which spares them a join with the map."""
@@ -52,32 +55,48 @@ class FactorModel:
         return self.books.select(F.col("id").alias("book_id"), F.col("features").alias(name))
 
 
-def save_model(model: FactorModel, path: str, *, replace: bool = False, id_map: DataFrame | None = None) -> None:
-    """Publish vectors, metadata and, if given, the id map in one step.
+def with_spark_ml_params(model: FactorModel, params: Sequence[str | None] | None) -> FactorModel:
+    """A model with the user column, item column and cold-start policy that Spark ML saved; its defaults where null."""
+    *columns, policy = params or (None, None, None)
+    names = tuple(usual if name is None else name for name, usual in zip(columns, ("user", "item")))
+    return replace(model, column_names=names, cold_start="drop" if (policy or "").lower() == "drop" else "nan")
 
-    Without `replace`, an existing folder is an error and stays as it is.
-    """
+
+def saved_column_names(model: FactorModel) -> tuple[str, str]:
+    """A model's own column names, or else the configured ones."""
+    names = names_of(model.books.sparkSession)
+    return model.column_names or (names.map_number, names.export_book)
+
+
+def write_model(model: FactorModel, draft: str, id_map: DataFrame | None = None) -> None:
+    """Write vectors, metadata and, if given, the id map into a draft folder."""
     spark = model.books.sparkSession
     types = {side.schema["features"].dataType.elementType.simpleString() for side in (model.users, model.books)}
     precision = "double" if "double" in types else "float"
+    user_col, item_col = saved_column_names(model)
     metadata = {
         "rank": model.rank,
         "precision": precision,
-        "user_col": "hdfs_user_id",
-        "item_col": "book_id",
+        "user_col": user_col,
+        "item_col": item_col,
         "cold_start": model.cold_start,
         "details": model.details,
     }
     features = F.col("features").cast(f"array<{precision}>")
-    with (next_version if replace else files.publishing)(spark, path) as draft:
-        writes = [
-            partial(side.withColumn("features", features).write.parquet, f"{draft}/{name}")
-            for side, name in ((model.users, _USERS), (model.books, _BOOKS))
-        ]
-        if id_map is not None:
-            writes.append(partial(write_id_map, id_map, f"{draft}/{_ID_MAP}"))
-        concurrently(spark, *writes)
-        files.write_text(spark, f"{draft}/{_METADATA}", json.dumps(metadata))
+    writes = [
+        partial(side.withColumn("features", features).write.parquet, f"{draft}/{name}")
+        for side, name in ((model.users, _USERS), (model.books, _BOOKS))
+    ]
+    if id_map is not None:
+        writes.append(partial(write_id_map, id_map, f"{draft}/{_ID_MAP}"))
+    concurrently(spark, *writes)
+    files.write_text(spark, f"{draft}/{_METADATA}", json.dumps(metadata))
+
+
+def save_model(model: FactorModel, path: str, *, replace: bool = False, id_map: DataFrame | None = None) -> None:
+    """Publish what `write_model` writes in one step. Without `replace`, an existing folder is an error."""
+    with (next_version if replace else files.publishing)(model.books.sparkSession, path) as draft:
+        write_model(model, draft, id_map)
 
 
 def load_model(spark: SparkSession, path: str, extra_columns: tuple[str, ...] = ()) -> FactorModel:
@@ -95,16 +114,17 @@ def load_model(spark: SparkSession, path: str, extra_columns: tuple[str, ...] =
     if _METADATA in names:
         saved = json.loads(files.read_text(spark, f"{folder}/{_METADATA}"))
         users, books = (read(name, saved["precision"]) for name in (_USERS, _BOOKS))
-        return FactorModel(users, books, saved["rank"], saved["cold_start"], saved["details"])
+        columns = saved["user_col"], saved["item_col"]
+        return FactorModel(users, books, saved["rank"], saved["cold_start"], saved["details"], column_names=columns)
 
     if "itemFactors" in names:
-        schema = "rank int, paramMap struct<coldStartStrategy: string>"
-        saved = spark.read.schema(schema).json(f"{folder}/metadata").select("rank", "paramMap.*").first()
+        schema = "rank int, paramMap struct<userCol: string, itemCol: string, coldStartStrategy: string>"
+        saved = spark.read.schema(schema).json(f"{folder}/metadata").first()
         users, books = (
             read(name, id_type="int").withColumn("id", F.col("id").cast("bigint"))
             for name in ("userFactors", "itemFactors")
         )
-        return FactorModel(users, books, saved["rank"], saved["coldStartStrategy"] or "nan")
+        return with_spark_ml_params(FactorModel(users, books, saved["rank"]), saved["paramMap"])
 
     users, books = read(_USERS), read(_BOOKS)
     example = books.first() or users.first()

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpick.functions.vectors import is_sound
-from shelfpick.settings import COLD_START_POLICIES, FitSettings
-from shelfpick.sources.models import FactorModel
+from shelfpick.sources.models import FactorModel, with_spark_ml_params
 from shelfpick.sources.tables import read_table
 
 _VECTOR_TABLES = {"user": "saved_user_factors", "book": "saved_book_factors"}
@@ -64,11 +63,8 @@ class ModelRegistry:
         return [entry for entry in entries if entry.model_id in passed]
 
     def load(self, entry: Row) -> FactorModel:
-        """A loadable model, with repeated rows counted once."""
-        users, books = (
-            self._table(name).where(F.col("model_id") == entry.model_id).select("id", "features").distinct()
-            for name in _VECTOR_TABLES.values()
-        )
-        saved_policy = entry.param_map and entry.param_map.cold_start
-        policy = saved_policy if saved_policy in COLD_START_POLICIES else FitSettings.cold_start
-        return FactorModel(users, books, entry.factor_rank, policy, {"model_id": entry.model_id})
+        """A model's sound vectors, which for a loadable one are all, with repeated rows counted once."""
+        wanted = (F.col("model_id") == entry.model_id) & is_sound("features", F.lit(entry.factor_rank))
+        sides = (self._table(name).where(wanted).drop("model_id").distinct() for name in _VECTOR_TABLES.values())
+        model = FactorModel(*sides, entry.factor_rank, details={"model_id": entry.model_id})
+        return with_spark_ml_params(model, entry.param_map)

@@ -9,7 +9,10 @@ SHELF_EVENTS = (
 )
 NUMBERED_LINES = "line_no bigint, raw_line string"
 ID_MAP = "user_id string, hdfs_user_id bigint"
-MODEL_LIST = "model_id bigint, saved_at timestamp_ntz, factor_rank int, param_map struct<cold_start: string>"
+MODEL_LIST = (
+    "model_id bigint, saved_at timestamp_ntz, factor_rank int, "
+    "param_map struct<user_col: string, item_col: string, cold_start: string>"
+)
 MODEL_VECTORS = "model_id bigint, id bigint, features array<float>"
 HISTORY = "array<struct<id: bigint, rating: double>>"
 REQUESTS = f"request_id bigint, hdfs_user_id bigint, history {HISTORY}, requested_at timestamp_ntz"

@@ -25,6 +25,10 @@ BROKEN_LINES = [
     '[{"user_id":"in-array","book_id":1,"is_read":true,"rating":1}]',
     '{"user_id":"cut-off","book_id":1,"is_read":true,"rating":1',
     '{"user_id":"trailing","book_id":1,"is_read":true,"rating":1} x',
+    '{"user_id":"more-keys","book_id":1,"is_read":true,"rating":4},"x":1',
+    '{"user_id":"closed-early","book_id":1,"is_read":true,"rating":4},"whole":true} junk',
+    '{"user_id":"two-objects","book_id":1,"is_read":true,"rating":4},{}',
+    '{"user_id":"reopened","book_id":1,"is_read":true,"rating":4},{}],"x":[1',
     "{'user_id':'single-quotes','book_id':1,'is_read':true,'rating':1}",
     '{"user_id":7,"book_id":1,"is_read":true,"rating":1}',
     '{"shelf":{"user_id":"nested"},"book_id":1,"is_read":true,"rating":1}',
@@ -50,6 +54,7 @@ BROKEN_MESSAGES = [
     b'{"userId":1,"history":{"id":1,"rating":5}}',
     b'{"userId":1,"history":""}',
     b'{"userId":1}',
+    b'{"userId":1,"history":[]},"body":{"userId":2,"history":[]}',
     b'{"client":{"userId":1},"history":[]}',
 ]
 ODD_ENTRIES = [None, 5, "x", [], {}, {"id": "3", "rating": 5}, {"id": 4, "rating": "5"}, {"id": 1.5, "rating": 1}]
@@ -113,9 +118,9 @@ class _Maker:
         return self.with_repeats([(number, self.pick(keys), value, self.time()) for number, value in enumerate(values)])
 
     def records(self):
-        payloads = ["a line", "a line", "", " padded ", "two\nlines", "return\r", "\u2028ぬ", None, 5]
+        payloads = ["a line", "a line", "", " padded ", "two\nlines", "return\r", "\u2028ぬ", "\ufeffa", None, 5]
         values = [json.dumps({"payload": payload}).encode() for payload in payloads]
-        values += [None, b"\xff", b'{"payload":"cut']
+        values += [None, b"\xff", b'{"payload":"cut', b'{"payload":"x"},"y":1']
         topics = ["connect-test"] * 4 + ["Connect-test", "A.connect-test", "B.connect-test", "b.x", "Badges", "A.B.x"]
         rows = [
             (number, self.pick("AABC"), self.pick(topics), self.pick([None, b"\xfe"]), self.pick(values), self.time())
@@ -139,6 +144,8 @@ class _Maker:
             return number, self.maybe(self.number()), self.maybe(history), self.maybe(self.time())
 
         saved = [(1, 9, 10), (2, 10, 1), (3, 10, 15), (4, 11, 10), (5, 11, 10)]
+        params = {1: {"user_col": "reader", "cold_start": "DROP"}, 2: {"item_col": "", "cold_start": "other"}}
+        models = [(model, datetime(2024, 3, day, 2), rank, params.get(model)) for model, day, rank in saved]
         return {
             "interactions": self.with_repeats([event(number) for number in range(900)]),
             "interaction_lines": self.lines(400),
@@ -146,7 +153,7 @@ class _Maker:
             "user_ids": [(user, 3 * position) for position, user in enumerate([*USERS[:-5], "gone"])],
             "user_factors": [(number, self.vector()) for number in range(0, 105, 3) if number % 7 != 2],
             "book_factors": [(book, self.vector()) for book in self.random.sample(MODELLED_BOOKS, len(MODELLED_BOOKS))],
-            "saved_models": [(model, datetime(2024, 3, day, 2), rank, None) for model, day, rank in saved],
+            "saved_models": models,
             "saved_user_factors": self.saved_vectors(range(0, 90, 3)),
             "saved_book_factors": self.saved_vectors(MODELLED_BOOKS[:60]),
             "request_messages": self.messages(),

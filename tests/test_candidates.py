@@ -9,17 +9,20 @@ import pytest
 
 from shelfpick.functions.cells import unit_length
 from shelfpick.jobs import selection
+from shelfpick.jobs.evaluation import compare_rankers
 from shelfpick.operators.candidates import Selector, approximate_lists, score_catalogue
 from shelfpick.operators.ranking import Ranker, rank_requests, train_ranker
 from shelfpick.operators.ratings import PAIR, is_held_out, likes_of, ratings_of, with_user_numbers
+from shelfpick.operators.similarity import nearest_neighbours, neighbour_lists
 from shelfpick.plans import candidates, candidates_sql
 from shelfpick.plans.workspace import Workspace
-from shelfpick.session import small_frame
+from shelfpick.session import BROADCAST_BYTES, small_frame
 from shelfpick.settings import SEED
 from shelfpick.sources.models import load_model, save_model
 from shelfpick.sources.tables import HISTORY, SHELF_EVENTS
+from shelfpick.sources.versions import read_current
 from tests import brute_force
-from tests.support import assert_matches_sql, make_model, rows_of
+from tests.support import FACTORS, add_file, add_lines, assert_matches_sql, make_model, rows_of, settings
 
 REQUESTS = f"request_id bigint, hdfs_user_id bigint, history {HISTORY}"
 BOOKS = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [1.0, 1.0], 4: [-1.0, 0.0]}
@@ -81,8 +84,26 @@ def test_approximate_lists(spark, larger_sample_dir):
     assert_nearly_best(candidates.approx_candidates(spark, larger_sample_dir).collect(), larger_sample_dir, 1000)
 
 
-def test_approximate_lists_from_a_catalogue_too_large_to_broadcast(spark, as_if_huge, sample_dir):
-    assert_nearly_best(approximate_lists(load_model(spark, sample_dir), 200).collect(), sample_dir, 200)
+def test_approximate_results_are_the_same_with_and_without_a_broadcast(spark, sample_dir):
+    model = load_model(spark, sample_dir)
+
+    def results():
+        neighbours = nearest_neighbours(model.books, model.rank, recall=0.9)
+        return sorted(approximate_lists(model, 200).collect()), rows_of(neighbours.drop("cosine"))
+
+    held = results()
+    with settings(spark, {BROADCAST_BYTES.key: 0}):
+        assert results() == held
+    assert_nearly_best(held[0], sample_dir, 200)
+
+
+def test_outlying_users_and_copied_books_leave_every_list_half_right(spark, at):
+    random = np.random.default_rng(2)
+    books, users = random.normal(size=(6000, 10)), random.normal(2, 0.3, (600, 10))
+    books[::3], users[:12] = books[0], 50 * random.normal(size=(12, 10))
+    for name, vectors in (("user_factors", users), ("book_factors", books)):
+        add_file(at(f"{name}.parquet"), enumerate(vectors.tolist()), FACTORS)
+    assert_nearly_best(approximate_lists(load_model(spark, at("")), 100).collect(), at(""), 100)
 
 
 def test_approximate_neighbours(spark, at_both_scales, larger_sample_dir):
@@ -172,3 +193,41 @@ def test_whole_chain_goes_on_after_a_stop_and_lists_the_best_books(spark, sample
         scores = {book: vector @ users[row.hdfs_user_id] for book, vector in books.items()}
         assert row.scores == pytest.approx([scores[book] for book in row.book_ids])
         assert row.scores == pytest.approx(sorted(scores.values(), reverse=True)[:50])
+
+
+def test_the_chain_lists_all_rated_books_if_they_are_few(spark, awkward_dir):
+    lines, rows = brute_force.read_lines(awkward_dir), candidates.export_to_candidates(spark, awkward_dir).collect()
+    books = sorted({book for _, _, book, _ in lines})
+    assert sorted(row.user_id for row in rows) == sorted({user for _, user, _, _ in lines})
+    assert all((row.n_candidates, sorted(row.book_ids)) == (len(books), books) for row in rows)
+
+
+def test_a_repeated_book_of_a_history_file_counts_with_its_last_rating(spark, at):
+    save_model(make_model(spark, USERS, BOOKS), at("model"))
+    add_lines(at("history"), ['{"book_id":1,"rating":5}', "", '{"book_id":1,"rating":1}', '{"book_id":1}'])
+    scored = selection.score_history(spark, at("history"), at("model"), at("scores"))
+    assert rows_of(scored) == [(1, True, 1.0), (2, False, 0.0), (3, False, 1.0), (4, False, -1.0)]
+
+
+@pytest.mark.parametrize("n", [3, 8])
+def test_long_shelves_that_are_summed_once_give_the_same_votes(spark, awkward_dir, n):
+    run = Workspace(spark, awkward_dir)
+    first_places = f"FROM ({candidates_sql.SIMILAR_USER_CANDIDATES}) WHERE place <= {n}"
+    assert_matches_sql(neighbour_lists(run.requests, run.log, run.id_map, run.model, n), first_places, awkward_dir)
+
+
+def test_sampled_negatives_give_about_the_ranker_of_all_rows(spark, larger_sample_dir):
+    run = Workspace(spark, larger_sample_dir)
+    selector, requests = Selector(run.model, 200), run.requests.drop("requested_at")
+    rankers = [train_ranker(run.log, run.id_map, selector, negative_stride=stride) for stride in (1, 10)]
+    of_all, of_some = (rank_requests(requests, selector, ranker).toArrow()["probabilities"] for ranker in rankers)
+    assert rankers[0].place_weight != rankers[1].place_weight
+    assert np.mean(of_some.to_pylist()) == pytest.approx(np.mean(of_all.to_pylist()), rel=0.2)
+
+
+def test_a_trained_ranker_is_compared_without_having_seen_the_hidden_pairs(spark, larger_sample_dir, at):
+    run = Workspace(spark, larger_sample_dir)
+    inputs = run.path("interactions"), run.path("user_ids"), larger_sample_dir, larger_sample_dir
+    report = {row[:2]: row for row in compare_rankers(spark, *inputs, at("hidden"), with_trained=True).collect()}
+    assert report["trained", 10].gain > 0 == report["trained", 1000].gain
+    assert report["trained", 1].n_hidden == read_current(spark, at("hidden")).count()

@@ -7,13 +7,21 @@ from datetime import datetime
 
 import pytest
 
-from shelfpick.jobs.loading import decode_request_archive, load_export, split_ratings
+from shelfpick.jobs.loading import (
+    decode_request_archive,
+    export_ratings,
+    harvest_request_ratings,
+    load_export,
+    split_ratings,
+)
 from shelfpick.operators.ratings import label_splits
 from shelfpick.plans import preparation
 from shelfpick.plans.shared_sql import RATINGS, parsed_lines
+from shelfpick.plans.workspace import Workspace
 from shelfpick.session import small_frame
-from shelfpick.sources.exports import DATED_SHELF_LINE, USER_LINE, parse_lines, read_numbered_lines
-from shelfpick.sources.tables import REQUEST_MESSAGES, read_table, table_path
+from shelfpick.sources.exports import DATED_SHELF_LINE, USER_LINE, parse_lines, read_lines, read_numbered_lines
+from shelfpick.sources.messages import decode_requests
+from shelfpick.sources.tables import NUMBERED_LINES, REQUEST_MESSAGES, read_table, table_path
 from shelfpick.sources.versions import current_path
 from tests.awkward_data import BROKEN_LINES, BROKEN_MESSAGES
 from tests.support import add_file, add_lines, assert_matches_sql, rows_of, settings, sql_rows
@@ -64,6 +72,14 @@ def test_dates_become_utc_or_null(spark):
         "2024-03-01T10:00:00-07:00": datetime(2024, 3, 1, 17),
         "2024-03-01T01:00:00.25+0530": datetime(2024, 2, 29, 19, 30, 0, 250_000),
         "2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30),
+        "2024-03-01T10:00+02:00": datetime(2024, 3, 1, 8),
+        "2024-03-01T10:00Z": datetime(2024, 3, 1, 10),
+        "20240301T100000Z": datetime(2024, 3, 1, 10),
+        "20240301T10-03": datetime(2024, 3, 1, 13),
+        "2024-03-10 02:30:00,5": datetime(2024, 3, 10, 2, 30, 0, 500_000),
+        "2024-03-01": datetime(2024, 3, 1),
+        "2024-03-01T10:00:00Z or so": None,
+        "2024-03": None,
         "2024-02-30T10:00:00Z": None,
         "2024-03-01T25:00:00Z": None,
         "now": None,
@@ -122,3 +138,30 @@ def test_estimated_growth_is_within_five_percent(spark, larger_sample_dir):
     estimates = rows_of(preparation.approx_matrix_size(spark, larger_sample_dir))
     for estimate, exact in zip(estimates, sql_rows(statement, larger_sample_dir), strict=True):
         assert estimate[:2] == exact[:2] and estimate[2:] == pytest.approx(exact[2:], rel=0.05)
+
+
+def test_a_mistyped_entry_changes_nothing_for_the_other_entries(spark):
+    entries = {
+        r'{"id":4,"rating":2,"n":1,"n":"\"\\"}': (4, 2.0),
+        '{"id":"5","rating":1}': (None, 1.0),
+        '{"id":6.0,"rating":"1"}': (None, None),
+        r'"{\"id\":7,\u0022rating\u0022:1}"': (None, None),
+        '[{"id":8,"rating":1}]': (None, None),
+        '{"id":9223372036854775807,"rating":0.1}': (2**63 - 1, 0.1),
+    }
+    value = f'{{"userId":1,"history":[{",".join(entries)}]}}'.encode()
+    [request] = decode_requests(small_frame(spark, [(0, None, value, None)], REQUEST_MESSAGES)).collect()
+    assert request.history == list(entries.values())
+
+
+def test_a_first_line_keeps_its_leading_byte_order_mark(spark, at):
+    add_file(at("interaction_lines.parquet"), enumerate(["\ufeffa", "\ufeffb"]), NUMBERED_LINES)
+    folder = Workspace(spark, at("")).as_text_files("interaction_lines")
+    assert rows_of(read_lines(spark, folder)) == [("\ufeffa",), ("\ufeffb",)]
+
+
+def test_harvested_ratings_feed_training_and_a_rerun_doubles_none(spark, sample_dir, at):
+    inputs = [table_path(sample_dir, name) for name in ("request_messages", "interactions", "user_ids")]
+    for _ in range(2):
+        found = rows_of(harvest_request_ratings(spark, *inputs, at("harvest"), at("quarantine")), "book_id", "rating")
+    assert rows_of(export_ratings(spark, at("harvest"), inputs[2], at("rejected")), "book_id", "rating") == found != []

@@ -28,8 +28,12 @@ STATEMENTS = {
     models.model_coverage_report: models_sql.MODEL_COVERAGE,
     models.saved_model_check: models_sql.SAVED_MODEL_CHECK,
     models.saved_model_promote: models_sql.SAVED_MODEL_COMPARISON,
+    models.model_folder_exchange: models_sql.EXCHANGED_MODELS,
     models.bias_baseline: models_sql.BIAS_BASELINE,
     candidates.request_decode: candidates_sql.DECODED_REQUESTS,
+    candidates.request_ratings_harvest: candidates_sql.UNLOGGED_REQUEST_RATINGS,
+    candidates.candidate_reasons: candidates_sql.CANDIDATE_REASONS,
+    candidates.ranker_compare: candidates_sql.RANKER_COMPARISON,
     candidates.request_routes: candidates_sql.REQUEST_ROUTES,
     candidates.foldin_vectors: candidates_sql.FOLDIN_VECTORS,
     candidates.sample_user_candidates: candidates_sql.SAMPLE_USER_CANDIDATES,
