@@ -44,7 +44,7 @@ def _window_keys(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The starts, ends and keys of the pieces of the texts that `offsets` marks in `data`, a bounded number at a time."""
+    """The starts, ends and keys of the pieces of the texts that `offsets` marks in `data`, some at a time."""
     n_windows = len(data) - window + 1
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[offsets] = is_edge[np.maximum(offsets - window + 1, 0)] = True

@@ -74,7 +74,7 @@ def confirm_links(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
     The stored links connect exactly what the pairs of at least this Jaccard similarity connect,
     but the pairs themselves never become rows. A set travels once per tile.
     """
-    tiles = materialize(tiles.select(F.xxhash64(F.size("left"), "left", "right").alias("tile"), "left", "right"), "tiles")
+    tiles = materialize(tiles.withColumn("tile", F.xxhash64(F.size("left"), "left", "right")), "tiles")
     sides = tiles.selectExpr("tile", "stack(2, true, left, false, right) AS (is_left, nodes)")
     members = sides.select("tile", "is_left", F.explode("nodes").alias("node"))
     filled = lookup_join(members, sets.select("node", "shingles"), "node").repartition("tile")

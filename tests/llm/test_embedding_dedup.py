@@ -59,5 +59,5 @@ def test_no_rows(spark):
 
 
 def test_plan_matches_brute_force(spark, sample_dir):
-    vectors = [vector for _, vector in rows_of(read_corpus_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")]
+    _, vectors = zip(*rows_of(read_corpus_table(spark, sample_dir, "embeddings"), "vec_id", "embedding"))
     assert rows_of(embedding_duplicate_report(spark, sample_dir)) == brute_force(vectors)

@@ -64,9 +64,8 @@ def test_long_texts_repeated_rows_and_rows_without_ids(spark):
     rows = [(7, long), (3, long + " more"), (9, "a b"), (9, "a b"), (None, "A  B"), (None, "alone"), (1, None)]
     rows.append((2, long[: len(long) // 2] + prose(6, 50_000)))
     docs = frame(spark, rows)
-    assert Counter(rows_of(near_duplicates(docs), "doc_id", "component_id", "kept")) == Counter(
-        [(7, 3, False), (3, 3, True), *[(9, 9, True)] * 2, (None, 9, False), (None, None, True), (1, 1, True), (2, 2, True)]
-    )
+    expected = [(row[0], group, row[0] == group) for row, group in zip(rows, (3, 3, 9, 9, 9, None, 1, 2))]
+    assert Counter(rows_of(near_duplicates(docs), "doc_id", "component_id", "kept")) == Counter(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter(rows[1:])
