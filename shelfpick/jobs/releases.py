@@ -83,7 +83,7 @@ def _export(model: FactorModel, target_path: str, set_aside_path: str, replace:
 def export_model(
     spark: SparkSession, model_path: str, target_path: str, set_aside_path: str, replace: bool = False
 ) -> tuple[FactorModel, DataFrame]:
-    """Write a model as a folder that Spark ML's `ALSModel.load` opens; vectors of ids beyond 32 bits go to a side table.
+    """Write a model as a folder that Spark ML's `ALSModel.load` opens; ids beyond 32 bits go to a side table.
 
     An existing target is an error unless it is to be replaced; it then stays beside the new one under a
     hidden name. Returns the model as loaded back, and the side table.

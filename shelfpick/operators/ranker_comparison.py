@@ -75,7 +75,8 @@ def measure_rankers(
 
     A ranker orders by descending score, with missing scores last and ties as selected.
     """
-    users = hidden.selectExpr("hdfs_user_id", "book_id AS hidden_id").join(selector.model.user_vectors(), "hdfs_user_id")
+    users = hidden.selectExpr("hdfs_user_id", "book_id AS hidden_id")
+    users = users.join(selector.model.user_vectors(), "hdfs_user_id")
     lists = materialize(affinity_lists(users, selector).where("array_contains(book_ids, hidden_id)"), "lists")
     scorers = {SELECTION: lambda lists: by_place(lists).withColumn("ranker_score", F.lit(0)), **scorers}
     counting = (partial(_hits, spread(lists, "hdfs_user_id"), scorer, cutoffs) for scorer in scorers.values())

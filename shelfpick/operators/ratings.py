@@ -92,7 +92,7 @@ def merge_with_reviews(events: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def unlogged_request_ratings(requests: DataFrame, events: DataFrame, id_map: DataFrame) -> DataFrame:
-    """For mapped users, each book's latest usable history entry with its `message_id`, unless the log rates the pair."""
+    """For mapped users, each book's latest usable history entry and its `message_id`, unless the log rates it."""
     entries = requests.selectExpr("hdfs_user_id", "sent_at", "message_id", "posexplode(history) AS (position, entry)")
     usable = entries.selectExpr("* EXCEPT (entry)", "entry.id AS book_id", "entry.rating").where("book_id IS NOT NULL")
     order = ["sent_at", "message_id", "position"]

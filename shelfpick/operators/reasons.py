@@ -45,6 +45,6 @@ def explain_foldin_lists(requests: DataFrame, selector: Selector) -> DataFrame:
     candidates = lookup_join(by_place(spread(lists, "request_id")), model.book_vectors(), "book_id")
     entries = history_entries(spread(unknown, "request_id")).where("rating IS NOT NULL")
     entries = lookup_join(entries, model.book_vectors("entry_vector"), "book_id", like=named_books(unknown))
-    both = candidates.groupBy("request_id").cogroup(entries.withColumnRenamed("book_id", "entry_id").groupBy("request_id"))
-    rank = model.rank
+    entries, rank = entries.withColumnRenamed("book_id", "entry_id"), model.rank
+    both = candidates.groupBy("request_id").cogroup(entries.groupBy("request_id"))
     return both.applyInArrow(lambda listed, rated: _strongest_terms(listed, rated, rank), _REASONS)
