@@ -33,13 +33,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a DataFrame once and cut its lineage, by writing it to a scratch table."""
-    path = scratch_path(frame.sparkSession, label)
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage, by writing it to a scratch table."""
+    return _write_and_read(frame, scratch_path(frame.sparkSession, label))
+
+
 def materialize_if_large(frame: DataFrame, label: str) -> DataFrame:
     """`materialize` unless the inputs are small. A written table also shows joins its true size."""
     return frame if is_small(frame) else materialize(frame, label)
@@ -61,6 +64,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _write_and_read(compute(), path)
+
+
 def lasting_scratch() -> AbstractContextManager[None]:
     """Step outside all scopes, for tables that are needed after the enclosing one has ended."""
     return _writing_under(None)
