@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.llm.texts import text_or_empty
+from shelfpick.operators.joins import lookup_join
+from shelfpick.operators.numbering import number_rows
+from shelfpick.sources.scratch import materialize
 
 # Where a role that is not allowed next leads. No role leads out of it.
 _REJECTED = "rejected"
@@ -107,6 +110,21 @@ def _segments_of_turn(turn: Column, template: Template) -> Column:
     )
 
 
+def _with_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add a `part` that cuts each conversation, in order, into groups of about `size` turns at most.
+
+    Turn numbers do that without a sort. Only the rows of a stretch with very many ties are counted off.
+    """
+    keys, turns = ["conv", "stretch"], turns.withColumn("stretch", F.expr(f"turn div {size:d}"))
+    overfull = materialize(turns.groupBy(*keys).count().where(F.col("count") > 2 * size).select(*keys), "overfull")
+    placed = turns.withColumn("place", F.lit(0))
+    if not overfull.isEmpty():
+        tied = lookup_join(turns, overfull, keys, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+        counted = number_rows(tied, ["conv", "turn", "role", "text", "copy"], "place").drop("copy")
+        placed = lookup_join(placed, overfull, keys, "left_anti", like=turns).unionByName(counted)
+    return placed.withColumn("part", F.expr(f"struct(stretch, place div {size:d} AS piece)"))
+
+
 def _run_machine(turns: DataFrame, template: Template) -> DataFrame:
     """Per part: whether it is the first, the number of parts, and the state in which its conversation ends.
 
@@ -137,8 +155,8 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into `segments`, each a `text` with a `loss` flag.
 
-    A conversation comes as `n_parts` rows, counted from 0 in `part_no`, each for `turns_per_part` turn
-    numbers, so a huge one never meets in a task. `valid` tells whether the machine allows the whole
+    A conversation comes as `n_parts` rows, counted from 0 in `part_no`, each of about `turns_per_part`
+    turns, so a huge one never meets in a task. `valid` tells whether the machine allows the whole
     conversation's order of roles, and `complete` whether it also ends in a final state. Invalid ones are
     formatted too, for the caller to drop.
 
@@ -151,7 +169,8 @@ def format_conversations(
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         text_or_empty().alias("text"),
-    ).withColumn("part", F.expr(f"turn div {turns_per_part:d}"))
+    )
+    turns = _with_parts(turns, turns_per_part)
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     parts = turns.groupBy("conv", "part").agg(in_order).join(_run_machine(turns, template), ["conv", "part"])
     begin = F.array_repeat(_segment(F.lit(template.begin)), (F.col("part_no") == 0).cast("int"))

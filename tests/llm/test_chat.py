@@ -64,6 +64,14 @@ def test_any_turns_are_read_back_from_the_formatted_text(spark):
     assert not re.search("Python|InArrow|Pandas", physical_plan(digests))
 
 
+def test_a_mass_of_tied_turns_is_cut_into_parts_in_order(spark):
+    rows = [(None, None, "user", str(number % 3)) for number in range(300)] + [(None, 0, "system", "s")]
+    parts = format_conversations(frame(spark, rows, TURNS), turns_per_part=10)
+    assert parts.agg(F.count("*"), F.max(F.size("segments"))).first() == (31, 30)
+    texts = join_parts(parts).select(parse_turns(formatted_text(F.col("segments")))["text"]).first()[0]
+    assert texts == ["s", *sorted(row[3] for row in rows[:-1])]
+
+
 def test_no_rows(spark):
     assert chat_digests(frame(spark, [], TURNS)).collect() == []
 
