@@ -18,7 +18,7 @@ from shelfpick.llm.lsh_forest import SIGNATURE, forest_neighbours, signatures
 from shelfpick.llm.shingles import confirm_links, shingle_sets
 from shelfpick.llm.texts import ids_and_texts, portions
 from shelfpick.operators.joins import broadcast_if_few, lookup_join
-from shelfpick.sources.scratch import materialize
+from shelfpick.sources.scratch import materialize, materialize_alone
 
 _PORTION_BYTES = 2 << 20
 
@@ -71,19 +71,7 @@ def _components(neighbours: DataFrame, sets: DataFrame, min_percent: int) -> Dat
     return smallest_reachable(so_far.toDF("a", "b").union(further))
 
 
-def near_duplicates(docs: DataFrame, min_percent: int = 75, shingle_words: int = 5, region_size: int = 12) -> DataFrame:
-    """For every row: `doc_id`, `n_shingles`, the smallest id that it reaches as `component_id`, and `kept` if its own.
-
-    Documents are linked if the Jaccard similarity of their sets of shingles is at least `min_percent`
-    in a hundred. The forest is laid out for 75 and above. Identical sets enter it once. `region_size`
-    only divides the work: what a crowded region leaves out, an exact search makes up for.
-
-    A text that is null or has no words links with nothing. A row without an id joins a document with the
-    very same set, and otherwise stays, in component null. Rows with the same id count as one document
-    that has all their links, and repeats of a row get the same answer. No rows give no rows, and other
-    columns are ignored.
-    """
-    texts = ids_and_texts(docs)
+def _search(texts: DataFrame, min_percent: int, shingle_words: int, region_size: int) -> DataFrame:
     schema = f"doc_id bigint, n_shingles bigint, digest binary, {SIGNATURE}"
     sketches = materialize(texts.mapInArrow(partial(_sketches, shingle_words=shingle_words), schema), "sketches")
     by_set = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
@@ -99,8 +87,23 @@ def near_duplicates(docs: DataFrame, min_percent: int = 75, shingle_words: int =
     )
 
 
+def near_duplicates(docs: DataFrame, min_percent: int = 75, shingle_words: int = 5, region_size: int = 12) -> DataFrame:
+    """For every row: `doc_id`, `n_shingles`, the smallest id that it reaches as `component_id`, and `kept` if its own.
+
+    Documents are linked if the Jaccard similarity of their sets of shingles is at least `min_percent`
+    in a hundred. The forest is laid out for 75 and above. Identical sets enter it once. `region_size`
+    only divides the work: what a crowded region leaves out, an exact search makes up for.
+
+    A text that is null or has no words links with nothing. A row without an id joins a document with the
+    very same set, and otherwise stays, in component null. Rows with the same id count as one document
+    that has all their links, and repeats of a row get the same answer. No rows give no rows, and other
+    columns are ignored.
+    """
+    search = partial(_search, ids_and_texts(docs), min_percent, shingle_words, region_size)
+    return materialize_alone(docs.sparkSession, search, "near-duplicates")
+
+
 def drop_near_duplicates(docs: DataFrame, min_percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """The rows, with all their columns, of the smallest id of each group, and those that have no id."""
     dropped = near_duplicates(docs, min_percent, shingle_words).where("NOT kept").select("doc_id")
-    dropped = broadcast_if_few(materialize(dropped, "dropped"), 0)
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(broadcast_if_few(dropped, 0), docs["doc_id"] == dropped["doc_id"], "left_anti")
