@@ -6,6 +6,8 @@ rows of their input with all its columns, whatever their names; a null text coun
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpick.llm.bpe import encode_documents, tokenizer_file
@@ -19,7 +21,7 @@ from shelfpick.llm.plans import (
     round_trip_digests,
     standard_mix,
 )
-from shelfpick.sources.scratch import materialize
+from shelfpick.sources.scratch import materialize_alone
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each reads what the one before wrote as Parquet to shared storage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
