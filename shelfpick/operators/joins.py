@@ -61,10 +61,13 @@ def lookup_join(
     A lookup of long lists, which compress too well to be sized by their files, gives their `width` in numbers.
     """
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else on
-    if width and not fits_broadcast(spark, lookup.count(), width):
-        lookup = lookup.hint("merge")
-    elif is_small(lookup):
+    too_wide = width and not fits_broadcast(spark, lookup.count(), width)
+    if is_small(lookup) and not too_wide:
         return facts.join(F.broadcast(lookup), keys, how)
+
+    def join(left: DataFrame, right: DataFrame, *more_keys: str) -> DataFrame:
+        return left.join(right.hint("merge") if too_wide else right, [*keys, *more_keys], how).drop(*more_keys)
+
     like, key_hash = facts if like is None else like, _key_hash(lookup, keys)
     sampled, question = _samples.setdefault(like, {}), (str(key_hash), task_count(spark))
     if question not in sampled:
@@ -73,7 +76,7 @@ def lookup_join(
     if fits_broadcast(spark, n_facts, 0) and n_facts * _NARROWING_BYTES < input_bytes(lookup):
         lookup = with_keys_of(lookup, like, *keys)
     if not hot:
-        return facts.join(lookup, keys, how)
+        return join(facts, lookup)
     parts = F.broadcast(literal_frame(spark, hot, "_key bigint, _parts int"))
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
@@ -82,7 +85,7 @@ def lookup_join(
 
     # The partition that a row comes from also parts exact copies, and is the same again after a retry.
     salted = with_salt(facts, "spark_partition_id() % _parts")
-    return salted.join(with_salt(lookup, "explode(sequence(0, _parts - 1))"), [*keys, "_salt"], how).drop("_salt")
+    return join(salted, with_salt(lookup, "explode(sequence(0, _parts - 1))"), "_salt")
 
 
 def broadcast_if_few(table: DataFrame, width: int) -> DataFrame:
