@@ -49,6 +49,10 @@ class TopK:
         """The non-null vectors as rows whose dot products are the scores."""
         return unit_length(to_matrix(vectors, self.rank)) if self.cosine else to_matrix(vectors, self.rank)
 
+    def compared(self, scores: np.ndarray) -> np.ndarray:
+        """Scores at the precision at which they are ranked."""
+        return scores.round(COSINE_DECIMALS) if self.cosine else scores
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -114,7 +118,7 @@ class Targets:
         return Matches(self._ids.take(targets[eligible]), scores[eligible], lengths)
 
     def _choose(self, scores: np.ndarray) -> np.ndarray:
-        return best_columns(scores.round(COSINE_DECIMALS) if self._top.cosine else scores, self._top.k)
+        return best_columns(self._top.compared(scores), self._top.k)
 
     def _score(self, queries: np.ndarray, barred: Pairs) -> tuple[np.ndarray, np.ndarray | None]:
         """Each query's scores and, unless they are of all targets, the ascending row numbers they belong to."""
@@ -205,7 +209,7 @@ class ClusteredTargets(Targets):
 
     def _contenders(self, scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each query's k best scores and targets, in the order of the targets. Only ties at the cut need a sort."""
-        k, compared = self._top.k, scores.round(COSINE_DECIMALS) if self._top.cosine else scores
+        k, compared = self._top.k, self._top.compared(scores)
         chosen = compared >= np.partition(compared, -k, axis=1)[:, -k, None]
         for row in np.flatnonzero(np.count_nonzero(chosen, axis=1) != k):
             chosen[row] = np.argsort(np.lexsort((targets[row], -compared[row]))) < k

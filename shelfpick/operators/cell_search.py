@@ -9,17 +9,17 @@ cell; crowded cells are split into pieces and popular ones into lanes, which bou
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.functions.arrays import to_lists
+from shelfpick.functions.arrays import flat_values, list_lengths, run_starts, to_lists
 from shelfpick.functions.cells import Cells, compact_groups, nearest_centre
-from shelfpick.functions.scoring import COSINE_DECIMALS, EXCLUDED, TopK, exact_targets
+from shelfpick.functions.scoring import EXCLUDED, TopK, exact_targets
 from shelfpick.operators.joins import lookup_join, top_per_group
 from shelfpick.session import SEARCH_CELL_SIZE, small_frame, task_count
 from shelfpick.sources.scratch import materialize
@@ -28,12 +28,12 @@ from shelfpick.sources.scratch import materialize
 _MAX_CELLS = 16_384
 _SAMPLES_PER_CELL = 32
 
-# The size of one place of a list, a struct of three, in numbers.
-NUMBERS_PER_PLACE = 5
-
 _VISITS_PER_LANE = 32_768
 _TARGETS_PER_TASK = 8192
 _DISTANCES_AT_ONCE = 1 << 18
+_PLACES_AT_ONCE = 1 << 17
+
+_MATCHES = "probe bigint, _ids array<bigint>, _scores array<double>"
 
 # Floors are lowered by this share, which covers rounding errors and the rounding of cosines.
 _FLOOR_SLACK = 1e-8
@@ -43,23 +43,44 @@ def _cell_lists(mask: np.ndarray) -> pa.Array:
     return to_lists(np.nonzero(mask)[1].astype(np.int32), np.count_nonzero(mask, axis=1))
 
 
+def _match_lists(probes: np.ndarray, ids: np.ndarray, scores: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+    lists = {"probe": probes, "_ids": to_lists(ids, lengths), "_scores": to_lists(scores, lengths)}
+    return pa.record_batch(lists).filter(lengths > 0)
+
+
 def _matches_in_piece(visitors: pa.Table, members: pa.Table, top: TopK) -> pa.Table:
-    schema = pa.schema({"probe": pa.int64(), "id": pa.int64(), "score": pa.float64(), "cell": pa.int32()})
-    targets, matches = exact_targets(members, top), [schema.empty_table()]
+    none = np.zeros(0, np.int64)
+    targets, matches = exact_targets(members, top), [_match_lists(none, none, np.zeros(0), none)]
     hopeful = visitors.filter(targets.can_reach(visitors["vector"], visitors["floor"].to_numpy()))
     for portion, found in targets.search(hopeful, "vector"):
         rows = np.repeat(np.arange(portion.num_rows), found.lengths)
         useful = found.scores >= portion["floor"].to_numpy()[rows]
-        probes, cells = (portion[name].to_numpy()[rows[useful]] for name in ("probe", "cell"))
-        matches.append(pa.table([probes, found.ids[useful], found.scores[useful], cells], schema=schema))
-    return pa.concat_tables(matches).combine_chunks()
+        lengths = np.bincount(rows[useful], minlength=portion.num_rows)
+        matches.append(_match_lists(portion["probe"].to_numpy(), found.ids[useful], found.scores[useful], lengths))
+    return pa.Table.from_batches(matches).combine_chunks()
+
+
+def _merge_matches(batches: Iterator[pa.RecordBatch], top: TopK) -> Iterator[pa.RecordBatch]:
+    """One list of the k best for each probe, from lists sorted by probe. The last probe's list is held for more."""
+    held, step = [], _PLACES_AT_ONCE // top.k + 1
+    for some in (batch[first : first + step] for batch in batches for first in range(0, len(batch), step)):
+        lists = pa.concat_batches([*(last.cast(some.schema) for last in held), some])
+        ids, scores = flat_values(lists["_ids"]), flat_values(lists["_scores"])
+        probe_of = np.repeat(lists["probe"].to_numpy(), list_lengths(lists["_ids"]))
+        probes, counts = np.unique(probe_of, return_counts=True)
+        places = np.arange(len(ids)) - np.repeat(run_starts(counts), counts)
+        kept = np.lexsort((ids, -top.compared(scores), probe_of))[places < top.k]
+        merged = _match_lists(probes, ids[kept], scores[kept], np.minimum(counts, top.k))
+        held = [merged[-1:]]
+        yield merged[:-1]
+    yield from held
 
 
 class CellIndex:
     """Targets written down with their cells, and the steps of a search over them.
 
-    A probe is a distinct query: a unique `probe` number and a `vector`. A match is a row of
-    `probe`, `id`, `score` and `cell`. The cells of an approximate search are `fine`: they are smaller,
+    A probe is a distinct query: a unique `probe` number and a `vector`. Its matches stay
+    lists, as in `_MATCHES`. The cells of an approximate search are `fine`: they are smaller,
     and as they decide what is found, they depend on nothing but the targets.
     """
 
@@ -126,8 +147,8 @@ class CellIndex:
             return _cell_lists(cells.may_reach(vectors, floors) & allowed)
 
         first = materialize(self.best(self.visit(probes, excluded)), "first-matches")
-        floor = F.col("score") - _FLOOR_SLACK * (1 + F.abs("score"))
-        floors = first.where(F.col("place") == self._top.k).select("probe", floor.alias("floor"))
+        last = F.get("_scores", k - 1)
+        floors = first.select("probe", (last - _FLOOR_SLACK * (1 + F.abs(last))).alias("floor"))
         reachable = self._udf(worth_a_visit, "array<int>")
         further = (
             probes.drop("floor")
@@ -135,12 +156,12 @@ class CellIndex:
             .fillna({"floor": -np.inf})
             .withColumn("cells", F.array_except(reachable("vector", "floor"), "cells"))
         )
-        return self.best(first.drop("place").unionByName(self.visit(materialize(further, "probes"), excluded)))
+        return self.best(first.union(self.visit(materialize(further, "probes"), excluded)))
 
     def best(self, matches: DataFrame) -> DataFrame:
-        """Each probe's k best matches with their `place`."""
-        score = F.rint(F.col("score") * 10.0**COSINE_DECIMALS) if self._top.cosine else F.col("score")
-        return top_per_group(matches, ["probe"], [score.desc(), "id"], self._top.k)
+        """Each probe's k best matches as one list."""
+        by_probe = matches.repartition(task_count(self._spark), "probe").sortWithinPartitions("probe")
+        return by_probe.mapInArrow(partial(_merge_matches, top=self._top), _MATCHES)
 
     def visit(self, probes: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """Each probe's k best matches in every piece of its `cells`, except those below its `floor`."""
@@ -158,22 +179,17 @@ class CellIndex:
 
         top, group = self._top, ["cell", "piece", "lane"]
         left, right = (side.repartition(self._n_tasks, *group).groupBy(*group) for side in (visits, hosts))
-        return left.cogroup(right).applyInArrow(
-            lambda visitors, members: _matches_in_piece(visitors, members, top),
-            "probe bigint, id bigint, score double, cell int",
-        )
+        return left.cogroup(right).applyInArrow(lambda guests, held: _matches_in_piece(guests, held, top), _MATCHES)
 
 
 def _as_lists(probes: DataFrame, key: str, matches: DataFrame) -> DataFrame:
-    """Each probe's `key` and `_list`, its matches in order. Written down, so that later joins see its true size."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", "id", "score")))
-    lists = matches.groupBy("probe").agg(in_order.alias("_list"))
-    return materialize(probes.join(lists.hint("merge"), "probe").select(key, "_list"), "lists")
+    """Each probe's `key` and its lists. Written down, so that later joins see their true size."""
+    return materialize(probes.join(matches.hint("merge"), "probe").select(key, "_ids", "_scores"), "lists")
 
 
 def _unpack(answered: DataFrame, carried: list[str], ids: str, scores: str | None) -> DataFrame:
-    wanted = {"id": ids, "score": scores}
-    lists = [F.coalesce(F.col(f"_list.{part}"), F.array()).alias(name) for part, name in wanted.items() if name]
+    wanted = {"_ids": ids, "_scores": scores}
+    lists = [F.coalesce(part, F.array()).alias(name) for part, name in wanted.items() if name]
     return answered.select(*carried, *lists)
 
 
@@ -196,8 +212,8 @@ class CellSearch:
         """
         queries = materialize(queries, "queries")
         probes = self._index.with_first_cells(queries.select(F.col(vector).alias("vector")).dropna().distinct())
-        lists = _as_lists(probes, "vector", self._index.matches(probes, n_cells=self._n_cells)).toDF(vector, "_list")
-        answered = lookup_join(queries, lists, vector, "left", width=NUMBERS_PER_PLACE * self._top.k)
+        lists = _as_lists(probes, "vector", self._index.matches(probes, n_cells=self._n_cells))
+        answered = lookup_join(queries, lists.toDF(vector, "_ids", "_scores"), vector, "left", width=2 * self._top.k)
         return _unpack(answered, queries.columns, ids, scores)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfpick.functions.scoring import TopK
 from shelfpick.functions.vectors import has_signal
-from shelfpick.operators.cell_search import NUMBERS_PER_PLACE
 from shelfpick.operators.foldin import route_requests
 from shelfpick.operators.joins import collect_in_chunks, lookup_join, top_per_group
 from shelfpick.operators.ratings import last_ratings, ratings_of
@@ -19,6 +18,9 @@ from shelfpick.sources.scratch import materialize
 NEIGHBOURS = 10
 VOTERS = 20
 
+# The size of one place of a list, a struct of three, in numbers.
+_NUMBERS_PER_PLACE = 5
+
 
 def nearest_neighbours(factors: DataFrame, rank: int, n: int = NEIGHBOURS, recall: float | None = None) -> DataFrame:
     """For each non-zero vector, the `n` others with the highest cosine: `id`, `place`, `neighbour_id`, `cosine`.
@@ -98,5 +100,5 @@ def neighbour_lists(
         .agg(F.collect_list(F.struct("place", "book_id", "score")).alias("list"))
     )
     members = lookup_join(panels, distinct_panels, "voters").drop("voters")
-    answered = lookup_join(members, materialize(lists, "lists"), "panel", width=NUMBERS_PER_PLACE * n)
+    answered = lookup_join(members, materialize(lists, "lists"), "panel", width=_NUMBERS_PER_PLACE * n)
     return answered.select("request_id", F.inline("list"))
