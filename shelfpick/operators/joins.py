@@ -137,23 +137,25 @@ def asof_join(
     time: str,
     mark_id: str,
     tolerance: timedelta,
-    slot_length: timedelta = timedelta(minutes=10),
+    slot_length: timedelta = timedelta(seconds=10),
 ) -> DataFrame:
     """Give each event the `mark_id` of its key's latest mark made at most `tolerance` earlier.
 
     Marks at the event's own time count, ties go to the higher id, and events without a mark are
-    dropped. Each key's timeline is cut into slots that are sorted apart, and a table with one row
-    per slot hands on the last mark, so a busy key neither meets in one task nor forms pairs.
+    dropped. Each key's timeline has one row per distinct instant and is cut into slots that are sorted
+    apart, and a table with one row per slot hands on the last mark. The clock's resolution therefore
+    bounds what meets in a task, however busy a key is.
     """
-    micros = timedelta(microseconds=1)
-
-    def on_timeline(rows: DataFrame) -> DataFrame:
-        at = epoch_micros(F.col(time))
-        return rows.dropna(subset=[key, time]).withColumns({"_at": at, "_slot": F.floor(at / (slot_length // micros))})
-
-    timeline = on_timeline(events).unionByName(
-        on_timeline(marks).select(key, "_slot", "_at", F.struct("_at", mark_id).alias("_mark")),
-        allowMissingColumns=True,
+    micros, at = timedelta(microseconds=1), epoch_micros(F.col(time))
+    marked = marks.select(key, time, F.struct(at.alias("_at"), mark_id).alias("_mark"))
+    timeline = materialize_if_large(
+        events.select(key, time)
+        .unionByName(marked, allowMissingColumns=True)
+        .dropna(subset=[key, time])
+        .groupBy(key, time)
+        .agg(F.max("_mark").alias("_mark"), F.bool_or(F.isnull("_mark")).alias("_has_event"))
+        .withColumns({"_at": at, "_slot": F.floor(at / (slot_length // micros))}),
+        "timeline",
     )
     earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
@@ -163,9 +165,10 @@ def asof_join(
         .where(F.col("_mark._at") + tolerance // micros >= F.col("_slot") * (slot_length // micros))
     )
     so_far = Window.partitionBy(key, "_slot").orderBy(F.asc_nulls_first("_at"))
-    return (
+    followed = (
         timeline.unionByName(handed_on, allowMissingColumns=True)
         .withColumn("_latest", F.max("_mark").over(so_far))
-        .where(F.col("_mark").isNull() & (F.col("_at") - F.col("_latest._at") <= tolerance // micros))
-        .select(*events.columns, F.col("_latest")[mark_id].alias(mark_id))
+        .where(F.col("_has_event") & (F.col("_at") - F.col("_latest._at") <= tolerance // micros))
+        .select(key, time, F.col("_latest")[mark_id].alias(mark_id))
     )
+    return lookup_join(events, followed, [key, time]).select(*events.columns, mark_id)
