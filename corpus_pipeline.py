@@ -6,6 +6,7 @@ rows of their input with all its columns, whatever their names; a null text coun
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from shelfpick.llm.plans import (
     round_trip_digests,
     standard_mix,
 )
-from shelfpick.sources.scratch import materialize_alone
+from shelfpick.session import build_session
+from shelfpick.sources.scratch import materialize_alone, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_path", help="a new folder for the encoded documents")
+    arguments = parser.parse_args(argv)
+    spark = spark or build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
