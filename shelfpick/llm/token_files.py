@@ -9,7 +9,8 @@ A file holds, all little-endian:
     a line feed
 
 Each task writes one *range* of the documents as one or more files. `_index.json` tells how many ids
-come before each range, and a file's header how many come before it within its range.
+come before each range, and a file's header how many come before it within its range. The files
+get their names, which end in `.txt`, from Spark's text writer.
 """
 
 from __future__ import annotations

@@ -41,7 +41,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_dir, ids_
 
 def test_no_rows(spark, data_dir, at):
     add_file(at("documents.parquet"), [], SCHEMA)
-    assert corpus_pipeline.run(spark, data_dir).collect() == []
+    corpus_pipeline.main([data_dir, at("encoded")], spark)
+    assert spark.read.parquet(at("encoded")).collect() == []
 
 
 def test_sample_data_comes_out_without_junk_or_copies(spark, sample_dir):
