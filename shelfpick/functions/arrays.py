@@ -36,6 +36,12 @@ def run_starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
+def put_runs(matrix: np.ndarray, starts: np.ndarray, runs: np.ndarray) -> None:
+    """Copy one run, or one for each start, to these flat positions of a contiguous matrix."""
+    length = runs.shape[-1]
+    np.ndarray((matrix.size - length + 1, length), matrix.dtype, matrix, strides=(matrix.itemsize,) * 2)[starts] = runs
+
+
 def take_columns(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Each row's values at its own `columns`; a faster `take_along_axis`."""
     return matrix.take(columns + matrix.shape[1] * np.arange(len(matrix))[:, None])

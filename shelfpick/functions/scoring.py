@@ -9,9 +9,8 @@ from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfpick.functions.arrays import best_columns, flat_values, list_lengths, run_starts, take_columns, to_matrix
+from shelfpick.functions.arrays import best_columns, flat_values, list_lengths, put_runs, take_columns, to_matrix
 from shelfpick.functions.cells import Cells, unit_length
 
 # Cosines are compared at this precision, so vectors of the same direction tie despite rounding errors.
@@ -203,8 +202,8 @@ class ClusteredTargets(Targets):
         for cell in np.flatnonzero(sizes.any(axis=0)):
             visitors, (rows, vectors, column) = np.flatnonzero(sizes[:, cell]), self._members[cell]
             starts = visitors * shape[1] + ends[visitors, cell] - len(rows)
-            for matrix, values in ((scores, (queries[visitors] @ vectors)[:, column]), (targets, rows)):
-                sliding_window_view(matrix.ravel(), len(rows), writeable=True)[starts] = values
+            put_runs(scores, starts, (queries[visitors] @ vectors)[:, column])
+            put_runs(targets, starts, rows)
         return self._contenders(scores, targets)
 
     def _contenders(self, scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
