@@ -24,7 +24,7 @@ from shelfpick.llm.word_memo import CUT_AT, WordMemo, once_per_worker
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _MERGED_AWAY = -1
 
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

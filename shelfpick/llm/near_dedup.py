@@ -20,7 +20,7 @@ from shelfpick.llm.texts import ids_and_texts, portions
 from shelfpick.operators.joins import broadcast_if_few, lookup_join
 from shelfpick.sources.scratch import materialize, materialize_alone
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.functions.arrays import from_matrix, to_matrix
+from shelfpick.functions.arrays import from_matrix
+from shelfpick.functions.vectors import by_dimension, weighted_sum
 from shelfpick.llm.text_statistics import STATISTICS, transformed_statistics
 from shelfpick.llm.texts import ids_and_texts, text_or_empty
 from shelfpick.operators.joins import lookup_join
@@ -59,14 +60,13 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     return transformed_statistics(text.as_py() for text in texts)
 
 
-def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _moments(examples: DataFrame) -> np.ndarray:
+    rows = examples.selectExpr("int(quality) AS label", "array_prepend(statistics, 1D) AS row")
+    products = rows.select("*", by_dimension("row")).groupBy("label", "dim")
     moments = np.zeros(_MOMENTS)
-    for batch in batches:
-        rows = np.insert(to_matrix(batch["statistics"], len(STATISTICS)), 0, 1, axis=1)
-        for label, of_class in enumerate(moments):
-            members = rows[batch["quality"].to_numpy() == label]
-            of_class += members.T @ members
-    yield pa.record_batch({"cell": np.arange(moments.size), "value": moments.ravel()})
+    for label, dim, sums in products.agg(weighted_sum("weight", "row", _MOMENTS[-1])).collect():
+        moments[label, dim] = sums
+    return moments
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.5, ridge: float = 0.01) -> QualityModel:
@@ -84,8 +84,4 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.5,
     # Measuring comes first so that the join moves statistics and no texts.
     measured = ids_and_texts(docs).mapInArrow(measure, "doc_id bigint, statistics array<double>")
     examples = lookup_join(measured, materialize(known, "labels"), "doc_id", like=docs.select("doc_id"))
-    cells = examples.mapInArrow(_partial_moments, "cell bigint, value double").groupBy("cell").sum("value")
-    moments = np.zeros(_MOMENTS)
-    for cell, value in cells.collect():
-        moments.flat[cell] = value
-    return QualityModel.from_moments(moments, pooling, ridge)
+    return QualityModel.from_moments(_moments(examples), pooling, ridge)

@@ -40,6 +40,8 @@ def portions(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Rec
             room -= ends[-1] - passed
     if held:
         yield pa.concat_batches(held)
+    # The worker lives on after the task, and Arrow would keep the memory that it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -39,7 +39,7 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class WordMemo:
     """Encodes texts with a byte-level BPE tokenizer and remembers the ids of up to `capacity` words."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 800_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 500_000):
         self._encode_words, self._capacity = encode_words, capacity
         self._packed_ids: dict[bytes, bytes] = {}
 
