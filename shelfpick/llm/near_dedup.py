@@ -60,13 +60,13 @@ def _not_yet_connected(pairs: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _components(neighbours: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Confirm each set's likeliest partners first, and then only the candidates that are still apart."""
+    """Confirm each set's likeliest partners first, and then only the untried candidates that are still apart."""
     early = early_shingles(sets.where("crowded"), min_percent)
     pairs = neighbours.where("node != partner")
     nearest = pairs.groupBy("node").agg(F.min(F.struct("distance", "partner"))["partner"].alias("partner"))
     links = confirm_links(_as_tiles(nearest.union(central_partners(early))), sets, min_percent)
     so_far = smallest_reachable(links)
-    in_regions = _not_yet_connected(pairs.where("NOT crowded").select("node", "partner").distinct(), so_far)
+    in_regions = _not_yet_connected(pairs.where("NOT crowded").select("node", "partner").subtract(nearest), so_far)
     further = confirm_links(_as_tiles(in_regions).union(undecided_tiles(early, so_far)), sets, min_percent)
     return smallest_reachable(so_far.toDF("a", "b").union(further))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfpick.functions.arrays import flat_values, list_lengths, run_starts, scramble
 from shelfpick.llm.groups import LINKS, star_links
 from shelfpick.operators.joins import lookup_join
+from shelfpick.session import fits_broadcast
 from shelfpick.sources.scratch import materialize
 
 _TILES_AT_ONCE = 1000
@@ -77,6 +78,10 @@ def confirm_links(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
     tiles = materialize(tiles.withColumn("tile", F.xxhash64(F.size("left"), "left", "right")), "tiles")
     sides = tiles.selectExpr("tile", "stack(2, true, left, false, right) AS (is_left, nodes)")
     members = sides.select("tile", "is_left", F.explode("nodes").alias("node"))
-    filled = lookup_join(members, sets.select("node", "shingles"), "node").repartition("tile")
-    links = filled.sortWithinPartitions("tile").mapInArrow(partial(_links_in_tiles, min_percent=min_percent), LINKS)
+    if fits_broadcast(tiles.sparkSession, members.count(), 2):
+        filled = sets.join(F.broadcast(members), "node")
+    else:
+        filled = lookup_join(members, sets, "node")
+    by_tile = filled.select(*members.columns, "shingles").repartition("tile").sortWithinPartitions("tile")
+    links = by_tile.mapInArrow(partial(_links_in_tiles, min_percent=min_percent), LINKS)
     return materialize(links.where("a != b"), "links")
