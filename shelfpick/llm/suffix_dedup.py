@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfpick.functions.arrays import flat_values, list_lengths, run_starts, to_lists
@@ -31,6 +31,7 @@ _PIECES = "key bigint, doc_id bigint, block_id bigint, start int, copies array<i
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 # Keys are far smaller than pieces, so they are counted in this many times fewer groups.
 _SHARDS_PER_BUCKET = 4
+_GROUPS_PER_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,12 @@ def _lists_by(name: str, groups: np.ndarray, **values: np.ndarray) -> pa.RecordB
     return pa.record_batch({name: distinct} | {key: to_lists(column[order], counts) for key, column in values.items()})
 
 
+def _grouped(rows: DataFrame, group: str, n_groups: int) -> GroupedData:
+    """Deal groups, which are numbered from 0 and about equally large, evenly over enough tasks for them."""
+    n_tasks = min(n_groups, max(task_count(rows.sparkSession), n_groups // _GROUPS_PER_TASK))
+    return rows.withColumn(group, F.col(group).cast("int")).repartitionById(n_tasks, group).groupBy(group)
+
+
 def _with_lists(blocks: DataFrame, lists: DataFrame) -> DataFrame:
     """Join each block with all that the shards have for it, which its own size bounds."""
     names = lists.drop("block_id").columns
@@ -211,16 +218,17 @@ def remove_repeated_strings(
     blocks = materialize(packed.withColumn("block_id", F.monotonically_increasing_id()), "blocks")
     n_bytes = blocks.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0
     n_shards = max(task_count(docs.sparkSession), n_bytes // shard_bytes)
+    n_buckets = -(-n_shards // _SHARDS_PER_BUCKET)
     counted = blocks.mapInArrow(
-        partial(_count_keys, window=min_bytes, n_buckets=-(-n_shards // _SHARDS_PER_BUCKET)),
+        partial(_count_keys, window=min_bytes, n_buckets=n_buckets),
         "bucket bigint, keys array<bigint>, counts array<int>, block_id bigint",
     )
-    repeated = counted.groupBy("bucket").applyInArrow(
+    repeated = _grouped(counted, "bucket", n_buckets).applyInArrow(
         lambda bucket: _repeated_keys(bucket, max_pieces=2 * shard_bytes // min_bytes),
         "block_id bigint, keys array<bigint>, hot array<boolean>",
     )
     suspects = _with_lists(blocks, repeated).mapInArrow(partial(_cut_pieces, window=min_bytes), _PIECES)
-    spans = suspects.groupBy(F.pmod("key", F.lit(n_shards))).applyInArrow(
+    spans = _grouped(suspects.withColumn("shard", F.pmod("key", F.lit(n_shards))), "shard", n_shards).applyInArrow(
         lambda shard: _repeated_spans(shard, min_bytes, batch_size),
         "block_id bigint, starts array<int>, lengths array<int>",
     )
