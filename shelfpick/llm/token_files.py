@@ -39,6 +39,7 @@ _HEADER = "<8sIIQQq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _INDEX = "_index.json"
 _DOCS_AT_ONCE = 512
+_REMEMBERED_WORDS = 800_000
 
 
 class TokenFile:
@@ -82,7 +83,11 @@ def _library_memo(content: str) -> WordMemo:
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return WordMemo(lambda words: [word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        return [word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    return WordMemo(encode_words, _REMEMBERED_WORDS)
 
 
 def write_token_files(
