@@ -39,7 +39,7 @@ _HEADER = "<8sIIQQq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _INDEX = "_index.json"
 _DOCS_AT_ONCE = 512
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 650_000
 
 
 class TokenFile:
