@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.functions.arrays import flat_values, from_matrix, to_matrix
+from shelfpick.functions.arrays import to_matrix
 from shelfpick.llm.groups import smallest_reachable
 from shelfpick.llm.subspaces import Subspaces, cells_to_visit, grid_cuts
 from shelfpick.operators.components import join_leaders
@@ -23,8 +23,10 @@ _CELL = ["block", "cell"]
 # The grid's cuts come from so many vectors. They decide where pairs meet, not which are found.
 _GRID_SAMPLE = 4096
 _VECTORS_AT_ONCE = 1024
-# A cell with more members than this many times its intended size is searched in several tiles.
-_CELLS_PER_TILE = 4
+# Long vectors get smaller cells, of this many numbers in all.
+_NUMBERS_PER_CELL = 1 << 21
+# A cell's own vectors, and its visitors, are cut into pieces of at most this many times its intended size.
+_CELLS_PER_PIECE = 2
 
 _IS_USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
@@ -35,7 +37,6 @@ def _placed(batches: Iterator[pa.RecordBatch], space: Subspaces, grid: list) ->
         for first in range(0, len(batch), _VECTORS_AT_ONCE):
             some = batch[first : first + _VECTORS_AT_ONCE]
             codes = space.codes(to_matrix(some["embedding"], len(space.rotation)))
-            some = some.append_column("codes", from_matrix(codes.reshape(len(some), -1)))
             for block, cuts in enumerate(grid):
                 rows, cells, at_home = cells_to_visit(codes[:, block], cuts, space.budget)
                 columns = [np.full(len(rows), block), cells, at_home, *some.take(rows).columns]
@@ -44,19 +45,19 @@ def _placed(batches: Iterator[pa.RecordBatch], space: Subspaces, grid: list) ->
 
 def _cell_counts(batches: Iterator[pa.RecordBatch], space: Subspaces, grid: list) -> Iterator[pa.RecordBatch]:
     for placed in _placed(batches, space, grid):
-        cells, counts = np.unique(placed["cell"].to_numpy(), return_counts=True)
-        yield pa.record_batch({"block": placed["block"][: len(cells)], "cell": cells, "n_members": counts})
+        cells, cell_no, counts = np.unique(placed["cell"].to_numpy(), return_inverse=True, return_counts=True)
+        n_own = np.bincount(cell_no[placed["at_home"].to_numpy(zero_copy_only=False)], minlength=len(cells))
+        blocks = placed["block"][: len(cells)]
+        yield pa.record_batch({"block": blocks, "cell": cells, "n_own": n_own, "n_visitors": counts - n_own})
 
 
 def _search_tile(members: pa.Table, space: Subspaces) -> pa.Table:
     """Each linked member's number of links in this tile, and the leader of those that it is connected with here."""
-    members = members.sort_by([("at_home", "descending")])
-    nodes, weights, pieces = (members[name].to_numpy() for name in ("node", "weight", "piece"))
+    nodes, weights, pieces, at_home = (members[name].to_numpy() for name in ("node", "weight", "piece", "at_home"))
     block, low, high = (members[name][0].as_py() for name in ("block", "low_piece", "high_piece"))
     vectors = to_matrix(members["embedding"], len(space.rotation))
-    codes = flat_values(members["codes"]).reshape(len(members), space.n_blocks, -1)
     n_links, leaders = np.zeros(len(members), np.int64), np.arange(len(members))
-    for rows, columns, linked in space.links(block, vectors, codes, members["at_home"].to_numpy().sum()):
+    for rows, columns, linked in space.links(block, vectors, at_home):
         if low != high:
             linked &= pieces[rows, None] != pieces[columns]
         n_links[rows] += linked @ weights[columns]
@@ -66,30 +67,45 @@ def _search_tile(members: pa.Table, space: Subspaces) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links, "leader": nodes[leaders]}).filter(n_links > 0)
 
 
+def _in_tiles(placed: DataFrame, counts: DataFrame, piece_size: int) -> DataFrame:
+    """Cut overfull cells into pieces, and give each member a row for every pair of pieces, or tile, that needs it.
+
+    A cell's own vectors fill its first pieces and face all others. Visitors need not meet each other, so
+    they face only those first pieces, and are not repeated at all in a cell that only visitors overfill.
+    """
+    own, visiting = (F.ceil(F.sum(name) / piece_size) for name in ("n_own", "n_visitors"))
+    pieces = counts.groupBy(*_CELL).agg(
+        F.greatest(own, F.lit(1)).alias("own_pieces"), F.greatest(own, visiting).alias("all_pieces")
+    )
+    return (
+        lookup_join(placed, materialize(pieces.where("all_pieces > 1"), "overfull"), _CELL, "left")
+        .fillna({"own_pieces": 1, "all_pieces": 1})
+        .withColumn("piece", F.expr("pmod(xxhash64(node), if(at_home, own_pieces, all_pieces))"))
+        .withColumn("other", F.expr("explode(sequence(0, if(at_home, all_pieces, own_pieces) - 1))"))
+        .selectExpr(*placed.columns, "piece", "least(piece, other) low_piece", "greatest(piece, other) high_piece")
+    )
+
+
 def _search(vectors: DataFrame, n_vectors: int, space: Subspaces, cell_size: int) -> DataFrame:
-    """Range-join distinct vectors of one length in every block, cell by cell."""
+    """Range-join distinct vectors of one length in every block: coarse cells for the tasks, small boxes within."""
+    dimension = len(space.rotation)
+    cell_size = min(cell_size, _NUMBERS_PER_CELL // dimension + 1)
     sample = vectors.orderBy("hash").limit(_GRID_SAMPLE).toArrow()["embedding"]
-    grid = grid_cuts(space.codes(to_matrix(sample, len(space.rotation))), (n_vectors // cell_size).bit_length())
+    grid = grid_cuts(space.codes(to_matrix(sample, dimension)), (n_vectors // cell_size).bit_length())
     vectors = vectors.select("node", "weight", "embedding")
-    counts = vectors.mapInArrow(partial(_cell_counts, space=space, grid=grid), "block long, cell long, n_members long")
-    n_pieces = F.ceil(F.sum("n_members") / (_CELLS_PER_TILE * cell_size)).alias("n_pieces")
-    overfull = materialize(counts.groupBy(*_CELL).agg(n_pieces).where("n_pieces > 1"), "overfull")
+    counts = vectors.mapInArrow(
+        partial(_cell_counts, space=space, grid=grid), "block bigint, cell bigint, n_own bigint, n_visitors bigint"
+    )
     placed = vectors.mapInArrow(
         partial(_placed, space=space, grid=grid),
-        f"block bigint, cell bigint, at_home boolean, {vectors.schema.toDDL()}, codes array<smallint>",
-    )
-    members = (
-        lookup_join(placed, overfull, _CELL, "left")
-        .fillna({"n_pieces": 1})
-        .selectExpr("*", "pmod(xxhash64(node), n_pieces) AS piece", "explode(sequence(0, n_pieces - 1)) AS other")
-        .selectExpr(*placed.columns, "piece", "least(piece, other) low_piece", "greatest(piece, other) high_piece")
+        f"block bigint, cell bigint, at_home boolean, {vectors.schema.toDDL()}",
     )
-    tiles = members.groupBy(*_CELL, "low_piece", "high_piece")
+    tiles = _in_tiles(placed, counts, _CELLS_PER_PIECE * cell_size).groupBy(*_CELL, "low_piece", "high_piece")
     return tiles.applyInArrow(lambda tile: _search_tile(tile, space), _FOUND)
 
 
 def embedding_duplicates(
-    vectors: DataFrame, min_cosine: float = 0.95, block_width: int = 8, cell_size: int = 8192
+    vectors: DataFrame, min_cosine: float = 0.95, block_width: int = 8, cell_size: int = 32_768
 ) -> DataFrame:
     """For every row: `vec_id`, `n_links`, the smallest id that it reaches as `component_id`, and `kept` if its own.
 

@@ -15,11 +15,19 @@ import numpy as np
 # Coordinates are rounded to integers at this scale. Block distances are then exact in single precision,
 # so that all tasks agree on which block is the first to accept a pair.
 _SCALE = 2000
+# The rotation multiplies integers of these sizes. Its sums are then exact in double precision, so that
+# every task gets the same coordinates from a vector and they need not travel with it.
+_VECTOR_SCALE = 2**20
+_ROTATION_SCALE = 2**24
 _ROWS_AT_ONCE = 128
 
 
+def _below_one(vectors: np.ndarray) -> np.ndarray:
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    scaled = _below_one(vectors)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
@@ -37,40 +45,57 @@ class Subspaces:
         n_blocks = -(-dimension // block_width)
         padded = n_blocks * block_width
         rotation = np.linalg.qr(np.random.default_rng(0).standard_normal((padded, dimension)))[0].T
-        # Rounding moves two points apart by at most 1 in each coordinate.
-        radius = _SCALE * math.sqrt(2 - 2 * min_cosine) + math.sqrt(padded)
-        return cls(rotation, n_blocks, math.ceil(radius**2 / n_blocks), min_cosine)
+        # All roundings together move two points apart by less than 1.1 in each coordinate.
+        radius = _SCALE * math.sqrt(2 - 2 * min_cosine) + 1.1 * math.sqrt(padded)
+        return cls(np.rint(rotation * _ROTATION_SCALE), n_blocks, math.ceil(radius**2 / n_blocks), min_cosine)
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """Rotated and rounded unit vectors, by vector, block and coordinate."""
-        rotated = np.rint(unit_vectors(vectors) @ self.rotation * _SCALE)
-        return rotated.astype(np.int16).reshape(len(vectors), self.n_blocks, -1)
+        whole = np.rint(_below_one(vectors) * _VECTOR_SCALE)
+        rotated = whole @ self.rotation
+        rotated *= _SCALE / _ROTATION_SCALE / np.linalg.norm(whole, axis=1, keepdims=True)
+        return np.rint(rotated).astype(np.int16).reshape(len(vectors), self.n_blocks, -1)
 
     def _within_budget(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         products = left @ right.T
         products -= np.einsum("ij,ij->i", right, right) / 2
         return products >= (np.einsum("ij,ij->i", left, left)[:, None] - self.budget) / 2
 
-    def links(
-        self, block: int, vectors: np.ndarray, codes: np.ndarray, n_at_home: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _boxes(self, points: np.ndarray, rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Halve `rows` into small boxes. Each comes with those of the later rows and `others` that are in its range."""
+        low, high, outside = points[rows].min(axis=0), points[rows].max(axis=0), points[others]
+        gaps = np.clip(outside, low, high) - outside
+        others = others[np.einsum("ij,ij->i", gaps, gaps) <= self.budget]
+        if len(rows) <= _ROWS_AT_ONCE:
+            yield rows, others
+        else:
+            lower, upper = np.array_split(rows[np.argsort(points[rows, np.argmax(high - low)])], 2)
+            yield from self._boxes(points, lower, np.concatenate((upper, others)))
+            yield from self._boxes(points, upper, others)
+
+    def links(self, block: int, vectors: np.ndarray, at_home: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Rows, columns and a matrix that marks which of them link, for the pairs that `block` is the first to accept.
 
-        Each of the first `n_at_home` vectors is paired with all after it. Only the columns that pass
-        the block's range test are compared in full, in double precision.
+        Every pair with a vector that is `at_home` is judged once. Only the columns that pass the
+        block's range test are compared in full, in double precision.
         """
-        units, by_block = unit_vectors(vectors), np.ascontiguousarray(codes.transpose(1, 0, 2), np.float32)
-        for first in range(0, n_at_home, _ROWS_AT_ONCE):
-            rows = np.arange(first, min(first + _ROWS_AT_ONCE, n_at_home))
-            near = self._within_budget(by_block[block, rows], by_block[block, first:])
+        if not at_home.any():
+            return
+        *earlier_blocks, points = np.ascontiguousarray(self.codes(vectors).transpose(1, 0, 2)[: block + 1], np.float32)
+        units = unit_vectors(vectors)
+        for rows, others in self._boxes(points, np.flatnonzero(at_home), np.flatnonzero(~at_home)):
+            columns = np.concatenate((rows, others))
+            near = self._within_budget(points[rows], points[columns])
             near[:, : len(rows)] &= rows[:, None] < rows
-            columns = np.flatnonzero(near.any(axis=0))
-            linked = near[:, columns] & (units[rows] @ units[first + columns].T >= self.min_cosine)
+            used = near.any(axis=0)
+            columns = columns[used]
+            linked = near[:, used] & (units[rows] @ units[columns].T >= self.min_cosine)
             used = linked.any(axis=0)
-            linked, columns = linked[:, used], first + columns[used]
-            for earlier in by_block[:block]:
+            linked, columns = linked[:, used], columns[used]
+            for earlier in earlier_blocks:
                 linked &= ~self._within_budget(earlier[rows], earlier[columns])
-            yield rows, columns, linked
+            if linked.any():
+                yield rows, columns, linked
 
 
 def grid_cuts(sample_codes: np.ndarray, n_halvings: int) -> list[list[np.ndarray]]:

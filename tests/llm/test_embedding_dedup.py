@@ -5,6 +5,7 @@ import pytest
 
 from shelfpick.llm.embedding_dedup import embedding_duplicates
 from shelfpick.llm.plans import embedding_duplicate_report, read_corpus_table
+from shelfpick.llm.subspaces import Subspaces
 from tests.llm.corpus import frame, smallest_linked
 from tests.support import rows_of
 
@@ -41,6 +42,24 @@ def test_another_threshold_without_broadcasts(spark, as_if_huge):
     assert rows_of(found) == brute_force(vectors, 0.8)
 
 
+def test_a_vector_gets_the_same_codes_in_any_company():
+    vectors, space = np.array(hard_vectors(64)), Subspaces.of(64, 8, 0.95)
+    assert np.array_equal(space.codes(vectors), np.vstack([space.codes(vector[None]) for vector in vectors]))
+
+
+def test_a_cell_finds_each_link_of_its_own_vectors_once_and_none_between_visitors():
+    rng, space = np.random.default_rng(1), Subspaces.of(24, 8, 0.95)
+    vectors = np.repeat(rng.standard_normal((500, 24)), 6, axis=0) + 0.23 * rng.standard_normal((3000, 24))
+    units, at_home = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), rng.random(3000) < 0.6
+    found = [
+        sorted((rows[row], columns[column]))
+        for block in range(space.n_blocks)
+        for rows, columns, linked in space.links(block, vectors, at_home)
+        for row, column in np.argwhere(linked)
+    ]
+    assert sorted(found) == np.argwhere(np.triu(units @ units.T >= 0.95, 1) & (at_home | at_home[:, None])).tolist()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]] * 2
     others = [(20, [1.0, 0.0]), (21, [2.0, 0.1]), (21, [2.0, 0.1]), (22, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
