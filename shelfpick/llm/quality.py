@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpick.functions.arrays import from_matrix
+from shelfpick.functions.arrays import from_matrix, to_matrix
 from shelfpick.functions.vectors import by_dimension, weighted_sum
 from shelfpick.llm.text_statistics import STATISTICS, transformed_statistics
 from shelfpick.llm.texts import ids_and_texts, text_or_empty
 from shelfpick.operators.joins import lookup_join
+from shelfpick.session import fits_broadcast
 from shelfpick.sources.scratch import materialize
 
-# A class's moments are the sum of the outer products of (1, statistics): its count, sums and cross products.
-_MOMENTS = (2, len(STATISTICS) + 1, len(STATISTICS) + 1)
+# The shrinkages to choose from, the strongest first.
+POOLINGS = (0.75, 0.5, 0.25, 0.1, 0.0)
+RIDGES = (0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
+
+_FOLDS = 5
+# By fold and label, the sum of the outer products of (1, statistics): the count, sums and cross products.
+_MOMENTS = (_FOLDS, 2, len(STATISTICS) + 1, len(STATISTICS) + 1)
 
 
 @dataclass(frozen=True)
@@ -60,28 +67,65 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     return transformed_statistics(text.as_py() for text in texts)
 
 
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"doc_id": batch["doc_id"], "statistics": from_matrix(_statistics(batch["text"]))})
+
+
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `fold`, `label` and `statistics` of each labelled row. Copies of a text share their fold."""
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    known, texts = materialize(known, "labels"), ids_and_texts(docs)
+    if fits_broadcast(docs.sparkSession, known.count(), 0):
+        texts = texts.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
+    # Measuring comes first so that the join moves statistics and no texts.
+    measured = texts.mapInArrow(_measured, "doc_id bigint, statistics array<double>")
+    examples = lookup_join(measured, known, "doc_id", like=docs.select("doc_id"))
+    fold = F.pmod(F.xxhash64(F.col("statistics").cast("array<float>")), F.lit(_FOLDS)).alias("fold")
+    return materialize(examples.select(fold, "label", "statistics"), "examples")
+
+
 def _moments(examples: DataFrame) -> np.ndarray:
-    rows = examples.selectExpr("int(quality) AS label", "array_prepend(statistics, 1D) AS row")
-    products = rows.select("*", by_dimension("row")).groupBy("label", "dim")
+    rows = examples.selectExpr("fold", "label", "array_prepend(statistics, 1D) AS row")
+    products = rows.select("*", by_dimension("row")).groupBy("fold", "label", "dim")
     moments = np.zeros(_MOMENTS)
-    for label, dim, sums in products.agg(weighted_sum("weight", "row", _MOMENTS[-1])).collect():
-        moments[label, dim] = sums
+    for fold, label, dim, sums in products.agg(weighted_sum("weight", "row", _MOMENTS[-1])).collect():
+        moments[fold, label, dim] = sums
     return moments
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.5, ridge: float = 0.01) -> QualityModel:
-    """Fit on all documents that have a `quality` of 0 or 1 in `labels`. Only two small matrices are collected.
+def _validation_errors(examples: DataFrame, moments: np.ndarray, shrinkages: list[tuple[float, float]]) -> list[float]:
+    """Per shrinkage, the squared errors of all examples' scores, each from the model of the other folds."""
+    others = [np.delete(moments, fold, axis=0).sum(axis=0) for fold in range(_FOLDS)]
+    models = [[QualityModel.from_moments(learnt, *shrinkage) for shrinkage in shrinkages] for learnt in others]
+
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(shrinkages))
+        for batch in batches:
+            for fold, rivals in enumerate(models):
+                unseen = batch.filter(batch["fold"].to_numpy() == fold)
+                statistics, labels = to_matrix(unseen["statistics"], len(STATISTICS)), unseen["label"].to_numpy()
+                sums += [((model.probabilities(statistics) - labels) ** 2).sum() for model in rivals]
+        yield pa.record_batch({"choice": np.arange(len(sums)), "error": sums})
+
+    totals = examples.mapInArrow(errors, "choice bigint, error double").groupBy("choice").sum("error")
+    return [error for _, error in sorted(totals.collect())]
+
+
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, poolings: Sequence[float] = POOLINGS, ridges: Sequence[float] = RIDGES
+) -> QualityModel:
+    """Fit on all documents that have a `quality` of 0 or 1 in `labels`. Only a few small matrices are collected.
+
+    Five-fold cross-validation on those same documents picks one of `poolings` and one of `ridges`, the earlier
+    in a tie. A fold's model comes from the other folds' moments, so one pass over the statistics tries all.
 
     Other labels, and rows without an id, teach nothing. A document with several labels counts with
     its lowest, and a repeated document once per row. Unless both labels occur, every text scores 0.5.
     """
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "statistics": from_matrix(_statistics(batch["text"]))})
-
-    # Measuring comes first so that the join moves statistics and no texts.
-    measured = ids_and_texts(docs).mapInArrow(measure, "doc_id bigint, statistics array<double>")
-    examples = lookup_join(measured, materialize(known, "labels"), "doc_id", like=docs.select("doc_id"))
-    return QualityModel.from_moments(_moments(examples), pooling, ridge)
+    examples, shrinkages, best = _examples(docs, labels), list(product(poolings, ridges)), 0
+    moments = _moments(examples)
+    if len(shrinkages) > 1 and moments.any():
+        # Rounding keeps the order in which tasks add up from deciding a tie.
+        best = np.argmin(np.round(_validation_errors(examples, moments, shrinkages), 3))
+    return QualityModel.from_moments(moments.sum(axis=0), *shrinkages[best])

@@ -31,13 +31,28 @@ def test_scores_follow_the_formulas_on_odd_rows_too(spark, at_both_scales):
     texts = [*GOOD, *BAD, *ODD_TEXTS, prose(0, 100_000)]
     docs = frame(spark, [*enumerate(texts), (None, "no id"), (61, ""), (61, "")])
     labels = [*((i, int(i < 40)) for i in range(60)), (0, 1), (59, 1), (60, None), (61, 7), (None, 0), (999, 0)]
-    model = fit_quality_model(docs, small_frame(spark, labels, LABELS), pooling=0.3, ridge=0.2)
+    model = fit_quality_model(docs, small_frame(spark, labels, LABELS), poolings=[0.3], ridges=[0.2])
     scored = docs.select("text", model.score()).collect()
     expected = direct_scores((BAD, GOOD), [text or "" for text, _ in scored], 0.3, 0.2)
     assert [score for _, score in scored] == pytest.approx(expected, abs=1e-6)
     assert len(scored) == len(texts) + 3
 
 
+@pytest.mark.parametrize("ridges", [(1.0, 0.001), (0.001, 1.0)])
+def test_cross_validation_keeps_the_correlations_if_only_they_tell_the_labels_apart(spark, ridges):
+    # Made-up texts: the longer a good one, the more capitals it has, and a bad one has a few more than that.
+    def text(n_words, extra):
+        words = prose(n_words, n_words).lower().split()
+        shouted = int(len(words) * (n_words / 500 + extra))
+        return " ".join([word.upper() for word in words[:shouted]] + words[shouted:])
+
+    bad, good = ([text(n_words, extra) for n_words in range(100, 400, 3)] for extra in (0.12, 0.0))
+    docs = frame(spark, enumerate([*bad, *good]))
+    labels = small_frame(spark, [(i, int(i >= len(bad))) for i in range(len(bad) + len(good))], LABELS)
+    texts, scores = zip(*docs.select("text", fit_quality_model(docs, labels, [0.5], ridges).score()).collect())
+    assert scores == pytest.approx(direct_scores((bad, good), texts, 0.5, 0.001), abs=1e-6)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 0)]])
 def test_without_both_labels_every_text_scores_a_half(spark, labels):
     docs = frame(spark, enumerate(ODD_TEXTS))
