@@ -93,10 +93,12 @@ def _add_flag(parser: argparse.ArgumentParser, name: str, annotation: type, defa
     parser.add_argument(f"--{name.replace('_', '-')}", **options)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfpick", description="Book candidate selection on Spark.")
+def build_parser(
+    jobs: Sequence[Callable] = JOBS, program: str = "shelfpick", description: str = "Book candidate selection on Spark."
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
@@ -120,9 +122,11 @@ def _argument(parameter: inspect.Parameter, flags: dict) -> object:
     return flags[parameter.name]
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one job to its end. A stream ends when it fails, is interrupted or, with `--drain`, has caught up."""
-    parsed = vars(build_parser().parse_args(argv))
+    parsed = vars((parser or build_parser()).parse_args(argv))
     flags = {name: tuple(value) if isinstance(value, list) else value for name, value in parsed.items()}
     job = flags["job"]
     arguments = {parameter.name: _argument(parameter, flags) for parameter in _parameters(job)}

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpick.session import is_small
-from shelfpick.sources.files import temporary_folder
+from shelfpick.sources.files import publishing, temporary_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -71,6 +71,12 @@ def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], lab
         return _write_and_read(compute(), path)
 
 
+def publish_table(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> None:
+    """Write what `compute` returns as a new folder, and remove its scratch tables. If the folder exists, fail first."""
+    with publishing(spark, path) as draft, scratch_scope(spark):
+        compute().write.mode("append").parquet(draft)
+
+
 def lasting_scratch() -> AbstractContextManager[None]:
     """Step outside all scopes, for tables that are needed after the enclosing one has ended."""
     return _writing_under(None)
