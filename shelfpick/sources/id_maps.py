@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfpick.session import names_of
+from shelfpick.session import is_small, names_of
 from shelfpick.sources.versions import current_path, next_version
 
 _COLUMNS = ("user_id", "hdfs_user_id")
@@ -13,13 +14,19 @@ _COLUMNS = ("user_id", "hdfs_user_id")
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _split_at_line_ends(lines: DataFrame) -> bool:
+    """Whether CSV files are large and have a record per line. A line break in an id leaves a quote unpaired."""
+    return not is_small(lines) and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_id_map(spark: SparkSession, path: str) -> DataFrame:
     """The current map under `path`, by the configured `Names`. A path that ends in `.parquet` is always Parquet."""
     names, folder = names_of(spark), current_path(spark, path)
     reader = spark.read.schema(StructType().add(names.map_user, "string").add(names.map_number, "long"))
     if names.map_format == "parquet" or folder.endswith(".parquet"):
         return reader.parquet(folder).toDF(*_COLUMNS)
-    stored = reader.options(**_CSV_OPTIONS).csv(folder, multiLine=True, mode="FAILFAST")
+    whole_files = not _split_at_line_ends(spark.read.text(folder))
+    stored = reader.options(**_CSV_OPTIONS).csv(folder, multiLine=whole_files, mode="FAILFAST")
     # A map holds no nulls; the CSV reader reports the empty id as one.
     return stored.toDF(*_COLUMNS).fillna({"user_id": ""})
 

@@ -28,18 +28,29 @@ def test_numbers_run_on_across_partitions(spark):
     assert rows_of(numbered) == [(value, 1004 - value) for value in range(1000)]
 
 
-def test_odd_ids_survive_the_csv_map(spark, at):
+def test_odd_ids_survive_the_csv_map(spark, at, at_both_scales):
     ids = ["", " ", " a ", "a,b", '"', '""', 'a"b', "\\", 'a\\"', "#a", "a\nb", "a\rb", "a\r\nb", "\ufeffa", "a\0"]
     rows = [(user, number) for number, user in enumerate([*ids, "null", "user_id", "ぬ", "x" * 50_000])]
     assert rows_of(replace_id_map(small_frame(spark, rows, ID_MAP), at("map"))) == sorted(rows)
 
 
 @pytest.mark.parametrize("line_end", ["", "\r"])
-def test_a_plain_csv_folder_is_a_map_too(spark, at, line_end):
+def test_a_plain_csv_folder_is_a_map_too(spark, at, at_both_scales, line_end):
     add_lines(at("map"), [line + line_end for line in ("user_id,hdfs_user_id", "abc,0", '"d,e",1')])
     assert rows_of(read_id_map(spark, at("map"))) == [("abc", 0), ("d,e", 1)]
 
 
+@pytest.mark.parametrize("last_id, is_split", [("last", True), ("a\nb", False), ('"\r"', False)])
+def test_one_large_csv_file_is_split_unless_an_id_holds_a_line_break(spark, at, as_if_huge, last_id, is_split):
+    odd = ["", " ", " a ", "a,b", '"', '""', "\\", 'a\\"', "#a", "﻿a", "\0", "null", "user_id", "ぬ", "x" * 9000]
+    rows = [(user, number) for number, user in enumerate([*odd, *map(str, range(2000)), last_id])]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        id_map = replace_id_map(small_frame(spark, rows, ID_MAP).coalesce(1), at("map"))
+        assert len(id_map.inputFiles()) == 1
+        assert (id_map.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert rows_of(id_map) == sorted(rows)
+
+
 def test_fresh_map_is_dense(spark, each_dir):
     id_map = rows_of(preparation.user_id_map_build(spark, each_dir))
     assert [user for user, _ in id_map] == sorted(users(EXPORT_USERS, each_dir))
