@@ -36,6 +36,7 @@ JOBS: tuple[Callable, ...] = (
     training.warm_start_model,
     evaluation.evaluate_holdout,
     evaluation.evaluate_last_days,
+    evaluation.evaluate_extra_ratings,
     evaluation.compare_rankers,
     maintenance.refresh_users,
     maintenance.add_new_books,

@@ -1,6 +1,6 @@
 """Offline evaluation of training settings and of rankers, on ratings that they have not seen.
 
-The `evaluate` jobs write a row per rating to `predictions_path` and one row to `metrics_path`, with
+The jobs with a `predictions_path` write a row per rating to it and one row to `metrics_path`, with
 `rmse`, `n_test`, `n_scored` and `cold_share`. They return the former with the RMSE on every row.
 """
 
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpick.functions.scalars import time_literal
+from shelfpick.jobs.loading import export_ratings, log_ratings
 from shelfpick.operators import ranker_comparison
 from shelfpick.operators.candidates import Selector
-from shelfpick.operators.evaluation import predict, rmse
+from shelfpick.operators.evaluation import error_change, predict, rmse
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.numbering import number_by_first_appearance
 from shelfpick.operators.ranking import train_ranker
@@ -85,6 +86,31 @@ def evaluate_last_days(
     return rows.withColumn("rmse", _publish_metrics(rows, metrics_path).select("rmse").scalar())
 
 
+@cleans_scratch
+def evaluate_extra_ratings(
+    spark: SparkSession,
+    log_path: str,
+    export_path: str,
+    id_map_path: str,
+    metrics_path: str,
+    quarantine_path: str,
+    settings: FitSettings = FitSettings(),
+) -> DataFrame:
+    """Tell whether an export, such as the ratings harvested from requests, is worth training on beside the log.
+
+    A fifth of the log's pairs of user and book is held out, from the export too. One model is fitted on the
+    rest of the log and one on that plus the `n_extra` ratings of the export, and both predict the fifth.
+    """
+    pair = ["hdfs_user_id", "book_id"]
+    logged = materialize(log_ratings(spark, log_path, id_map_path), "ratings")
+    held_out = is_held_out(*pair, seed=settings.seed)
+    test, training = logged.where(held_out), logged.where(~held_out)
+    extra = export_ratings(spark, export_path, id_map_path, quarantine_path)
+    extra = materialize(lookup_join(extra, test.select(*pair).distinct(), pair, "left_anti"), "extra")
+    change = error_change(test, fit_ratings(training, settings), fit_ratings(training.unionByName(extra), settings))
+    return replace_table(change.select(F.lit(extra.count()).cast("bigint").alias("n_extra"), "*"), metrics_path)
+
+
 @cleans_scratch
 def compare_rankers(
     spark: SparkSession,

@@ -61,6 +61,22 @@ def overall_error(ratings: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
+def error_change(ratings: DataFrame, before: FactorModel, after: FactorModel) -> DataFrame:
+    """One row on a model `after` that knows at least the users and books of the model `before`.
+
+    Both RMSEs are over the ratings that `before` can score, so they compare; those gained get their own.
+    """
+    earlier = with_errors(ratings, before).select(*ratings.columns, F.col("error").alias("earlier_error"))
+    return predict(earlier, after, "nan", like=ratings).agg(
+        F.count("*").alias("n_test"),
+        F.expr("avg(int(earlier_error IS NULL)) AS cold_share_before"),
+        F.expr("avg(int(prediction IS NULL)) AS cold_share_after"),
+        rmse("earlier_error").alias("rmse_before"),
+        rmse("if(earlier_error IS NULL, NULL, prediction - rating)").alias("rmse_after"),
+        rmse("if(earlier_error IS NULL, prediction - rating, NULL)").alias("rmse_gained"),
+    )
+
+
 def error_by_activity(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Errors by the order of magnitude (1, 10, 100, ...) of the user's and the book's number of ratings."""
     scored = with_errors(ratings, model, "drop")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfpick.functions.least_squares import LeastSquares
 from shelfpick.functions.vectors import by_dimension
 from shelfpick.jobs import maintenance, releases, training
-from shelfpick.jobs.evaluation import evaluate_holdout, evaluate_last_days
+from shelfpick.jobs.evaluation import evaluate_extra_ratings, evaluate_holdout, evaluate_last_days
+from shelfpick.jobs.loading import harvest_request_ratings
 from shelfpick.operators import evaluation
 from shelfpick.operators.alternating import trace_training
 from shelfpick.operators.baseline import fit_biases
@@ -132,6 +133,14 @@ def time_split_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_last_days(spark, run.path("interactions"), run.out("predictions"), run.out("metrics"))
 
 
+def harvest_retrain_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cold share and RMSE on held-out ratings, without and with training on those that requests carry."""
+    run = Workspace(spark, data_dir)
+    log, id_map, harvest = run.path("interactions"), run.path("user_ids"), run.out("harvest")
+    harvest_request_ratings(spark, run.path("request_messages"), log, id_map, harvest, run.out("bad-messages"))
+    return evaluate_extra_ratings(spark, log, harvest, id_map, run.out("metrics"), run.out("bad-lines"))
+
+
 def predict_ratings(spark: SparkSession, data_dir: str, cold_start: str = "nan") -> DataFrame:
     """The live model's prediction for every shelved pair; `cold_start` keeps (`nan`) or drops unscored ones."""
     run = Workspace(spark, data_dir)

@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, mostly_exhaustive
 from tests.test_plans_match_sql import STATEMENTS
 
 MAIN_PLANS = ["user_id_map_build", "model_train", "model_rmse", "candidates_batch", "candidates_serve_stream"]
-SUMMARY_ROWS = {"model_rmse": 1, "model_tune": 16, "ranker_compare": 8}
+SUMMARY_ROWS = {"model_rmse": 1, "harvest_retrain_gain": 1, "model_tune": 16, "ranker_compare": 8}
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
-"""Held-out accuracy: tuning, the two offline evaluations, and error quantiles."""
+"""Held-out accuracy: tuning, the offline evaluations, and error quantiles."""
 
+import json
 import math
 import random
 from collections import defaultdict
@@ -9,10 +10,11 @@ from statistics import fmean
 
 import pytest
 
-from shelfpick.jobs.evaluation import evaluate_last_days
+from shelfpick.jobs.evaluation import evaluate_extra_ratings, evaluate_last_days
 from shelfpick.jobs.training import tune_model
+from shelfpick.operators.evaluation import error_change
 from shelfpick.operators.tuning import Trial, best_trial, cross_validate, deal_into_folds
-from shelfpick.plans import models, preparation_sql
+from shelfpick.plans import candidates_sql, models, preparation_sql
 from shelfpick.plans.shared_sql import ERRORS, RATINGS
 from shelfpick.plans.workspace import Workspace
 from shelfpick.session import RATINGS_PER_TASK, small_frame
@@ -21,7 +23,7 @@ from shelfpick.sources.models import load_model, save_model
 from shelfpick.sources.tables import table_path
 from shelfpick.sources.versions import read_current
 from tests import brute_force
-from tests.support import make_model, rows_of, settings, sql_rows
+from tests.support import add_lines, make_model, rows_of, settings, sql_rows
 
 
 def rmse_of(rows):
@@ -97,6 +99,32 @@ def test_the_tuning_and_time_split_plans_cover_all_ratings(spark, awkward_dir):
     assert rows_of(predicted, "interaction_id", "is_cold") == sql_rows(dated, awkward_dir)
 
 
+def test_two_models_are_compared_on_the_ratings_that_both_score(spark, at_both_scales):
+    before = make_model(spark, {1: [1.0]}, {10: [3.0]})
+    after = make_model(spark, {1: [1.0], 2: [2.0]}, {10: [4.0]})
+    rows = [(1, 10, 5.0), (1, 10, 5.0), (2, 10, 5.0), (1, 11, 5.0)]
+    ratings = small_frame(spark, rows, "hdfs_user_id bigint, book_id bigint, rating double")
+    assert rows_of(error_change(ratings, before, after)) == [(4, 0.5, 0.25, 2.0, 1.0, 3.0)]
+
+
+def test_an_export_that_repeats_the_log_gives_away_no_held_out_rating(spark, sample_dir, at):
+    logged = sql_rows(f"WITH {RATINGS} SELECT user_id, book_id, rating FROM ratings", sample_dir)
+    lines = [json.dumps(dict(user_id=user, book_id=book, is_read=True, rating=stars)) for user, book, stars in logged]
+    log, id_map = table_path(sample_dir, "interactions"), table_path(sample_dir, "user_ids")
+    outputs, fit = (at("metrics"), at("rejected")), FitSettings(max_iter=2)
+    [change] = evaluate_extra_ratings(spark, log, add_lines(at("export"), lines), id_map, *outputs, fit).collect()
+    assert 0 < change.n_test == len(brute_force.log_ratings(sample_dir)) - change.n_extra
+    assert (change.cold_share_after, change.rmse_gained) == (change.cold_share_before, None)
+    # The penalty grows with the number of ratings, so having each one twice gives the same model.
+    assert change.rmse_after == pytest.approx(change.rmse_before, rel=1e-4)
+
+
+def test_harvested_ratings_lower_the_cold_share(spark, sample_dir):
+    [change] = models.harvest_retrain_gain(spark, sample_dir).collect()
+    assert change.n_extra == len(sql_rows(candidates_sql.UNLOGGED_REQUEST_RATINGS, sample_dir))
+    assert change.cold_share_after < change.cold_share_before
+
+
 def test_holdout_evaluation(spark, larger_sample_dir):
     rows = sorted(models.holdout_evaluate(spark, larger_sample_dir).collect())
     numbers = {}
