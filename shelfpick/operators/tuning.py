@@ -1,7 +1,8 @@
 """Cross-validation over a grid of settings.
 
-All folds, ranks and penalties are fitted side by side, in one run of the largest number of iterations
-that is scored on its way at each smaller one. The cold-start policy only affects scoring.
+All ranks and penalties are fitted side by side, in one run of the largest number of iterations that is
+scored on its way at each smaller one. The folds share a run too if the ratings are few, and otherwise
+take turns. The cold-start policy only affects scoring.
 """
 
 from __future__ import annotations
@@ -10,18 +11,24 @@ from dataclasses import dataclass
 from itertools import accumulate, product
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfpick.functions.arrays import vectors_by_id
 from shelfpick.functions.least_squares import LeastSquares, SideBySide
 from shelfpick.functions.scalars import draw, is_finite
-from shelfpick.functions.vectors import dot
 from shelfpick.operators.alternating import alternate, random_books
-from shelfpick.operators.joins import lookup_join
-from shelfpick.operators.rating_matrix import RatingMatrix
+from shelfpick.operators.rating_matrix import effort_of
 from shelfpick.operators.training import as_triples
+from shelfpick.operators.training_matrix import TrainingMatrix
+from shelfpick.session import RATINGS_PER_TASK, short_lived_shuffles, tasks_for
 from shelfpick.settings import FitSettings, TuningGrid
-from shelfpick.sources.scratch import materialize
+from shelfpick.sources.scratch import materialize, scratch_scope
+
+_ERRORS = "fit_no bigint, any_cold boolean, squares double, n_scored bigint"
 
 
 @dataclass(frozen=True)
@@ -55,19 +62,63 @@ def deal_into_folds(ratings: DataFrame, grid: TuningGrid) -> DataFrame:
     return materialize(dealt, "folds")
 
 
-def _score_folds(dealt: DataFrame, users: DataFrame, books: DataFrame, ranks: list[int], n_folds: int) -> list[Row]:
-    """Per `fold`: whether `any_cold` rating is in it, and the `rmse` on it of each fit that left it out."""
-    scored, width = dealt, sum(ranks)
-    for key, name, vectors in (("hdfs_user_id", "user", users), ("book_id", "book", books)):
-        by_fold = vectors.withColumn("fold", F.expr(f"explode(sequence(0, {n_folds - 1}))")).selectExpr(
-            f"id AS {key}", "fold", f"slice(features, fold * {width} + 1, {width}) AS {name}"
-        )
-        scored = lookup_join(scored, by_fold.where(f"NOT isnan({name}[0])"), [key, "fold"], "left", like=dealt)
-    errors = (dot("user", "book", rank, first) - F.col("rating") for rank, first in zip(ranks, accumulate([0, *ranks])))
-    cold = F.isnull("user") | F.isnull("book")
-    rmses = (F.sqrt(F.sum(F.col("n") * F.pow(error, 2)) / F.sum(F.when(~cold, F.col("n")))) for error in errors)
-    finite = F.transform(F.array(*rmses), lambda rmse: F.when(is_finite(rmse), rmse))
-    return scored.groupBy("fold").agg(F.bool_or(cold).alias("any_cold"), finite.alias("rmse")).collect()
+def _errors_in_block(ratings: pa.Table, vectors: pa.Table, problem: SideBySide) -> pa.Table:
+    """A row of `_ERRORS` for each fit, over the ratings of the fold that it left out."""
+
+    def look_up(side: str) -> tuple[np.ndarray, np.ndarray]:
+        ids, positions = np.unique(ratings[side].to_numpy(), return_inverse=True)
+        return vectors_by_id(vectors.filter(pc.equal(vectors["side"], side)), ids, problem.width), positions
+
+    sides, errors = (look_up("user"), look_up("book")), []
+    fold, n, stars = (ratings[name].to_numpy() for name in ("fold", "n", "rating"))
+    for fit, stop in zip(problem.fits, accumulate(fit.rank for fit in problem.fits)):
+        rows = np.flatnonzero(fold == fit.left_out)
+        users, books = (matrix[positions[rows], stop - fit.rank : stop] for matrix, positions in sides)
+        cold = np.isnan(users[:, 0]) | np.isnan(books[:, 0])
+        squares = n[rows] * (np.einsum("rd,rd->r", users, books) - stars[rows]) ** 2
+        scored = {"squares": squares[~cold].sum(), "n_scored": int(n[rows][~cold].sum())}
+        errors.append({"fit_no": len(errors), "any_cold": bool(cold.any())} | scored)
+    return pa.Table.from_pylist(errors)
+
+
+class _HeldOut:
+    """Ratings in even blocks. A vector is sent once to each block that needs it, and not along with each rating."""
+
+    def __init__(self, ratings: DataFrame, problem: SideBySide):
+        spark, self._problem = ratings.sparkSession, problem
+        self._n_blocks = tasks_for(spark, ratings.count() * effort_of(problem.width), RATINGS_PER_TASK.of(spark))
+        ranges = ratings.repartitionByRange(self._n_blocks, "user", "book")
+        self._ratings = materialize(ranges.withColumn("block", F.spark_partition_id()), "held-out")
+        named = self._ratings.selectExpr("stack(2, 'user', user, 'book', book) AS (side, id)", "block AS target")
+        self._routes = materialize(named.distinct(), "routes")
+
+    def score(self, users: DataFrame, books: DataFrame) -> list[Row]:
+        """Per `fit_no`: whether `any_cold` rating is in the fold that it left out, and its `rmse` on the others."""
+        vectors = users.withColumn("side", F.lit("user")).unionByName(books.withColumn("side", F.lit("book")))
+        sent = vectors.join(self._routes, ["side", "id"]).selectExpr("target AS block", "side", "id", "features")
+        held, sent = (rows.repartitionById(self._n_blocks, "block").groupBy("block") for rows in (self._ratings, sent))
+        problem, rmse = self._problem, F.expr("sqrt(try_divide(sum(squares), sum(n_scored)))")
+        errors = held.cogroup(sent).applyInArrow(lambda left, right: _errors_in_block(left, right, problem), _ERRORS)
+        figures = F.bool_or("any_cold").alias("any_cold"), F.when(is_finite(rmse), rmse).alias("rmse")
+        return errors.groupBy("fit_no").agg(*figures).collect()
+
+
+def _validate_folds(ratings: DataFrame, folds: list[int], grid: TuningGrid) -> dict[tuple, float | None]:
+    """The RMSE by iterations, rank, penalty, cold-start policy and fold, from one run with its own scratch folder."""
+    spark, rmses, done = ratings.sparkSession, {}, 0
+    shapes = list(product(grid.ranks, grid.reg_params))
+    problem = SideBySide(tuple(LeastSquares(*shape, left_out=fold) for fold in folds for shape in shapes))
+    training = ratings if len(folds) > 1 else ratings.where(F.col("fold") != folds[0])
+    with scratch_scope(spark), TrainingMatrix(training, problem) as matrix, short_lived_shuffles(spark):
+        held_out = _HeldOut(ratings.where(F.col("fold").isin(folds)), problem)
+        books = random_books(matrix, [fit.rank for fit in problem.fits], grid.seed)
+        for max_iter in sorted(set(grid.max_iters)):
+            (users, books), done = alternate(matrix, books, problem, max_iter - done), max_iter
+            for row, policy in product(held_out.score(users, books), grid.cold_starts):
+                if policy == "drop" or not row.any_cold:
+                    fit = problem.fits[row.fit_no]
+                    rmses[max_iter, fit.rank, fit.reg_param, policy, fit.left_out] = row.rmse
+    return rmses
 
 
 def cross_validate(dealt: DataFrame, grid: TuningGrid) -> list[Trial]:
@@ -76,16 +127,17 @@ def cross_validate(dealt: DataFrame, grid: TuningGrid) -> list[Trial]:
     Held-out ratings whose user or book was not trained are skipped under `drop` and leave the fold
     without an RMSE under `nan`.
     """
-    shapes, folds = list(product(grid.ranks, grid.reg_params)), range(grid.n_folds)
-    problem = SideBySide(tuple(LeastSquares(*shape, left_out=fold) for fold in folds for shape in shapes))
-    trials, done = [], 0
-    with RatingMatrix(as_triples(dealt, "fold", "n"), problem.width) as matrix:
-        books = random_books(matrix, [fit.rank for fit in problem.fits], grid.seed)
-        for max_iter in sorted(set(grid.max_iters)):
-            users, books = alternate(matrix, books, problem, max_iter - done)
-            scores, done = _score_folds(dealt, users, books, [rank for rank, _ in shapes], grid.n_folds), max_iter
-            for (index, (rank, reg_param)), policy in product(enumerate(shapes), grid.cold_starts):
-                defined = {row.fold: row.rmse[index] for row in scores if policy == "drop" or not row.any_cold}
-                settings = FitSettings(rank, max_iter, reg_param, policy, grid.seed)
-                trials.append(Trial(settings, tuple(map(defined.get, folds))))
-    return trials
+    spark, folds, rmses = dealt.sparkSession, list(range(grid.n_folds)), {}
+    effort = dealt.count() * effort_of(len(folds) * len(grid.reg_params) * sum(grid.ranks))
+    # Wider vectors need smaller blocks, and with more blocks than cores a shared run only adds to the shuffle.
+    together = effort <= RATINGS_PER_TASK.of(spark) * spark.sparkContext.defaultParallelism
+    for some in [folds] if together else [[fold] for fold in folds]:
+        rmses |= _validate_folds(as_triples(dealt, "fold", "n"), some, grid)
+    combinations = product(sorted(set(grid.max_iters)), grid.ranks, grid.reg_params, grid.cold_starts)
+    return [
+        Trial(
+            FitSettings(rank, max_iter, reg_param, policy, grid.seed),
+            tuple(rmses.get((max_iter, rank, reg_param, policy, fold)) for fold in folds),
+        )
+        for max_iter, rank, reg_param, policy in combinations
+    ]

@@ -34,6 +34,25 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, holds the figures of the stages that ran inside it."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+
+    def last_stage():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(jvm.java.util.ArrayList()).head().stageIds().head()
+
+    first, stages = last_stage() + 1, []
+    yield stages
+    stages += map(context.statusStore().lastStageAttempt, range(first, last_stage()))
+
+
+def bytes_moved(stages):
+    return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes() for stage in stages)
+
+
 def mostly_exhaustive(cases, by_default):
     """Test parameters, of which all but those named `by_default` are marked as exhaustive."""
     assert set(by_default) <= set(cases)

@@ -23,7 +23,7 @@ from shelfpick.sources.models import load_model, save_model
 from shelfpick.sources.tables import table_path
 from shelfpick.sources.versions import read_current
 from tests import brute_force
-from tests.support import add_lines, make_model, rows_of, settings, sql_rows
+from tests.support import add_lines, bytes_moved, make_model, rows_of, settings, sql_rows, stages_run
 
 
 def rmse_of(rows):
@@ -68,6 +68,27 @@ def test_folds_that_share_a_fit_learn_nothing_from_each_other(spark, ratings_per
     assert [trial.fold_rmse for trial in trials] == [pytest.approx((3, 1.5, 4.5), abs=0.05)] * 4
 
 
+def test_tuning_does_not_move_a_vector_per_rating(spark):
+    ratings = spark.range(60_000).selectExpr("id div 60 AS hdfs_user_id", "id % 60 AS book_id", "sin(id) AS rating")
+    grid = TuningGrid(ranks=(10,), max_iters=(4,), reg_params=(0.1, 0.2, 0.3, 0.4))
+    dealt, bytes_per_vector = deal_into_folds(ratings, grid), 3 * 4 * 10 * 8
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), stages_run(spark) as stages:
+        cross_validate(dealt, grid)
+    assert bytes_moved(stages) < 60_000 * bytes_per_vector / 2
+
+
+def test_folds_that_take_turns_score_as_those_that_share_a_run(spark):
+    columns = "id % 40 AS hdfs_user_id", "bigint(exp(id % 101 / 20)) AS book_id", "double(id % 7) AS rating"
+    grid = TuningGrid(ranks=(2, 3), max_iters=(2,), reg_params=(0.1,))
+    dealt = deal_into_folds(spark.range(300).selectExpr(*columns), grid)
+    together = cross_validate(dealt, grid)
+    with settings(spark, {RATINGS_PER_TASK.key: 250 // spark.sparkContext.defaultParallelism + 1}):
+        in_turn = cross_validate(dealt, grid)
+    assert [trial.settings for trial in in_turn] == [trial.settings for trial in together]
+    assert [trial.fold_rmse for trial in in_turn] == [pytest.approx(trial.fold_rmse) for trial in together]
+    assert best_trial(in_turn)
+
+
 def test_a_trial_without_a_mean_never_wins():
     undefined = Trial(FitSettings(cold_start="nan"), (0.1, None, 0.1))
     poor = Trial(FitSettings(), (9.0, 9.0, 9.0))
