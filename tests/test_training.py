@@ -7,7 +7,9 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from shelfpick.functions.least_squares import LeastSquares
+from shelfpick.functions.rating_block import RatingBlock
 from shelfpick.jobs import maintenance, training
+from shelfpick.operators import rating_matrix
 from shelfpick.operators import training as fitting
 from shelfpick.operators.alternating import random_books
 from shelfpick.operators.rating_matrix import RatingMatrix
@@ -79,6 +81,18 @@ def test_splitting_heavy_owners_over_many_blocks_gives_the_same_model(spark, awk
         np.testing.assert_allclose([other[key] for key in side], list(side.values()), atol=1e-6)
 
 
+def test_blocks_are_worked_on_in_small_pieces_and_give_the_same_model(spark, monkeypatch):
+    columns = "id % 200 AS hdfs_user_id", "bigint(exp(id % 997 / 150)) AS book_id", "double(id % 7) AS rating"
+    ratings, shape = spark.range(3000).selectExpr(*columns), FitSettings(rank=2, max_iter=2)
+    whole = model_vectors(fitting.fit_ratings(ratings, shape))
+    monkeypatch.setattr(rating_matrix, "_CELLS_PER_PIECE", 200)
+    for side, other in zip(model_vectors(fitting.fit_ratings(ratings, shape)), whole):
+        brute_force.assert_same_vectors(side, other)
+    with RatingMatrix(fitting.as_triples(ratings), sides=("user",)) as matrix:
+        pieces = [RatingBlock(row.packed) for row in matrix._blocks["user"].collect()]
+    assert max(sum(len(cells.n) for _, cells in piece.portions()) for piece in pieces) < 500
+
+
 def test_an_update_shuffles_vectors_and_no_ratings(spark, awkward_dir):
     triples = fitting.as_triples(small_frame(spark, brute_force.log_ratings(awkward_dir), RATINGS))
     with settings(spark, {RATINGS_PER_TASK.key: 100}), RatingMatrix(triples) as matrix:
