@@ -14,8 +14,7 @@ from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.list_quality import CUTOFFS
 from shelfpick.operators.ranking import Ranker, affinity_lists
 from shelfpick.operators.ratings import LIKED_FROM, likes_of, ratings_of
-from shelfpick.operators.search import spread
-from shelfpick.session import concurrently, small_frame
+from shelfpick.session import cached, concurrently, small_frame, task_count
 from shelfpick.sources.models import FactorModel
 from shelfpick.sources.scratch import materialize
 
@@ -25,6 +24,8 @@ Scorer = Callable[[DataFrame], DataFrame]
 SELECTION = "selection"
 
 _RANKERS_AT_ONCE = 3
+# A task sorts its candidates by user, and this many are sorted without going to disk.
+_CANDIDATES_PER_TASK = 2_000_000
 
 
 def hide_last_likes(events: DataFrame, id_map: DataFrame, model: FactorModel) -> DataFrame:
@@ -77,11 +78,15 @@ def measure_rankers(
     """
     users = hidden.selectExpr("hdfs_user_id", "book_id AS hidden_id")
     users = users.join(selector.model.user_vectors(), "hdfs_user_id")
-    lists = materialize(affinity_lists(users, selector).where("array_contains(book_ids, hidden_id)"), "lists")
-    scorers = {SELECTION: lambda lists: by_place(lists).withColumn("ranker_score", F.lit(0)), **scorers}
-    counting = (partial(_hits, spread(lists, "hdfs_user_id"), scorer, cutoffs) for scorer in scorers.values())
     spark, n_hidden = hidden.sparkSession, hidden.count()
-    hits = dict(zip(scorers, concurrently(spark, *counting, at_once=_RANKERS_AT_ONCE)))
+    n_tasks = max(task_count(spark), n_hidden * selector.n // _CANDIDATES_PER_TASK + 1)
+    lists = affinity_lists(users, selector).where("array_contains(book_ids, hidden_id)")
+    scorers = {SELECTION: lambda lists: by_place(lists).withColumn("ranker_score", F.lit(0)), **scorers}
+    # The lists are dealt out once for all rankers. Spark only relies on the partitioning of a cache that is filled.
+    with cached(lists.repartition(n_tasks, "hdfs_user_id")) as lists:
+        lists.count()
+        counting = (partial(_hits, lists, scorer, cutoffs) for scorer in scorers.values())
+        hits = dict(zip(scorers, concurrently(spark, *counting, at_once=_RANKERS_AT_ONCE)))
     report = [
         (name, cutoff, n_hidden, n_hits, n_hits - as_selected)
         for name, counts in hits.items()
