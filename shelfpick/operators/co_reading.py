@@ -4,10 +4,15 @@ Each book's row of the co-occurrence matrix is counted in memory, from its reade
 its best entries become rows. A book with too many readers for one task is split by reader, and only for
 such a book every part emits its whole row. The very longest shelves would still cost their length squared,
 so they are not expanded at all: each becomes one bit on its books, and two books share a reader per common bit.
+
+A shelf is sent to every task that counts one of its books. It therefore travels packed, and a task takes
+many more books than it counts at once.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpick.functions.arrays import list_lengths, run_starts
+from shelfpick.functions.packed_lists import pack_lists, unpack_lists
 from shelfpick.functions.scoring import TopK
 from shelfpick.operators.joins import lookup_join, top_per_group
 from shelfpick.operators.ratings import reads_of
@@ -26,24 +32,46 @@ LONG_SHELF = 1000
 WORK_PER_GROUP = 8_000_000
 
 _BITS = 63
-
-
-def _count_group(group: pa.Table, n: int) -> pa.Table:
-    """Count how often each book in `anchors` meets each book on the `shelf` of the same row."""
-    anchors, partners = (pc.list_flatten(group[name]).combine_chunks() for name in ("anchors", "shelf"))
-
-    def distinct(books: pa.StructArray) -> tuple[pa.StructArray, np.ndarray]:
-        _, first, position = np.unique(books.field("book_id").to_numpy(), return_index=True, return_inverse=True)
-        return books.take(first), position
-
-    (anchors, anchor_of), (partners, partner_of) = distinct(anchors), distinct(partners)
-    row = np.repeat(np.arange(group.num_rows), list_lengths(group["anchors"]))
-    shelf_lengths = list_lengths(group["shelf"])
-    lengths = shelf_lengths[row]
-    met = np.repeat(run_starts(shelf_lengths)[row] - run_starts(lengths), lengths) + np.arange(lengths.sum())
-    entries, counted = np.unique(np.repeat(anchor_of * len(partners), lengths) + partner_of[met], return_counts=True)
-    anchor, partner = np.divmod(entries, len(partners))
-    by_bits = np.bitwise_count(anchors.field("bits").to_numpy()[anchor] & partners.field("bits").to_numpy()[partner])
+# Packed shelves take about a quarter of the room, so a task holds those of this many groups.
+_GROUPS_PER_TASK = 4
+# However short its shelf, a reader of a book takes as much of a task's room as this much work.
+_WORK_PER_READER = 16
+_SHELVES_AT_ONCE = 4096
+_PAIRS_AT_ONCE = 1 << 20
+
+
+class _Shelves(NamedTuple):
+    """The `ids` and `bits` of distinct books, by id, and shelves of their `numbers`, laid end to end."""
+
+    ids: np.ndarray
+    bits: np.ndarray
+    numbers: np.ndarray
+    lengths: np.ndarray
+
+
+def _unpack_shelves(group: pa.Table) -> _Shelves:
+    lengths, portions, start = group["length"].to_numpy().astype(np.int64), [], 0
+    numbers = np.empty(lengths.sum(), np.int32)
+    for some in group.to_batches(_SHELVES_AT_ONCE):
+        (ids, _), (bits, _) = unpack_lists(some["shelf_ids"]), unpack_lists(some["shelf_bits"])
+        its_numbers, start = numbers[start : start + len(ids)], start + len(ids)
+        ids, first, its_numbers[:] = np.unique(ids, return_index=True, return_inverse=True)
+        portions.append((ids, bits[first], its_numbers))
+    all_ids = np.unique(np.concatenate([ids for ids, _, _ in portions]))
+    all_bits = np.empty_like(all_ids)
+    for ids, bits, its_numbers in portions:
+        position = np.searchsorted(all_ids, ids)
+        all_bits[position], its_numbers[:] = bits, position[its_numbers]
+    return _Shelves(all_ids, all_bits, numbers, lengths)
+
+
+def _count_pairs(anchors: pa.StructArray, anchor_of: np.ndarray, row: np.ndarray, held: _Shelves, n: int) -> pa.Table:
+    """The best partners of some anchors, each of which stands on the shelf in the `row` beside it."""
+    lengths = held.lengths[row]
+    met = np.repeat(run_starts(held.lengths)[row] - run_starts(lengths), lengths) + np.arange(lengths.sum())
+    entries, counted = np.unique(np.repeat(anchor_of * len(held.ids), lengths) + held.numbers[met], return_counts=True)
+    anchor, partner = np.divmod(entries, len(held.ids))
+    by_bits = np.bitwise_count(anchors.field("bits").to_numpy()[anchor] & held.bits[partner])
 
     shared = counted + by_bits
     order = np.argsort(anchor * (shared.max() + 1) - shared, kind="stable")
@@ -53,16 +81,27 @@ def _count_group(group: pa.Table, n: int) -> pa.Table:
     return pa.table(
         {
             "book_id": anchors.field("book_id").take(anchor[kept]),
-            "other_id": partners.field("book_id").take(partner[kept]),
+            "other_id": held.ids[partner[kept]],
             "counted": counted[kept],
             "by_bits": by_bits[kept].astype(np.int64),
         }
     )
 
 
+def _count_group(group: pa.Table, n: int) -> pa.Table:
+    """Count how often each book in `anchors` meets each book on the shelf of the same row, some books at a time."""
+    shelves, anchors = _unpack_shelves(group), pc.list_flatten(group["anchors"]).combine_chunks()
+    _, first, anchor_of = np.unique(anchors.field("book_id").to_numpy(), return_index=True, return_inverse=True)
+    anchors, row = anchors.take(first), np.repeat(np.arange(group.num_rows), list_lengths(group["anchors"]))
+    turn_of = (np.cumsum(np.bincount(anchor_of, shelves.lengths[row])) // _PAIRS_AT_ONCE)[anchor_of]
+    turns = (turn_of == turn for turn in np.unique(turn_of))
+    return pa.concat_tables(_count_pairs(anchors, anchor_of[turn], row[turn], shelves, n) for turn in turns)
+
+
 def _best_on_expanded_shelves(reads: DataFrame, books: DataFrame, n: int, chunk_size: int, work: int) -> DataFrame:
     spark = reads.sparkSession
-    n_groups = max(task_count(spark), (books.select(F.sum("work")).first()[0] or 0) // work + 1)
+    load = books.selectExpr(f"greatest(sum(work) div {_GROUPS_PER_TASK}, sum(readers) * {_WORK_PER_READER}, 0)")
+    n_groups = max(task_count(spark), load.first()[0] // work + 1)
     reads = lookup_join(reads, books, "book_id").selectExpr(
         "reader",
         "book_id",
@@ -72,7 +111,12 @@ def _best_on_expanded_shelves(reads: DataFrame, books: DataFrame, n: int, chunk_
         "pmod(xxhash64(book_id), chunks) AS chunk",
         f"int(pmod(xxhash64(book_id, pmod(hash(reader), ceil(work / {work}))), {n_groups})) AS task_group",
     )
-    shelves = reads.groupBy("reader", "chunk").agg(F.collect_list(F.struct("book_id", "bits")).alias("shelf"))
+    pack = F.arrow_udf(lambda lists: pack_lists(lists), "binary")
+    shelves = (
+        reads.groupBy("reader", "chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("bits", "book_id"))).alias("shelf"))
+        .withColumns({"length": F.size("shelf"), "shelf_ids": pack("shelf.book_id"), "shelf_bits": pack("shelf.bits")})
+    )
     anchors = (
         reads.groupBy("reader", "chunks", "task_group")
         .agg(F.collect_list(F.struct("book_id", "bits", "split")).alias("anchors"))
@@ -80,8 +124,8 @@ def _best_on_expanded_shelves(reads: DataFrame, books: DataFrame, n: int, chunk_
     )
     return (
         anchors.join(shelves, ["reader", "chunk"])
-        .select("task_group", "anchors", "shelf")
-        .repartitionById(task_count(spark), "task_group")
+        .select("task_group", "anchors", "length", "shelf_ids", "shelf_bits")
+        .repartitionById(n_groups, "task_group")
         .groupBy("task_group")
         .applyInArrow(
             lambda group: _count_group(group, n), "book_id bigint, other_id bigint, counted bigint, by_bits bigint"
@@ -121,7 +165,9 @@ def co_read_books(
     reads = lookup_join(reads, users.join(marked, "user_id", "left"), "user_id").drop("user_id")
     reads = materialize_if_large(reads, "reads")
     books = reads.groupBy("book_id").agg(
-        F.expr("coalesce(bit_or(bit), 0) AS bits"), F.expr("sum(if(bit IS NULL, length, 0)) AS work")
+        F.expr("coalesce(bit_or(bit), 0) AS bits"),
+        F.expr("sum(if(bit IS NULL, length, 0)) AS work"),
+        F.expr("count_if(bit IS NULL) AS readers"),
     )
     books = materialize(books, "books")
 
