@@ -13,7 +13,6 @@ from shelfpick.operators.candidates import Selector
 from shelfpick.operators.joins import lookup_join
 from shelfpick.operators.numbering import next_number, number_new_users
 from shelfpick.operators.ratings import ratings_of, with_user_numbers
-from shelfpick.operators.search import spread
 from shelfpick.operators.training import as_triples
 from shelfpick.settings import LIST_LENGTH, FitSettings
 from shelfpick.sources.id_maps import read_id_map
@@ -59,7 +58,8 @@ def release_increment(
     model = dataclasses.replace(model, users=users, books=_extended("book", model.books, users, ratings, fit))
 
     readers = id_map.join(users.withColumnRenamed("id", "hdfs_user_id"), "hdfs_user_id")
-    scored = Selector(model, n).search.top(spread(readers), "book_ids", "scores", vector="features")
+    selector = Selector(model, n)
+    scored = selector.search.top(selector.spread_users(readers), "book_ids", "scores", vector="features")
     lists = scored.selectExpr(
         "user_id",
         "hdfs_user_id",

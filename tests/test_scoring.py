@@ -9,7 +9,14 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from shelfpick.functions.arrays import best_columns, from_matrix
 from shelfpick.functions.cells import Cells, compact_groups, nearest_centre, unit_length
-from shelfpick.functions.scoring import ClusteredTargets, StripedTargets, Targets, TopK
+from shelfpick.functions.scoring import (
+    ClusteredTargets,
+    LongestFirstTargets,
+    StripedTargets,
+    Targets,
+    TopK,
+    exact_targets,
+)
 
 seeds = st.integers(0, 2**32)
 
@@ -97,3 +104,26 @@ def test_an_approximate_search_is_exact_within_the_cells_it_visits(cosine):
     found = as_lists(ClusteredTargets(table.append_column("cell", pa.array(homes)), top, cells, 2).best(queries))
     for row, visited in enumerate(cells.most_promising(points[:40], 2, 10)):
         assert [found[row]] == as_lists(Targets(table.filter(visited[homes]), top).best(queries[row : row + 1]))
+
+
+@settings(deadline=None, max_examples=60)
+@given(seed=seeds, n=st.integers(1, 2500), rank=st.integers(1, 4), k=st.integers(1, 30))
+def test_skipping_short_targets_changes_no_list(seed, n, rank, k):
+    random, top = np.random.default_rng(seed), TopK(rank, k)
+    ids = random.permutation(n) * 7 - 50
+    table = as_table(ids, (random.normal(size=(n, rank)) * random.exponential(3, (n, 1))).round())
+    for query in (None, np.zeros(rank), *random.integers(-3, 4, (4, rank)).astype(float)):
+        barred = random.choice(ids, random.choice([0, n // 2, n]), replace=False)
+        asked = pa.array([query], pa.list_(pa.float64())), pa.array([barred])
+        found, expected = (kind(table, top).best(*asked) for kind in (LongestFirstTargets, Targets))
+        assert (found.ids.tolist(), found.scores.tolist()) == (expected.ids.tolist(), expected.scores.tolist())
+
+
+def test_short_targets_are_not_scored_for_long_lists(monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(50_000, 3))
+    vectors[5000:] /= 100
+    targets, widths = exact_targets(as_table(np.arange(50_000), vectors), TopK(3, 1000)), []
+    score = targets._score_longest
+    monkeypatch.setattr(targets, "_score_longest", lambda *arguments: widths.append(arguments[-1]) or score(*arguments))
+    assert as_lists(targets.best(from_matrix(vectors[:4]))) == np.argsort(-vectors[:4] @ vectors.T)[:, :1000].tolist()
+    assert max(widths) < 10_000
