@@ -92,6 +92,13 @@ class Targets:
             portion = queries.slice(start, self._queries_at_once)
             yield portion, self.best(portion[vector], portion[EXCLUDED] if EXCLUDED in portion.column_names else None)
 
+    def look_up(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of those ids that are targets, and their vectors."""
+        rows = np.searchsorted(self._ids, ids)
+        inside = np.flatnonzero(rows < len(self._ids))
+        known = inside[self._ids[rows[inside]] == ids[inside]]
+        return known, self._vectors[rows[known]]
+
     def can_reach(self, queries: pa.Array, floors: np.ndarray) -> np.ndarray:
         """Whether any target scores each query's floor, which is far cheaper to tell than which ones do."""
         reached, vectors = floors == -np.inf, self._top.points(queries)

@@ -44,6 +44,12 @@ def named_books(requests: DataFrame) -> DataFrame:
     return requests.select(F.explode("history.id").alias("book_id"))
 
 
+def with_last_entries(requests: DataFrame) -> DataFrame:
+    """Replace `history` by `entries`, which hold each `book_id` once, ascending, with its last finite `rating`."""
+    in_order = requests.withColumn("entries", F.expr(_SORTED_ENTRIES))
+    return in_order.withColumn("entries", F.expr(_LAST_ENTRY_PER_BOOK)).drop("history")
+
+
 def history_entries(requests: DataFrame) -> DataFrame:
     """Replace `history` by a row per `book_id` with its last finite `rating`; by a row of nulls if it names none."""
     carried = [name for name in requests.columns if name != "history"]

@@ -2,34 +2,90 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfpick.functions.arrays import to_matrix
+from shelfpick.functions.arrays import list_lengths, run_starts, to_matrix
+from shelfpick.functions.scoring import Matches, Targets
 from shelfpick.operators.candidates import Selector, by_place
-from shelfpick.operators.foldin import history_entries, named_books
+from shelfpick.operators.foldin import history_entries, named_books, route_requests, with_last_entries
 from shelfpick.operators.joins import lookup_join
-from shelfpick.operators.search import spread
+from shelfpick.operators.search import BroadcastSearch, spread
 from shelfpick.sources.scratch import materialize
 
 _REASONS = "request_id bigint, place int, book_id bigint, score double, reason_id bigint, contribution double"
 _ENTRIES_AT_ONCE = 64
 
 
-def _strongest_terms(candidates: pa.Table, entries: pa.Table, rank: int) -> pa.Table:
-    """For one request. Products are added dimension by dimension, so that equal vectors tie exactly."""
-    books, by_dimension = candidates["book_id"].to_numpy(), to_matrix(candidates["vector"], rank).T.copy()
-    reasons, best, entries = np.zeros_like(books), np.zeros(len(books)), entries.sort_by("entry_id")
-    for some in entries.to_batches(_ENTRIES_AT_ONCE):
-        ids, ratings = some["entry_id"].to_numpy(), some["rating"].to_numpy()
-        terms = ratings[:, None] * sum(map(np.outer, to_matrix(some["entry_vector"], rank).T, by_dimension))
-        terms[ids[:, None] == books] = 0
+def _strongest_terms(
+    books: np.ndarray, vectors: np.ndarray, entry_ids: np.ndarray, ratings: np.ndarray, entry_vectors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The reason and its contribution for each candidate of one request, whose entries ascend by id.
+
+    Products are added dimension by dimension, so that equal vectors tie exactly.
+    """
+    reasons, best, by_dimension = np.zeros_like(books), np.zeros(len(books)), vectors.T.copy()
+    for start in range(0, len(entry_ids), _ENTRIES_AT_ONCE):
+        some = slice(start, start + _ENTRIES_AT_ONCE)
+        terms = ratings[some, None] * sum(map(np.outer, entry_vectors[some].T, by_dimension))
+        terms[entry_ids[some, None] == books] = 0
         stronger = terms.max(axis=0) > best
-        reasons[stronger], best[stronger] = ids[terms.argmax(axis=0)][stronger], terms.max(axis=0)[stronger]
-    listed = candidates.select(["request_id", "place", "book_id", "score"])
-    explained = listed.append_column("reason_id", pa.array(reasons, mask=best == 0))
-    return explained.append_column("contribution", pa.array(best, mask=best == 0))
+        reasons[stronger], best[stronger] = entry_ids[some][terms.argmax(axis=0)][stronger], terms.max(axis=0)[stronger]
+    return reasons, best
+
+
+def _as_columns(reasons: np.ndarray, best: np.ndarray) -> dict[str, pa.Array]:
+    return {"reason_id": pa.array(reasons, mask=best == 0), "contribution": pa.array(best, mask=best == 0)}
+
+
+def _explain_matches(requests: pa.RecordBatch, found: Matches, catalogue: Targets) -> pa.RecordBatch:
+    entries = pc.list_flatten(requests["entries"])
+    borders = np.cumsum(list_lengths(requests["entries"]))
+    histories = (np.split(entries.field(name).to_numpy(), borders) for name in ("book_id", "rating"))
+    reasons, best = np.zeros_like(found.ids), np.zeros(len(found.ids))
+    for (start, stop), ids, ratings in zip(pairwise(np.r_[0, np.cumsum(found.lengths)]), *histories):
+        books, (used, vectors) = found.ids[start:stop], catalogue.look_up(ids)
+        strongest = _strongest_terms(books, catalogue.look_up(books)[1], ids[used], ratings[used], vectors)
+        reasons[start:stop], best[start:stop] = strongest
+    row = np.repeat(np.arange(len(requests)), found.lengths)
+    place = (np.arange(len(row)) - run_starts(found.lengths)[row] + 1).astype(np.int32)
+    listed = {"request_id": requests["request_id"].take(row), "place": place, "book_id": found.ids}
+    return pa.record_batch(listed | {"score": found.scores} | _as_columns(reasons, best))
+
+
+def _explain_while_selecting(unknown: DataFrame, selector: Selector) -> DataFrame:
+    """The task that selects a list holds the catalogue, so the list never has to move."""
+    routed = route_requests(unknown, selector.model_for(unknown)).where("vector IS NOT NULL")
+    rated = with_last_entries(unknown).selectExpr(
+        "request_id AS rated_in", "filter(entries, entry -> entry.rating IS NOT NULL) AS entries"
+    )
+    queries = routed.join(rated, F.expr("request_id <=> rated_in")).select("request_id", "vector", "entries")
+    return selector.search.map_matches(spread(queries), _explain_matches, _REASONS)
+
+
+def _explain_request(candidates: pa.Table, entries: pa.Table, rank: int) -> pa.Table:
+    entries = entries.sort_by("entry_id")
+    history = entries["entry_id"].to_numpy(), entries["rating"].to_numpy(), to_matrix(entries["entry_vector"], rank)
+    strongest = _strongest_terms(candidates["book_id"].to_numpy(), to_matrix(candidates["vector"], rank), *history)
+    listed = {name: candidates[name] for name in ("request_id", "place", "book_id", "score")}
+    return pa.table(listed | _as_columns(*strongest))
+
+
+def _explain_by_joins(unknown: DataFrame, selector: Selector) -> DataFrame:
+    """For a catalogue that no task can hold: candidates and entries fetch their vectors and meet by request."""
+    model = selector.model
+    lists = materialize(selector.answer(unknown, "scores").select("request_id", "book_ids", "scores"), "lists")
+    candidates = lookup_join(by_place(lists), model.book_vectors(), "book_id")
+    entries = history_entries(unknown).where("rating IS NOT NULL")
+    entries = lookup_join(entries, model.book_vectors("entry_vector"), "book_id", like=named_books(unknown))
+    entries, rank = entries.withColumnRenamed("book_id", "entry_id"), model.rank
+    both = candidates.groupBy("request_id").cogroup(entries.groupBy("request_id"))
+    return both.applyInArrow(lambda listed, rated: _explain_request(listed, rated, rank), _REASONS)
 
 
 def explain_foldin_lists(requests: DataFrame, selector: Selector) -> DataFrame:
@@ -40,11 +96,5 @@ def explain_foldin_lists(requests: DataFrame, selector: Selector) -> DataFrame:
     """
     model, asked = selector.model, requests.select("request_id", "hdfs_user_id", "history")
     unknown = materialize(lookup_join(asked, model.user_vectors(), "hdfs_user_id", "left_anti"), "unknown")
-    lists = materialize(selector.answer(unknown, "scores").select("request_id", "book_ids", "scores"), "lists")
-    # Both sides are dealt out while they are one row per request. A broadcast catalogue leaves them there.
-    candidates = lookup_join(by_place(spread(lists, "request_id")), model.book_vectors(), "book_id")
-    entries = history_entries(spread(unknown, "request_id")).where("rating IS NOT NULL")
-    entries = lookup_join(entries, model.book_vectors("entry_vector"), "book_id", like=named_books(unknown))
-    entries, rank = entries.withColumnRenamed("book_id", "entry_id"), model.rank
-    both = candidates.groupBy("request_id").cogroup(entries.groupBy("request_id"))
-    return both.applyInArrow(lambda listed, rated: _strongest_terms(listed, rated, rank), _REASONS)
+    explain = _explain_while_selecting if isinstance(selector.search, BroadcastSearch) else _explain_by_joins
+    return explain(unknown, selector)

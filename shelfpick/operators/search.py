@@ -7,7 +7,7 @@ searched in a single map stage. Larger sets are left to `cell_search`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from shelfpick.functions.arrays import flat_values, to_lists
-from shelfpick.functions.scoring import EXCLUDED, ClusteredTargets, Targets, TopK, exact_targets
+from shelfpick.functions.scoring import EXCLUDED, ClusteredTargets, Matches, Targets, TopK, exact_targets
 from shelfpick.functions.vectors import has_signal
 from shelfpick.operators import cell_search
 from shelfpick.session import fits_broadcast, small_frame, task_count
@@ -44,22 +44,36 @@ class BroadcastSearch:
 
     def top(self, queries: DataFrame, ids: str, scores: str | None = None, vector: str = "vector") -> DataFrame:
         """Add each row's list as column `ids` and, if named, its `scores`. A null vector gets an empty list."""
-        pickled = self._targets
         carried = [field for field in queries.schema if field.name != EXCLUDED]
         added = [StructField(ids, ArrayType(LongType()))]
         if scores:
             added.append(StructField(scores, ArrayType(DoubleType())))
 
+        def with_lists(portion: pa.RecordBatch, found: Matches, _: Targets) -> pa.RecordBatch:
+            answer = portion.select([field.name for field in carried])
+            for field, values in zip(added, (found.ids, found.scores)):
+                answer = answer.append_column(field.name, to_lists(values, found.lengths))
+            return answer
+
+        return self.map_matches(queries, with_lists, StructType(carried + added), vector)
+
+    def map_matches(
+        self,
+        queries: DataFrame,
+        to_rows: Callable[[pa.RecordBatch, Matches, Targets], pa.RecordBatch],
+        schema: StructType | str,
+        vector: str = "vector",
+    ) -> DataFrame:
+        """The rows that a function makes of some queries at a time, their lists and the targets, where they lie."""
+        pickled = self._targets
+
         def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             targets = cloudpickle.loads(pickled.value)
             for batch in batches:
                 for portion, found in targets.search(batch, vector):
-                    answer = portion.select([field.name for field in carried])
-                    for field, values in zip(added, (found.ids, found.scores)):
-                        answer = answer.append_column(field.name, to_lists(values, found.lengths))
-                    yield answer
+                    yield to_rows(portion, found, targets)
 
-        return queries.mapInArrow(select, StructType(carried + added))
+        return queries.mapInArrow(select, schema)
 
 
 def _collect_if_small(targets: DataFrame, top: TopK) -> pa.Table | None:
