@@ -21,6 +21,7 @@ from shelfpick.functions.arrays import vectors_by_id
 from shelfpick.functions.least_squares import LeastSquares, SideBySide
 from shelfpick.functions.scalars import draw, is_finite
 from shelfpick.operators.alternating import alternate, random_books
+from shelfpick.operators.joins import broadcast_if_few
 from shelfpick.operators.rating_matrix import effort_of
 from shelfpick.operators.training import as_triples
 from shelfpick.operators.training_matrix import TrainingMatrix
@@ -90,7 +91,7 @@ class _HeldOut:
         ranges = ratings.repartitionByRange(self._n_blocks, "user", "book")
         self._ratings = materialize(ranges.withColumn("block", F.spark_partition_id()), "held-out")
         named = self._ratings.selectExpr("stack(2, 'user', user, 'book', book) AS (side, id)", "block AS target")
-        self._routes = materialize(named.distinct(), "routes")
+        self._routes = broadcast_if_few(materialize(named.distinct(), "routes"), len(named.columns))
 
     def score(self, users: DataFrame, books: DataFrame) -> list[Row]:
         """Per `fit_no`: whether `any_cold` rating is in the fold that it left out, and its `rmse` on the others."""
