@@ -28,7 +28,9 @@ from shelfpick.sources.scratch import materialize
 _MAX_CELLS = 16_384
 _SAMPLES_PER_CELL = 32
 
+# A task holds the lists of a whole lane, so long lists make for narrow lanes.
 _VISITS_PER_LANE = 32_768
+_PLACES_PER_LANE = 1 << 22
 _TARGETS_PER_TASK = 8192
 _DISTANCES_AT_ONCE = 1 << 18
 _PLACES_AT_ONCE = 1 << 17
@@ -166,7 +168,8 @@ class CellIndex:
     def visit(self, probes: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """Each probe's k best matches in every piece of its `cells`, except those below its `floor`."""
         visits = probes.select("probe", "vector", "floor", F.explode("cells").alias("cell"))
-        lanes = F.broadcast(visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {_VISITS_PER_LANE})) AS lanes")))
+        per_lane = min(_VISITS_PER_LANE, _PLACES_PER_LANE // min(self._top.k, 2 * self._cell_size) + 1)
+        lanes = F.broadcast(visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {per_lane})) AS lanes")))
         visits = (
             visits.join(lanes, "cell")
             .join(self._pieces, "cell")
