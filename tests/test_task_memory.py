@@ -1,10 +1,48 @@
 """What one task holds at a time stays bounded, however much it is sent."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
+from shelfpick.functions.arrays import from_matrix, to_lists, to_matrix, vectors_by_id
+from shelfpick.functions.least_squares import LeastSquares
+from shelfpick.functions.rating_block import pack_block
 from shelfpick.functions.scoring import TopK
 from shelfpick.operators import cell_search
+from shelfpick.operators.training_matrix import _update_books
+
+PROBLEM = LeastSquares(10, 1.0)
+
+# A pool has to outlive the buffers that came from it.
+_pools = []
+
+
+def with_peak_bytes(action):
+    """An action's result, and the most that Arrow held for it plus the most that numpy did."""
+    usual = pa.default_memory_pool()
+    _pools.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(_pools[-1])
+    tracemalloc.start()
+    try:
+        return action(), _pools[-1].max_memory() + tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+
+
+def piece(owners, partners):
+    """Packed cells, each with one rating of 4."""
+    zeros = np.zeros(len(owners), np.int32)
+    cells = {"owner": owners, "partner": partners, "n": zeros + 1, "total": zeros + 4.0, "split": zeros > 0}
+    return pack_block(pa.table(cells | dict.fromkeys(("block", "partner_block", "fold"), zeros)))
+
+
+def sent(ids, **columns):
+    """Rows as a block receives them, in batches; the columns that are not given are null."""
+    kinds = {"features": pa.float64(), "blocks": pa.int32(), "sums": pa.float64()}
+    nulls = {name: pa.nulls(len(ids), pa.list_(kind)) for name, kind in kinds.items()}
+    return pa.Table.from_batches(pa.table({"id": ids} | nulls | columns).to_batches(10_000))
 
 
 def test_long_lists_from_a_popular_cell_are_made_a_few_thousand_at_a_time(spark, monkeypatch):
@@ -21,3 +59,21 @@ def test_long_lists_from_a_popular_cell_are_made_a_few_thousand_at_a_time(spark,
     held = [row.probe for row in index.visit(probes).collect()]
     assert sum(held) >= 10_000 * 1000 * 16
     assert max(held) < 80e6
+
+
+def test_an_update_does_not_copy_all_the_vectors_that_it_receives():
+    users, vectors = np.arange(500_000), np.random.default_rng(0).normal(size=(500_000, 10))
+    stored = pa.concat_tables(piece(some // 100, some) for some in np.split(users, 50))
+    received = sent(users[::-1], features=from_matrix(vectors[::-1]))
+    books, peak = with_peak_bytes(lambda: _update_books(stored, received, PROBLEM))
+    readers = vectors.reshape(-1, 100, 10)
+    expected = np.linalg.solve(readers.mT @ readers + 100 * np.eye(10), 4 * readers.sum(axis=1)[:, :, None])
+    np.testing.assert_allclose(to_matrix(books.sort_by("id")["features"], 10), expected[:, :, 0], atol=1e-12)
+    assert peak < vectors.nbytes / 3
+
+
+def test_the_first_vector_of_an_id_counts_and_rows_without_one_do_not():
+    rows = pa.table({"id": [7, 7, 7, 7, 8, 5], "features": [None, [1.0], [2.0], [3.0], None, [4.0]]})
+    found = vectors_by_id(pa.Table.from_batches(rows.to_batches(3)), np.array([5, 6, 7, 8]), 1)
+    np.testing.assert_array_equal(found, [[4.0], [np.nan], [1.0], [np.nan]])
+    np.testing.assert_array_equal(vectors_by_id(rows[:0], np.array([5]), 1), [[np.nan]])
