@@ -77,3 +77,17 @@ def test_the_first_vector_of_an_id_counts_and_rows_without_one_do_not():
     found = vectors_by_id(pa.Table.from_batches(rows.to_batches(3)), np.array([5, 6, 7, 8]), 1)
     np.testing.assert_array_equal(found, [[4.0], [np.nan], [1.0], [np.nan]])
     np.testing.assert_array_equal(vectors_by_id(rows[:0], np.array([5]), 1), [[np.nan]])
+
+
+def test_an_update_adds_up_the_shares_of_some_popular_books_at_a_time():
+    blocks, popular = np.divmod(np.arange(200_000), 4000)
+    shares = np.random.default_rng(0).uniform(size=(200_000, PROBLEM.n_sums))
+    routes = to_lists(blocks.astype(np.int32), np.ones(200_000, np.int64))
+    reader = sent([0], features=[[1.0] * 10])
+    received = pa.concat_tables([sent(popular, blocks=routes, sums=from_matrix(shares)), reader])
+    books, peak = with_peak_bytes(lambda: _update_books(piece([-1], [0]), received, PROBLEM))
+    books = books.sort_by("id")
+    expected = PROBLEM.solve(shares.reshape(50, 4000, -1).sum(axis=0)).features
+    np.testing.assert_allclose(to_matrix(books["features"], 10), [[4 / 11] * 10, *expected], atol=1e-12)
+    assert books["blocks"].to_pylist() == [[0]] + [list(range(50))] * 4000
+    assert peak < shares.nbytes / 3
