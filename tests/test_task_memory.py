@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 
 from shelfpick.functions.arrays import from_matrix, to_lists, to_matrix, vectors_by_id
-from shelfpick.functions.least_squares import LeastSquares
+from shelfpick.functions.least_squares import LeastSquares, Offsets
 from shelfpick.functions.rating_block import pack_block
 from shelfpick.functions.scoring import TopK
 from shelfpick.operators import cell_search
+from shelfpick.operators.rating_matrix import _solve_block
 from shelfpick.operators.training_matrix import _update_books
 
 PROBLEM = LeastSquares(10, 1.0)
@@ -91,3 +92,18 @@ def test_an_update_adds_up_the_shares_of_some_popular_books_at_a_time():
     np.testing.assert_allclose(to_matrix(books["features"], 10), [[4 / 11] * 10, *expected], atol=1e-12)
     assert books["blocks"].to_pylist() == [[0]] + [list(range(50))] * 4000
     assert peak < shares.nbytes / 3
+
+
+def test_a_very_long_shelf_is_summed_in_runs():
+    books, vectors = np.arange(600_000), np.random.default_rng(0).normal(size=(600_000, 10))
+    stored, received = piece(books // 599_990, books), sent(books, features=from_matrix(vectors))
+    users, peak = with_peak_bytes(lambda: _solve_block(stored, received, PROBLEM))
+    shelves = np.split(vectors, [599_990])
+    expected = [np.linalg.solve(rows.T @ rows + len(rows) * np.eye(10), 4 * rows.sum(axis=0)) for rows in shelves]
+    np.testing.assert_allclose(to_matrix(users["features"], 10), expected, atol=1e-12)
+    assert users["n_ratings"].to_pylist() == [599_990, 10]
+    assert peak < 2.5 * vectors.nbytes
+
+    offsets = _solve_block(stored, sent(books, features=from_matrix(vectors[:, :1])), Offsets(5))
+    expected = [[(4 - rows[:, 0]).sum() / (len(rows) + 5)] for rows in shelves]
+    np.testing.assert_allclose(to_matrix(offsets["features"], 1), expected)
